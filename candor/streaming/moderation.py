@@ -1,7 +1,7 @@
 """Streams that score posts as they arrive.
 
-Each comes as a function from streaming DataFrames to a writer, to be started with any trigger, and as
-a job that backfills it from the input tables and returns what it has stored. A post is scored once,
+Each comes as a function from streaming DataFrames to a `StreamJob`, to be started with any trigger, and
+as a job that backfills it from the input tables and returns what it has stored. A post is scored once,
 by the model that is current when it first arrives.
 """
 
@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from candor.cluster import broadcast_if_small, spread
 from candor.functions.labels import FAKE, is_flagged
@@ -31,7 +30,7 @@ from candor.plans.inputs import Inputs
 from candor.sources.versions import IncrementalTable, Versions
 from candor.storage import Folder, work_folder
 from candor.streaming.backfill import Backfill
-from candor.streaming.runner import store_batches
+from candor.streaming.runner import StreamJob, store_batches
 
 __all__ = ["stream_filter_feed", "stream_hotel_daily_flags", "stream_live_confusion"]
 
@@ -51,7 +50,7 @@ def _combine(keys: Sequence[str], aggregate: Callable[[str], Column]) -> Callabl
     return merge
 
 
-def route_feed(feed: DataFrame, lexicon: Lexicon, model: TermModel, folder: Folder) -> DataStreamWriter:
+def route_feed(feed: DataFrame, lexicon: Lexicon, model: TermModel, folder: Folder) -> StreamJob:
     """Append each post, once, to the subfolder `flagged` or `kept`."""
 
     def store(posts: DataFrame, number: int) -> bool:
@@ -81,7 +80,7 @@ def daily_flags(folder: Folder) -> IncrementalTable:
     return IncrementalTable(folder, _DAILY_FLAGS_SCHEMA, _combine(["hotel", "posted_day"], F.sum))
 
 
-def count_daily_flags(feed: DataFrame, lexicon: Lexicon, model: TermModel, days: IncrementalTable) -> DataStreamWriter:
+def count_daily_flags(feed: DataFrame, lexicon: Lexicon, model: TermModel, days: IncrementalTable) -> StreamJob:
     """Add each post, once, to the counts of its hotel and of the day on which it was written."""
 
     def store(posts: DataFrame, number: int) -> bool:
@@ -123,7 +122,7 @@ class LiveConfusion:
     def read(self) -> DataFrame:
         return self._counts.read()
 
-    def follow(self, feed: DataFrame, verdicts: DataFrame, lexicon: Lexicon, model: TermModel) -> DataStreamWriter:
+    def follow(self, feed: DataFrame, verdicts: DataFrame, lexicon: Lexicon, model: TermModel) -> StreamJob:
         def store(events: DataFrame, number: int) -> bool:
             arrived = events.where("received_day IS NOT NULL").select("post_id", "review", "received_day")
             scored = model.score(distinct_posts(spread(arrived, "post_id")), lexicon)

@@ -7,11 +7,13 @@ The keys seen so far are kept in RocksDB, on the executors' disks and in the che
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from candor.cluster import MEGABYTE
+from candor.cluster import MEGABYTE, session_settings
 from candor.sources.file_tree import BINARY_FILE_SCHEMA, TREE_OPTIONS, decode_files
 from candor.sources.tables import SCHEMAS
 from candor.storage import Folder
@@ -19,12 +21,46 @@ from candor.storage import Folder
 # A backlog is worked off in batches of this many bytes for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 * MEGABYTE
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted file system a plain rename is atomic, and the default manager starts processes for each one.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream with its sink, ready to start. Its checkpoint lies in `folder`, beside what it writes."""
+
+    writer: DataStreamWriter
+    folder: Folder
+
+    def start(self, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start or resume, for example with `processingTime="1 minute"`.
+
+        The first start fixes the number of state partitions, by default at the session's number of
+        shuffle partitions. Other settings made on the session take precedence over the library's.
+        """
+        spark = self.folder.spark
+        defaults = _STATE_SETTINGS | (_MOUNTED_FOLDER_SETTINGS if self.folder.uri.startswith("file:") else {})
+        settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        writer = self.writer.trigger(**trigger) if trigger else self.writer
+        with session_settings(spark, settings):
+            return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
+
+    def catch_up(self, state_partitions: int | None = None) -> None:
+        """Resume from the checkpoint, process everything that has arrived, and stop."""
+        query = self.start(state_partitions, availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def _file_options(spark: SparkSession) -> dict[str, str]:
@@ -48,7 +84,7 @@ def watch_tree(root: Folder) -> DataFrame:
     return decode_files(reader.options(**_file_options(root.spark) | TREE_OPTIONS).load(root.create().path), root)
 
 
-def store_batches(stream: DataFrame, folder: Folder, store: Callable[[DataFrame, int], bool]) -> DataStreamWriter:
+def store_batches(stream: DataFrame, folder: Folder, store: Callable[[DataFrame, int], bool]) -> StreamJob:
     """Hand each batch to `store` with its number, from 1, and keep the checkpoint in `folder`.
 
     After a crash Spark repeats the last batch. `store` must then leave what it has already written
@@ -60,25 +96,4 @@ def store_batches(stream: DataFrame, folder: Folder, store: Callable[[DataFrame,
             # The state of a stream only advances when the batch is read.
             batch.write.format("noop").mode("append").save()
 
-    return stream.writeStream.option("checkpointLocation", (folder / "checkpoint").path).foreachBatch(handle)
-
-
-def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream, with its state in RocksDB unless the session says otherwise."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Resume from the checkpoint, process everything that has arrived, and stop."""
-    query = start(spark, writer.trigger(availableNow=True))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    return StreamJob(stream.writeStream.foreachBatch(handle), folder)

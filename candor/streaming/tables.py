@@ -1,13 +1,12 @@
 """Streams that maintain the stored reviews and their term statistics.
 
-Each comes as a function from streaming DataFrames to a writer, to be started with any trigger, and as
-a job that backfills it from the input tables and returns what it has stored.
+Each comes as a function from streaming DataFrames to a `StreamJob`, to be started with any trigger, and
+as a job that backfills it from the input tables and returns what it has stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from candor.operators.corpus import PARTITION_COLUMNS, REVIEW_LINE_SCHEMA, review_lines
 from candor.operators.feed import distinct_posts
@@ -19,15 +18,15 @@ from candor.sources.tables import read_table
 from candor.sources.versions import IncrementalTable
 from candor.storage import Folder, work_folder
 from candor.streaming.backfill import Backfill
-from candor.streaming.runner import store_batches
+from candor.streaming.runner import StreamJob, store_batches
 
 __all__ = ["incremental_file_ingest", "stream_bronze_upsert", "stream_term_stats"]
 
 
-def ingest_files(files: DataFrame, folder: Folder) -> DataStreamWriter:
+def ingest_files(files: DataFrame, folder: Folder) -> StreamJob:
     """Append the reviews in arriving corpus files to a partitioned table. Its sink log makes that exactly once."""
     writer = review_lines(files).writeStream.format("parquet").partitionBy(*PARTITION_COLUMNS)
-    return writer.options(path=(folder / "reviews").path, checkpointLocation=(folder / "checkpoint").path)
+    return StreamJob(writer.option("path", (folder / "reviews").path), folder)
 
 
 def ingested_reviews(folder: Folder) -> DataFrame:
@@ -42,7 +41,7 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str, work_dir: str |
     return ingested_reviews(work)
 
 
-def merge_changes(changes: DataFrame, table: ReviewTable) -> DataStreamWriter:
+def merge_changes(changes: DataFrame, table: ReviewTable) -> StreamJob:
     """Merge each batch of changes into the table. The table itself remembers which change decided."""
     return store_batches(changes, table.folder, table.merge)
 
@@ -61,7 +60,7 @@ def running_term_stats(folder: Folder) -> IncrementalTable:
     return IncrementalTable(folder, TERM_STATS_SCHEMA, lambda stored, new: add_up(stored.unionByName(new)))
 
 
-def count_terms(feed: DataFrame, lexicon: Lexicon, stats: IncrementalTable) -> DataStreamWriter:
+def count_terms(feed: DataFrame, lexicon: Lexicon, stats: IncrementalTable) -> StreamJob:
     """Add the terms of each post to the statistics, the first time it arrives."""
     posts = distinct_posts(feed.select("post_id", "review"))
     return store_batches(posts, stats.folder, lambda batch, number: stats.add(number, term_stats(lexicon.term_bags(batch))))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,7 @@ from candor.storage import Folder, materialize
 
 # Every iteration of the solver is a Spark job, and a task with fewer rows costs more than it computes.
 MIN_ROWS_PER_SOLVER_TASK = 8_000
+_ANCHOR_VALUE = 1e9
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,7 @@ class Settings:
     def estimator(self) -> LogisticRegression:
         return LogisticRegression(
             labelCol="label_index",
+            weightCol="weight",
             maxIter=self.max_iter,
             regParam=self.reg_param,
             elasticNetParam=self.l1_share,
@@ -180,9 +182,27 @@ class TrainingSet:
         labels = by_falling_count(self.class_sizes)
         if len(labels) < 2:
             return Classifier(self.featurizer, self.class_sizes, None)
-        examples = _train_rows(self.vectors).select("features", label_number(labels))
-        n_tasks = math.ceil(self.n_train / MIN_ROWS_PER_SOLVER_TASK)
-        return Classifier(self.featurizer, self.class_sizes, settings.estimator().fit(examples.coalesce(n_tasks)))
+        examples = _train_rows(self.vectors).select("features", label_number(labels), F.lit(1.0).alias("weight"))
+        examples = examples.coalesce(math.ceil(self.n_train / MIN_ROWS_PER_SOLVER_TASK))
+        l2_strength = settings.reg_param * (1 - settings.l1_share)
+        if l2_strength and not settings.standardize:
+            examples = examples.unionByName(self._scale_anchor(l2_strength))
+        return Classifier(self.featurizer, self.class_sizes, settings.estimator().fit(examples))
+
+    def _scale_anchor(self, l2_strength: float) -> DataFrame:
+        """One row that makes the solver converge in a dozen passes instead of hundreds.
+
+        MLlib always divides each feature by its standard deviation. An L2 penalty on the undivided
+        coefficients then becomes up to a million times steeper for rare terms than for common ones.
+        Adding 4 * `l2_strength` to every variance evens the curvature out, and a row of huge values
+        with a tiny weight does just that. It moves the gradient by only 4 * `l2_strength` / 1e9.
+        """
+        size = self.vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
+        return self.vectors.sparkSession.range(1, numPartitions=1).select(
+            array_to_vector(F.array_repeat(F.lit(_ANCHOR_VALUE), size)).alias("features"),
+            F.lit(0).alias("label_index"),
+            F.lit(4 * l2_strength * self.n_train / _ANCHOR_VALUE**2).alias("weight"),
+        )
 
 
 def _train_rows(rows: DataFrame) -> DataFrame:

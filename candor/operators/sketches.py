@@ -40,7 +40,9 @@ def frequent_terms(term_rows: DataFrame, min_share: float) -> DataFrame:
     quarters. The tasks' summaries are merged in two steps, so that no task has to read them all.
     """
     capacity, most_terms = math.ceil(3.5 / (min_share / 4)), math.ceil(2 / min_share)
-    occurrences = term_rows.select("term", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
+    grouped = term_rows.select("term", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
+    # Spark cannot combine no summaries at all, so a row without a term makes sure that there is one.
+    occurrences = grouped.union(term_rows.sparkSession.sql("SELECT string(NULL) AS term, 0 AS merge_group"))
     partial = occurrences.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(term, {capacity}) FILTER (WHERE term IS NOT NULL) AS summary"),
         F.count("term").alias("n"),

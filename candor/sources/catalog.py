@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from candor.functions.text import has_content
@@ -17,7 +17,7 @@ from candor.storage import Folder
 RAW_TABLE = "reviews_raw"
 BRONZE_TABLE = "reviews_bronze"
 BRONZE_ORDER = ("reviewpolarity", "label", "source")
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def _location(folder: Folder) -> str:
@@ -125,12 +125,14 @@ class CorpusCatalog:
         return self.spark.table(self.bronze_name)
 
 
-def _text_writer(files: DataFrame):
+def _text_writer(files: DataFrame) -> DataFrameWriter:
     """Each task appends its reviews to one text file per partition, so landing needs no shuffle."""
     # Text readers swallow a byte order mark at the start of a file; a blank line before it prevents that.
     review = F.col("review")
     guarded = F.when(review.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), review)).otherwise(review)
-    return review_lines(files).select(guarded.alias("review"), *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS)
+    landed = review_lines(files).select(guarded.alias("review"), *PARTITION_COLUMNS)
+    # A landing area is never finished, so it gets no success marker.
+    return landed.write.partitionBy(*PARTITION_COLUMNS).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
 
 
 def _number_reviews(raw: DataFrame) -> DataFrame:

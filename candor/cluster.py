@@ -20,7 +20,7 @@ Result = TypeVar("Result")
 MEGABYTE = 1 << 20
 BROADCAST_STORED_BYTES = 10 * MEGABYTE
 BROADCAST_MEASURED_BYTES = 128 * MEGABYTE
-SPREAD_BYTES_PER_CORE = 64 * MEGABYTE
+SPREAD_BYTES = 512 * MEGABYTE
 CONCURRENT_JOBS = 8
 
 
@@ -47,7 +47,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small table out to all cores before costly work; a large one has enough splits as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if stored_bytes(rows) <= cores * SPREAD_BYTES_PER_CORE else rows
+    return rows.repartition(cores, key) if stored_bytes(rows) <= SPREAD_BYTES else rows
 
 
 def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:

@@ -22,6 +22,11 @@ def split_by(is_train: Column) -> Column:
     return F.when(is_train, TRAIN).otherwise(TEST).alias("split")
 
 
+def no_split() -> Column:
+    """The `split` column that trains on every row."""
+    return F.lit(TRAIN).alias("split")
+
+
 def random_split(key: str, train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
     """An unstratified `split` column. Rows with equal keys fall on the same side."""
     if not 0 <= train_share <= 1:

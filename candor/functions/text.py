@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 WORD = r"[\p{L}\p{N}_](?:\S*[\p{L}\p{N}_])?"
 WORD_OR_PUNCTUATION = WORD + r"|[^\s\p{L}\p{N}_]+"
 
-# What normalizing deletes from a token.
-OUTSIDE_ASCII_WORD = r"[^A-Za-z0-9_]+"
-OUTSIDE_UNICODE_WORD = r"[^\p{L}\p{N}_]+"
+# The characters that normalizing keeps, as the inside of a regex character class.
+ASCII_WORD_CHARACTERS = "A-Za-z0-9_"
+UNICODE_WORD_CHARACTERS = r"\p{L}\p{N}_"
 
 
 def document(text: Column | str) -> Column:
@@ -30,14 +30,14 @@ def words(text: Column | str) -> Column:
     return tokenize(text, WORD)
 
 
-def normalize(token: Column | str, cleanup: str = OUTSIDE_ASCII_WORD) -> Column:
-    """The token without the characters matching `cleanup`, in lower case; may be empty."""
-    return F.lower(F.regexp_replace(token, cleanup, ""))
+def normalize(text: Column | str, keep: str = ASCII_WORD_CHARACTERS) -> Column:
+    """Delete all characters but spaces and those in `keep`, then change to lower case."""
+    return F.lower(F.regexp_replace(text, f"[^ {keep}]+", ""))
 
 
-def normalize_all(tokens: Column | str, cleanup: str = OUTSIDE_ASCII_WORD) -> Column:
-    """Normalize an array of tokens and drop those left empty."""
-    return F.array_remove(F.transform(tokens, lambda token: normalize(token, cleanup)), "")
+def normalize_all(tokens: Column | str, keep: str = ASCII_WORD_CHARACTERS) -> Column:
+    """Normalize an array of tokens and drop those left empty. Joining them first saves a regex call each."""
+    return F.array_remove(F.split(normalize(F.array_join(tokens, " "), keep), " "), "")
 
 
 def lines(text: Column | str) -> Column:

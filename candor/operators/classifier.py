@@ -23,7 +23,7 @@ from candor.operators.term_stats import VOCABULARY_SIZE
 from candor.storage import Folder, materialize
 
 # Every iteration of the solver is a Spark job, and a task with fewer rows costs more than it computes.
-MIN_ROWS_PER_SOLVER_TASK = 8_000
+MIN_ROWS_PER_SOLVER_TASK = 25_000
 _ANCHOR_VALUE = 1e9
 
 

@@ -1,8 +1,8 @@
 """From raw text to terms: tokenize, drop stop words, normalize, lemmatize, in that order.
 
-Spark looks keys up in a map value by scanning it, so a dictionary of real size is applied as a hash
-join on one row per token. Such rows are long and cheap: they stay inside one generated stage and are
-aggregated before any shuffle.
+The first three stages work on one array per document. The lemma dictionary is too large for that,
+because Spark finds a key in a map value by scanning it. It is hash-joined to one row per token, and
+those rows are aggregated again before any shuffle.
 
 The functions here take *documents*: a text column plus columns that together identify a row. Those
 other columns are carried along with every token, so select only the ones that are needed.
@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candor.cluster import broadcast_if_small, run_concurrently, small_frame
-from candor.functions.text import normalize, words
+from candor.functions.literals import sql_string
+from candor.functions.text import normalize, normalize_all, words
 from candor.storage import Folder
 
 STOP_WORDS_SCHEMA = "word string"
 LEMMAS_SCHEMA = "form string, lemma string"
 
-# Stop lists up to this length travel with the tasks instead of being joined.
 MAX_INLINE_STOP_WORDS = 10_000
 
 # A starter dictionary: English words common in hotel reviews, each with its inflected forms.
@@ -58,9 +58,17 @@ def other_columns(rows: DataFrame, column: str) -> list[str]:
     return [name for name in rows.columns if name != column]
 
 
-def _explode_tokens(documents: DataFrame, tokens: Column, replacing: str) -> DataFrame:
-    with_marker = F.concat(F.array(F.lit(None).cast("string")), tokens)
-    return documents.select(*other_columns(documents, replacing), F.posexplode(with_marker).alias("position", "token"))
+def _word_arrays(documents: DataFrame, text: str) -> DataFrame:
+    return documents.select(*other_columns(documents, text), words(text).alias("tokens"))
+
+
+def _explode(documents: DataFrame, tokens: str, name: str) -> DataFrame:
+    """One row per token, after a row with `position` 0 and a null token that stands for the document.
+
+    That row keeps a document without tokens in view, and lets one aggregation count documents and tokens.
+    """
+    rows = F.expr(f"posexplode(concat(array(NULL), {tokens})) AS (position, {name})")
+    return documents.select(*other_columns(documents, tokens), rows)
 
 
 def _in_order(column: str) -> Column:
@@ -69,15 +77,6 @@ def _in_order(column: str) -> Column:
     return F.sort_array(F.collect_list(entry))[column]
 
 
-def token_rows(documents: DataFrame, text: str = "review") -> DataFrame:
-    """One row per word, with its `position` and `token`, plus one row with a null token per document.
-
-    The null row keeps a document without terms in view, and lets one aggregation count both documents
-    and terms.
-    """
-    return _explode_tokens(documents, words(text), replacing=text)
-
-
 @dataclass(frozen=True)
 class Lexicon:
     """A stop list (`word`) and a lemma dictionary (`form`, `lemma`) in which no form occurs twice."""
@@ -104,43 +103,55 @@ class Lexicon:
         )
 
     @cached_property
-    def _stop_side(self) -> DataFrame:
-        return broadcast_if_small(self.stop_words.selectExpr("lower(word) AS stop_word"))
+    def _short_stop_list(self) -> list[str] | None:
+        """The stop words in lower case, or None if there are too many to send with every task."""
+        listed = self.stop_words.selectExpr("lower(word)").take(MAX_INLINE_STOP_WORDS + 1)
+        return sorted({word for (word,) in listed}) if len(listed) <= MAX_INLINE_STOP_WORDS else None
 
     @cached_property
     def _lemma_side(self) -> DataFrame:
         return broadcast_if_small(self.lemmas.select("form", "lemma"))
 
     def _without_stop_rows(self, tokens: DataFrame) -> DataFrame:
-        return tokens.join(self._stop_side, F.expr("lower(token) = stop_word"), "left_anti")
+        listed = broadcast_if_small(self.stop_words.selectExpr("lower(word) AS stop_word"))
+        return tokens.join(listed, F.expr("lower(token) = stop_word"), "left_anti")
+
+    def _look_up(self, forms: DataFrame) -> DataFrame:
+        return forms.join(self._lemma_side, "form", "left").withColumn("term", F.coalesce("lemma", "form"))
 
     def drop_stop_words(self, documents: DataFrame, tokens: str = "tokens") -> DataFrame:
         """Remove the stop words from an array column, ignoring case. Only a huge list needs a shuffle."""
-        keys = other_columns(documents, tokens)
-        listed = [row.word for row in self.stop_words.take(MAX_INLINE_STOP_WORDS + 1)]
-        if len(listed) <= MAX_INLINE_STOP_WORDS:
-            remover = StopWordsRemover(inputCol=tokens, outputCol="_kept", stopWords=listed, locale="en_US")
-            return remover.transform(documents).select(*keys, F.col("_kept").alias(tokens))
-        kept = self._without_stop_rows(_explode_tokens(documents, F.col(tokens), replacing=tokens))
-        return kept.groupBy(*keys).agg(_in_order("token").alias(tokens))
+        if self._short_stop_list is None:
+            kept = self._without_stop_rows(_explode(documents, tokens, "token"))
+            return kept.groupBy(*other_columns(documents, tokens)).agg(_in_order("token").alias(tokens))
+        if not self._short_stop_list:
+            return documents
+        listed = ", ".join(map(sql_string, self._short_stop_list))
+        return documents.withColumn(tokens, F.expr(f"filter({tokens}, token -> lower(token) NOT IN ({listed}))"))
+
+    def term_rows(self, documents: DataFrame, text: str = "review") -> DataFrame:
+        """One row per term occurrence, with its `position` from 0, its cleaned `form` and its `term`.
+
+        A document without terms has one row in which all three are null.
+        """
+        cleaned = self.drop_stop_words(_word_arrays(documents, text)).withColumn("tokens", normalize_all("tokens"))
+        forms = F.expr("posexplode_outer(tokens) AS (position, form)")
+        return self._look_up(cleaned.select(*other_columns(documents, text), forms))
 
     def add_terms(self, tokens: DataFrame) -> DataFrame:
         """Drop the rows whose `token` is a stop word; give the rest their cleaned `form` and their `term`.
 
         Both are null for a null token, and for one of which cleaning leaves nothing.
         """
-        cleaned = self._without_stop_rows(tokens).withColumn("form", F.nullif(normalize("token"), F.lit("")))
-        looked_up = cleaned.join(self._lemma_side, "form", "left")
-        return looked_up.select(*cleaned.columns, F.coalesce("lemma", "form").alias("term"))
-
-    def term_rows(self, documents: DataFrame, text: str = "review") -> DataFrame:
-        """One row per term occurrence, and at least one row with a null `term` per document."""
-        return self.add_terms(token_rows(documents, text))
+        return self._look_up(self._without_stop_rows(tokens).withColumn("form", F.nullif(normalize("token"), F.lit(""))))
 
     def token_totals(self, documents: DataFrame, text: str = "review") -> DataFrame:
-        """Like `term_rows` with equal rows counted in `n`, but cleaning each different token only once."""
-        keys = other_columns(documents, text)
-        return self.add_terms(token_rows(documents, text).groupBy(*keys, "token").agg(F.count("*").alias("n")))
+        """Count in `n` each `token` per value of the other columns, and only then find its `term`.
+
+        This cleans each different token once. The null token counts the documents.
+        """
+        tokens = _explode(_word_arrays(documents, text), "tokens", "token")
+        return self.add_terms(tokens.groupBy(*other_columns(documents, text), "token").agg(F.count("*").alias("n")))
 
     def term_bags(self, documents: DataFrame, text: str = "review") -> DataFrame:
         """Replace the text by the array `terms`, in no particular order, which is all that counting needs."""

@@ -7,10 +7,11 @@ groups by the document's key, so input that is already partitioned by it is not
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candor.cluster import broadcast_if_small
@@ -20,14 +21,9 @@ from candor.operators.lexicon import Lexicon, other_columns
 TERM_WEIGHTS_SCHEMA = "term string, idf double, coefficient double"
 
 
-def _length(window: WindowSpec | None = None) -> Column:
-    squares = F.sum(F.expr("tfidf * tfidf"))
-    return F.sqrt(squares.over(window) if window else squares)
-
-
-def _evidence() -> Column:
+def _evidence(tfidf: str = "tfidf", coefficient: str = "coefficient") -> Column:
     """Aggregate a document's terms into their share of the log-odds; 0 for an all-zero vector."""
-    return F.coalesce(F.try_divide(F.sum(F.expr("coefficient * tfidf")), _length()), F.lit(0.0))
+    return F.expr(f"coalesce(try_divide(sum({coefficient} * {tfidf}), sqrt(sum({tfidf} * {tfidf}))), 0D)")
 
 
 @dataclass(frozen=True)
@@ -42,30 +38,44 @@ class TermModel:
     def _term_side(self) -> DataFrame:
         return broadcast_if_small(self.terms.select("term", "idf", "coefficient"))
 
-    def attach_weights(self, rows: DataFrame) -> DataFrame:
+    def attach_weights(self, rows: DataFrame, suffix: str = "") -> DataFrame:
         """Add `idf` and `coefficient` to rows with a `term`; both are null if the model lacks the term."""
-        return rows.join(self._term_side, "term", "left")
-
-    def _weighted_terms(self, documents: DataFrame, lexicon: Lexicon, text: str) -> DataFrame:
-        """One row per document and known term, and one with null weights for the rest of the document."""
-        occurrences = self.attach_weights(lexicon.term_rows(documents, text))
-        known_term = F.expr("CASE WHEN idf IS NOT NULL THEN term END AS term")
-        by_term = occurrences.groupBy(*other_columns(documents, text), known_term)
-        return by_term.agg(F.sum("idf").alias("tfidf"), F.max("coefficient").alias("coefficient"))
+        return rows.join(self._term_side.toDF("term", f"idf{suffix}", f"coefficient{suffix}"), "term", "left")
 
     def score(self, documents: DataFrame, lexicon: Lexicon, text: str = "review") -> DataFrame:
         """Replace the text by `p_fake`. The other columns must together identify a row."""
-        by_document = self._weighted_terms(documents, lexicon, text).groupBy(*other_columns(documents, text))
-        return by_document.agg(sigmoid(_evidence() + self.intercept).alias("p_fake"))
+        return score_side_by_side(documents, lexicon, {"p_fake": self}, text)
 
     def explain(self, documents: DataFrame, lexicon: Lexicon, text: str = "review") -> DataFrame:
         """One row per document and known `term`: its `contribution` to the log-odds, and the `p_fake` of all."""
         keys = other_columns(documents, text)
+        known = (
+            lexicon.term_rows(documents, text)
+            .join(self._term_side, "term")
+            .groupBy(*keys, "term")
+            .agg(F.expr("sum(idf) AS tfidf"), F.expr("sum(idf * coefficient) AS pull"))
+        )
         document = Window.partitionBy(*keys)
-        contribution = F.try_divide(F.expr("coefficient * tfidf"), _length(document))
-        known = self._weighted_terms(documents, lexicon, text).where("tfidf IS NOT NULL")
-        shares = known.select(*keys, "term", F.coalesce(contribution, F.lit(0.0)).alias("contribution"))
-        return shares.withColumn("p_fake", sigmoid(F.sum("contribution").over(document) + self.intercept))
+        length = F.sqrt(F.expr("sum(tfidf * tfidf)").over(document))
+        contribution, evidence = (F.zeroifnull(F.try_divide(pull, length)) for pull in ("pull", F.sum("pull").over(document)))
+        p_fake = sigmoid(evidence + self.intercept)
+        return known.select(*keys, "term", contribution.alias("contribution"), p_fake.alias("p_fake"))
+
+
+def score_side_by_side(
+    documents: DataFrame, lexicon: Lexicon, models: Mapping[str, TermModel], text: str = "review"
+) -> DataFrame:
+    """Replace the text by one column for each of a few named models, holding its probability of fake."""
+    keys, rows = other_columns(documents, text), lexicon.term_rows(documents, text)
+    per_term, per_document = [], []
+    for name, model in models.items():
+        rows = model.attach_weights(rows, f"_{name}")
+        per_term += [F.expr(f"sum(idf_{name}) AS tfidf_{name}"), F.expr(f"max(coefficient_{name}) AS coefficient_{name}")]
+        per_document.append(sigmoid(_evidence(f"tfidf_{name}", f"coefficient_{name}") + model.intercept).alias(name))
+    # The terms that no model knows form one group, which only keeps their document in the result.
+    is_known = " OR ".join(f"idf_{name} IS NOT NULL" for name in models)
+    terms = rows.groupBy(*keys, F.expr(f"CASE WHEN {is_known} THEN term END")).agg(*per_term)
+    return terms.groupBy(*keys).agg(*per_document)
 
 
 def evidence_by_model(

@@ -18,7 +18,7 @@ def distinct_terms(term_rows: DataFrame, by: str) -> DataFrame:
     The overall row has `is_total` set and is merged from the groups' sketches, without a second pass.
     """
     groups = term_rows.groupBy(by).agg(
-        F.expr("count_if(token IS NULL) AS n_documents"),
+        F.expr("count_if(coalesce(position, 0) = 0) AS n_documents"),
         F.count("term").alias("n_occurrences"),
         F.hll_sketch_agg("term", _LOG2_REGISTERS).alias("sketch"),
     )

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import broadcast_if_small, spread
+from candor.cluster import broadcast_if_small, session_settings, spread
 from candor.functions.paths import path_fields
 from candor.operators.corpus import OK, PARTITION_COLUMNS, check_files
 from candor.sources.catalog import CorpusCatalog
@@ -86,8 +86,9 @@ def compact_corpus_files(
     else:
         files = spread(read_table(spark, data_dir, "corpus_files"), "file_path")
         tree = Versions(work / "tree").replace(lambda root: write_tree(files, root))
-    # The scan has a task for every few dozen files; rebalancing turns their rows into full-sized files.
-    return Versions(work / "corpus").replace_table(read_tree(tree).hint("rebalance"))
+    # Spark reckons 4 MB for opening a file, which would start a task for every 32 reviews.
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "64k"}):
+        return Versions(work / "corpus").replace_table(read_tree(tree).hint("rebalance"))
 
 
 def path_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candor.cluster import map_concurrently, small_frame
 from candor.functions.labels import FOLDS, POLARITIES, TEST_FOLD, TRAINING_FOLDS, in_folds
-from candor.functions.sampling import SEED, TEST, TRAIN
+from candor.functions.sampling import SEED, TEST, TRAIN, random_split
 from candor.operators.classifier import Settings, TrainingSet
 from candor.operators.evaluation import Confusion, evaluate_groups, evaluate_splits
 from candor.operators.features import Featurizer, Vocabulary
@@ -33,6 +33,7 @@ __all__ = [
     "adaptive_parameter_search",
     "cross_polarity_transfer",
     "learning_curve",
+    "split_leakage_check",
 ]
 
 GRID = (Settings(), Settings(reg_param=0.01), Settings(reg_param=0.1), Settings(reg_param=0.01, l1_share=1.0))
@@ -196,7 +197,7 @@ def cross_polarity_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the first one to four folds and test on the fifth, to judge overfitting and the worth of labels."""
+    """Train on the first one to four folds and test on the fifth, to show overfitting and the worth of labels."""
     inputs = Inputs(spark, data_dir)
     bags = _fold_bags(inputs)
 
@@ -210,3 +211,21 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
     records = map_concurrently(spark, train_on, range(1, len(TRAINING_FOLDS) + 1))
     return small_frame(spark, records, "n_folds int, n_train bigint, n_test bigint, training_f1 double, test_f1 double")
+
+
+def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much the plain 80/20 split flatters the classifier.
+
+    Splitting by `review_id` lets copies of a text, and reviews of one hotel, fall on both sides, where
+    a model can recognize them instead of deception. Splitting by `review` or by `hotel` keeps those
+    together. Returns one row per `split_key`; a lower F1 than in the first is what the leak was worth.
+    """
+    inputs, keys = Inputs(spark, data_dir), ("review_id", "review", "hotel")
+    bags = inputs.stored_bags(inputs.labelled_reviews(*(random_split(key).alias(f"split_by_{key}") for key in keys)))
+
+    def test_split(key: str) -> dict:
+        rows = bags.selectExpr("review_id", "terms", "label", f"split_by_{key} AS split")
+        training = TrainingSet.learn(rows, inputs.lexicon)
+        return {"split_key": key, **_held_out_record(training, validate(training))}
+
+    return small_frame(spark, map_concurrently(spark, test_split, keys), f"split_key string, {_HELD_OUT_SCHEMA}")

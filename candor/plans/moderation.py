@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import broadcast_if_small, small_frame
+from candor.cluster import broadcast_if_small
 from candor.functions.labels import POLARITIES, is_flagged, is_labelled, predicted_label
 from candor.functions.metrics import comparable
 from candor.operators.feed import route_posts
 from candor.operators.ranking import top_per_group
-from candor.operators.scoring import TermModel
+from candor.operators.scoring import score_side_by_side
 from candor.plans.inputs import Inputs
 from candor.sources.versions import Versions
-from candor.storage import work_folder
+from candor.storage import materialize, work_folder
 
 __all__ = [
     "filter_review_feed",
@@ -45,17 +45,14 @@ def filter_review_feed(spark: SparkSession, data_dir: str, work_dir: str | None
 def rescore_with_new_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replace the previous model's stored scores by the current one's, and list the posts whose flag flips."""
     inputs = Inputs(spark, data_dir)
-    posts, stored = inputs.posts(), Versions(work_folder(spark, "rescore", work_dir) / "post_scores")
-
-    def store_scores(model: TermModel) -> DataFrame:
-        model_id = F.lit(model.model_id).cast("bigint")
-        return stored.replace_table(model.score(posts, inputs.lexicon).withColumn("model_id", model_id))
-
-    scores = [store_scores(model) for model in reversed(inputs.model_store.newest(2))]
-    if len(scores) < 2:
-        return small_frame(spark, [], "post_id bigint, p_old double, p_new double, new_label string")
-    old, new = scores
-    both = old.selectExpr("post_id", "p_fake AS p_old").join(new.selectExpr("post_id", "p_fake AS p_new"), "post_id")
+    newest = inputs.model_store.newest(2)
+    # A lone model is compared with itself, so nothing flips.
+    models = {"p_old": newest[-1], "p_new": newest[0]}
+    both = materialize(score_side_by_side(inputs.posts(), inputs.lexicon, models))
+
+    stored = Versions(work_folder(spark, "rescore", work_dir) / "post_scores")
+    for column, model in models.items():
+        stored.replace_table(both.selectExpr("post_id", f"{column} AS p_fake", f"{model.model_id}L AS model_id"))
     return both.where(is_flagged("p_old") != is_flagged("p_new")).withColumn("new_label", predicted_label("p_new"))
 
 
@@ -72,9 +69,9 @@ def explain_flags(spark: SparkSession, data_dir: str, terms_per_post: int = 5) -
 def most_suspect_per_hotel(spark: SparkSession, data_dir: str, queue_length: int = 10) -> DataFrame:
     """Build a moderation queue of each hotel's most suspect flagged posts that have no verdict yet."""
     inputs = Inputs(spark, data_dir)
-    judged = inputs.table("feed_labels").where(is_labelled()).select("post_id").distinct()
-    unjudged = inputs.posts("hotel").where("hotel IS NOT NULL").join(judged, "post_id", "left_anti")
-    flagged = inputs.score(unjudged).where(is_flagged())
+    decided = inputs.table("feed_labels").where(is_labelled()).select("post_id").distinct()
+    undecided = inputs.posts("hotel").where("hotel IS NOT NULL").join(decided, "post_id", "left_anti")
+    flagged = inputs.score(undecided).where(is_flagged())
     queue = top_per_group(flagged, ["hotel"], [comparable("p_fake").desc(), "post_id"], queue_length, "queue_rank")
     return queue.select("hotel", "queue_rank", "post_id", "p_fake")
 

@@ -1,4 +1,4 @@
-"""Jobs that judge the saved models by the moderators' verdicts on the feed."""
+"""Jobs that measure the saved models against the moderators' verdicts on the feed."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candor.functions.text import normalize_all, tokenize
 from candor.plans.inputs import Inputs
 from candor.sources.versions import Versions
-from candor.storage import work_folder
+from candor.storage import materialize, work_folder
 
 __all__ = ["tokenize_reviews", "remove_stop_words", "normalize_tokens", "lemmatize_reviews", "text_stage_profile"]
 
@@ -53,30 +53,33 @@ def lemmatize_reviews(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def text_stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each text stage shrinks the corpus and its vocabulary."""
+    """Show how far each text stage shrinks the corpus and its vocabulary.
+
+    One pass over the text finds the different tokens and counts the reviews of each length. All else
+    follows from that summary, since every stage treats equal tokens alike and lemmas keep the length.
+    """
     inputs = Inputs(spark, data_dir)
-    tokenized = _tokenized(inputs)
+    tokenized = _tokenized(inputs).selectExpr("*", "tokens AS kept")
+    lengths = F.array("n_tokens", F.size("kept"), F.size(normalize_all("kept"))).alias("lengths")
+    rows = inputs.lexicon.drop_stop_words(tokenized, "kept").select("tokens", lengths)
+    summary = materialize(
+        rows.selectExpr("lengths", "posexplode_outer(tokens) AS (position, token)")
+        .groupBy("token", F.expr("CASE WHEN coalesce(position, 0) = 0 THEN lengths END AS lengths"))
+        .agg(F.count("*").alias("n"))
+    )
 
-    # Lemmatizing swaps token for token, so the lengths of the reviews need no dictionary.
-    kept = inputs.lexicon.drop_stop_words(tokenized).withColumn("n_terms", F.size(normalize_all("tokens")))
-    lengths = kept.selectExpr(
-        "stack(4, 'tokens', n_tokens, 'clean_tokens', size(tokens), 'normalized', n_terms, 'lemmatized', n_terms)"
-        " AS (stage, length)"
+    by_length = summary.where("lengths IS NOT NULL").selectExpr(
+        "n", "posexplode(array_append(lengths, lengths[2])) AS (step, length)"
     )
-    sizes = lengths.groupBy("stage").agg(
-        F.sum("length").alias("n_tokens"),
-        F.expr("count_if(length = 0) AS n_empty_reviews"),
+    sizes = by_length.groupBy("step").agg(
+        F.expr("sum(n * length) AS n_tokens"),
+        F.expr("sum(if(length = 0, n, 0)) AS n_empty_reviews"),
         F.expr("bigint(max(length)) AS max_tokens"),
     )
+    later = inputs.lexicon.add_terms(summary).selectExpr("stack(3, 1, token, 2, form, 3, term) AS (step, token)")
+    by_step = summary.selectExpr("0 AS step", "token").unionByName(later)
+    vocabularies = by_step.groupBy("step").agg(F.count_distinct("token").alias("n_distinct"))
 
-    # Every stage treats equal tokens alike, so the vocabularies follow from the different tokens alone.
-    different = tokenized.select(F.explode_outer("tokens").alias("token")).distinct()
-    later = inputs.lexicon.add_terms(different).selectExpr(
-        "stack(3, 'clean_tokens', token, 'normalized', form, 'lemmatized', term) AS (stage, token)"
-    )
-    staged = different.selectExpr("'tokens' AS stage", "token").unionByName(later)
-    vocabularies = staged.groupBy("stage").agg(F.count_distinct("token").alias("n_distinct"))
-
-    stages = spark.sql("SELECT explode(array('tokens', 'clean_tokens', 'normalized', 'lemmatized')) AS stage")
-    profile = stages.join(sizes, "stage", "left").join(vocabularies, "stage", "left").fillna(0)
+    stages = spark.sql("SELECT posexplode(array('tokens', 'clean_tokens', 'normalized', 'lemmatized')) AS (step, stage)")
+    profile = stages.join(sizes, "step", "left").join(vocabularies, "step", "left").fillna(0)
     return profile.select("stage", "n_tokens", "n_distinct", "n_empty_reviews", "max_tokens")

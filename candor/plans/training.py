@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from candor.cluster import run_concurrently, small_frame, spread
 from candor.functions.labels import FOLDS, LABELS, POLARITIES, TRAINING_FOLDS, in_folds, is_labelled
-from candor.functions.sampling import TEST, random_split, split_by
+from candor.functions.sampling import TEST, no_split, random_split, split_by
 from candor.operators.classifier import Classifier, Settings, TrainingSet
+from candor.operators.evaluation import evaluate_groups
 from candor.operators.features import Featurizer, Vocabulary
+from candor.operators.scoring import score_side_by_side
 from candor.plans.features import FEATURE_CATEGORIES
 from candor.plans.inputs import Inputs
 from candor.sources.catalog import CorpusCatalog
@@ -33,6 +35,7 @@ __all__ = [
     "ridge_logistic_fit",
     "sparse_term_model",
     "refit_saved_model",
+    "promote_better_model",
 ]
 
 RUN_NAME = "logistic_regression"
@@ -81,7 +84,7 @@ def reload_model_and_score(spark: SparkSession, data_dir: str, work_dir: str | N
     `p_before_save` comes from the model as fitted, as proof that saving lost nothing.
     """
     inputs = Inputs(spark, data_dir)
-    bags = inputs.stored_bags(inputs.labelled_reviews(split_by(F.lit(True))))
+    bags = inputs.stored_bags(inputs.labelled_reviews(no_split()))
     fitted = TrainingSet.learn(bags, inputs.lexicon).fit()
     loaded = Classifier.load(Versions(work_folder(spark, "saved_classifier", work_dir) / "model").replace(fitted.save))
 
@@ -140,7 +143,7 @@ def sparse_term_model(spark: SparkSession, data_dir: str, reg_param: float = 0.0
     Positive coefficients point to fake. `objective` is the mean log loss plus the penalty.
     """
     inputs = Inputs(spark, data_dir)
-    bags = inputs.stored_bags(inputs.labelled_reviews(split_by(F.lit(True))))
+    bags = inputs.stored_bags(inputs.labelled_reviews(no_split()))
     training = TrainingSet.learn(bags, inputs.lexicon)
     if not training.has_every_class:
         return small_frame(spark, [], "term string, coefficient double, intercept double, objective double")
@@ -162,7 +165,7 @@ def refit_saved_model(
     inputs = Inputs(spark, data_dir)
     bags, vocabulary = run_concurrently(
         spark,
-        lambda: inputs.stored_bags(inputs.labelled_posts().select("*", split_by(F.lit(True)))),
+        lambda: inputs.stored_bags(inputs.labelled_posts().select("*", no_split())),
         lambda: Vocabulary.from_table(inputs.model_store.current().terms, order_by="term"),
     )
     training = TrainingSet.build(bags, Featurizer(inputs.lexicon, vocabulary))
@@ -172,3 +175,35 @@ def refit_saved_model(
     models = work_folder(spark, "refit", work_dir) / "models"
     inputs.model_store.save_successor(classifier.to_term_model(), "refit_on_verdicts", models)
     return classifier.score_vectors(training.vectors).select("post_id", "label", "p_fake")
+
+
+def promote_better_model(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, reg_param: float = 0.0001
+) -> DataFrame:
+    """Train a candidate on the labelled reviews, and put it into service if it beats the current model.
+
+    Both are measured on the moderators' verdicts, which the candidate has not seen. A winning candidate
+    is saved under the next `model_id` in `work_dir`. Returns one row per `role`, current and candidate;
+    there is no candidate if the reviews lack a class.
+    """
+    inputs = Inputs(spark, data_dir)
+    models = {"current": inputs.model_store.current()}
+    training = TrainingSet.learn(inputs.stored_bags(inputs.labelled_reviews(no_split())), inputs.lexicon)
+    if training.has_every_class:
+        models["candidate"] = training.fit(Settings.converged(reg_param)).to_term_model()
+
+    scored = score_side_by_side(inputs.labelled_posts(), inputs.lexicon, models)
+    results = evaluate_groups(scored.unpivot("label", list(models), "role", "p_fake"), "role", list(models))
+    # On a tie max() takes the first, so the current model stays.
+    winner = max(results, key=lambda role: results[role].weighted_f1 or 0.0)
+    model_ids = {"current": models["current"].model_id}
+    if winner == "candidate":
+        folder = work_folder(spark, "promotion", work_dir) / "models"
+        model_ids[winner] = inputs.model_store.save_successor(models[winner], RUN_NAME, folder)
+
+    records = (
+        {"role": role, "model_id": model_ids.get(role), "in_service": role == winner, **result._asdict()}
+        for role, result in results.items()
+    )
+    outcomes = "tp bigint, fp bigint, fn bigint, tn bigint, weighted_f1 double"
+    return small_frame(spark, records, f"role string, model_id bigint, {outcomes}, in_service boolean")

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import small_frame, spread
+from candor.cluster import broadcast_if_small, small_frame, spread
 from candor.functions.labels import FAKE, FOLDS, REAL, TEST_FOLD, TRAINING_FOLDS, in_folds
 from candor.functions.metrics import chi_square, comparable, idf
-from candor.functions.text import OUTSIDE_UNICODE_WORD, normalize_all, words
+from candor.functions.text import UNICODE_WORD_CHARACTERS, normalize_all, words
 from candor.functions.vectors import stored_slots, stored_values
 from candor.operators import changes as revisions
 from candor.operators import sketches
@@ -78,7 +78,7 @@ def vocabulary_per_language(spark: SparkSession, data_dir: str, size: int = VOCA
     The English stop list and lemmas do not apply, so every document is handled where it is read.
     """
     documents = spread(Inputs(spark, data_dir).table("documents"), "doc_id")
-    bags = documents.select("lang", normalize_all(words("text"), OUTSIDE_UNICODE_WORD).alias("terms"))
+    bags = documents.select("lang", normalize_all(words("text"), UNICODE_WORD_CHARACTERS).alias("terms"))
     vocabularies = top_terms(term_stats(bags, by=["lang"]), size, by=["lang"])
     return vocabularies.select("lang", "term_index", "term", "n_occurrences", "doc_freq")
 
@@ -140,7 +140,7 @@ def hotel_top_terms(spark: SparkSession, data_dir: str, terms_per_hotel: int = 1
     inputs = Inputs(spark, data_dir)
     stats = materialize(term_stats(inputs.lexicon.term_bags(inputs.reviews("hotel")), by=["hotel"]))
     weights = stats.groupBy("term").agg(idf(F.lit(count_documents(stats)), F.sum("doc_freq")).alias("idf"))
-    weighted = stats.where("hotel IS NOT NULL").join(weights, "term")
+    weighted = stats.where("hotel IS NOT NULL").join(broadcast_if_small(weights), "term")
     scores = weighted.selectExpr("hotel", "term", "n_occurrences", "n_occurrences * idf AS score")
     ranked = top_per_group(scores, ["hotel"], [comparable("score").desc(), "term"], terms_per_hotel, "term_rank")
     return ranked.select("hotel", "term_rank", "term", "n_occurrences", "score")

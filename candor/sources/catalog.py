@@ -8,6 +8,7 @@ import re
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from candor.functions.literals import sql_string
 from candor.functions.text import has_content
 from candor.operators.corpus import PARTITION_COLUMNS, review_lines
 from candor.operators.ranking import number_rows
@@ -21,8 +22,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def _location(folder: Folder) -> str:
-    escaped = folder.qualified_path.replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+    return f"LOCATION {sql_string(folder.qualified_path)}"
 
 
 def _forget_database(spark: SparkSession, name: str, scratch: Folder) -> None:
@@ -34,7 +34,7 @@ def _forget_database(spark: SparkSession, name: str, scratch: Folder) -> None:
     if not spark.catalog.databaseExists(name):
         return
     with scratch.staging() as nowhere:
-        if Folder.from_uri(spark, spark.catalog.getDatabase(name).locationUri).names():
+        if Folder.from_uri(spark, spark.catalog.getDatabase(name).locationUri).exists():
             for table in spark.catalog.listTables(name):
                 if table.tableType == "MANAGED":
                     spark.sql(f"ALTER TABLE {name}.`{table.name}` SET {_location(nowhere / table.name)}")
@@ -81,7 +81,9 @@ class CorpusCatalog:
         self.spark.catalog.setCurrentDatabase(self.database)
 
     def _create_database(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {_location(self._folder / 'database')}")
+        # External tables need no database folder, so none is left for a later drop to delete.
+        with self._folder.staging() as home:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {_location(home)}")
 
     def declare_raw_table(self) -> None:
         self.spark.sql(

@@ -27,22 +27,19 @@ class ModelStore:
         return cls(read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "model_terms"))
 
     def newest(self, count: int) -> list[TermModel]:
-        """Up to `count` models, the current one first."""
-        return [
-            TermModel(row.intercept, self.terms.where(F.col("model_id") == row.model_id), row.model_id)
-            for row in self.models.orderBy(F.desc("model_id")).take(count)
-        ]
+        """At least one and at most `count` models, the current one first."""
+        rows = self.models.orderBy(F.desc("model_id")).take(count)
+        if not rows:
+            raise LookupError("saved_models is empty, so there is no model to score with")
+        return [TermModel(row.intercept, self.terms.where(f"model_id = {row.model_id}L"), row.model_id) for row in rows]
 
     def current(self) -> TermModel:
-        newest = self.newest(1)
-        if not newest:
-            raise LookupError("saved_models is empty, so there is no model to score with")
-        return newest[0]
+        return self.newest(1)[0]
 
     def save_successor(self, model: TermModel, run_name: str, folder: Folder) -> int:
         """Save a model under the next free `model_id`, as both tables in a new subfolder of `folder`."""
         saved = Versions(folder)
-        model_id = max([known.model_id for known in self.newest(1)] + saved.numbers(), default=0) + 1
+        model_id = max([self.models.agg(F.max("model_id")).first()[0] or 0, *saved.numbers()]) + 1
         saved_at = datetime.now(UTC).replace(tzinfo=None)
         header = {"model_id": model_id, "run_name": run_name, "saved_at": saved_at, "intercept": model.intercept}
         models = small_frame(folder.spark, [header], SCHEMAS["saved_models"])

@@ -11,7 +11,7 @@ from candor.storage import Folder
 from candor.streaming.runner import StreamJob, watch_table
 
 DELIVERIES = 3
-_MIN_STATE_PARTITIONS = 4
+_MIN_STATE_PARTITIONS = 2
 _MIN_BYTES_PER_STATE_PARTITION = 4 * MEGABYTE
 
 

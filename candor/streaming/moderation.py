@@ -30,7 +30,7 @@ from candor.plans.inputs import Inputs
 from candor.sources.versions import IncrementalTable, Versions
 from candor.storage import Folder, work_folder
 from candor.streaming.backfill import Backfill
-from candor.streaming.runner import StreamJob, store_batches
+from candor.streaming.runner import StreamJob, store_batches, store_first_arrivals
 
 __all__ = ["stream_filter_feed", "stream_hotel_daily_flags", "stream_live_confusion"]
 
@@ -60,7 +60,7 @@ def route_feed(feed: DataFrame, lexicon: Lexicon, model: TermModel, folder: Fold
                 (staged / f"route={route}").hand_over(Versions(folder / route).at(number))
         return True
 
-    return store_batches(distinct_posts(feed.select("post_id", "review")), folder, store)
+    return store_first_arrivals(feed.select("post_id", "review"), "post_id", folder, store)
 
 
 def routed_posts(folder: Folder, route: str) -> DataFrame:
@@ -96,7 +96,7 @@ def count_daily_flags(feed: DataFrame, lexicon: Lexicon, model: TermModel, days:
         return days.add(number, counts)
 
     dated = feed.where("posted_at IS NOT NULL").selectExpr("post_id", "review", "hotel", "date(posted_at) AS posted_day")
-    return store_batches(distinct_posts(dated), days.folder, store)
+    return store_first_arrivals(dated, "post_id", days.folder, store)
 
 
 def stream_hotel_daily_flags(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

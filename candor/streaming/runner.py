@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from candor.cluster import MEGABYTE, session_settings
+from candor.cluster import MEGABYTE, session_settings, spread
 from candor.sources.file_tree import BINARY_FILE_SCHEMA, TREE_OPTIONS, decode_files
 from candor.sources.tables import SCHEMAS
 from candor.storage import Folder
@@ -96,4 +97,25 @@ def store_batches(stream: DataFrame, folder: Folder, store: Callable[[DataFrame,
             # The state of a stream only advances when the batch is read.
             batch.write.format("noop").mode("append").save()
 
-    return StreamJob(stream.writeStream.foreachBatch(handle), folder)
+    return StreamJob(stream.writeStream.outputMode("update").foreachBatch(handle), folder)
+
+
+def store_first_arrivals(
+    stream: DataFrame, key: str, folder: Folder, store: Callable[[DataFrame, int], bool]
+) -> StreamJob:
+    """Like `store_batches` for a stream in which rows with equal keys are copies; `store` gets each once.
+
+    A streaming `dropDuplicates` would send all copies of a row to one task. Aggregations combine them
+    before the shuffle, so two take its place: one over the keys alone remembers in which batches they
+    came, and one inside the batch merges that finding with the row.
+    """
+    # All rows of a batch see the same current_timestamp(), also when the batch is repeated.
+    sightings = stream.select(key, F.current_timestamp().alias("batch_time"))
+    findings = sightings.groupBy(key).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    both = stream.unionByName(findings, allowMissingColumns=True)
+    values = [F.first(name, ignorenulls=True).alias(name) for name in both.columns if name != key]
+
+    def store_new(batch: DataFrame, number: int) -> bool:
+        return store(spread(batch, key).groupBy(key).agg(*values).where("is_new").drop("is_new"), number)
+
+    return store_batches(both, folder, store_new)

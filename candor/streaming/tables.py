@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candor.operators.corpus import PARTITION_COLUMNS, REVIEW_LINE_SCHEMA, review_lines
-from candor.operators.feed import distinct_posts
 from candor.operators.lexicon import Lexicon
 from candor.operators.term_stats import TERM_STATS_SCHEMA, VOCABULARY_SIZE, add_up, term_stats, weighted_vocabulary
 from candor.plans.inputs import Inputs
@@ -18,7 +17,7 @@ from candor.sources.tables import read_table
 from candor.sources.versions import IncrementalTable
 from candor.storage import Folder, work_folder
 from candor.streaming.backfill import Backfill
-from candor.streaming.runner import StreamJob, store_batches
+from candor.streaming.runner import StreamJob, store_batches, store_first_arrivals, watch_tree
 
 __all__ = ["incremental_file_ingest", "stream_bronze_upsert", "stream_term_stats"]
 
@@ -33,11 +32,19 @@ def ingested_reviews(folder: Folder) -> DataFrame:
     return (folder / "reviews").read(REVIEW_LINE_SCHEMA)
 
 
-def incremental_file_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load arriving review files into the review table exactly once, across stops and restarts."""
+def incremental_file_ingest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, corpus_dir: str | None = None
+) -> DataFrame:
+    """Load arriving review files into the review table exactly once, across stops and restarts.
+
+    The files are those that have appeared below `corpus_dir`, or else the rows of `corpus_files`.
+    """
     work = work_folder(spark, "file_ingest", work_dir)
-    backfill = Backfill(data_dir, work)
-    backfill.run(ingest_files(backfill.stream("corpus_files"), work))
+    if corpus_dir:
+        ingest_files(watch_tree(Folder(spark, corpus_dir)), work).catch_up()
+    else:
+        backfill = Backfill(data_dir, work)
+        backfill.run(ingest_files(backfill.stream("corpus_files"), work))
     return ingested_reviews(work)
 
 
@@ -62,8 +69,11 @@ def running_term_stats(folder: Folder) -> IncrementalTable:
 
 def count_terms(feed: DataFrame, lexicon: Lexicon, stats: IncrementalTable) -> StreamJob:
     """Add the terms of each post to the statistics, the first time it arrives."""
-    posts = distinct_posts(feed.select("post_id", "review"))
-    return store_batches(posts, stats.folder, lambda batch, number: stats.add(number, term_stats(lexicon.term_bags(batch))))
+
+    def store(posts: DataFrame, number: int) -> bool:
+        return stats.add(number, term_stats(lexicon.term_bags(posts)))
+
+    return store_first_arrivals(feed.select("post_id", "review"), "post_id", stats.folder, store)
 
 
 def stream_term_stats(

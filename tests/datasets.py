@@ -176,7 +176,7 @@ AWKWARD = {
     "review_feed": REVIEW_FEED,
     "feed_labels": FEED_LABELS,
     "hotels": [("alder", "The Alder"), ("birch", None), ("cedar", "The Alder"), ("unvisited", "Far Inn"), ("", "Blank")],
-    "stop_words": [(word,) for word in ["the", "The", "AND", "of", "à", "I", "it's", "weren't", "a", "was", "--", ""]],
+    "stop_words": [(word,) for word in ["the", "The", "AND", "of", "à", "I", "it's", "weren't", "a", "was", "--", "", "${x}", "\\"]],
     "lemmas": [
         ("rooms", "room"),
         ("Rooms", "chamber"),

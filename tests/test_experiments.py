@@ -8,6 +8,7 @@ from candor.operators.search import DIMENSIONS, SearchSpace, propose
 from candor.plans import experiments
 from candor.plans.common_sql import LABELLED
 from candor.sources.run_log import RunLog
+from tests.datasets import write_tables
 from tests.helpers import f1_of_counts, files_below, run_sql, tuples
 
 
@@ -131,6 +132,19 @@ def test_each_polarity_is_tested_on_both(spark, medium_dir):
         assert row.weighted_f1 >= 0.65 or row.train_polarity != row.test_polarity
 
 
+def test_splitting_by_hotel_exposes_a_model_that_only_recognizes_hotels(spark, tmp_path):
+    # Made-up reviews that say nothing but their hotel's name; each hotel has a single class.
+    reviews = [
+        (key, f"inn{key % 60} visit{key}", None, None, "fake" if key % 2 else "real", f"inn{key % 60}") for key in range(600)
+    ]
+    result = experiments.split_leakage_check(spark, write_tables(tmp_path, {"reviews": reviews}))
+    rows = {row.split_key: row for row in result.collect()}
+    assert all(row.n_train + row.n_test == 600 for row in rows.values())
+    assert rows["hotel"].n_test % 10 == 0
+    assert rows["review_id"].weighted_f1 == rows["review"].weighted_f1 == 1
+    assert rows["hotel"].weighted_f1 < 0.7
+
+
 def test_learning_curve_grows_fold_by_fold(spark, medium_dir):
     rows = experiments.learning_curve(spark, medium_dir).collect()
     assert sorted(row.n_folds for row in rows) == [1, 2, 3, 4]
@@ -149,6 +163,7 @@ def test_learning_curve_grows_fold_by_fold(spark, medium_dir):
         (experiments.adaptive_parameter_search, 12, "validation_f1"),
         (experiments.cross_polarity_transfer, 4, "weighted_f1"),
         (experiments.learning_curve, 4, "test_f1"),
+        (experiments.split_leakage_check, 3, "weighted_f1"),
     ],
 )
 def test_without_reviews_there_are_no_scores(spark, empty_dir, job, n_rows, score):

@@ -42,7 +42,7 @@ def shuffle_keys(rows: DataFrame) -> list[str]:
 @pytest.fixture
 def large_tables(spark, monkeypatch):
     """Plan as if the reviews were too large to be dealt out or broadcast."""
-    monkeypatch.setattr(cluster, "SPREAD_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(cluster, "SPREAD_BYTES", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

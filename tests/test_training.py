@@ -5,15 +5,15 @@ from math import sqrt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from candor.functions.sampling import split_by
+from candor.functions.sampling import no_split
 from candor.operators.classifier import Classifier, Settings, TrainingSet
-from candor.plans import corpus_sql, features_sql, training
+from candor.operators.evaluation import evaluate
+from candor.plans import corpus_sql, features_sql, quality_sql, training
 from candor.plans.common_sql import LABELLED, LABELLED_POSTS, REVIEW_TERMS, WEIGHTS, terms, vocabulary
 from candor.plans.inputs import Inputs
 from candor.sources.run_log import RunLog
-from tests.datasets import AWKWARD, write_tables
+from tests.datasets import AWKWARD, at, write_tables
 from tests.helpers import f1_of_counts, files_below, run_sql, tuples, weighted_f1
 
 
@@ -185,9 +185,28 @@ def test_refit_reaches_the_minimum_and_becomes_the_current_model(spark, request,
     assert dict(tuples(served)) == pytest.approx(scores)
 
 
+@pytest.mark.parametrize(("coefficient", "winner"), [(-1.0, "candidate"), (1.0, "current")])
+def test_candidate_is_promoted_only_if_strictly_better(spark, tmp_path, folder, coefficient, winner):
+    examples = list(enumerate([("luxury", "fake"), ("noisy", "real")] * 3))
+    tables = {
+        "reviews": [(key, text, None, None, label) for key, (text, label) in examples],
+        "review_feed": [(key, text, None, None, None, None, at("2024-01-01")) for key, (text, _) in examples],
+        "feed_labels": [(key, label, at("2024-01-02")) for key, (_, label) in examples],
+        "model_terms": [(30, "luxury", 1.0, coefficient)],
+    }
+    inputs = Inputs(spark, write_tables(tmp_path / "data", AWKWARD | tables))
+    rows = {row.role: row for row in training.promote_better_model(spark, inputs.data_dir, folder.path).collect()}
+    assert rows["current"].weighted_f1 == pytest.approx(run_sql(inputs.data_dir, quality_sql.F1_PER_CLASS)[-1][0].as_py())
+    assert [role for role, row in rows.items() if row.in_service] == [winner]
+
+    in_service = inputs.model_store.with_successors(folder / "models").current()
+    assert in_service.model_id == rows[winner].model_id == {"current": 30, "candidate": 31}[winner]
+    assert evaluate(in_service.score(inputs.labelled_posts(), inputs.lexicon)).weighted_f1 == rows[winner].weighted_f1 == 1
+
+
 def test_ridge_needs_few_passes_although_term_frequencies_differ_widely(spark, medium_dir):
     inputs = Inputs(spark, medium_dir)
-    examples = TrainingSet.learn(inputs.stored_bags(inputs.labelled_reviews(split_by(F.lit(True)))), inputs.lexicon)
+    examples = TrainingSet.learn(inputs.stored_bags(inputs.labelled_reviews(no_split())), inputs.lexicon)
     assert examples.fit(Settings.converged(0.001)).regression.summary.totalIterations <= 25
 
 
@@ -233,4 +252,4 @@ def test_odd_reviews_are_all_scored(spark, awkward_dir, job):
 
 @pytest.mark.parametrize("name", training.__all__)
 def test_empty_tables_do_not_stop_training(spark, empty_dir, name):
-    assert getattr(training, name)(spark, empty_dir).count() == (2 if name == "files_to_model_run" else 0)
+    assert getattr(training, name)(spark, empty_dir).count() == {"files_to_model_run": 2, "promote_better_model": 1}.get(name, 0)

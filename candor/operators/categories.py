@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder
@@ -17,10 +17,9 @@ from candor.storage import Folder
 DICTIONARY_SCHEMA = "column_name string, value string, n_rows bigint, value_index int"
 
 
-def categorical_columns(rows: DataFrame, exclude: Iterable[str] = ("review",)) -> list[str]:
+def categorical_columns(rows: DataFrame, exclude: Sequence[str] = ("review",)) -> list[str]:
     """The string columns of a table, apart from free text and whatever else is excluded."""
-    excluded = set(exclude)
-    return [field.name for field in rows.schema if isinstance(field.dataType, StringType) and field.name not in excluded]
+    return [field.name for field in rows.schema if isinstance(field.dataType, StringType) and field.name not in exclude]
 
 
 def by_falling_count(counts: Mapping[str, int]) -> list[str]:

@@ -143,7 +143,8 @@ class Lexicon:
 
         Both are null for a null token, and for one of which cleaning leaves nothing.
         """
-        return self._look_up(self._without_stop_rows(tokens).withColumn("form", F.nullif(normalize("token"), F.lit(""))))
+        form = F.nullif(normalize("token"), F.lit(""))
+        return self._look_up(self._without_stop_rows(tokens).withColumn("form", form))
 
     def token_totals(self, documents: DataFrame, text: str = "review") -> DataFrame:
         """Count in `n` each `token` per value of the other columns, and only then find its `term`.

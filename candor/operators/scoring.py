@@ -57,8 +57,8 @@ class TermModel:
         )
         document = Window.partitionBy(*keys)
         length = F.sqrt(F.expr("sum(tfidf * tfidf)").over(document))
-        contribution, evidence = (F.zeroifnull(F.try_divide(pull, length)) for pull in ("pull", F.sum("pull").over(document)))
-        p_fake = sigmoid(evidence + self.intercept)
+        contribution = F.zeroifnull(F.try_divide("pull", length))
+        p_fake = sigmoid(F.zeroifnull(F.try_divide(F.sum("pull").over(document), length)) + self.intercept)
         return known.select(*keys, "term", contribution.alias("contribution"), p_fake.alias("p_fake"))
 
 
@@ -70,8 +70,9 @@ def score_side_by_side(
     per_term, per_document = [], []
     for name, model in models.items():
         rows = model.attach_weights(rows, f"_{name}")
-        per_term += [F.expr(f"sum(idf_{name}) AS tfidf_{name}"), F.expr(f"max(coefficient_{name}) AS coefficient_{name}")]
-        per_document.append(sigmoid(_evidence(f"tfidf_{name}", f"coefficient_{name}") + model.intercept).alias(name))
+        tfidf, coefficient = f"tfidf_{name}", f"coefficient_{name}"
+        per_term += [F.sum(f"idf_{name}").alias(tfidf), F.max(coefficient).alias(coefficient)]
+        per_document.append(sigmoid(_evidence(tfidf, coefficient) + model.intercept).alias(name))
     # The terms that no model knows form one group, which only keeps their document in the result.
     is_known = " OR ".join(f"idf_{name} IS NOT NULL" for name in models)
     terms = rows.groupBy(*keys, F.expr(f"CASE WHEN {is_known} THEN term END")).agg(*per_term)

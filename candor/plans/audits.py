@@ -27,7 +27,10 @@ def corpus_census(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*CENSUS_LEVELS)
         .agg(F.count("*").alias("n"), F.count("review").alias("n_texts"), F.sum(F.length("review")).alias("n_chars"))
     )
-    measures = F.expr("coalesce(sum(n), 0) AS n_reviews"), F.expr("try_divide(sum(n_chars), sum(n_texts)) AS mean_chars")
+    measures = [
+        F.expr("coalesce(sum(n), 0) AS n_reviews"),
+        F.expr("try_divide(sum(n_chars), sum(n_texts)) AS mean_chars"),
+    ]
     prefixes = [CENSUS_LEVELS[:depth] for depth in range(1, len(CENSUS_LEVELS) + 1)]
     depth = (len(CENSUS_LEVELS) - F.bit_count(F.grouping_id())).alias("depth")
     subtotals = cells.groupingSets(prefixes, *CENSUS_LEVELS).agg(depth, *measures)
@@ -60,12 +63,12 @@ def corpus_balance_check(spark: SparkSession, data_dir: str, reviews_per_cell: i
 
 def fold_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each hotel lies in one valid fold, so that cross-validation never has it on both sides."""
-    per_fold = F.array(*(F.expr(f"count_if(fold = {fold})") for fold in FOLDS))
+    per_fold = F.array(*(F.expr(f"count_if(fold = {fold})") for fold in FOLDS)).alias("per_fold")
     hotels = (
         read_table(spark, data_dir, "reviews")
         .where("hotel IS NOT NULL")
         .groupBy("hotel")
-        .agg(F.count("*").alias("n_reviews"), F.expr(f"count_if(fold IN {FOLDS}) AS n_valid"), per_fold.alias("per_fold"))
+        .agg(F.count("*").alias("n_reviews"), F.expr(f"count_if(fold IN {FOLDS}) AS n_valid"), per_fold)
     )
     return hotels.selectExpr(
         "hotel",

@@ -65,9 +65,10 @@ def _monthly_batches(feed: DataFrame) -> list[Batch]:
     """The posts by the month in which they were received, stored so that each batch reads only its own."""
     posts = distinct_posts(feed.select("post_id", "review", "reviewpolarity", "source", "received_at"))
     by_month = materialize(posts.withColumn("month", F.trunc("received_at", "month")), partition_by=["month"])
+    months, order = sorted(by_month.select("month").distinct().collect()), ["received_at", "post_id"]
     return [
-        Batch(f"posts of {month:%Y-%m}", by_month.where(F.col("month") == month).drop("month"), ["received_at", "post_id"])
-        for (month,) in sorted(by_month.select("month").distinct().collect())
+        Batch(f"posts of {month:%Y-%m}", by_month.where(F.col("month") == month).drop("month"), order)
+        for (month,) in months
     ]
 
 

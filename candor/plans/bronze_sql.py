@@ -20,7 +20,8 @@ MERGED_TABLE = f"WITH {CORRECTED_REVIEWS} SELECT * EXCLUDE (last_change_id) FROM
 
 AUDIT_TRAIL = """
 WITH changes AS (
-    SELECT *, date_trunc('month', changed_at)::DATE AS month FROM review_changes WHERE change_type IN ('upsert', 'delete')
+    SELECT *, date_trunc('month', changed_at)::DATE AS month
+    FROM review_changes WHERE change_type IN ('upsert', 'delete')
 ),
 versions AS (
     SELECT 0 AS version_no, NULL::DATE AS change_month
@@ -32,7 +33,9 @@ states AS (
     FROM versions JOIN (SELECT * FROM changes UNION ALL BY NAME SELECT *, 'upsert' AS change_type FROM reviews)
         ON month IS NULL OR month <= change_month
     QUALIFY change_type = 'upsert'
-        AND row_number() OVER (PARTITION BY version_no, review_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+        AND row_number() OVER (
+            PARTITION BY version_no, review_id ORDER BY changed_at DESC NULLS LAST, change_id DESC
+        ) = 1
 ),
 steps AS (
     SELECT

@@ -6,7 +6,10 @@ RAW_TABLE = f"WITH {REVIEW_LINES} SELECT review, reviewpolarity, source, label F
 
 LINES_PER_LANDING = f"""
 WITH {REVIEW_LINES}
-SELECT reviewpolarity, source, label, count(*) FILTER (modified_at < '2024-05-01') AS rows_before, count(*) AS rows_after
+SELECT
+    reviewpolarity, source, label,
+    count(*) FILTER (modified_at < '2024-05-01') AS rows_before,
+    count(*) AS rows_after
 FROM review_lines GROUP BY ALL
 """
 

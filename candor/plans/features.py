@@ -134,9 +134,9 @@ def fit_text_features(
         )
 
     delivered = Versions(work_folder(spark, "text_features", work_dir) / "text_features").replace(deliver)
-    cells = (delivered / "vectors").read(vectors.schema).select("review_id", entries("features", "term_index", "weight"))
-    named = featurizer.vocabulary.name_terms(cells.where("weight <> 0"))
-    return named.select("review_id", "term_index", "term", "weight")
+    stored = (delivered / "vectors").read(vectors.schema)
+    cells = stored.select("review_id", entries("features", "term_index", "weight")).where("weight <> 0")
+    return featurizer.vocabulary.name_terms(cells).select("review_id", "term_index", "term", "weight")
 
 
 def assemble_features(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE) -> DataFrame:

@@ -49,7 +49,8 @@ SELECT
     count(*) FILTER (reviewpolarity = 'positive')
         / nullif(count(*) FILTER (reviewpolarity IN ('positive', 'negative')), 0) AS positive_share,
     count(*) FILTER (p_fake <= 0.5 AND reviewpolarity = 'positive')
-        / nullif(count(*) FILTER (p_fake <= 0.5 AND reviewpolarity IN ('positive', 'negative')), 0) AS positive_share_kept
+        / nullif(count(*) FILTER (p_fake <= 0.5 AND reviewpolarity IN ('positive', 'negative')), 0)
+        AS positive_share_kept
 FROM scored LEFT JOIN hotels USING (hotel) GROUP BY hotel, hotel_name
 """
 

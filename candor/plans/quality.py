@@ -56,7 +56,7 @@ def f1_bootstrap_interval(spark: SparkSession, data_dir: str, confidence: float
     observed, records = evaluate(_scored_verdicts(spark, data_dir)), []
     if observed.n_rows:
         low, high = bootstrap_f1(observed, confidence)
-        records.append({"n_posts": observed.n_rows, "weighted_f1": observed.weighted_f1, "ci_low": low, "ci_high": high})
+        records.append({"n_posts": observed.n_rows, **observed._asdict(), "ci_low": low, "ci_high": high})
     return small_frame(spark, records, "n_posts bigint, weighted_f1 double, ci_low double, ci_high double")
 
 

@@ -12,6 +12,8 @@ from candor.storage import materialize, work_folder
 
 __all__ = ["tokenize_reviews", "remove_stop_words", "normalize_tokens", "lemmatize_reviews", "text_stage_profile"]
 
+STAGES = ("tokens", "clean_tokens", "normalized", "lemmatized")
+
 
 def _tokenized(inputs: Inputs) -> DataFrame:
     tokens = inputs.reviews().select("review_id", tokenize("review").alias("tokens"))
@@ -80,6 +82,6 @@ def text_stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     by_step = summary.selectExpr("0 AS step", "token").unionByName(later)
     vocabularies = by_step.groupBy("step").agg(F.count_distinct("token").alias("n_distinct"))
 
-    stages = spark.sql("SELECT posexplode(array('tokens', 'clean_tokens', 'normalized', 'lemmatized')) AS (step, stage)")
+    stages = spark.sql(f"SELECT posexplode(array{STAGES}) AS (step, stage)")
     profile = stages.join(sizes, "step", "left").join(vocabularies, "step", "left").fillna(0)
     return profile.select("stage", "n_tokens", "n_distinct", "n_empty_reviews", "max_tokens")

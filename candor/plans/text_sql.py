@@ -2,6 +2,8 @@
 
 from candor.plans.common_sql import REVIEW_TERMS, TOKEN
 
+_STAGE_COLUMNS = {"tokens": "token", "clean_tokens": "clean", "normalized": "normal", "lemmatized": "term"}
+
 # One row per token, with what each later stage leaves of it, or null.
 _STAGES = f"""
     stages AS (
@@ -54,5 +56,5 @@ STAGE_PROFILE = f"WITH {_STAGES}" + " UNION ALL ".join(
         (SELECT coalesce(max(n), 0) FROM (SELECT count({column}) AS n FROM stages GROUP BY review_id)) AS max_tokens
     FROM stages WHERE {column} IS NOT NULL
     """
-    for stage, column in {"tokens": "token", "clean_tokens": "clean", "normalized": "normal", "lemmatized": "term"}.items()
+    for stage, column in _STAGE_COLUMNS.items()
 )

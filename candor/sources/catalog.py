@@ -88,7 +88,8 @@ class CorpusCatalog:
     def declare_raw_table(self) -> None:
         self.spark.sql(
             f"""
-            CREATE TABLE IF NOT EXISTS {self.raw_name} (review string, reviewpolarity string, source string, label string)
+            CREATE TABLE IF NOT EXISTS {self.raw_name}
+                (review string, reviewpolarity string, source string, label string)
             USING text
             PARTITIONED BY ({", ".join(PARTITION_COLUMNS)})
             COMMENT 'Landed review text, one row per line'
@@ -134,7 +135,8 @@ def _text_writer(files: DataFrame) -> DataFrameWriter:
     guarded = F.when(review.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), review)).otherwise(review)
     landed = review_lines(files).select(guarded.alias("review"), *PARTITION_COLUMNS)
     # A landing area is never finished, so it gets no success marker.
-    return landed.write.partitionBy(*PARTITION_COLUMNS).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer = landed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    return writer.partitionBy(*PARTITION_COLUMNS)
 
 
 def _number_reviews(raw: DataFrame) -> DataFrame:

@@ -28,26 +28,27 @@ class Batch(NamedTuple):
 
 
 class _State(NamedTuple):
-    names: list[str]
-    last_sno: int
-    schema: StructType
-
-
-def widen(schema: StructType, batch: Batch, allow_new_columns: bool) -> StructType:
-    """The table's schema after taking the batch, which may leave columns out but never change their type."""
-    stored = {field.name: field.dataType.simpleString() for field in schema}
-    added = []
-    for field in batch.rows.schema:
-        found = field.dataType.simpleString()
-        if field.name == "sno":
-            raise SchemaMismatch(f"batch {batch.name} brings its own sno, which only the table assigns")
-        if field.name in stored and found != stored[field.name]:
-            raise SchemaMismatch(f"{field.name} is {found} in batch {batch.name}, but {stored[field.name]} in the table")
-        if field.name not in stored:
-            if not allow_new_columns:
-                raise SchemaMismatch(f"batch {batch.name} has the new column {field.name}; see allow_new_columns")
-            added.append(StructField(field.name, field.dataType))
-    return StructType(schema.fields + added)
+    """The table as of some batch: the names of the batches so far, the last number and the columns."""
+
+    names: tuple[str, ...] = ()
+    last_sno: int = 0
+    schema: StructType = StructType([StructField("sno", LongType())])
+
+    def after(self, batch: Batch, n_rows: int, allow_new_columns: bool) -> _State:
+        """Take a batch, which may leave columns out but never change their type."""
+        stored = {field.name.lower(): field.dataType.simpleString() for field in self.schema}
+        added = []
+        for field in batch.rows.schema:
+            name, found = field.name.lower(), field.dataType.simpleString()
+            if name == "sno":
+                raise SchemaMismatch(f"batch {batch.name} brings its own sno, which only the table assigns")
+            if stored.get(name, found) != found:
+                raise SchemaMismatch(f"{name} is {found} in batch {batch.name}, but {stored[name]} in the table")
+            if name not in stored:
+                if self.names and not allow_new_columns:
+                    raise SchemaMismatch(f"batch {batch.name} has the new column {name}; see allow_new_columns")
+                added.append(StructField(field.name, field.dataType))
+        return _State((*self.names, batch.name), self.last_sno + n_rows, StructType(self.schema.fields + added))
 
 
 class NumberedTable:
@@ -57,13 +58,14 @@ class NumberedTable:
     """
 
     def __init__(self, folder: Folder):
+        self._folder = folder
         self._batches = Versions(folder)
 
     def _state(self) -> _State:
         if not self._batches.numbers():
-            return _State([], 0, StructType([StructField("sno", LongType())]))
+            return _State()
         note = self._batches.current().read_note()
-        return _State(note["names"], note["last_sno"], StructType.fromJson(note["schema"]))
+        return _State(tuple(note["names"]), note["last_sno"], StructType.fromJson(note["schema"]))
 
     def read(self) -> DataFrame:
         """All rows; a column is null in the batches that lack it."""
@@ -71,28 +73,26 @@ class NumberedTable:
 
     def append(self, *batches: Batch, allow_new_columns: bool = False) -> None:
         """Add the batches not seen before, in order. If any of them does not fit, none is added."""
-        folder, (names, last_sno, schema) = self._batches.folder, self._state()
-        pending: dict[str, tuple[Batch, StructType]] = {}
+        spark, stored = self._folder.spark, self._state()
+        new, checked = [], stored
         for batch in batches:
-            if batch.name not in names and batch.name not in pending:
-                schema = widen(schema, batch, allow_new_columns or not (names or pending))
-                pending[batch.name] = batch, schema
-
-        # Batches are sorted and written side by side; only their publication has to be in order.
-        numbered = map_concurrently(
-            folder.spark, lambda entry: number_rows(entry[0].rows, entry[0].order_by), pending.values()
-        )
-        with folder.staging() as staged:
-            parts = {}
-            for (batch, schema), (rows, n_rows) in zip(pending.values(), numbered, strict=True):
-                number, shifted = len(names), rows.withColumn("sno", F.col("sno") + last_sno)
-                names, last_sno = [*names, batch.name], last_sno + n_rows
-                parts[number] = shifted, _State(names, last_sno, schema)
-            map_concurrently(folder.spark, lambda number: _store(staged / str(number), *parts[number]), parts)
-            for number in parts:
-                (staged / str(number)).move_to(self._batches.at(number))
-
-
-def _store(folder: Folder, rows: DataFrame, state: _State) -> None:
-    folder.write(rows)
-    folder.write_note(names=state.names, last_sno=state.last_sno, schema=state.schema.jsonValue())
+            if batch.name not in checked.names:
+                checked = checked.after(batch, 0, allow_new_columns)
+                new.append(batch)
+
+        # The batches are sorted and written side by side; only their publication has to be in order.
+        numbered = map_concurrently(spark, lambda batch: number_rows(batch.rows, batch.order_by), new)
+        states = [stored]
+        for batch, (_, n_rows) in zip(new, numbered, strict=True):
+            states.append(states[-1].after(batch, n_rows, allow_new_columns))
+
+        with self._folder.staging() as staged:
+
+            def write(index: int) -> Folder:
+                part, before, after = staged / str(index), states[index], states[index + 1]
+                part.write(numbered[index].rows.withColumn("sno", F.col("sno") + before.last_sno))
+                part.write_note(names=after.names, last_sno=after.last_sno, schema=after.schema.jsonValue())
+                return part
+
+            for number, part in enumerate(map_concurrently(spark, write, range(len(new))), len(stored.names)):
+                part.move_to(self._batches.at(number))

@@ -142,7 +142,7 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def work_folder(spark: SparkSession, job: str, work_dir: str | None = None) -> Folder:
     """Where a job keeps its results: `work_dir`, or else a new folder in the shared one."""
-    return Folder(spark, work_dir) if work_dir else shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
+    return Folder(spark, str(work_dir)) if work_dir else shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -95,8 +95,8 @@ def count_daily_flags(feed: DataFrame, lexicon: Lexicon, model: TermModel, days:
         )
         return days.add(number, counts)
 
-    dated = feed.where("posted_at IS NOT NULL").selectExpr("post_id", "review", "hotel", "date(posted_at) AS posted_day")
-    return store_first_arrivals(dated, "post_id", days.folder, store)
+    dated = feed.selectExpr("post_id", "review", "hotel", "date(posted_at) AS posted_day")
+    return store_first_arrivals(dated.where("posted_day IS NOT NULL"), "post_id", days.folder, store)
 
 
 def stream_hotel_daily_flags(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -128,7 +128,8 @@ class LiveConfusion:
             scored = model.score(distinct_posts(spread(arrived, "post_id")), lexicon)
             flags = scored.select("post_id", "received_day", is_flagged().alias("flagged"))
             is_new = self._facts.add(number, flags.unionByName(verdict_times(events), allowMissingColumns=True))
-            self._counts.add(number, _count_changes(self._facts.read(number - 1), self._facts.increments(number, number)))
+            known, news = self._facts.read(number - 1), self._facts.increments(number, number)
+            self._counts.add(number, _count_changes(known, news))
             return is_new
 
         posts = feed.selectExpr("post_id", "review", "date(received_at) AS received_day")

@@ -44,7 +44,7 @@ TEXTS = [
     "",
     "Nice lobby,but slow desk.We left at 7:45pm",
     "the AND of À",
-    "?! ... --",
+    "?! ... -- \\ a${env:HOME}z",
     "Café crème\u00a0and Décor; it's fine, it’s FINE, t.h.e end",
     "bookings booking book\tRooms\x0bdirty\x0cnoisy\r\nquiet\rroom\n\n",
     "客房 завтрак №5 ½ 👍 \u212a _x_ __ 𝒜𝒷c👍d",
@@ -169,14 +169,16 @@ FEED_LABELS = [
     (999, "fake", at("2024-04-01")),
 ]
 
+STOP_WORDS = ["the", "The", "AND", "of", "à", "I", "it's", "weren't", "a", "was", "--", "", "\\", "a${env:HOME}z"]
+
 AWKWARD = {
     "corpus_files": CORPUS_FILES,
     "reviews": REVIEWS,
     "review_changes": REVIEW_CHANGES,
     "review_feed": REVIEW_FEED,
     "feed_labels": FEED_LABELS,
-    "hotels": [("alder", "The Alder"), ("birch", None), ("cedar", "The Alder"), ("unvisited", "Far Inn"), ("", "Blank")],
-    "stop_words": [(word,) for word in ["the", "The", "AND", "of", "à", "I", "it's", "weren't", "a", "was", "--", "", "${x}", "\\"]],
+    "hotels": [("alder", "Alder Inn"), ("birch", None), ("cedar", "Alder Inn"), ("unvisited", "Far Inn"), ("", "?")],
+    "stop_words": [(word,) for word in STOP_WORDS],
     "lemmas": [
         ("rooms", "room"),
         ("Rooms", "chamber"),
@@ -210,5 +212,5 @@ AWKWARD = {
         (20, "husband", 1.0, 1.0),
         (99, "room", 1.0, 9.0),
     ],
-    "documents": list(zip(range(40), cycle([*TEXTS, "Über-Größe ÉTÉ été l'été"]), cycle(["de", None, "fr", "DE", "de"]))),
+    "documents": list(zip(range(40), cycle([*TEXTS, "Über-Größe ÉTÉ été l'été"]), cycle(["de", None, "fr", "DE"]))),
 }

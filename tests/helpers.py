@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -23,7 +24,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order. Doubles may differ by rounding."""
     found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert found.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(found.schema, key=lambda field: field.type == pa.float64())]
     found, expected = found.sort_by(order), expected.sort_by(order)
@@ -58,4 +59,5 @@ def weighted_f1(pairs: Iterable[tuple[str, str]]) -> float:
 
 
 def f1_of_counts(tp: int, fp: int, fn: int, tn: int) -> float:
-    return weighted_f1([("fake", "fake")] * tp + [("real", "fake")] * fp + [("fake", "real")] * fn + [("real", "real")] * tn)
+    counts = {("fake", "fake"): tp, ("real", "fake"): fp, ("fake", "real"): fn, ("real", "real"): tn}
+    return weighted_f1(Counter(counts).elements())

@@ -11,7 +11,7 @@ def test_help_lists_every_job(capsys):
 
 
 def test_job_parameters_become_typed_options():
-    arguments = cli.build_parser().parse_args(["log_training_trials", "in", "--work-dir", "out", "--max-iters", "2", "4"])
+    arguments = cli.build_parser().parse_args("log_training_trials in --work-dir out --max-iters 2 4".split())
     assert (arguments.data_dir, arguments.work_dir, arguments.max_iters) == ("in", "out", [2, 4])
 
 

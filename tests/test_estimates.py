@@ -16,7 +16,8 @@ def data_dir(request):
 
 
 def test_distinct_terms_are_within_five_percent(spark, data_dir):
-    exact = {(row["scope"], row["hotel"]): row for row in run_sql(data_dir, vocabulary_sql.EXACT_DISTINCT_TERMS).to_pylist()}
+    counted = run_sql(data_dir, vocabulary_sql.EXACT_DISTINCT_TERMS).to_pylist()
+    exact = {(row["scope"], row["hotel"]): row for row in counted}
     rows = vocabulary.approx_distinct_terms(spark, data_dir).collect()
     assert len(rows) == len(exact)
     for row in rows:

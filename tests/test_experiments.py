@@ -41,7 +41,10 @@ def test_a_stopped_experiment_finishes_only_its_missing_trials(spark, medium_dir
     rows = experiments.log_training_trials(spark, medium_dir, folder.path).collect()
     assert files_below(folder.path).items() > finished.items()
     assert log.metrics().count() == 6
-    sizes = {"training_f1": count_reviews(medium_dir, "fold BETWEEN 1 AND 4"), "test_f1": count_reviews(medium_dir, "fold = 5")}
+    sizes = {
+        "training_f1": count_reviews(medium_dir, "fold BETWEEN 1 AND 4"),
+        "test_f1": count_reviews(medium_dir, "fold = 5"),
+    }
     assert {(row.max_iter, row.metric, row.n_rows) for row in rows} == {
         (max_iter, *size) for max_iter in (5, 15, 30) for size in sizes.items()
     }
@@ -64,10 +67,11 @@ def test_grid_search_saves_the_setting_with_the_best_mean(spark, medium_dir, fol
     result = experiments.grid_search(spark, medium_dir, folder.path)
     rows = result.collect()
     fold_sizes = {fold: count_reviews(medium_dir, f"fold = {fold}") for fold in range(1, 6)}
-    assert sorted(row[:3] for row in rows) == [(setting, *size) for setting in range(1, 5) for size in fold_sizes.items()]
+    assert sorted(row[:3] for row in rows) == [(n, *size) for n in range(1, 5) for size in fold_sizes.items()]
     means = {setting: fmean(row.weighted_f1 for row in rows if row.setting == setting) for setting in range(1, 5)}
     best = max(means, key=means.get)
-    assert all(row.mean_f1 == pytest.approx(means[row.setting]) and row.is_best == (row.setting == best) for row in rows)
+    assert all(row.mean_f1 == pytest.approx(means[row.setting]) for row in rows)
+    assert all(row.is_best == (row.setting == best) for row in rows)
     assert means[best] >= 0.75
 
     log = RunLog(folder / "runs")
@@ -115,7 +119,8 @@ def test_proposals_that_follow_the_scores_beat_blind_ones():
             scores.extend(-((wave - [0.8, 0.2, 0.7, 0.3]) ** 2).sum(axis=1))
         return max(scores)
 
-    assert fmean(best_score(seed, True) for seed in range(30)) > fmean(best_score(seed, False) for seed in range(30)) / 2
+    guided_miss, blind_miss = (-fmean(best_score(seed, adaptive) for seed in range(30)) for adaptive in (True, False))
+    assert guided_miss < blind_miss / 2
 
 
 def test_search_space_spans_its_bounds():
@@ -135,7 +140,8 @@ def test_each_polarity_is_tested_on_both(spark, medium_dir):
 def test_splitting_by_hotel_exposes_a_model_that_only_recognizes_hotels(spark, tmp_path):
     # Made-up reviews that say nothing but their hotel's name; each hotel has a single class.
     reviews = [
-        (key, f"inn{key % 60} visit{key}", None, None, "fake" if key % 2 else "real", f"inn{key % 60}") for key in range(600)
+        (key, f"inn{key % 60} visit{key}", None, None, "fake" if key % 2 else "real", f"inn{key % 60}")
+        for key in range(600)
     ]
     result = experiments.split_leakage_check(spark, write_tables(tmp_path, {"reviews": reviews}))
     rows = {row.split_key: row for row in result.collect()}

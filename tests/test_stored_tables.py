@@ -189,7 +189,13 @@ def test_numbered_table_guards_its_schema(spark, folder):
 
     table.append(Batch("empty", rows.limit(0), ["id"]), wider, wider, allow_new_columns=True)
     table.append(Batch("narrower", spark.range(1), ["id"]))
-    assert tuples(table.read()) == [(1, 0, "a", None), (2, 1, "a", None), (3, 0, "a", 5), (4, 1, "a", 5), (5, 0, None, None)]
+    assert tuples(table.read()) == [
+        (1, 0, "a", None),
+        (2, 1, "a", None),
+        (3, 0, "a", 5),
+        (4, 1, "a", 5),
+        (5, 0, None, None),
+    ]
     assert files_below(folder.path).items() > stored.items()
 
 
@@ -210,8 +216,9 @@ def test_stopped_merge_leaves_the_old_table_and_repeated_merge_the_same(spark, a
     with pytest.raises(InterruptedError):
         bronze.bronze_upsert(spark, awkward_dir, folder.path)
     assert_same_table(table.read().drop("last_change_id"), run_sql(awkward_dir, "SELECT * FROM reviews"))
+    expected = run_sql(awkward_dir, bronze_sql.MERGED_TABLE)
     for _ in range(2):
-        assert_same_table(bronze.bronze_upsert(spark, awkward_dir, folder.path), run_sql(awkward_dir, bronze_sql.MERGED_TABLE))
+        assert_same_table(bronze.bronze_upsert(spark, awkward_dir, folder.path), expected)
     assert tuples(table.set_aside().select("change_id", "change_type")) == [(15, "touch"), (19, "Upsert")]
 
 
@@ -227,7 +234,7 @@ def test_every_monthly_version_can_be_read_again(spark, awkward_dir, folder, tmp
 
 
 def test_history_grows_without_rewriting_and_takes_late_changes_along(spark, awkward_dir, folder, tmp_path):
-    so_far = [change for change in AWKWARD["review_changes"] if change[3] < at("2024-04-01") and change[0] not in (11, 22)]
+    so_far = [row for row in AWKWARD["review_changes"] if row[3] < at("2024-04-01") and row[0] not in (11, 22)]
     earlier_dir = write_tables(tmp_path / "earlier", AWKWARD | {"review_changes": so_far})
     earlier, stored = tuples(bronze.bronze_version_history(spark, earlier_dir, folder.path)), files_below(folder.path)
     later = tuples(bronze.bronze_version_history(spark, awkward_dir, folder.path))
@@ -243,7 +250,8 @@ def test_refresh_does_not_read_unchanged_text_again(spark, awkward_dir, folder,
     changed = {change[1] for change in AWKWARD["review_changes"]}
     # The unchanged reviews get a made-up text, which would show in the result if they were counted anew.
     tampered = [review if review[0] in changed else (review[0], "tampered") for review in AWKWARD["reviews"]]
-    refreshed = vocabulary.refresh_term_stats(spark, write_tables(tmp_path, AWKWARD | {"reviews": tampered}), folder.path)
+    tampered_dir = write_tables(tmp_path, AWKWARD | {"reviews": tampered})
+    refreshed = vocabulary.refresh_term_stats(spark, tampered_dir, folder.path)
     assert_same_table(refreshed, run_sql(awkward_dir, vocabulary_sql.REFRESHED_TERM_STATS))
 
 
@@ -266,7 +274,8 @@ def test_saved_featurizer_turns_raw_text_into_the_stored_vectors(spark, awkward_
     delivered = Versions(folder / "text_features").current()
     stored = dict((delivered / "vectors").read().collect())
     assert len(stored) == len(AWKWARD["reviews"])
-    assert dict(Featurizer.load(delivered / "featurizer").transform(Inputs(spark, awkward_dir).reviews()).collect()) == stored
+    featurizer = Featurizer.load(delivered / "featurizer")
+    assert dict(featurizer.transform(Inputs(spark, awkward_dir).reviews()).collect()) == stored
 
 
 def test_filtering_again_replaces_the_routed_posts(spark, awkward_dir, folder):
@@ -282,4 +291,5 @@ def test_filtering_again_replaces_the_routed_posts(spark, awkward_dir, folder):
 def test_rescoring_leaves_one_score_per_post_from_the_new_model(spark, awkward_dir, folder):
     moderation.rescore_with_new_model(spark, awkward_dir, folder.path)
     scores = Versions(folder / "post_scores")
-    assert [tuples(scores.at(n).read().groupBy("model_id").count()) for n in scores.numbers()] == [[(20, 60)], [(30, 60)]]
+    posts_per_model = [tuples(scores.at(number).read().groupBy("model_id").count()) for number in scores.numbers()]
+    assert posts_per_model == [[(20, 60)], [(30, 60)]]

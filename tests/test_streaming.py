@@ -54,15 +54,17 @@ def test_crash_between_write_and_commit(spark, awkward_dir, reversed_dir, folder
     ids=["files", "daily_flags", "confusion"],
 )
 def test_live_arrivals_continue_a_backfill(spark, awkward_dir, folder, tmp_path, job, sql):
+    late_post = (999, "luxury", None, None, "alder", at("2001-01-01"), at("2025-01-01"))
     arrivals = {
         "corpus_files": [("positive_polarity/truthful_from_New/fold1/t_alder_1.txt", "late\n", at("2001-01-01"))],
-        "review_feed": [(999, "luxury", None, None, "alder", at("2001-01-01"), at("2025-01-01")), *AWKWARD["review_feed"]],
+        "review_feed": [late_post, *AWKWARD["review_feed"]],
         "feed_labels": [(58, "fake", at("2025-01-01")), (57, "real", at("2001-01-01")), (60, "real", at("2001-01-01"))],
     }
     job(spark, awkward_dir, folder.path)
     for inbox in Path(folder.path, "inbox").iterdir():
         pq.write_table(arrow_table(inbox.name, arrivals[inbox.name]), inbox / "live.parquet")
-    everything = write_tables(tmp_path / "all", AWKWARD | {name: AWKWARD[name] + rows for name, rows in arrivals.items()})
+    grown = {name: AWKWARD[name] + rows for name, rows in arrivals.items()}
+    everything = write_tables(tmp_path / "all", AWKWARD | grown)
     for _ in range(2):
         assert_same_table(job(spark, awkward_dir, folder.path), run_sql(everything, sql))
 

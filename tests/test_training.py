@@ -1,4 +1,4 @@
-"""Trained models have no SQL statement. They are checked against dense solvers, held-out rows and round trips."""
+"""Trained models have no SQL statement. They are checked against dense solvers, held-out rows and reloads."""
 
 from collections import defaultdict
 from math import sqrt
@@ -71,7 +71,9 @@ def test_classifier_learns_and_its_run_is_logged_once(spark, medium_dir, folder)
     scores = {row.review_id: row.p_fake for row in rows}
     assert_equal_inputs_score_equally(scores, {row["review_id"]: row["review"] for row in expected})
 
-    pairs = {split: [(row.label, row.predicted_label) for row in rows if row.split == split] for split in ("train", "test")}
+    pairs = defaultdict(list)
+    for row in rows:
+        pairs[row.split].append((row.label, row.predicted_label))
     assert abs(len(pairs["test"]) - 0.2 * len(rows)) <= 2 * sqrt(len(rows))
     assert weighted_f1(pairs["test"]) >= 0.7
     assert tuples(RunLog(folder / "runs").metrics().select("run_name", "metric", "value")) == [
@@ -105,7 +107,8 @@ def test_reloaded_model_scores_alike_and_agrees_with_the_moderators(spark, mediu
     posts = run_sql(medium_dir, "SELECT DISTINCT post_id, review FROM review_feed").to_pydict()
     assert sorted(row.post_id for row in rows) == sorted(posts["post_id"])
     assert all(abs(row.p_fake - row.p_before_save) <= 1e-9 for row in rows)
-    assert_equal_inputs_score_equally({row.post_id: row.p_fake for row in rows}, dict(zip(*posts.values(), strict=True)))
+    texts = dict(zip(posts["post_id"], posts["review"], strict=True))
+    assert_equal_inputs_score_equally({row.post_id: row.p_fake for row in rows}, texts)
 
     predicted = {row.post_id: row.predicted_label for row in rows}
     verdicts = run_sql(medium_dir, features_sql.POSTS_WITH_LABELS).to_pylist()
@@ -196,12 +199,14 @@ def test_candidate_is_promoted_only_if_strictly_better(spark, tmp_path, folder,
     }
     inputs = Inputs(spark, write_tables(tmp_path / "data", AWKWARD | tables))
     rows = {row.role: row for row in training.promote_better_model(spark, inputs.data_dir, folder.path).collect()}
-    assert rows["current"].weighted_f1 == pytest.approx(run_sql(inputs.data_dir, quality_sql.F1_PER_CLASS)[-1][0].as_py())
+    current_f1 = run_sql(inputs.data_dir, quality_sql.F1_PER_CLASS)["weighted_f1"][0].as_py()
+    assert rows["current"].weighted_f1 == pytest.approx(current_f1)
     assert [role for role, row in rows.items() if row.in_service] == [winner]
 
     in_service = inputs.model_store.with_successors(folder / "models").current()
     assert in_service.model_id == rows[winner].model_id == {"current": 30, "candidate": 31}[winner]
-    assert evaluate(in_service.score(inputs.labelled_posts(), inputs.lexicon)).weighted_f1 == rows[winner].weighted_f1 == 1
+    served = evaluate(in_service.score(inputs.labelled_posts(), inputs.lexicon))
+    assert served.weighted_f1 == rows[winner].weighted_f1 == 1
 
 
 def test_ridge_needs_few_passes_although_term_frequencies_differ_widely(spark, medium_dir):
@@ -227,7 +232,8 @@ def test_test_rows_teach_nothing_and_either_class_may_be_the_commoner(spark, lex
 
 def test_a_single_class_gives_a_constant_model_or_no_rows(spark, tmp_path, folder):
     reviews = [(key, "nice rooms", "positive", "web", "fake", "alder", key % 5 + 1) for key in range(10)]
-    data_dir = write_tables(tmp_path / "data", AWKWARD | {"reviews": reviews, "feed_labels": AWKWARD["feed_labels"][:2]})
+    only_fakes = {"reviews": reviews, "feed_labels": AWKWARD["feed_labels"][:2]}
+    data_dir = write_tables(tmp_path / "data", AWKWARD | only_fakes)
     scores = training.reload_model_and_score(spark, data_dir, folder.path)
     assert tuples(scores.drop("post_id").distinct()) == [(1.0, 1.0, "fake")]
     with pytest.raises(ValueError, match="fake and real"):
@@ -252,4 +258,5 @@ def test_odd_reviews_are_all_scored(spark, awkward_dir, job):
 
 @pytest.mark.parametrize("name", training.__all__)
 def test_empty_tables_do_not_stop_training(spark, empty_dir, name):
-    assert getattr(training, name)(spark, empty_dir).count() == {"files_to_model_run": 2, "promote_better_model": 1}.get(name, 0)
+    report_rows = {"files_to_model_run": 2, "promote_better_model": 1}
+    assert getattr(training, name)(spark, empty_dir).count() == report_rows.get(name, 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ BROADCAST_MEASURED_BYTES = 128 * MEGABYTE
 SPREAD_BYTES = 512 * MEGABYTE
 CONCURRENT_JOBS = 8
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def stored_bytes(rows: DataFrame) -> int:
     """Spark's size for the plan, which it derives from the sizes of the files; runs no job."""
@@ -58,18 +61,19 @@ def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Change settings of the session for the length of a block, for one thread at a time."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def map_concurrently(spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,12 +14,12 @@ from pyspark.sql import functions as F
 from candor.cluster import run_concurrently, small_frame
 from candor.functions.labels import FAKE, LABELS, label_number, predicted_label
 from candor.functions.sampling import TRAIN
-from candor.operators.categories import by_falling_count, count_labels
+from candor.operators.categories import by_falling_count
 from candor.operators.features import Featurizer
 from candor.operators.lexicon import Lexicon, other_columns
 from candor.operators.scoring import TERM_WEIGHTS_SCHEMA, TermModel
 from candor.operators.term_stats import VOCABULARY_SIZE
-from candor.storage import Folder, materialize
+from candor.storage import Folder, checkpoint
 
 # Every iteration of the solver is a Spark job, and a task with fewer rows costs more than it computes.
 MIN_ROWS_PER_SOLVER_TASK = 25_000
@@ -44,7 +43,7 @@ class Settings:
     @classmethod
     def converged(cls, reg_param: float, l1_share: float = 0.0) -> Settings:
         """Penalize the coefficients as they are, and iterate until the minimum is reached."""
-        return cls(max_iter=1000, reg_param=reg_param, l1_share=l1_share, standardize=False, tolerance=1e-7)
+        return cls(max_iter=1000, reg_param=reg_param, l1_share=l1_share, standardize=False)
 
     def estimator(self) -> LogisticRegression:
         return LogisticRegression(
@@ -138,12 +137,14 @@ class Classifier:
 class TrainingSet:
     """Stored feature vectors with a `label` and a `split`, on which any number of models can be fitted.
 
-    Nothing is ever learned from rows outside the train split.
+    Nothing is ever learned from rows outside the train split. `fingerprint` is a digest of the vectors
+    that does not depend on their order or partitioning.
     """
 
     featurizer: Featurizer
     vectors: DataFrame
     class_sizes: Mapping[str, int]
+    fingerprint: str
 
     @classmethod
     def learn(
@@ -160,9 +161,12 @@ class TrainingSet:
 
     @classmethod
     def build(cls, bags: DataFrame, featurizer: Featurizer, classes: Sequence[str] = LABELS) -> TrainingSet:
-        """Apply features that are already fitted."""
-        vectors = materialize(featurizer.transform_bags(bags))
-        return cls(featurizer, vectors, count_labels(_train_rows(vectors), classes))
+        """Apply features that are already fitted, and checkpoint the vectors for the solver's many passes."""
+        vectors = checkpoint(featurizer.transform_bags(bags))
+        sizes = (F.count_if((F.col("split") == TRAIN) & (F.col("label") == label)) for label in classes)
+        n_rows, digest, *class_sizes = vectors.agg(F.count("*"), F.expr("bit_xor(xxhash64(*))"), *sizes).first()
+        fingerprint = f"{n_rows}-{(digest or 0) % 2**64:016x}"
+        return cls(featurizer, vectors, dict(zip(classes, class_sizes, strict=True)), fingerprint)
 
     @property
     def n_train(self) -> int:
@@ -172,12 +176,6 @@ class TrainingSet:
     def has_every_class(self) -> bool:
         return all(self.class_sizes.values())
 
-    @cached_property
-    def fingerprint(self) -> str:
-        """A digest of the vectors that does not depend on their order or partitioning."""
-        n_rows, digest = self.vectors.agg(F.count("*"), F.bit_xor(F.xxhash64(*self.vectors.columns))).first()
-        return f"{n_rows}-{(digest or 0) % 2**64:016x}"
-
     def fit(self, settings: Settings = UNREGULARIZED) -> Classifier:
         labels = by_falling_count(self.class_sizes)
         if len(labels) < 2:
@@ -186,6 +184,7 @@ class TrainingSet:
         examples = examples.coalesce(math.ceil(self.n_train / MIN_ROWS_PER_SOLVER_TASK))
         l2_strength = settings.reg_param * (1 - settings.l1_share)
         if l2_strength and not settings.standardize:
+            # The anchor comes last, because a running variance that starts from it loses its precision.
             examples = examples.unionByName(self._scale_anchor(l2_strength))
         return Classifier(self.featurizer, self.class_sizes, settings.estimator().fit(examples))
 

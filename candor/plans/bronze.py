@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candor.cluster import run_concurrently
+from candor.functions.months import month_number
 from candor.operators.feed import distinct_posts
 from candor.operators.ranking import number_rows
 from candor.sources.catalog import BRONZE_ORDER
@@ -64,10 +65,10 @@ def bronze_append(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def _monthly_batches(feed: DataFrame) -> list[Batch]:
     """The posts by the month in which they were received, stored so that each batch reads only its own."""
     posts = distinct_posts(feed.select("post_id", "review", "reviewpolarity", "source", "received_at"))
-    by_month = materialize(posts.withColumn("month", F.trunc("received_at", "month")), partition_by=["month"])
+    by_month = materialize(posts.withColumn("month", month_number("received_at")), partition_by=["month"])
     months, order = sorted(by_month.select("month").distinct().collect()), ["received_at", "post_id"]
     return [
-        Batch(f"posts of {month:%Y-%m}", by_month.where(F.col("month") == month).drop("month"), order)
+        Batch(f"posts of {month}", by_month.where(F.col("month") == month).drop("month"), order)
         for (month,) in months
     ]
 

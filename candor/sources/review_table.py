@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candor.cluster import run_concurrently
+from candor.functions.months import month_number
 from candor.operators import changes as revisions
 from candor.sources.tables import SCHEMAS
 from candor.sources.versions import COMPACT_EVERY, IncrementalTable, Versions
@@ -61,10 +60,10 @@ class ReviewTable:
 
         Versions never change, so late changes to a stored month go into the first new version.
         """
-        incoming, month = revisions.to_revisions(changes), F.trunc("changed_at", "month")
+        incoming, month = revisions.to_revisions(changes), month_number("changed_at")
         last_month = self._table.increments(1, self.version).agg(F.max(month)).first()[0] if self.version else None
         months = sorted(row[0] for row in incoming.select(month).distinct().collect())
-        new_months = [value for value in months if value > (last_month or date.min)]
+        new_months = [value for value in months if last_month is None or value > last_month]
         if new_months:
             versions = range(self.version + 1, self.version + 1 + len(new_months))
             place = F.array_position(F.lit(new_months), F.greatest(month, F.lit(new_months[0])))

@@ -151,7 +151,11 @@ _POSTS = list(
         cycle([at("2024-04-30 23:59:59"), at("2024-02-01"), at("2024-05-01"), at("2024-02-01 00:00:00.000001")]),
     )
 )
-REVIEW_FEED = _POSTS + [_POSTS[2]] * 30 + _POSTS[::9]
+_MISDATED_POSTS = [
+    (61, "luxury", None, None, "alder", at("9999-12-31 23:59:59"), at("0001-01-01")),
+    (62, "dirty", None, None, "alder", at("0001-01-01"), at("9999-12-31 23:59:59")),
+]
+REVIEW_FEED = _POSTS + [_POSTS[2]] * 30 + _POSTS[::9] + _MISDATED_POSTS
 
 FEED_LABELS = [
     (1, "fake", at("2020-01-01")),
@@ -167,6 +171,7 @@ FEED_LABELS = [
     (45, "Fake", at("2024-04-01")),
     (50, None, at("2024-04-01")),
     (999, "fake", at("2024-04-01")),
+    (61, "real", at("0001-01-01")),
 ]
 
 STOP_WORDS = ["the", "The", "AND", "of", "à", "I", "it's", "weren't", "a", "was", "--", "", "\\", "a${env:HOME}z"]

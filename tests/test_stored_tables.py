@@ -292,4 +292,4 @@ def test_rescoring_leaves_one_score_per_post_from_the_new_model(spark, awkward_d
     moderation.rescore_with_new_model(spark, awkward_dir, folder.path)
     scores = Versions(folder / "post_scores")
     posts_per_model = [tuples(scores.at(number).read().groupBy("model_id").count()) for number in scores.numbers()]
-    assert posts_per_model == [[(20, 60)], [(30, 60)]]
+    assert posts_per_model == [[(20, 62)], [(30, 62)]]

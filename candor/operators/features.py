@@ -18,6 +18,7 @@ from candor.operators.term_stats import VOCABULARY_SIZE, term_stats, weighted_vo
 from candor.storage import Folder
 
 VOCABULARY_SCHEMA = "term_index int, term string, idf double"
+MAX_TERMS = 2_000_000
 
 
 def _with_size(rows: DataFrame, vector: str, size: int) -> DataFrame:
@@ -40,7 +41,10 @@ class Vocabulary:
 
     @classmethod
     def from_table(cls, table: DataFrame, order_by: str = "term_index") -> Vocabulary:
-        entries = table.toArrow().sort_by(order_by)
+        """Take the terms and weights of a table, which must be no larger than a model can be."""
+        entries = table.limit(MAX_TERMS + 1).toArrow().sort_by(order_by)
+        if entries.num_rows > MAX_TERMS:
+            raise ValueError(f"a vocabulary travels with every task, so it cannot have more than {MAX_TERMS:,} terms")
         return cls(table.sparkSession, entries["term"].to_pylist(), entries["idf"].to_pylist())
 
     def to_table(self) -> DataFrame:

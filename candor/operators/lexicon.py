@@ -1,8 +1,8 @@
 """From raw text to terms: tokenize, drop stop words, normalize, lemmatize, in that order.
 
-The first three stages work on one array per document. The lemma dictionary is too large for that,
-because Spark finds a key in a map value by scanning it. It is hash-joined to one row per token, and
-those rows are aggregated again before any shuffle.
+The first three stages work on one array per document. Lemmas are found by joining the dictionary to
+one row per token. Gathering those rows into arrays again means a shuffle by document, so for large
+input the dictionary is instead sent to the documents, provided that it is small enough.
 
 The functions here take *documents*: a text column plus columns that together identify a row. Those
 other columns are carried along with every token, so select only the ones that are needed.
@@ -10,6 +10,7 @@ other columns are carried along with every token, so select only the ones that a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,15 +18,18 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import broadcast_if_small, run_concurrently, small_frame
+from candor.cluster import MEGABYTE, broadcast_if_small, run_concurrently, small_frame, stored_bytes
 from candor.functions.literals import sql_string
 from candor.functions.text import normalize, normalize_all, words
+from candor.operators.lookup import inline_lookup
 from candor.storage import Folder
 
 STOP_WORDS_SCHEMA = "word string"
 LEMMAS_SCHEMA = "form string, lemma string"
 
 MAX_INLINE_STOP_WORDS = 10_000
+# Below this much input, putting the dictionary into the plan takes longer than the shuffle that it saves.
+INLINE_LEMMAS_ABOVE_BYTES = 8 * MEGABYTE
 
 # A starter dictionary: English words common in hotel reviews, each with its inflected forms.
 _ENGLISH_FORMS = {
@@ -112,6 +116,10 @@ class Lexicon:
     def _lemma_side(self) -> DataFrame:
         return broadcast_if_small(self.lemmas.select("form", "lemma"))
 
+    @cached_property
+    def _inline_lemmas(self) -> Callable[[Column], Column] | None:
+        return inline_lookup(self.lemmas, "form", "lemma")
+
     def _without_stop_rows(self, tokens: DataFrame) -> DataFrame:
         listed = broadcast_if_small(self.stop_words.selectExpr("lower(word) AS stop_word"))
         return tokens.join(listed, F.expr("lower(token) = stop_word"), "left_anti")
@@ -129,14 +137,22 @@ class Lexicon:
         listed = ", ".join(map(sql_string, self._short_stop_list))
         return documents.withColumn(tokens, F.expr(f"filter({tokens}, token -> lower(token) NOT IN ({listed}))"))
 
+    def _cleaned(self, documents: DataFrame, text: str) -> DataFrame:
+        return self.drop_stop_words(_word_arrays(documents, text)).withColumn("tokens", normalize_all("tokens"))
+
+    def _terms_in_place(self, documents: DataFrame) -> Column | None:
+        """The terms of the cleaned `tokens` as a row-local expression, if that is possible and pays."""
+        if stored_bytes(documents) <= INLINE_LEMMAS_ABOVE_BYTES or self._inline_lemmas is None:
+            return None
+        return F.transform("tokens", lambda form: F.coalesce(self._inline_lemmas(form), form)).alias("terms")
+
     def term_rows(self, documents: DataFrame, text: str = "review") -> DataFrame:
         """One row per term occurrence, with its `position` from 0, its cleaned `form` and its `term`.
 
         A document without terms has one row in which all three are null.
         """
-        cleaned = self.drop_stop_words(_word_arrays(documents, text)).withColumn("tokens", normalize_all("tokens"))
         forms = F.expr("posexplode_outer(tokens) AS (position, form)")
-        return self._look_up(cleaned.select(*other_columns(documents, text), forms))
+        return self._look_up(self._cleaned(documents, text).select(*other_columns(documents, text), forms))
 
     def add_terms(self, tokens: DataFrame) -> DataFrame:
         """Drop the rows whose `token` is a stop word; give the rest their cleaned `form` and their `term`.
@@ -156,10 +172,16 @@ class Lexicon:
 
     def term_bags(self, documents: DataFrame, text: str = "review") -> DataFrame:
         """Replace the text by the array `terms`, in no particular order, which is all that counting needs."""
-        by_document = self.term_rows(documents, text).groupBy(*other_columns(documents, text))
-        return by_document.agg(F.collect_list("term").alias("terms"))
+        keys, terms = other_columns(documents, text), self._terms_in_place(documents)
+        if terms is not None:
+            return self._cleaned(documents, text).select(*keys, terms)
+        return self.term_rows(documents, text).groupBy(*keys).agg(F.collect_list("term").alias("terms"))
 
     def lemmatize(self, documents: DataFrame, text: str = "review") -> DataFrame:
         """Replace the text by its `terms` in order, and count in `n_changed` those the dictionary changed."""
-        by_document = self.term_rows(documents, text).groupBy(*other_columns(documents, text))
+        keys, terms = other_columns(documents, text), self._terms_in_place(documents)
+        if terms is not None:
+            n_changed = F.expr("size(filter(terms, (term, position) -> term <> tokens[position])) AS n_changed")
+            return self._cleaned(documents, text).select("*", terms).select(*keys, "terms", n_changed)
+        by_document = self.term_rows(documents, text).groupBy(*keys)
         return by_document.agg(_in_order("term").alias("terms"), F.expr("int(count_if(term <> form)) AS n_changed"))

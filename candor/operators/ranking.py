@@ -49,7 +49,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str = "
 def top_per_group(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], k: int, name: str
 ) -> DataFrame:
-    """The first `k` rows of each group, or of all rows if `group_by` is empty, ranked from 1 in `name`.
+    """The first `k` rows of each group, ranked from 1 in `name`.
 
     Every task cuts its share of a group down to `k` rows before the group is brought together. Spark
     does that by itself for a small `k`; for a larger one the group is first ranked in salted slices.
@@ -59,8 +59,6 @@ def top_per_group(
         rank = F.row_number().over(Window.partitionBy(*slices).orderBy(*order_by))
         return candidates.withColumn(name, rank).where(F.col(name) <= k)
 
-    if not group_by:
-        return rows.orderBy(*order_by).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order_by)))
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = first_k(rows, *group_by, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
     return first_k(rows, *group_by)

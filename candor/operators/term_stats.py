@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candor.functions.metrics import idf
@@ -56,26 +56,33 @@ def stats_difference(before: DataFrame, after: DataFrame, lexicon: Lexicon) -> D
     return add_up(stats.selectExpr("term", "sign * n_occurrences AS n_occurrences", "sign * doc_freq AS doc_freq"))
 
 
-def top_terms(counts: DataFrame, size: int = VOCABULARY_SIZE, by: Sequence[str] = ()) -> DataFrame:
-    """The `size` terms of each `by` group with most `n_occurrences`, numbered from 0 in `term_index`.
+def _leaders(stats: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
+    """Per `by` group, its first `count` rows as the sorted array `leaders`.
 
-    Ties go to the earlier term, also at the cut, so the choice does not depend on partitioning.
+    The null term comes first, then the terms by falling `n_occurrences`. Ties go to the earlier term,
+    also at the cut, so the choice does not depend on partitioning.
     """
-    order = [F.desc("n_occurrences"), "term"]
-    ranked = top_per_group(counts.where("term IS NOT NULL"), by, order, size, "term_index")
-    return ranked.withColumn("term_index", F.expr("term_index - 1"))
+    order = [F.expr("term IS NOT NULL"), F.expr("-n_occurrences"), F.col("term")]
+    kept = top_per_group(stats, by, order, count, "rank") if by else stats.orderBy(*order).limit(count)
+    entry = F.struct(*order, F.struct(*(name for name in stats.columns if name not in by)).alias("row"))
+    return kept.groupBy(*by).agg(F.sort_array(F.collect_list(entry))["row"].alias("leaders"))
+
+
+def top_terms(counts: DataFrame, size: int = VOCABULARY_SIZE, by: Sequence[str] = ()) -> DataFrame:
+    """The `size` terms of each `by` group with most `n_occurrences`, numbered from 0 in `term_index`."""
+    lists = _leaders(counts.where("term IS NOT NULL"), size, by)
+    return lists.selectExpr(*by, "posexplode(leaders) AS (term_index, row)").select(*by, "term_index", "row.*")
 
 
 def rank_with_totals(stats: DataFrame, size: int, totals: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Like `top_terms`, also copying columns of the null term's row to every term, under new names.
 
-    That row is ranked first so that it survives the cut, which saves a second pass over the statistics.
+    That row is cut out along with the top terms, which saves a second pass over the statistics.
     """
-    order = [F.col("term").isNotNull(), F.desc("n_occurrences"), "term"]
-    ranked = top_per_group(stats, by, order, size + 1, "term_index")
-    kept = Window.partitionBy(*by).orderBy(*order)
-    copies = {name: F.first(column).over(kept) for name, column in totals.items()}
-    return ranked.withColumns({"term_index": F.expr("term_index - 2"), **copies}).where("term IS NOT NULL")
+    copies = (f"get(leaders, 0).{column} AS {name}" for name, column in totals.items())
+    lists = _leaders(stats, size + 1, by).selectExpr("*", *copies)
+    ranked = lists.selectExpr(*by, *totals, f"posexplode(slice(leaders, 2, {size})) AS (term_index, row)")
+    return ranked.select(*by, *totals, "term_index", "row.*")
 
 
 def weighted_vocabulary(stats: DataFrame, size: int = VOCABULARY_SIZE, by: Sequence[str] = ()) -> DataFrame:

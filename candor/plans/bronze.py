@@ -68,7 +68,7 @@ def _monthly_batches(feed: DataFrame) -> list[Batch]:
     by_month = materialize(posts.withColumn("month", month_number("received_at")), partition_by=["month"])
     months, order = sorted(by_month.select("month").distinct().collect()), ["received_at", "post_id"]
     return [
-        Batch(f"posts of {month}", by_month.where(F.col("month") == month).drop("month"), order)
+        Batch(f"posts of {month}", by_month.where(F.col("month") == month), order, omit=["month", "received_at"])
         for (month,) in months
     ]
 

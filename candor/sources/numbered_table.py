@@ -20,11 +20,15 @@ class SchemaMismatch(ValueError):
 
 
 class Batch(NamedTuple):
-    """Rows to be numbered in the order of `order_by`. The `name` tells a second delivery from a new batch."""
+    """Rows to be numbered in the order of `order_by`, and stored without the columns in `omit`.
+
+    The `name` tells a second delivery from a new batch.
+    """
 
     name: str
     rows: DataFrame
     order_by: Sequence[str]
+    omit: Sequence[str] = ()
 
 
 class _State(NamedTuple):
@@ -38,7 +42,7 @@ class _State(NamedTuple):
         """Take a batch, which may leave columns out but never change their type."""
         stored = {field.name.lower(): field.dataType.simpleString() for field in self.schema}
         added = []
-        for field in batch.rows.schema:
+        for field in batch.rows.drop(*batch.omit).schema:
             name, found = field.name.lower(), field.dataType.simpleString()
             if name == "sno":
                 raise SchemaMismatch(f"batch {batch.name} brings its own sno, which only the table assigns")
@@ -90,7 +94,8 @@ class NumberedTable:
 
             def write(index: int) -> Folder:
                 part, before, after = staged / str(index), states[index], states[index + 1]
-                part.write(numbered[index].rows.withColumn("sno", F.col("sno") + before.last_sno))
+                rows = numbered[index].rows.drop(*new[index].omit)
+                part.write(rows.withColumn("sno", F.col("sno") + before.last_sno))
                 part.write_note(names=after.names, last_sno=after.last_sno, schema=after.schema.jsonValue())
                 return part
 

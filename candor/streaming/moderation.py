@@ -41,11 +41,11 @@ _POST_FACTS = ("received_day", "flagged", "fake_at", "real_at")
 
 
 def _combine(keys: Sequence[str], aggregate: Callable[[str], Column]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A merge that aggregates all other columns of the rows with equal keys."""
+    """A merge that aggregates all other columns of the rows with equal keys, and keeps its files in key order."""
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
         values = (aggregate(name).alias(name) for name in stored.columns if name not in keys)
-        return stored.unionByName(new).groupBy(*keys).agg(*values)
+        return stored.unionByName(new).groupBy(*keys).agg(*values).sortWithinPartitions(*keys)
 
     return merge
 
@@ -138,7 +138,10 @@ class LiveConfusion:
 
 def _count_changes(known: DataFrame, news: DataFrame) -> DataFrame:
     """Take the posts in `news` out of the cells where they were counted, and put them where they now belong."""
-    before = known.join(broadcast_if_small(news.select("post_id")), "post_id", "left_semi")
+    # Where keys grow with time, this range lets the scan skip all posts older than the batch's oldest.
+    lowest, highest = news.agg(F.min("post_id"), F.max("post_id")).first()
+    nearby = known.where(F.col("post_id").between(F.lit(lowest), F.lit(highest)))
+    before = nearby.join(broadcast_if_small(news.select("post_id")), "post_id", "left_semi")
     sides = before.selectExpr("*", "explode(array(-1, 1)) AS sign").unionByName(news.selectExpr("*", "1 AS sign"))
     posts = sides.groupBy("post_id", "sign").agg(*(F.max(fact).alias(fact) for fact in _POST_FACTS))
     label = standing_verdict(F.col("fake_at"), F.col("real_at"))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from candor import cluster
 from candor.cluster import broadcast_if_small, session_settings
-from candor.operators import lexicon
+from candor.operators import lexicon, lookup
+from candor.operators.features import Vocabulary
 from candor.plans import (
     bronze,
     bronze_sql,
@@ -22,6 +23,7 @@ from candor.plans import (
     text,
     text_sql,
     vocabulary,
+    vocabulary_sql,
 )
 from candor.plans.inputs import Inputs
 from candor.sources.review_table import ReviewTable
@@ -42,7 +44,8 @@ def shuffle_keys(rows: DataFrame) -> list[str]:
 @pytest.fixture
 def large_tables(spark, monkeypatch):
     """Plan as if the reviews were too large to be dealt out or broadcast."""
-    monkeypatch.setattr(cluster, "SPREAD_BYTES", 0)
+    monkeypatch.setattr(cluster, "SPREAD_BYTES", -1)
+    monkeypatch.setattr(lexicon, "INLINE_LEMMAS_ABOVE_BYTES", -1)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -53,6 +56,7 @@ def large_dictionaries(large_tables, monkeypatch):
     monkeypatch.setattr(cluster, "BROADCAST_STORED_BYTES", -1)
     monkeypatch.setattr(cluster, "BROADCAST_MEASURED_BYTES", -1)
     monkeypatch.setattr(lexicon, "MAX_INLINE_STOP_WORDS", 0)
+    monkeypatch.setattr(lookup, "MAX_INLINE_ENTRIES", 0)
 
 
 @pytest.mark.parametrize(
@@ -65,7 +69,7 @@ def large_dictionaries(large_tables, monkeypatch):
         (features.label_index, []),
         (features.tfidf_vectors, []),
         (vocabulary.vocabulary_topk, ["term", "token"]),
-        (vocabulary.inverse_doc_frequency, ["term", "review_id"]),
+        (vocabulary.inverse_doc_frequency, ["term"]),
         (moderation.explain_flags, ["post_id"]),
         (moderation.hotel_fake_rates, ["hotel", "post_id"]),
         (quality.confident_errors, ["label", "post_id", "post_id"]),
@@ -77,6 +81,30 @@ def test_job_shuffles_only_where_it_must_and_stays_in_the_jvm(spark, awkward_dir
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop|Exchange SinglePartition", plan(result))
 
 
+def test_lemmas_of_a_large_table_come_from_a_constant_in_one_pass(spark, awkward_dir, large_tables):
+    inputs = Inputs(spark, awkward_dir)
+    lemmatizing = plan(inputs.lexicon.lemmatize(inputs.reviews()))
+    assert not re.search("Exchange|from_json", lemmatizing)
+    assert lemmatizing.count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "sql", "tables"),
+    [
+        (text.lemmatize_reviews, text_sql.LEMMATIZED_TOKENS, "medium_dir"),
+        (text.lemmatize_reviews, text_sql.LEMMATIZED_TOKENS, "awkward_dir"),
+        (text.lemmatize_reviews, text_sql.LEMMATIZED_TOKENS, "empty_dir"),
+        (features.fit_text_features, features_sql.FITTED_TEXT_WEIGHTS, "awkward_dir"),
+        (vocabulary.refresh_term_stats, vocabulary_sql.REFRESHED_TERM_STATS, "awkward_dir"),
+        (moderation.filter_review_feed, moderation_sql.POST_SCORES, "awkward_dir"),
+    ],
+    ids=["lemmas-medium", "lemmas-awkward", "lemmas-empty", "vectors", "refresh", "filter"],
+)
+def test_result_is_the_same_with_the_plans_for_large_tables(spark, request, large_tables, job, sql, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_same_table(job(spark, data_dir), run_sql(data_dir, sql))
+
+
 def test_scoring_reads_only_the_columns_it_needs_and_one_model(spark, awkward_dir, large_tables):
     inputs = Inputs(spark, awkward_dir)
     scoring = plan(inputs.score(inputs.posts()))
@@ -97,6 +125,12 @@ def test_merging_changes_does_not_shuffle_the_untouched_reviews(spark, awkward_d
     assert re.search(r"BroadcastHashJoin .* LeftAnti", plan(table.read()))
 
 
+def test_a_vocabulary_too_large_to_collect_is_refused_instead_of_cut(spark, monkeypatch):
+    monkeypatch.setattr("candor.operators.features.MAX_TERMS", 2)
+    with pytest.raises(ValueError, match="more than 2 terms"):
+        Vocabulary.from_table(spark.range(3).selectExpr("id AS term_index", "string(id) AS term", "1D AS idf"))
+
+
 def test_a_side_is_measured_when_its_files_are_large(spark, monkeypatch):
     monkeypatch.setattr(cluster, "BROADCAST_STORED_BYTES", 1_000)
     monkeypatch.setattr(cluster, "BROADCAST_MEASURED_BYTES", 1_000)

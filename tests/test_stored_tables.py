@@ -208,6 +208,7 @@ def test_append_resumes_after_a_stop_without_gaps_or_repeats(spark, awkward_dir,
     assert len(AWKWARD["reviews"]) < NumberedTable(folder / "numbered_reviews").read().count() < expected.num_rows
     for _ in range(2):
         assert_same_table(bronze.bronze_append(spark, awkward_dir, folder.path), expected)
+    assert set(NumberedTable(folder / "numbered_reviews").read().columns) == set(expected.column_names)
 
 
 def test_stopped_merge_leaves_the_old_table_and_repeated_merge_the_same(spark, awkward_dir, folder, stop_at):

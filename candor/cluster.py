@@ -27,9 +27,10 @@ CONCURRENT_JOBS = 8
 _SETTINGS_LOCK = threading.RLock()
 
 
-def stored_bytes(rows: DataFrame) -> int:
-    """Spark's size for the plan, which it derives from the sizes of the files; runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are computed from; runs no job."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -38,19 +39,23 @@ def measured_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if its size allows.
+    """Measure a join side, and mark it for broadcast if its size allows.
 
     A side that is too large is returned unmarked. Its join then shuffles, and adaptive execution
     splits the partitions of hot keys.
     """
-    small = stored_bytes(rows) <= BROADCAST_STORED_BYTES or measured_bytes(rows) <= BROADCAST_MEASURED_BYTES
-    return F.broadcast(rows) if small else rows
+    return F.broadcast(rows) if measured_bytes(rows) <= BROADCAST_MEASURED_BYTES else rows
+
+
+def broadcast_dictionary(entries: DataFrame) -> DataFrame:
+    """Like `broadcast_if_small` for a stored table of different entries; small files need no measuring."""
+    return F.broadcast(entries) if input_bytes(entries) <= BROADCAST_STORED_BYTES else broadcast_if_small(entries)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small table out to all cores before costly work; a large one has enough splits as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if stored_bytes(rows) <= SPREAD_BYTES else rows
+    return rows.repartition(cores, key) if input_bytes(rows) <= SPREAD_BYTES else rows
 
 
 def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candor.cluster import broadcast_if_small
+from candor.cluster import broadcast_dictionary, broadcast_if_small
 from candor.functions import paths
 from candor.functions.text import has_content, lines
 
@@ -30,7 +30,7 @@ def check_files(files: DataFrame, hotels: DataFrame) -> DataFrame:
     listed = hotels.selectExpr("hotel", "true AS is_listed")
     namesakes = described.where(paths.is_review("file_path")).groupBy("merged_path").count()
     clashes = namesakes.where("count > 1").selectExpr("merged_path", "true AS clashes")
-    checked = described.join(broadcast_if_small(listed), "hotel", "left")
+    checked = described.join(broadcast_dictionary(listed), "hotel", "left")
     checked = checked.join(broadcast_if_small(clashes), "merged_path", "left")
 
     class_letter = F.substring(paths.review_class("file_path"), 1, 1)

@@ -11,7 +11,7 @@ from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normali
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 
-from candor.cluster import broadcast_if_small, run_concurrently, small_frame
+from candor.cluster import broadcast_dictionary, run_concurrently, small_frame
 from candor.operators.categories import Categories
 from candor.operators.lexicon import Lexicon, other_columns
 from candor.operators.term_stats import VOCABULARY_SIZE, term_stats, weighted_vocabulary
@@ -54,7 +54,7 @@ class Vocabulary:
 
     def name_terms(self, rows: DataFrame) -> DataFrame:
         """Add the `term` to rows with a `term_index`."""
-        return rows.join(broadcast_if_small(self.to_table().drop("idf")), "term_index")
+        return rows.join(broadcast_dictionary(self.to_table().drop("idf")), "term_index")
 
     def head(self, size: int) -> Vocabulary:
         """The vocabulary that fitting with a smaller size would have given."""

@@ -18,7 +18,14 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import MEGABYTE, broadcast_if_small, run_concurrently, small_frame, stored_bytes
+from candor.cluster import (
+    MEGABYTE,
+    broadcast_dictionary,
+    broadcast_if_small,
+    input_bytes,
+    run_concurrently,
+    small_frame,
+)
 from candor.functions.literals import sql_string
 from candor.functions.text import normalize, normalize_all, words
 from candor.operators.lookup import inline_lookup
@@ -29,7 +36,7 @@ LEMMAS_SCHEMA = "form string, lemma string"
 
 MAX_INLINE_STOP_WORDS = 10_000
 # Below this much input, putting the dictionary into the plan takes longer than the shuffle that it saves.
-INLINE_LEMMAS_ABOVE_BYTES = 8 * MEGABYTE
+INLINE_LEMMAS_ABOVE_BYTES = 16 * MEGABYTE
 
 # A starter dictionary: English words common in hotel reviews, each with its inflected forms.
 _ENGLISH_FORMS = {
@@ -81,6 +88,17 @@ def _in_order(column: str) -> Column:
     return F.sort_array(F.collect_list(entry))[column]
 
 
+def _count_in_place(bags: DataFrame) -> DataFrame:
+    """Count each document's terms as runs in its sorted array, which needs no hash table that could spill."""
+    run_ends = "array_compact(transform(terms, (term, i) -> if(term = get(terms, i + 1), NULL, i + 1)))"
+    runs = bags.withColumn("terms", F.sort_array("terms")).withColumn("ends", F.expr(run_ends))
+    return runs.selectExpr("*", "posexplode_outer(ends) AS (run, run_end)").selectExpr(
+        *other_columns(bags, "terms"),
+        "get(terms, run_end - 1) AS term",
+        "coalesce(run_end, 0L) - coalesce(get(ends, run - 1), 0) AS n",
+    )
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """A stop list (`word`) and a lemma dictionary (`form`, `lemma`) in which no form occurs twice."""
@@ -114,7 +132,7 @@ class Lexicon:
 
     @cached_property
     def _lemma_side(self) -> DataFrame:
-        return broadcast_if_small(self.lemmas.select("form", "lemma"))
+        return broadcast_dictionary(self.lemmas.select("form", "lemma"))
 
     @cached_property
     def _inline_lemmas(self) -> Callable[[Column], Column] | None:
@@ -142,7 +160,7 @@ class Lexicon:
 
     def _terms_in_place(self, documents: DataFrame) -> Column | None:
         """The terms of the cleaned `tokens` as a row-local expression, if that is possible and pays."""
-        if stored_bytes(documents) <= INLINE_LEMMAS_ABOVE_BYTES or self._inline_lemmas is None:
+        if input_bytes(documents) <= INLINE_LEMMAS_ABOVE_BYTES or self._inline_lemmas is None:
             return None
         return F.transform("tokens", lambda form: F.coalesce(self._inline_lemmas(form), form)).alias("terms")
 
@@ -177,6 +195,13 @@ class Lexicon:
             return self._cleaned(documents, text).select(*keys, terms)
         return self.term_rows(documents, text).groupBy(*keys).agg(F.collect_list("term").alias("terms"))
 
+    def term_counts(self, documents: DataFrame, text: str = "review") -> DataFrame:
+        """One row per document and `term`, with its count `n`. A document without terms has a null one."""
+        keys, terms = other_columns(documents, text), self._terms_in_place(documents)
+        if terms is None:
+            return self.term_rows(documents, text).groupBy(*keys, "term").agg(F.count("term").alias("n"))
+        return _count_in_place(self._cleaned(documents, text).select(*keys, terms))
+
     def lemmatize(self, documents: DataFrame, text: str = "review") -> DataFrame:
         """Replace the text by its `terms` in order, and count in `n_changed` those the dictionary changed."""
         keys, terms = other_columns(documents, text), self._terms_in_place(documents)

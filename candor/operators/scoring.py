@@ -14,16 +14,17 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candor.cluster import broadcast_if_small
+from candor.cluster import broadcast_dictionary
 from candor.functions.metrics import sigmoid
 from candor.operators.lexicon import Lexicon, other_columns
 
 TERM_WEIGHTS_SCHEMA = "term string, idf double, coefficient double"
 
 
-def _evidence(tfidf: str = "tfidf", coefficient: str = "coefficient") -> Column:
-    """Aggregate a document's terms into their share of the log-odds; 0 for an all-zero vector."""
-    return F.expr(f"coalesce(try_divide(sum({coefficient} * {tfidf}), sqrt(sum({tfidf} * {tfidf}))), 0D)")
+def _evidence(suffix: str = "") -> Column:
+    """Aggregate a document's term counts into their share of the log-odds; 0 for an all-zero vector."""
+    tfidf = f"(n * idf{suffix})"
+    return F.expr(f"zeroifnull(try_divide(sum(coefficient{suffix} * {tfidf}), sqrt(sum({tfidf} * {tfidf}))))")
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class TermModel:
 
     @cached_property
     def _term_side(self) -> DataFrame:
-        return broadcast_if_small(self.terms.select("term", "idf", "coefficient"))
+        return broadcast_dictionary(self.terms.select("term", "idf", "coefficient"))
 
     def attach_weights(self, rows: DataFrame, suffix: str = "") -> DataFrame:
         """Add `idf` and `coefficient` to rows with a `term`; both are null if the model lacks the term."""
@@ -49,16 +50,11 @@ class TermModel:
     def explain(self, documents: DataFrame, lexicon: Lexicon, text: str = "review") -> DataFrame:
         """One row per document and known `term`: its `contribution` to the log-odds, and the `p_fake` of all."""
         keys = other_columns(documents, text)
-        known = (
-            lexicon.term_rows(documents, text)
-            .join(self._term_side, "term")
-            .groupBy(*keys, "term")
-            .agg(F.expr("sum(idf) AS tfidf"), F.expr("sum(idf * coefficient) AS pull"))
-        )
-        document = Window.partitionBy(*keys)
-        length = F.sqrt(F.expr("sum(tfidf * tfidf)").over(document))
-        contribution = F.zeroifnull(F.try_divide("pull", length))
-        p_fake = sigmoid(F.zeroifnull(F.try_divide(F.sum("pull").over(document), length)) + self.intercept)
+        known = lexicon.term_counts(documents, text).join(self._term_side, "term")
+        document, pull = Window.partitionBy(*keys), F.expr("coefficient * (n * idf)")
+        length = F.sqrt(F.expr("sum((n * idf) * (n * idf))").over(document))
+        contribution = F.zeroifnull(F.try_divide(pull, length))
+        p_fake = sigmoid(F.zeroifnull(F.try_divide(F.sum(pull).over(document), length)) + self.intercept)
         return known.select(*keys, "term", contribution.alias("contribution"), p_fake.alias("p_fake"))
 
 
@@ -66,17 +62,11 @@ def score_side_by_side(
     documents: DataFrame, lexicon: Lexicon, models: Mapping[str, TermModel], text: str = "review"
 ) -> DataFrame:
     """Replace the text by one column for each of a few named models, holding its probability of fake."""
-    keys, rows = other_columns(documents, text), lexicon.term_rows(documents, text)
-    per_term, per_document = [], []
+    counts = lexicon.term_counts(documents, text)
     for name, model in models.items():
-        rows = model.attach_weights(rows, f"_{name}")
-        tfidf, coefficient = f"tfidf_{name}", f"coefficient_{name}"
-        per_term += [F.sum(f"idf_{name}").alias(tfidf), F.max(coefficient).alias(coefficient)]
-        per_document.append(sigmoid(_evidence(tfidf, coefficient) + model.intercept).alias(name))
-    # The terms that no model knows form one group, which only keeps their document in the result.
-    is_known = " OR ".join(f"idf_{name} IS NOT NULL" for name in models)
-    terms = rows.groupBy(*keys, F.expr(f"CASE WHEN {is_known} THEN term END")).agg(*per_term)
-    return terms.groupBy(*keys).agg(*per_document)
+        counts = model.attach_weights(counts, f"_{name}")
+    scores = (sigmoid(_evidence(f"_{name}") + model.intercept).alias(name) for name, model in models.items())
+    return counts.groupBy(*other_columns(documents, text)).agg(*scores)
 
 
 def evidence_by_model(
@@ -87,7 +77,5 @@ def evidence_by_model(
     Returns one row per document and `model_id` that share a term, with the `evidence` that the terms
     add to the model's intercept. For every other pair the evidence is 0.
     """
-    keys = other_columns(documents, text)
-    counts = lexicon.term_rows(documents, text).groupBy(*keys, "term").agg(F.count("*").alias("n"))
-    weighted = counts.join(broadcast_if_small(model_terms), "term").withColumn("tfidf", F.expr("n * idf"))
-    return weighted.groupBy(*keys, "model_id").agg(_evidence().alias("evidence"))
+    shared = lexicon.term_counts(documents, text).join(broadcast_dictionary(model_terms), "term")
+    return shared.groupBy(*other_columns(documents, text), "model_id").agg(_evidence().alias("evidence"))

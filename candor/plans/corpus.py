@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import broadcast_if_small, session_settings, spread
+from candor.cluster import broadcast_dictionary, session_settings, spread
 from candor.functions.paths import path_fields
 from candor.operators.corpus import OK, PARTITION_COLUMNS, check_files
 from candor.sources.catalog import CorpusCatalog
@@ -94,7 +94,7 @@ def compact_corpus_files(
 def path_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read fold, class letter, hotel and counter from each corpus file's path, and name the hotel."""
     fields = read_table(spark, data_dir, "corpus_files").select("file_path", *path_fields("file_path"))
-    hotels = broadcast_if_small(read_table(spark, data_dir, "hotels"))
+    hotels = broadcast_dictionary(read_table(spark, data_dir, "hotels"))
     return fields.join(hotels, "hotel", "left").select(*fields.columns, "hotel_name")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import broadcast_if_small
+from candor.cluster import broadcast_dictionary
 from candor.functions.labels import POLARITIES, is_flagged, is_labelled, predicted_label
 from candor.functions.metrics import comparable
 from candor.operators.feed import route_posts
@@ -92,7 +92,7 @@ def hotel_fake_rates(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(F.when(~is_flagged(), F.col("positive"))).alias("positive_share_kept"),
         )
     )
-    named = rates.join(broadcast_if_small(inputs.table("hotels")), "hotel", "left")
+    named = rates.join(broadcast_dictionary(inputs.table("hotels")), "hotel", "left")
     return named.select("hotel", "hotel_name", *rates.columns[1:])
 
 

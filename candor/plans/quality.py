@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import broadcast_if_small, small_frame
+from candor.cluster import broadcast_dictionary, small_frame
 from candor.functions.labels import FAKE, LABELS, REAL, is_flagged
 from candor.functions.metrics import comparable, f1, outcomes, sigmoid, weighted_f1
 from candor.operators.categories import count_labels
@@ -103,7 +103,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     class_sizes = ", ".join(f"'{label}', {n}L" for label, n in count_labels(posts, LABELS).items())
     start = intercepts.selectExpr("model_id", "intercept AS log_odds", f"stack(2, {class_sizes}) AS (label, n)")
     evidence = evidence_by_model(posts, inputs.lexicon, inputs.model_store.terms)
-    moves = evidence.join(broadcast_if_small(intercepts), "model_id").selectExpr(
+    moves = evidence.join(broadcast_dictionary(intercepts), "model_id").selectExpr(
         "model_id", "label", "stack(2, intercept, -1L, intercept + evidence, 1L) AS (log_odds, n)"
     )
 

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candor.cluster import small_frame
+from candor.cluster import input_bytes, small_frame
 from candor.storage import Folder
 
 COMPACT_EVERY = 32
+# A table is rewritten only once its pending increments reach this share of its size, or this number.
+COMPACT_AT_SHARE = 0.1
+MAX_PENDING_INCREMENTS = 4096
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,8 @@ class IncrementalTable:
 
     Version n is version n - 1 with the n-th increment merged in by `merge(table, increments)`, which
     must not care how the increments are batched. Only the increment is written; readers merge what is
-    pending into the last snapshot, and every `compact_every` versions the result becomes a snapshot.
+    pending into the last snapshot. Every `compact_every` versions the result becomes a new snapshot,
+    if enough is pending to be worth the rewrite.
     """
 
     def __init__(
@@ -95,7 +99,7 @@ class IncrementalTable:
         """Store the increment that makes `version`. Returns False, doing nothing, if that version exists."""
         self._require(version - 1)
         is_new = self._increments.at(version).publish_table(increment)
-        if version % self._compact_every == 0:
+        if version % self._compact_every == 0 and self._worth_compacting(version):
             self.compact(version)
         return is_new
 
@@ -123,9 +127,19 @@ class IncrementalTable:
         """The table as of `version`, or as it is now."""
         version = self.version if version is None else version
         self._require(version)
-        snapshot = [number for number in self._snapshots.numbers() if number <= version][-1:]
-        stored, first_pending = self._snapshots.read_all(self._schema, snapshot), max(snapshot, default=0) + 1
-        return stored if first_pending > version else self._merge(stored, self.increments(first_pending, version))
+        base, stored = self._last_snapshot(version)
+        return stored if base == version else self._merge(stored, self.increments(base + 1, version))
+
+    def _last_snapshot(self, version: int) -> tuple[int, DataFrame]:
+        """The number and rows of the newest snapshot up to `version`; an empty version 0 if there is none."""
+        newest = [number for number in self._snapshots.numbers() if number <= version][-1:]
+        return max(newest, default=0), self._snapshots.read_all(self._schema, newest)
+
+    def _worth_compacting(self, version: int) -> bool:
+        base, stored = self._last_snapshot(version)
+        if version - base >= MAX_PENDING_INCREMENTS:
+            return True
+        return input_bytes(self.increments(base + 1, version)) >= COMPACT_AT_SHARE * input_bytes(stored)
 
     def _require(self, version: int) -> None:
         if not self.has(version):

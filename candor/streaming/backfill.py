@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candor.cluster import MEGABYTE, map_concurrently, stored_bytes
+from candor.cluster import MEGABYTE, input_bytes, map_concurrently
 from candor.sources.tables import read_table
 from candor.storage import Folder
 from candor.streaming.runner import StreamJob, watch_table
@@ -56,7 +56,7 @@ class Backfill:
     def _partitions_for_archive(self) -> int:
         """The session's number of partitions, or fewer for a small archive: each costs files in every batch."""
         spark = self._work.spark
-        size = sum(stored_bytes(read_table(spark, self._data_dir, table)) for table in self._tables)
+        size = sum(input_bytes(read_table(spark, self._data_dir, table)) for table in self._tables)
         worthwhile = max(_MIN_STATE_PARTITIONS, size // _MIN_BYTES_PER_STATE_PARTITION)
         return min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from candor import cluster
-from candor.cluster import broadcast_if_small, session_settings
+from candor.cluster import broadcast_dictionary, broadcast_if_small, session_settings
 from candor.operators import lexicon, lookup
 from candor.operators.features import Vocabulary
 from candor.plans import (
@@ -97,8 +97,11 @@ def test_lemmas_of_a_large_table_come_from_a_constant_in_one_pass(spark, awkward
         (features.fit_text_features, features_sql.FITTED_TEXT_WEIGHTS, "awkward_dir"),
         (vocabulary.refresh_term_stats, vocabulary_sql.REFRESHED_TERM_STATS, "awkward_dir"),
         (moderation.filter_review_feed, moderation_sql.POST_SCORES, "awkward_dir"),
+        (moderation.explain_flags, moderation_sql.FLAG_EXPLANATIONS, "medium_dir"),
+        (quality.compare_saved_models, quality_sql.MODEL_COMPARISON, "awkward_dir"),
+        (stream_moderation.stream_filter_feed, stream_moderation_sql.ROUTED_POSTS, "awkward_dir"),
     ],
-    ids=["lemmas-medium", "lemmas-awkward", "lemmas-empty", "vectors", "refresh", "filter"],
+    ids=["lemmas", "odd lemmas", "no lemmas", "vectors", "refresh", "filter", "explain", "compare", "stream"],
 )
 def test_result_is_the_same_with_the_plans_for_large_tables(spark, request, large_tables, job, sql, tables):
     data_dir = request.getfixturevalue(tables)
@@ -131,12 +134,21 @@ def test_a_vocabulary_too_large_to_collect_is_refused_instead_of_cut(spark, monk
         Vocabulary.from_table(spark.range(3).selectExpr("id AS term_index", "string(id) AS term", "1D AS idf"))
 
 
-def test_a_side_is_measured_when_its_files_are_large(spark, monkeypatch):
+@pytest.mark.parametrize("mark", [broadcast_if_small, broadcast_dictionary])
+def test_a_side_from_a_large_source_is_broadcast_only_if_it_measures_small(spark, monkeypatch, mark):
     monkeypatch.setattr(cluster, "BROADCAST_STORED_BYTES", 1_000)
     monkeypatch.setattr(cluster, "BROADCAST_MEASURED_BYTES", 1_000)
     many, few = spark.range(10_000), spark.range(10_000).where("id < 10")
-    assert broadcast_if_small(many) is many
-    assert "broadcast" in broadcast_if_small(few)._jdf.queryExecution().analyzed().toString()
+    assert mark(many) is many
+    assert "broadcast" in mark(few)._jdf.queryExecution().analyzed().toString()
+
+
+def test_copies_that_compress_well_are_not_taken_for_small(spark, folder, monkeypatch):
+    monkeypatch.setattr(cluster, "BROADCAST_MEASURED_BYTES", 100_000)
+    folder.write(spark.range(100_000).selectExpr("7 AS review_id"))
+    copies = folder.read()
+    assert cluster.input_bytes(copies) < 100_000
+    assert broadcast_if_small(copies) is copies
 
 
 @pytest.mark.parametrize(

@@ -81,6 +81,24 @@ def test_incremental_table_reads_every_version_across_compactions(spark, folder)
         table.add(7, spark.range(1))
 
 
+def test_a_large_table_is_not_rewritten_for_a_trickle_of_changes(spark, folder):
+    table = IncrementalTable(folder, "id bigint", lambda stored, new: stored.union(new), compact_every=1)
+    table.create(spark.range(100_000))
+    table.add(1, spark.range(10))
+    table.add(2, spark.range(50_000))
+    assert Versions(folder / "snapshots").numbers() == [0, 2]
+    assert table.read().count() == 150_010
+
+
+def test_a_delete_outlasts_compaction_and_an_older_upsert(spark, awkward_dir, folder):
+    inputs, table = Inputs(spark, awkward_dir), ReviewTable(folder, compact_every=1)
+    table.create(inputs.table("reviews"))
+    table.merge(inputs.table("review_changes").where("changed_at >= '2024-03-01'"))
+    assert Versions(folder / "snapshots").numbers() == [0, 1]
+    table.merge(inputs.table("review_changes").where("changed_at < '2024-03-01'"))
+    assert_same_table(table.read().drop("last_change_id"), run_sql(awkward_dir, bronze_sql.MERGED_TABLE))
+
+
 def test_raw_table_is_external_partitioned_and_prunes(spark, awkward_dir, folder):
     raw = corpus.setup_raw_table(spark, awkward_dir, folder.path, database="described")
     table = spark.catalog.getTable("reviews_raw")

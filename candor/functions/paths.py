@@ -16,7 +16,7 @@ REVIEW_NAME = r"([dt])_([a-z]+)_([0-9]+)\.txt"
 REVIEW_NAME_WITH_BIGINT = r"([dt])_([a-z]+)_([0-9]{1,18})\.txt"
 
 # Relative paths that are valid on every file system and cannot leave their root.
-PORTABLE_PATH = r"(?:[A-Za-z][A-Za-z0-9_]*/)*[A-Za-z0-9_ .-]+\.[A-Za-z]+"
+PORTABLE_PATH = r"(?:[A-Za-z]\w*/)*[\w .-]+\.[A-Za-z]+"
 PORTABLE_PATH_LENGTH = 255
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 WORD = r"[\p{L}\p{N}_](?:\S*[\p{L}\p{N}_])?"
 WORD_OR_PUNCTUATION = WORD + r"|[^\s\p{L}\p{N}_]+"
 
-# The characters that normalizing keeps, as the inside of a regex character class.
-ASCII_WORD_CHARACTERS = "A-Za-z0-9_"
-UNICODE_WORD_CHARACTERS = r"\p{L}\p{N}_"
+# What normalizing deletes: all but spaces and the letters, digits and underscores of ASCII, or of any script.
+# Java matches the first ten times faster than the equivalent class [^ A-Za-z0-9_].
+ASCII_CLEANUP = r"\W(?<! )"
+UNICODE_CLEANUP = r"[^\p{L}\p{N} _]+"
 
 
 def document(text: Column | str) -> Column:
@@ -30,14 +31,14 @@ def words(text: Column | str) -> Column:
     return tokenize(text, WORD)
 
 
-def normalize(text: Column | str, keep: str = ASCII_WORD_CHARACTERS) -> Column:
-    """Delete all characters but spaces and those in `keep`, then change to lower case."""
-    return F.lower(F.regexp_replace(text, f"[^ {keep}]+", ""))
+def normalize(text: Column | str, cleanup: str = ASCII_CLEANUP) -> Column:
+    """Delete what matches `cleanup`, which must spare spaces, then change to lower case."""
+    return F.lower(F.regexp_replace(text, cleanup, ""))
 
 
-def normalize_all(tokens: Column | str, keep: str = ASCII_WORD_CHARACTERS) -> Column:
+def normalize_all(tokens: Column | str, cleanup: str = ASCII_CLEANUP) -> Column:
     """Normalize an array of tokens and drop those left empty. Joining them first saves a regex call each."""
-    return F.array_remove(F.split(normalize(F.array_join(tokens, " "), keep), " "), "")
+    return F.array_remove(F.split(normalize(F.array_join(tokens, " "), cleanup), " "), "")
 
 
 def lines(text: Column | str) -> Column:

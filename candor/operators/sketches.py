@@ -7,9 +7,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candor.cluster import session_settings
+from candor.storage import checkpoint
+
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _LOG2_REGISTERS = 14
 _MERGE_GROUPS = 256
+# A task that meets more groups than this sorts all its rows. Spark's 128 is too cautious for sketches of 16 KB.
+_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}
 
 
 def distinct_terms(term_rows: DataFrame, by: str) -> DataFrame:
@@ -22,6 +27,8 @@ def distinct_terms(term_rows: DataFrame, by: str) -> DataFrame:
         F.count("term").alias("n_occurrences"),
         F.hll_sketch_agg("term", _LOG2_REGISTERS).alias("sketch"),
     )
+    with session_settings(term_rows.sparkSession, _SKETCHES_PER_TASK):
+        groups = checkpoint(groups)
     twice = groups.selectExpr("*", "explode(array(false, true)) AS is_total")
     no_rows = term_rows.sparkSession.sql("SELECT true AS is_total, 0L AS n_documents, 0L AS n_occurrences")
     scopes = twice.unionByName(no_rows, allowMissingColumns=True)

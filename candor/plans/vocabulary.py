@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candor.cluster import broadcast_if_small, small_frame, spread
 from candor.functions.labels import FAKE, FOLDS, REAL, TEST_FOLD, TRAINING_FOLDS, in_folds
 from candor.functions.metrics import chi_square, comparable, idf
-from candor.functions.text import UNICODE_WORD_CHARACTERS, normalize_all, words
+from candor.functions.text import UNICODE_CLEANUP, normalize_all, words
 from candor.functions.vectors import stored_slots, stored_values
 from candor.operators import changes as revisions
 from candor.operators import sketches
@@ -78,7 +78,7 @@ def vocabulary_per_language(spark: SparkSession, data_dir: str, size: int = VOCA
     The English stop list and lemmas do not apply, so every document is handled where it is read.
     """
     documents = spread(Inputs(spark, data_dir).table("documents"), "doc_id")
-    bags = documents.select("lang", normalize_all(words("text"), UNICODE_WORD_CHARACTERS).alias("terms"))
+    bags = documents.select("lang", normalize_all(words("text"), UNICODE_CLEANUP).alias("terms"))
     vocabularies = top_terms(term_stats(bags, by=["lang"]), size, by=["lang"])
     return vocabularies.select("lang", "term_index", "term", "n_occurrences", "doc_freq")
 

@@ -6,9 +6,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame
 
+from candor.operators.classifier import Settings
 from candor.plans import audits, bronze, corpus, experiments, features, moderation, quality, text, training, vocabulary
 from candor.session import build_session
 from candor.streaming import moderation as stream_moderation
@@ -23,16 +25,20 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    """Offer each parameter of the job that takes text, a number or a list of whole numbers."""
-    for name, parameter in inspect.signature(job).parameters.items():
-        flag, default = f"--{name.replace('_', '-')}", parameter.default
-        if default is None:
-            parser.add_argument(flag)
-        elif isinstance(default, str | int | float):
-            parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
-        elif isinstance(default, tuple) and isinstance(default[0], int):
-            parser.add_argument(flag, type=int, nargs="+", default=default, help="default: %(default)s")
+def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+    """Offer a job's parameter if it takes text, a switch, a number, whole numbers or the solver's settings."""
+    flag = f"--{name.replace('_', '-')}"
+    if default is None:
+        parser.add_argument(flag)
+    elif isinstance(default, bool):
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help="default: %(default)s")
+    elif isinstance(default, str | int | float):
+        parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+    elif isinstance(default, tuple) and isinstance(default[0], int):
+        parser.add_argument(flag, type=int, nargs="+", default=default, help="default: %(default)s")
+    elif isinstance(default, Settings):
+        for setting, value in asdict(default).items():
+            _add_option(parser, setting, value)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -45,13 +51,16 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--output", help="a new folder for the result as Parquet; default: show the first rows")
         command.add_argument("--local-cores", type=int, help="run on this machine, with so many cores")
-        _add_job_options(command, job)
+        for parameter in inspect.signature(job).parameters.values():
+            _add_option(command, parameter.name, parameter.default)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     name, output, local_cores = (arguments.pop(key) for key in ("job", "output", "local_cores"))
+    if "settings" in inspect.signature(JOBS[name]).parameters:
+        arguments["settings"] = Settings(**{field.name: arguments.pop(field.name) for field in fields(Settings)})
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("candor").setLevel(logging.INFO)
 

@@ -53,7 +53,7 @@ def broadcast_dictionary(entries: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small table out to all cores before costly work; a large one has enough splits as it is."""
+    """Deal a small table out to all cores by its unique key; a large one has enough splits as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if input_bytes(rows) <= SPREAD_BYTES else rows
 

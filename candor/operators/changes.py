@@ -70,7 +70,8 @@ def surviving(revisions: DataFrame) -> DataFrame:
 def replaced_texts(reviews: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `review_id` and `review` of the changed reviews, before and after the changes."""
     incoming = to_revisions(changes)
-    before = reviews.join(broadcast_if_small(incoming.select("review_id")), "review_id", "left_semi")
+    # Adaptive execution cannot split a hot key on the right of a semi join, so each key goes there once.
+    before = reviews.join(broadcast_if_small(incoming.select("review_id").distinct()), "review_id", "left_semi")
     return before.select("review_id", "review"), surviving(deciding(incoming)).select("review_id", "review")
 
 

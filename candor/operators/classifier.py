@@ -110,7 +110,7 @@ class Classifier:
         return scored.select("*", predicted_label())
 
     def score(self, documents: DataFrame, text: str = "review") -> DataFrame:
-        """Replace the text by `p_fake` and `predicted_label`. The other columns must identify a row."""
+        """Replace the text by `p_fake` and `predicted_label`, in a table or a stream."""
         return self.score_vectors(self.featurizer.transform(documents, text))
 
     def classify_vectors(self, vectors: DataFrame) -> DataFrame:

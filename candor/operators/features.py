@@ -56,10 +56,6 @@ class Vocabulary:
         """Add the `term` to rows with a `term_index`."""
         return rows.join(broadcast_dictionary(self.to_table().drop("idf")), "term_index")
 
-    def head(self, size: int) -> Vocabulary:
-        """The vocabulary that fitting with a smaller size would have given."""
-        return Vocabulary(self.spark, self.terms[:size], self.idf[:size])
-
     @property
     def vector_size(self) -> int:
         """MLlib has no vectors of size 0, so an empty vocabulary gets one slot that stays unused."""
@@ -119,8 +115,8 @@ class Featurizer:
             self.categories.save(folder / "categories")
 
     def transform(self, documents: DataFrame, text: str = "review") -> DataFrame:
-        """Replace the text by `features`. The other columns must together identify a row."""
-        return self.transform_bags(self.lexicon.term_bags(documents, text))
+        """Replace the text by `features`, in a table or a stream."""
+        return self.transform_bags(self.lexicon.terms_by_row(documents, text))
 
     def transform_bags(self, bags: DataFrame) -> DataFrame:
         """Replace the array `terms` by `features`, row by row."""

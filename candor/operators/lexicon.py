@@ -27,9 +27,9 @@ from candor.cluster import (
     small_frame,
 )
 from candor.functions.literals import sql_string
-from candor.functions.text import normalize, normalize_all, words
+from candor.functions.text import ASCII_CLEANUP, normalize, normalize_all, words
 from candor.operators.lookup import inline_lookup
-from candor.storage import Folder
+from candor.storage import Folder, checkpoint
 
 STOP_WORDS_SCHEMA = "word string"
 LEMMAS_SCHEMA = "form string, lemma string"
@@ -101,10 +101,14 @@ def _count_in_place(bags: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A stop list (`word`) and a lemma dictionary (`form`, `lemma`) in which no form occurs twice."""
+    """A stop list (`word`) and a lemma dictionary (`form`, `lemma`) in which no form occurs twice.
+
+    `cleanup` is the pattern that normalizing deletes. Languages with letters outside ASCII need `UNICODE_CLEANUP`.
+    """
 
     stop_words: DataFrame
     lemmas: DataFrame
+    cleanup: str = ASCII_CLEANUP
 
     @classmethod
     def english(cls, spark: SparkSession) -> Lexicon:
@@ -115,7 +119,8 @@ class Lexicon:
 
     @classmethod
     def load(cls, folder: Folder) -> Lexicon:
-        return cls((folder / "stop_words").read(STOP_WORDS_SCHEMA), (folder / "lemmas").read(LEMMAS_SCHEMA))
+        stop_words, lemmas = folder / "stop_words", folder / "lemmas"
+        return cls(stop_words.read(STOP_WORDS_SCHEMA), lemmas.read(LEMMAS_SCHEMA), lemmas.read_note()["cleanup"])
 
     def save(self, folder: Folder) -> None:
         run_concurrently(
@@ -123,6 +128,7 @@ class Lexicon:
             lambda: (folder / "stop_words").write(self.stop_words),
             lambda: (folder / "lemmas").write(self.lemmas),
         )
+        (folder / "lemmas").write_note(cleanup=self.cleanup)
 
     @cached_property
     def _short_stop_list(self) -> list[str] | None:
@@ -156,12 +162,16 @@ class Lexicon:
         return documents.withColumn(tokens, F.expr(f"filter({tokens}, token -> lower(token) NOT IN ({listed}))"))
 
     def _cleaned(self, documents: DataFrame, text: str) -> DataFrame:
-        return self.drop_stop_words(_word_arrays(documents, text)).withColumn("tokens", normalize_all("tokens"))
+        kept = self.drop_stop_words(_word_arrays(documents, text))
+        return kept.withColumn("tokens", normalize_all("tokens", self.cleanup))
 
     def _terms_in_place(self, documents: DataFrame) -> Column | None:
         """The terms of the cleaned `tokens` as a row-local expression, if that is possible and pays."""
         if input_bytes(documents) <= INLINE_LEMMAS_ABOVE_BYTES or self._inline_lemmas is None:
             return None
+        return self._lemmatized_tokens()
+
+    def _lemmatized_tokens(self) -> Column:
         return F.transform("tokens", lambda form: F.coalesce(self._inline_lemmas(form), form)).alias("terms")
 
     def term_rows(self, documents: DataFrame, text: str = "review") -> DataFrame:
@@ -177,7 +187,7 @@ class Lexicon:
 
         Both are null for a null token, and for one of which cleaning leaves nothing.
         """
-        form = F.nullif(normalize("token"), F.lit(""))
+        form = F.nullif(normalize("token", self.cleanup), F.lit(""))
         return self._look_up(self._without_stop_rows(tokens).withColumn("form", form))
 
     def token_totals(self, documents: DataFrame, text: str = "review") -> DataFrame:
@@ -195,6 +205,13 @@ class Lexicon:
             return self._cleaned(documents, text).select(*keys, terms)
         return self.term_rows(documents, text).groupBy(*keys).agg(F.collect_list("term").alias("terms"))
 
+    def terms_by_row(self, rows: DataFrame, text: str = "review") -> DataFrame:
+        """Like `term_bags` for rows that need no key. Unless the lexicon is huge, they may also be a stream."""
+        if self._short_stop_list is not None and self._inline_lemmas is not None:
+            return self._cleaned(rows, text).select(*other_columns(rows, text), self._lemmatized_tokens())
+        keyed = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+        return keyed.drop(text).join(self.term_bags(keyed.select("_row", text), text), "_row").drop("_row")
+
     def term_counts(self, documents: DataFrame, text: str = "review") -> DataFrame:
         """One row per document and `term`, with its count `n`. A document without terms has a null one."""
         keys, terms = other_columns(documents, text), self._terms_in_place(documents)

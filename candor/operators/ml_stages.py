@@ -7,6 +7,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candor.operators.features import Featurizer
 from candor.operators.lexicon import Lexicon
@@ -23,7 +24,7 @@ class _TextVectorizerParams(HasInputCol, HasOutputCol):
 
 
 class TextVectorizer(Estimator, _TextVectorizerParams):
-    """Learns a vocabulary and its weights from raw text. The other columns must together identify a row."""
+    """Learns a vocabulary and its weights from raw text."""
 
     def __init__(self, lexicon: Lexicon, **params):
         super().__init__()
@@ -31,20 +32,22 @@ class TextVectorizer(Estimator, _TextVectorizerParams):
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> TextVectorizerModel:
-        bags = self.lexicon.term_bags(dataset, self.getInputCol())
+        bags = self.lexicon.terms_by_row(dataset.select(F.col(self.getInputCol()).alias("review")))
         featurizer = Featurizer.fit(bags, self.lexicon, self.getOrDefault(self.vocabSize))
         return self._copyValues(TextVectorizerModel(featurizer))
 
 
 class TextVectorizerModel(Model, _TextVectorizerParams, MLReadable, MLWritable):
-    """Replaces the text by its unit-length TF-IDF vector. It is saved with its stop list and lemmas."""
+    """Adds the unit-length TF-IDF vector of the text. It is saved with its stop list and lemmas."""
 
     def __init__(self, featurizer: Featurizer | None = None):
         super().__init__()
         self.featurizer = featurizer
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.featurizer.transform(dataset, self.getInputCol()).withColumnRenamed("features", self.getOutputCol())
+        # Inside a struct, the caller's columns cannot clash with those that the stages work in.
+        packed = dataset.select(F.struct("*").alias("row"), F.col(self.getInputCol()).alias("review"))
+        return self.featurizer.transform(packed).select("row.*", F.col("features").alias(self.getOutputCol()))
 
     def write(self) -> _Writer:
         return _Writer(self)

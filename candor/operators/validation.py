@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,10 @@ from candor.functions.labels import FOLDS, in_folds
 from candor.functions.sampling import TEST, split_by
 from candor.operators.classifier import UNREGULARIZED, Settings, TrainingSet
 from candor.operators.evaluation import Confusion, evaluate
+from candor.operators.features import Featurizer, Vocabulary
 from candor.operators.lexicon import Lexicon
-
-
-def occurring_folds(rows: DataFrame) -> list[int]:
-    return sorted(rows.where(in_folds(*FOLDS)).agg(F.collect_set("fold")).first()[0])
+from candor.operators.term_stats import VOCABULARY_SIZE, add_up, term_stats, weighted_vocabulary
+from candor.storage import checkpoint
 
 
 def split_folds(rows: DataFrame, train: Sequence[int], test: Sequence[int] = ()) -> DataFrame:
@@ -23,9 +23,34 @@ def split_folds(rows: DataFrame, train: Sequence[int], test: Sequence[int] = ())
     return rows.where(in_folds(*train, *test)).select("*", split_by(in_folds(*train)))
 
 
-def hold_out(bags: DataFrame, lexicon: Lexicon, *folds: int) -> TrainingSet:
-    """Test on `folds`, and learn vocabulary and weights from the others alone."""
-    return TrainingSet.learn(split_folds(bags, [fold for fold in FOLDS if fold not in folds], folds), lexicon)
+@dataclass(frozen=True)
+class Folds:
+    """The stored terms of labelled reviews, from which a training set is cut for any choice of folds.
+
+    The terms are counted once, per fold. Each vocabulary then needs only the sum of its folds' `stats`.
+    """
+
+    bags: DataFrame
+    lexicon: Lexicon
+    stats: DataFrame
+
+    @classmethod
+    def count(cls, bags: DataFrame, lexicon: Lexicon) -> Folds:
+        return cls(bags, lexicon, checkpoint(term_stats(bags.where(in_folds(*FOLDS)), by=["fold"])))
+
+    def occurring(self) -> list[int]:
+        return sorted(fold for (fold,) in self.stats.where("term IS NULL").select("fold").collect())
+
+    def vocabulary(self, folds: Sequence[int], size: int = VOCABULARY_SIZE) -> Vocabulary:
+        return Vocabulary.from_table(weighted_vocabulary(add_up(self.stats.where(in_folds(*folds))), size))
+
+    def split(self, train: Sequence[int], test: Sequence[int], vocabulary_size: int = VOCABULARY_SIZE) -> TrainingSet:
+        """Learn vocabulary and weights from the `train` folds alone, and apply them to both sides."""
+        featurizer = Featurizer(self.lexicon, self.vocabulary(train, vocabulary_size))
+        return TrainingSet.build(split_folds(self.bags, train, test), featurizer)
+
+    def hold_out(self, *test: int) -> TrainingSet:
+        return self.split([fold for fold in FOLDS if fold not in test], test)
 
 
 def score_held_out(training: TrainingSet, settings: Settings = UNREGULARIZED) -> DataFrame:

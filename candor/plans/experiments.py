@@ -18,9 +18,8 @@ from candor.functions.labels import FOLDS, POLARITIES, TEST_FOLD, TRAINING_FOLDS
 from candor.functions.sampling import SEED, TEST, TRAIN, random_split
 from candor.operators.classifier import Settings, TrainingSet
 from candor.operators.evaluation import Confusion, evaluate_groups, evaluate_splits
-from candor.operators.features import Featurizer, Vocabulary
 from candor.operators.search import SearchSpace, propose
-from candor.operators.validation import hold_out, occurring_folds, score_held_out, split_folds, validate
+from candor.operators.validation import Folds, score_held_out, split_folds, validate
 from candor.plans.inputs import Inputs
 from candor.plans.training import RUN_NAME
 from candor.sources.run_log import Run, RunLog
@@ -28,6 +27,7 @@ from candor.storage import work_folder
 
 __all__ = [
     "log_training_trials",
+    "score_feed_with_best_run",
     "fold_cross_validation",
     "grid_search",
     "adaptive_parameter_search",
@@ -46,6 +46,10 @@ def _fold_bags(inputs: Inputs, *columns: str) -> DataFrame:
     return inputs.stored_bags(inputs.labelled_reviews("fold", *columns).where(in_folds(*FOLDS)))
 
 
+def _folds(inputs: Inputs) -> Folds:
+    return Folds.count(_fold_bags(inputs), inputs.lexicon)
+
+
 def _held_out_record(training: TrainingSet, test: Confusion) -> dict:
     return {"n_train": training.n_train, "n_test": test.n_rows, "n_test_fake": test.n_fake, **test._asdict()}
 
@@ -58,7 +62,7 @@ def log_training_trials(
     Trials that the log in `work_dir` already has are not run again.
     """
     inputs = Inputs(spark, data_dir)
-    training = hold_out(_fold_bags(inputs), inputs.lexicon, TEST_FOLD)
+    training = TrainingSet.learn(split_folds(_fold_bags(inputs), TRAINING_FOLDS, [TEST_FOLD]), inputs.lexicon)
     log = RunLog(work_folder(spark, "trials", work_dir) / "runs")
     trials = {settings: Run.of(RUN_NAME, training, settings) for settings in map(Settings, max_iters)}
     missing = [settings for settings, run in trials.items() if not log.has(run)]
@@ -67,17 +71,30 @@ def log_training_trials(
     return logged.selectExpr("run_id", "run_name", "int(params.max_iter) AS max_iter", "metric", "n_rows", "value")
 
 
+def score_feed_with_best_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the model of the logged run with the highest test F1, and score the feed with it.
+
+    `work_dir` is that of any job that logs its runs. If it holds no model yet, the usual trials come first.
+    """
+    work = work_folder(spark, "best_run", work_dir)
+    log = RunLog(work / "runs")
+    run_id = log.best_run_id()
+    if run_id is None:
+        log_training_trials(spark, data_dir, work.path)
+        run_id = log.best_run_id()
+    return log.load_model(run_id).score(Inputs(spark, data_dir).posts()).withColumn("run_id", F.lit(run_id))
+
+
 def fold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each predefined fold on a model fitted wholly on the others, to estimate quality on unseen hotels."""
-    inputs = Inputs(spark, data_dir)
-    bags = _fold_bags(inputs)
+    folds = _folds(Inputs(spark, data_dir))
 
     def test_fold(fold: int) -> dict:
-        training = hold_out(bags, inputs.lexicon, fold)
+        training = folds.hold_out(fold)
         return {"fold": fold, **_held_out_record(training, validate(training))}
 
-    folds = map_concurrently(spark, test_fold, occurring_folds(bags))
-    records = [fold | {"mean_f1": fmean(other["weighted_f1"] for other in folds)} for fold in folds]
+    tests = map_concurrently(spark, test_fold, folds.occurring())
+    records = [test | {"mean_f1": fmean(other["weighted_f1"] for other in tests)} for test in tests]
     return small_frame(spark, records, f"fold int, {_HELD_OUT_SCHEMA}, mean_f1 double")
 
 
@@ -90,14 +107,13 @@ def grid_search(
     shared by all settings. The run log gets one run per setting, and `grid_search_best` with the model.
     """
     schema = "setting int, fold int, n_test bigint, weighted_f1 double, mean_f1 double, is_best boolean"
-    inputs = Inputs(spark, data_dir)
-    bags = _fold_bags(inputs)
-    folds = occurring_folds(bags)
+    reviews = _folds(Inputs(spark, data_dir))
+    folds = reviews.occurring()
     if not folds:
         return small_frame(spark, [], schema)
 
     held_out = [(), *((fold,) for fold in folds)]
-    everything, *by_fold = map_concurrently(spark, lambda test: hold_out(bags, inputs.lexicon, *test), held_out)
+    everything, *by_fold = map_concurrently(spark, lambda test: reviews.hold_out(*test), held_out)
     log = RunLog(work_folder(spark, "grid_search", work_dir) / "runs")
 
     def cross_validate(settings: Settings) -> list[Confusion]:
@@ -137,16 +153,13 @@ def adaptive_parameter_search(
     its `test_f1` is not flattered by the choice. Returns one row per trial. A rerun in the same
     `work_dir` takes finished trials from the run log.
     """
-    inputs, space, rng = Inputs(spark, data_dir), SearchSpace(), np.random.default_rng(seed)
-    bags = _fold_bags(inputs)
+    folds, space, rng = _folds(Inputs(spark, data_dir)), SearchSpace(), np.random.default_rng(seed)
     *search_folds, validation_fold = TRAINING_FOLDS
-    candidates = split_folds(bags, search_folds, [validation_fold])
-    widest = Vocabulary.fit(bags.where(in_folds(*search_folds)), max(space.vocabulary_sizes))
     log = RunLog(work_folder(spark, "parameter_search", work_dir) / "runs")
     by_size: dict[int, TrainingSet] = {}
 
     def vectorize(size: int) -> TrainingSet:
-        return TrainingSet.build(candidates, Featurizer(inputs.lexicon, widest.head(size)))
+        return folds.split(search_folds, [validation_fold], size)
 
     def run_trial(numbered: tuple[int, tuple[int, Settings]]) -> dict:
         trial, (size, settings) = numbered
@@ -167,8 +180,7 @@ def adaptive_parameter_search(
 
     best = int(np.argmax([trial["validation_f1"] or 0.0 for trial in trials]))
     size, settings = space.at(points[best])
-    final = TrainingSet.learn(split_folds(bags, TRAINING_FOLDS, [TEST_FOLD]), inputs.lexicon, size)
-    run, _ = log.train("parameter_search_best", final, settings)
+    run, _ = log.train("parameter_search_best", folds.split(TRAINING_FOLDS, [TEST_FOLD], size), settings)
     trials[best] |= {"is_best": True, "model_run_id": run.run_id, "test_f1": log.scores(run)["test_f1"].weighted_f1}
     return small_frame(
         spark,
@@ -185,7 +197,7 @@ def cross_polarity_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def train_on(polarity: str) -> tuple[TrainingSet, dict[str, Confusion]]:
         usable = bags.where((F.col("reviewpolarity") == polarity) | in_folds(TEST_FOLD))
-        training = hold_out(usable, inputs.lexicon, TEST_FOLD)
+        training = TrainingSet.learn(split_folds(usable, TRAINING_FOLDS, [TEST_FOLD]), inputs.lexicon)
         return training, evaluate_groups(score_held_out(training), "reviewpolarity", POLARITIES)
 
     results = dict(zip(POLARITIES, map_concurrently(spark, train_on, POLARITIES), strict=True))
@@ -198,11 +210,10 @@ def cross_polarity_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the first one to four folds and test on the fifth, to show overfitting and the worth of labels."""
-    inputs = Inputs(spark, data_dir)
-    bags = _fold_bags(inputs)
+    folds = _folds(Inputs(spark, data_dir))
 
     def train_on(n_folds: int) -> dict:
-        training = TrainingSet.learn(split_folds(bags, TRAINING_FOLDS[:n_folds], [TEST_FOLD]), inputs.lexicon)
+        training = folds.split(TRAINING_FOLDS[:n_folds], [TEST_FOLD])
         scores = evaluate_splits(training.fit().score_vectors(training.vectors))
         sizes = {"n_folds": n_folds, "n_train": scores[TRAIN].n_rows, "n_test": scores[TEST].n_rows}
         if not training.has_every_class:

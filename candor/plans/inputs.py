@@ -43,7 +43,7 @@ class Inputs:
 
     def posts(self, *columns: Column | str) -> DataFrame:
         """The posts of the feed, each once."""
-        return distinct_posts(spread(self.table("review_feed"), "post_id").select("post_id", "review", *columns))
+        return distinct_posts(self.table("review_feed").select("post_id", "review", *columns))
 
     def labelled_posts(self, *columns: Column | str) -> DataFrame:
         """The posts that have a verdict, with the latest one as their `label`."""

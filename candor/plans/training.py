@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from candor.cluster import run_concurrently, small_frame, spread
 from candor.functions.labels import FOLDS, LABELS, POLARITIES, TRAINING_FOLDS, in_folds, is_labelled
-from candor.functions.sampling import TEST, no_split, random_split, split_by
-from candor.operators.classifier import Classifier, Settings, TrainingSet
+from candor.functions.sampling import SEED, TEST, TRAIN_SHARE, no_split, random_split, split_by
+from candor.operators.classifier import UNREGULARIZED, Classifier, Settings, TrainingSet
 from candor.operators.evaluation import evaluate_groups
 from candor.operators.features import Featurizer, Vocabulary
 from candor.operators.scoring import score_side_by_side
+from candor.operators.term_stats import VOCABULARY_SIZE
 from candor.plans.features import FEATURE_CATEGORIES
 from candor.plans.inputs import Inputs
 from candor.sources.catalog import CorpusCatalog
@@ -43,16 +44,25 @@ _PREDICTION_COLUMNS = ("review_id", "split", "label", "p_fake", "predicted_label
 
 
 def train_review_classifier(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_name: str = RUN_NAME
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    run_name: str = RUN_NAME,
+    settings: Settings = UNREGULARIZED,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    train_share: float = TRAIN_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Train the fake-review classifier on 80% of the labelled reviews, and score all of them.
 
     The run's parameters, `training_f1`, `test_f1` and the whole model go to the run log in `work_dir`.
+    Running again with other parameters adds another run to it.
     """
     inputs = Inputs(spark, data_dir)
-    bags = inputs.stored_bags(inputs.labelled_reviews(random_split("review_id")))
-    training = TrainingSet.learn(bags, inputs.lexicon)
-    _, classifier = RunLog(work_folder(spark, "classifier", work_dir) / "runs").train(run_name, training)
+    bags = inputs.stored_bags(inputs.labelled_reviews(random_split("review_id", train_share, seed)))
+    training = TrainingSet.learn(bags, inputs.lexicon, vocabulary_size)
+    log = RunLog(work_folder(spark, "classifier", work_dir) / "runs")
+    _, classifier = log.train(run_name, training, settings, train_share=train_share, seed=seed)
     return classifier.score_vectors(training.vectors).select(*_PREDICTION_COLUMNS)
 
 
@@ -62,6 +72,8 @@ def files_to_model_run(
     work_dir: str | None = None,
     run_name: str = RUN_NAME,
     corpus_dir: str | None = None,
+    settings: Settings = UNREGULARIZED,
+    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> DataFrame:
     """Go all the way from corpus files to landing area, raw and bronze tables, a saved model and its scores.
 
@@ -73,8 +85,9 @@ def files_to_model_run(
     catalog.set_up(read_tree(Folder(spark, corpus_dir)) if corpus_dir else inputs.table("corpus_files"))
     reviews = spread(catalog.bronze_reviews(), "sno").select("sno", "review", "label", random_split("sno"))
 
+    training = TrainingSet.learn(inputs.stored_bags(reviews), inputs.lexicon, vocabulary_size)
     log = RunLog(work / "runs")
-    run, _ = log.train(run_name, TrainingSet.learn(inputs.stored_bags(reviews), inputs.lexicon))
+    run, _ = log.train(run_name, training, settings)
     return log.metrics(run).select("run_name", "metric", "value", "tp", "fp", "fn", "tn")
 
 
@@ -88,9 +101,8 @@ def reload_model_and_score(spark: SparkSession, data_dir: str, work_dir: str | N
     fitted = TrainingSet.learn(bags, inputs.lexicon).fit()
     loaded = Classifier.load(Versions(work_folder(spark, "saved_classifier", work_dir) / "model").replace(fitted.save))
 
-    posts = inputs.posts()
-    before = fitted.score(posts).selectExpr("post_id", "p_fake AS p_before_save")
-    return before.join(loaded.score(posts).hint("merge"), "post_id")
+    before = fitted.score(inputs.posts().withColumn("text", F.col("review")), "text")
+    return loaded.score(before.selectExpr("post_id", "review", "p_fake AS p_before_save"))
 
 
 def train_with_categories(

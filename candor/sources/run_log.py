@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candor.cluster import run_concurrently, small_frame
 from candor.functions.sampling import TEST, TRAIN
@@ -78,9 +79,11 @@ class RunLog:
 
         (self._folder / run.run_id).publish(write_run)
 
-    def train(self, name: str, training: TrainingSet, settings: Settings = UNREGULARIZED) -> tuple[Run, Classifier]:
+    def train(
+        self, name: str, training: TrainingSet, settings: Settings = UNREGULARIZED, **more_params: Any
+    ) -> tuple[Run, Classifier]:
         """Fit a classifier, score both splits and record it all; or load it, if that was done before."""
-        run = Run.of(name, training, settings)
+        run = Run.of(name, training, settings, **more_params)
         if self.has(run):
             return run, self.load_model(run.run_id)
         classifier = training.fit(settings)
@@ -88,6 +91,12 @@ class RunLog:
         self.record(run, {SPLIT_METRICS[split]: score for split, score in scores.items()}, classifier)
         return run, classifier
 
+    def best_run_id(self) -> str | None:
+        """The run with the highest test F1 among those that `train` has recorded; None if there are none."""
+        tested = self.metrics().where(F.col("metric") == SPLIT_METRICS[TEST])
+        best = tested.orderBy(F.desc("value"), "run_id").select("run_id").first()
+        return best.run_id if best else None
+
     def load_model(self, run_id: str) -> Classifier:
         return Classifier.load(self._folder / run_id / "model")
 

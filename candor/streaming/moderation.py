@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import broadcast_if_small, spread
+from candor.cluster import broadcast_if_small
 from candor.functions.labels import FAKE, is_flagged
 from candor.functions.metrics import OUTCOMES, outcomes
 from candor.operators.feed import (
@@ -125,7 +125,7 @@ class LiveConfusion:
     def follow(self, feed: DataFrame, verdicts: DataFrame, lexicon: Lexicon, model: TermModel) -> StreamJob:
         def store(events: DataFrame, number: int) -> bool:
             arrived = events.where("received_day IS NOT NULL").select("post_id", "review", "received_day")
-            scored = model.score(distinct_posts(spread(arrived, "post_id")), lexicon)
+            scored = model.score(distinct_posts(arrived), lexicon)
             flags = scored.select("post_id", "received_day", is_flagged().alias("flagged"))
             is_new = self._facts.add(number, flags.unionByName(verdict_times(events), allowMissingColumns=True))
             known, news = self._facts.read(number - 1), self._facts.increments(number, number)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from candor.cluster import MEGABYTE, session_settings, spread
+from candor.cluster import MEGABYTE, session_settings
 from candor.sources.file_tree import BINARY_FILE_SCHEMA, TREE_OPTIONS, decode_files
 from candor.sources.tables import SCHEMAS
 from candor.storage import Folder
@@ -116,6 +116,6 @@ def store_first_arrivals(
     values = [F.first(name, ignorenulls=True).alias(name) for name in both.columns if name != key]
 
     def store_new(batch: DataFrame, number: int) -> bool:
-        return store(spread(batch, key).groupBy(key).agg(*values).where("is_new").drop("is_new"), number)
+        return store(batch.groupBy(key).agg(*values).where("is_new").drop("is_new"), number)
 
     return store_batches(both, folder, store_new)

@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from candor import cli
+from candor.sources.run_log import RunLog
 
 
 def test_help_lists_every_job(capsys):
@@ -19,3 +20,13 @@ def test_result_is_written_where_asked(spark, awkward_dir, tmp_path, monkeypatch
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     cli.main(["vocabulary_topk", awkward_dir, "--size", "2", "--output", str(tmp_path / "top")])
     assert pq.read_table(tmp_path / "top").sort_by("term_index")["term"].to_pylist() == ["luxury", "room"]
+
+
+def test_solver_options_reach_the_saved_model(spark, awkward_dir, folder, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    options = "--max-iter 3 --reg-param 0.5 --no-standardize --vocabulary-size 4".split()
+    cli.main(["train_review_classifier", awkward_dir, "--work-dir", folder.path, *options])
+    log = RunLog(folder / "runs")
+    saved = log.load_model(log.best_run_id()).regression
+    assert (saved.getMaxIter(), saved.getRegParam(), saved.getStandardization()) == (3, 0.5, False)
+    assert saved.numFeatures == 4

@@ -4,11 +4,15 @@ import numpy as np
 import pytest
 
 from candor.operators.classifier import Settings, TrainingSet
+from candor.operators.features import Vocabulary
 from candor.operators.search import DIMENSIONS, SearchSpace, propose
+from candor.operators.validation import Folds
 from candor.plans import experiments
 from candor.plans.common_sql import LABELLED
+from candor.plans.inputs import Inputs
+from candor.plans.training import train_review_classifier
 from candor.sources.run_log import RunLog
-from tests.datasets import write_tables
+from tests.datasets import AWKWARD, write_tables
 from tests.helpers import f1_of_counts, files_below, run_sql, tuples
 
 
@@ -54,6 +58,34 @@ def test_a_stopped_experiment_finishes_only_its_missing_trials(spark, medium_dir
     assert {run_id: log.load_model(run_id).regression.getMaxIter() for run_id in limits} == limits
 
 
+def test_changed_parameters_add_runs_and_the_best_one_scores_the_feed(spark, medium_dir, folder):
+    train_review_classifier(spark, medium_dir, folder.path, "wide", Settings(max_iter=10, reg_param=0.1))
+    train_review_classifier(spark, medium_dir, folder.path, "narrow", Settings(max_iter=2), vocabulary_size=3)
+    log = RunLog(folder / "runs")
+    wide, narrow = log.metrics().where("metric = 'test_f1'").orderBy("recorded_at").collect()
+    assert (wide.params["reg_param"], narrow.params["n_terms"]) == ("0.1", "3")
+    assert wide.value > narrow.value
+
+    stored = files_below(folder.path)
+    expected = tuples(log.load_model(wide.run_id).score(Inputs(spark, medium_dir).posts()))
+    served = experiments.score_feed_with_best_run(spark, medium_dir, folder.path)
+    assert tuples(served) == [(*row, wide.run_id) for row in expected]
+    assert files_below(folder.path) == stored
+
+
+def test_without_a_logged_model_trials_come_first_and_odd_posts_are_all_scored(spark, awkward_dir, folder):
+    rows = experiments.score_feed_with_best_run(spark, awkward_dir, folder.path).collect()
+    assert sorted(row.post_id for row in rows) == sorted({post[0] for post in AWKWARD["review_feed"]})
+    assert all(0 <= row.p_fake <= 1 for row in rows)
+    assert RunLog(folder / "runs").metrics().count() == 6
+
+
+def test_summed_fold_counts_give_the_vocabulary_of_a_recount(spark, medium_dir):
+    inputs = Inputs(spark, medium_dir)
+    bags = inputs.stored_bags(inputs.labelled_reviews("fold"))
+    assert Folds.count(bags, inputs.lexicon).vocabulary([1, 3, 4]) == Vocabulary.fit(bags.where("fold IN (1, 3, 4)"))
+
+
 def test_cross_validation_tests_each_fold_on_the_others(spark, medium_dir):
     rows = experiments.fold_cross_validation(spark, medium_dir).collect()
     assert sorted(row.fold for row in rows) == [1, 2, 3, 4, 5]
@@ -164,6 +196,7 @@ def test_learning_curve_grows_fold_by_fold(spark, medium_dir):
     ("job", "n_rows", "score"),
     [
         (experiments.log_training_trials, 6, "value"),
+        (experiments.score_feed_with_best_run, 0, "p_fake"),
         (experiments.fold_cross_validation, 0, "weighted_f1"),
         (experiments.grid_search, 0, "weighted_f1"),
         (experiments.adaptive_parameter_search, 12, "validation_f1"),

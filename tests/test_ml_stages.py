@@ -26,3 +26,12 @@ def test_stage_is_tuned_saved_and_loaded_by_mllib(spark, lexicon, tmp_path):
     posts = spark.createDataFrame([(1, "LUXURY!"), (2, "so noisy")], "id long, body string")
     scored = PipelineModel.load(str(tmp_path / "model")).transform(posts)
     assert tuples(scored.select("id", "prediction")) == [(1, 1.0), (2, 0.0)]
+
+
+def test_stage_needs_no_key_and_keeps_every_row_and_column(spark, lexicon):
+    rows = [("luxury", 1.0, "own"), ("luxury", 1.0, "own"), ("rooms", 1.0, "own"), (None, 0.0, None)]
+    reviews = spark.createDataFrame(rows, "review string, label double, terms string").withMetadata("label", {"a": 1})
+    vectors = TextVectorizer(lexicon).fit(reviews).transform(reviews)
+    assert vectors.drop("features").schema == reviews.schema
+    assert [row[:3] for row in vectors.collect()] == rows
+    assert [row.features.toArray().tolist() for row in vectors.collect()] == [[1, 0], [1, 0], [0, 1], [0, 0]]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from candor import cluster
 from candor.cluster import broadcast_dictionary, broadcast_if_small, session_settings
 from candor.operators import lexicon, lookup
+from candor.operators.changes import replaced_texts
 from candor.operators.features import Vocabulary
 from candor.plans import (
     bronze,
@@ -29,7 +30,7 @@ from candor.plans.inputs import Inputs
 from candor.sources.review_table import ReviewTable
 from candor.streaming import moderation as stream_moderation
 from candor.streaming import moderation_sql as stream_moderation_sql
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, run_sql, tuples
 
 
 def plan(rows: DataFrame) -> str:
@@ -120,6 +121,23 @@ def test_a_hot_group_is_cut_down_before_its_shuffle(spark, awkward_dir, large_ta
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
 
 
+def test_copies_of_a_post_are_combined_before_their_shuffle_however_small_the_files(spark, awkward_dir):
+    _, before_shuffle = plan(Inputs(spark, awkward_dir).posts()).split("Exchange")
+    assert "partial_first(review" in before_shuffle
+
+
+def test_a_review_with_many_changes_is_looked_up_once(spark, awkward_dir, large_dictionaries):
+    inputs = Inputs(spark, awkward_dir)
+    old_texts, _ = replaced_texts(inputs.table("reviews"), inputs.table("review_changes"))
+    assert "HashAggregate(keys=[review_id" in plan(old_texts).split("Exchange")[-1]
+
+
+def test_rows_without_a_key_stay_apart_when_no_dictionary_fits_in_memory(spark, awkward_dir, large_dictionaries):
+    rows = spark.createDataFrame([("The rooms", "real")] * 2 + [(None, "real")], "review string, label string")
+    bags = Inputs(spark, awkward_dir).lexicon.terms_by_row(rows)
+    assert tuples(bags) == [("real", []), ("real", ["room"]), ("real", ["room"])]
+
+
 def test_merging_changes_does_not_shuffle_the_untouched_reviews(spark, awkward_dir, folder, large_tables):
     inputs, table = Inputs(spark, awkward_dir), ReviewTable(folder)
     table.create(inputs.table("reviews"))

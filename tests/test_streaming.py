@@ -7,9 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from candor.functions.sampling import no_split
+from candor.operators.classifier import Settings, TrainingSet
+from candor.plans.inputs import Inputs
 from candor.storage import Folder
 from candor.streaming import moderation, moderation_sql, tables, tables_sql
-from candor.streaming.runner import watch_tree
+from candor.streaming.backfill import Backfill
+from candor.streaming.runner import StreamJob, watch_tree
 from tests.datasets import AWKWARD, arrow_table, at, write_tables
 from tests.helpers import assert_same_table, run_sql, tuples
 
@@ -69,6 +73,16 @@ def test_live_arrivals_continue_a_backfill(spark, awkward_dir, folder, tmp_path,
         assert_same_table(job(spark, awkward_dir, folder.path), run_sql(everything, sql))
 
 
+def test_a_fitted_classifier_scores_a_stream_as_it_scores_a_table(spark, awkward_dir, folder):
+    inputs, backfill = Inputs(spark, awkward_dir), Backfill(awkward_dir, folder)
+    examples = TrainingSet.learn(inputs.stored_bags(inputs.labelled_reviews(no_split())), inputs.lexicon)
+    classifier, scores = examples.fit(Settings(max_iter=5)), folder / "scores"
+    writer = classifier.score(backfill.stream("review_feed")).writeStream.format("parquet").option("path", scores.path)
+    backfill.run(StreamJob(writer, folder))
+    assert scores.read().count() == len(AWKWARD["review_feed"])
+    assert_same_table(scores.read(), classifier.score(inputs.table("review_feed")).toArrow())
+
+
 def test_text_files_in_a_watched_tree_load_once_however_old(folder):
     def arrive(name: str, content: str) -> Path:
         file = Path(folder.path, "tree/negative_polarity/truthful_from_Web/fold1", name)

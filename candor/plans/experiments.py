@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import map_concurrently, small_frame
-from candor.functions.labels import FOLDS, POLARITIES, TEST_FOLD, TRAINING_FOLDS, in_folds
+from candor.cluster import broadcast_if_small, map_concurrently, small_frame, spread
+from candor.functions.labels import FOLDS, POLARITIES, TEST_FOLD, TRAINING_FOLDS, in_folds, is_labelled
 from candor.functions.sampling import SEED, TEST, TRAIN, random_split
 from candor.operators.classifier import Settings, TrainingSet
 from candor.operators.evaluation import Confusion, evaluate_groups, evaluate_splits
@@ -22,6 +22,7 @@ from candor.operators.search import SearchSpace, propose
 from candor.operators.validation import Folds, score_held_out, split_folds, validate
 from candor.plans.inputs import Inputs
 from candor.plans.training import RUN_NAME
+from candor.sources.review_table import ReviewTable
 from candor.sources.run_log import Run, RunLog
 from candor.storage import work_folder
 
@@ -34,6 +35,7 @@ __all__ = [
     "cross_polarity_transfer",
     "learning_curve",
     "split_leakage_check",
+    "retrain_after_corrections",
 ]
 
 GRID = (Settings(), Settings(reg_param=0.01), Settings(reg_param=0.1), Settings(reg_param=0.01, l1_share=1.0))
@@ -240,3 +242,30 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
         return {"split_key": key, **_held_out_record(training, validate(training))}
 
     return small_frame(spark, map_concurrently(spark, test_split, keys), f"split_key string, {_HELD_OUT_SCHEMA}")
+
+
+def retrain_after_corrections(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Train on the original and on the corrected version of the review table, to show what the changes were worth.
+
+    Both models are tested on the corrected version's held-out fold, and neither trains on a review that
+    a change has moved there. Reviews that no change touched are cleaned once for both.
+    """
+    inputs, table = Inputs(spark, data_dir), ReviewTable(work_folder(spark, "corrections", work_dir) / "reviews")
+    table.create(inputs.table("reviews"))
+    table.merge(inputs.table("review_changes"))
+
+    def stored_bags(reviews: DataFrame) -> DataFrame:
+        usable = spread(reviews.where(is_labelled() & in_folds(*FOLDS)), "review_id")
+        return inputs.stored_bags(usable.select("review_id", "review", "label", "fold", "last_change_id"))
+
+    corrected, replaced = map_concurrently(spark, stored_bags, [table.read(), table.replaced()])
+    moved = corrected.where(in_folds(TEST_FOLD)).where("last_change_id IS NOT NULL").select("review_id")
+    shared = corrected.where(in_folds(TEST_FOLD) | F.col("last_change_id").isNull())
+    restored = replaced.where(in_folds(*TRAINING_FOLDS)).join(broadcast_if_small(moved), "review_id", "left_anti")
+    versions = {"original": shared.unionByName(restored), "corrected": corrected}
+
+    def train_on(version: str) -> dict:
+        training = TrainingSet.learn(split_folds(versions[version], TRAINING_FOLDS, [TEST_FOLD]), inputs.lexicon)
+        return {"trained_on": version, **_held_out_record(training, validate(training))}
+
+    return small_frame(spark, map_concurrently(spark, train_on, versions), f"trained_on string, {_HELD_OUT_SCHEMA}")

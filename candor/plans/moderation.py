@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candor.cluster import broadcast_dictionary
@@ -23,6 +23,7 @@ __all__ = [
     "explain_flags",
     "most_suspect_per_hotel",
     "hotel_fake_rates",
+    "hotel_burst_days",
     "approx_score_quantiles",
     "vocabulary_drift",
 ]
@@ -96,6 +97,27 @@ def hotel_fake_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("hotel", "hotel_name", *rates.columns[1:])
 
 
+def hotel_burst_days(spark: SparkSession, data_dir: str, baseline_days: int = 28, min_score: float = 3.0) -> DataFrame:
+    """List the days on which a hotel got far more flagged posts than usual, as it would in a paid campaign.
+
+    `usual_flagged` is the hotel's daily mean over the `baseline_days` before, quiet days included.
+    `burst_score` is the excess in standard deviations of a Poisson count, with 1 added to the variance
+    so that a lone post about a quiet hotel is no burst. Posts without a hotel or a date are left out.
+    """
+    inputs = Inputs(spark, data_dir)
+    posts = inputs.posts("hotel", F.expr("date(posted_at) AS posted_day"))
+    days = (
+        inputs.score(posts.where("hotel IS NOT NULL AND posted_day IS NOT NULL"))
+        .groupBy("hotel", "posted_day")
+        .agg(F.count("*").alias("n_posts"), F.count_if(is_flagged()).alias("n_flagged"))
+    )
+    # However many posts a hotel has, it is down to one row per day by now.
+    baseline = Window.partitionBy("hotel").orderBy(F.unix_date("posted_day")).rangeBetween(-baseline_days, -1)
+    compared = days.withColumn("usual_flagged", F.zeroifnull(F.sum("n_flagged").over(baseline)) / baseline_days)
+    scored = compared.selectExpr("*", "(n_flagged - usual_flagged) / sqrt(usual_flagged + 1) AS burst_score")
+    return scored.where(F.col("burst_score") >= min_score)
+
+
 def approx_score_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 75, 90, 95, 99)
 ) -> DataFrame:

@@ -54,6 +54,22 @@ SELECT
 FROM scored LEFT JOIN hotels USING (hotel) GROUP BY hotel, hotel_name
 """
 
+BURST_DAYS = f"""
+WITH {POSTS}, {SCORES},
+days AS (
+    SELECT hotel, posted_at::DATE AS posted_day, count(*) AS n_posts, count(*) FILTER (p_fake > 0.5) AS n_flagged
+    FROM scored WHERE hotel IS NOT NULL AND posted_at IS NOT NULL GROUP BY hotel, posted_day
+),
+compared AS (
+    SELECT *, (
+        SELECT coalesce(sum(n_flagged), 0) / 28 FROM days earlier
+        WHERE earlier.hotel = days.hotel AND days.posted_day - earlier.posted_day BETWEEN 1 AND 28
+    ) AS usual_flagged
+    FROM days
+)
+SELECT *, (n_flagged - usual_flagged) / sqrt(usual_flagged + 1) AS burst_score FROM compared WHERE burst_score >= 3
+"""
+
 UNKNOWN_TERMS_BY_MONTH = f"""
 WITH {POSTS}, {terms("posts", "post_id")},
 known AS (SELECT term, true AS is_known FROM model_terms WHERE model_id = (SELECT max(model_id) FROM saved_models))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candor.cluster import run_concurrently
+from candor.cluster import broadcast_if_small, run_concurrently
 from candor.functions.months import month_number
 from candor.operators import changes as revisions
 from candor.sources.tables import SCHEMAS
@@ -34,6 +34,11 @@ class ReviewTable:
         """The reviews of `version`, or the current ones, each with its `last_change_id`."""
         return revisions.surviving(self._table.read(version))
 
+    def replaced(self) -> DataFrame:
+        """The reviews of version 0 that a change has since rewritten or removed, as they were then."""
+        touched = self._table.increments(1, self.version).select("review_id").distinct()
+        return self.read(0).join(broadcast_if_small(touched), "review_id", "left_semi")
+
     def merge(self, changes: DataFrame, version: int | None = None) -> bool:
         """Merge changes in as the next version, and set aside those of unknown type.
 

@@ -8,11 +8,11 @@ from candor.operators.features import Vocabulary
 from candor.operators.search import DIMENSIONS, SearchSpace, propose
 from candor.operators.validation import Folds
 from candor.plans import experiments
-from candor.plans.common_sql import LABELLED
+from candor.plans.common_sql import CORRECTED_REVIEWS, LABELLED
 from candor.plans.inputs import Inputs
 from candor.plans.training import train_review_classifier
 from candor.sources.run_log import RunLog
-from tests.datasets import AWKWARD, write_tables
+from tests.datasets import AWKWARD, at, write_tables
 from tests.helpers import f1_of_counts, files_below, run_sql, tuples
 
 
@@ -183,6 +183,31 @@ def test_splitting_by_hotel_exposes_a_model_that_only_recognizes_hotels(spark, t
     assert rows["hotel"].weighted_f1 < 0.7
 
 
+def test_corrected_labels_help_and_a_review_moved_to_the_test_fold_trains_neither_model(spark, tmp_path):
+    # Made-up reviews. Those in the training fold start with swapped labels, which the changes put right.
+    texts, right, wrong = ("luxury", "noisy"), ("fake", "real"), ("real", "fake")
+    reviews = [(key, texts[key % 2], None, None, wrong[key % 2], None, 1) for key in range(8)]
+    reviews += [(key, texts[key % 2], None, None, right[key % 2], None, 5) for key in (8, 9)]
+    changes = [
+        (key, key, "upsert", at("2024-01-01"), texts[key % 2], None, None, right[key % 2], None, 1 if key else 5)
+        for key in range(7)
+    ]
+    tables = {"reviews": reviews, "review_changes": [*changes, (7, 7, "delete", at("2024-01-01"))]}
+    result = experiments.retrain_after_corrections(spark, write_tables(tmp_path, tables))
+    assert tuples(result.select("trained_on", "n_train", "n_test", "weighted_f1")) == [
+        ("corrected", 6, 3, 1.0),
+        ("original", 7, 3, 0.0),
+    ]
+
+
+def test_both_versions_are_tested_on_the_corrected_fold_of_odd_tables(spark, awkward_dir):
+    corrected, original = sorted(experiments.retrain_after_corrections(spark, awkward_dir).collect())
+    folds = run_sql(awkward_dir, f"WITH {CORRECTED_REVIEWS} SELECT fold FROM corrected WHERE {LABELLED}").to_pydict()
+    assert corrected.n_test == original.n_test == folds["fold"].count(5)
+    assert corrected.n_train == sum(fold in (1, 2, 3, 4) for fold in folds["fold"])
+    assert original.n_train == count_reviews(awkward_dir, "fold BETWEEN 1 AND 4")
+
+
 def test_learning_curve_grows_fold_by_fold(spark, medium_dir):
     rows = experiments.learning_curve(spark, medium_dir).collect()
     assert sorted(row.n_folds for row in rows) == [1, 2, 3, 4]
@@ -203,6 +228,7 @@ def test_learning_curve_grows_fold_by_fold(spark, medium_dir):
         (experiments.cross_polarity_transfer, 4, "weighted_f1"),
         (experiments.learning_curve, 4, "test_f1"),
         (experiments.split_leakage_check, 3, "weighted_f1"),
+        (experiments.retrain_after_corrections, 2, "weighted_f1"),
     ],
 )
 def test_without_reviews_there_are_no_scores(spark, empty_dir, job, n_rows, score):

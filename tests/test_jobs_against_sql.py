@@ -24,7 +24,8 @@ from candor.streaming import moderation as stream_moderation
 from candor.streaming import moderation_sql as stream_moderation_sql
 from candor.streaming import tables as stream_tables
 from candor.streaming import tables_sql as stream_tables_sql
-from tests.helpers import assert_same_table, run_sql
+from tests.datasets import AWKWARD, at, write_tables
+from tests.helpers import assert_same_table, run_sql, tuples
 
 STATEMENTS = {
     corpus.setup_raw_table: corpus_sql.RAW_TABLE,
@@ -67,6 +68,7 @@ STATEMENTS = {
     moderation.explain_flags: moderation_sql.FLAG_EXPLANATIONS,
     moderation.most_suspect_per_hotel: moderation_sql.MODERATION_QUEUE,
     moderation.hotel_fake_rates: moderation_sql.HOTEL_RATES,
+    moderation.hotel_burst_days: moderation_sql.BURST_DAYS,
     moderation.vocabulary_drift: moderation_sql.UNKNOWN_TERMS_BY_MONTH,
     quality.weighted_f1_report: quality_sql.F1_PER_CLASS,
     quality.f1_by_slice: quality_sql.F1_PER_SLICE,
@@ -88,3 +90,12 @@ STATEMENTS = {
 def test_job_equals_its_statement(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
     assert_same_table(job(spark, data_dir), run_sql(data_dir, STATEMENTS[job]))
+
+
+def test_a_burst_is_measured_against_the_four_weeks_before_it_at_the_same_hotel(spark, tmp_path):
+    days = [("alder", "2024-01-01"), ("alder", "2024-01-29"), ("alder", "2024-02-27"), ("birch", "2024-01-02")]
+    feed = [(key, "luxury", None, None, hotel, at(day), at(day)) for key, (hotel, day) in enumerate(days * 3)]
+    data_dir = write_tables(tmp_path, AWKWARD | {"review_feed": feed * 2})
+    bursts = moderation.hotel_burst_days(spark, data_dir)
+    assert tuples(bursts.selectExpr("hotel", "string(posted_day)")) == [days[0], days[2], days[3]]
+    assert_same_table(bursts, run_sql(data_dir, moderation_sql.BURST_DAYS))

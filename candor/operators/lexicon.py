@@ -5,7 +5,8 @@ one row per token. Gathering those rows into arrays again means a shuffle by doc
 input the dictionary is instead sent to the documents, provided that it is small enough.
 
 The functions here take *documents*: a text column plus columns that together identify a row. Those
-other columns are carried along with every token, so select only the ones that are needed.
+other columns are carried along with every token, so select only the ones that are needed. Only
+`terms_by_row` takes any rows, at the price of a plan that is slower to build.
 """
 
 from __future__ import annotations

@@ -20,6 +20,7 @@ from candor.operators.classifier import Settings, TrainingSet
 from candor.operators.evaluation import Confusion, evaluate_groups, evaluate_splits
 from candor.operators.search import SearchSpace, propose
 from candor.operators.validation import Folds, score_held_out, split_folds, validate
+from candor.plans.features import FEATURE_CATEGORIES
 from candor.plans.inputs import Inputs
 from candor.plans.training import RUN_NAME
 from candor.sources.review_table import ReviewTable
@@ -84,7 +85,8 @@ def score_feed_with_best_run(spark: SparkSession, data_dir: str, work_dir: str |
     if run_id is None:
         log_training_trials(spark, data_dir, work.path)
         run_id = log.best_run_id()
-    return log.load_model(run_id).score(Inputs(spark, data_dir).posts()).withColumn("run_id", F.lit(run_id))
+    scored = log.load_model(run_id).score(Inputs(spark, data_dir).posts(*FEATURE_CATEGORIES))
+    return scored.select("post_id", "p_fake", "predicted_label", F.lit(run_id).alias("run_id"))
 
 
 def fold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from candor.operators.validation import Folds
 from candor.plans import experiments
 from candor.plans.common_sql import CORRECTED_REVIEWS, LABELLED
 from candor.plans.inputs import Inputs
-from candor.plans.training import train_review_classifier
+from candor.plans.training import train_review_classifier, train_with_categories
 from candor.sources.run_log import RunLog
 from tests.datasets import AWKWARD, at, write_tables
 from tests.helpers import f1_of_counts, files_below, run_sql, tuples
@@ -80,6 +80,14 @@ def test_without_a_logged_model_trials_come_first_and_odd_posts_are_all_scored(s
     assert RunLog(folder / "runs").metrics().count() == 6
 
 
+def test_a_best_run_with_categories_gets_them_from_the_feed(spark, awkward_dir, folder):
+    train_with_categories(spark, awkward_dir, folder.path)
+    log, posts = RunLog(folder / "runs"), Inputs(spark, awkward_dir).posts("reviewpolarity", "hotel")
+    expected = log.load_model(log.best_run_id()).score(posts).select("post_id", "p_fake")
+    served = experiments.score_feed_with_best_run(spark, awkward_dir, folder.path)
+    assert tuples(served.select("post_id", "p_fake")) == tuples(expected)
+
+
 def test_summed_fold_counts_give_the_vocabulary_of_a_recount(spark, medium_dir):
     inputs = Inputs(spark, medium_dir)
     bags = inputs.stored_bags(inputs.labelled_reviews("fold"))

@@ -90,11 +90,16 @@ class Folder:
 
     def write_note(self, **facts: Any) -> None:
         """Keep a few facts beside the folder's data, in a JSON file that table readers skip."""
-        stream = self._files.create((self / _NOTE_FILE)._location, False)
+        self.write_file(_NOTE_FILE, json.dumps(facts).encode())
+
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write one small file into the folder and return its path; fails if it exists."""
+        stream = self._files.create((self / name)._location, False)
         try:
-            stream.write(json.dumps(facts).encode())
+            stream.write(content)
         finally:
             stream.close()
+        return (self / name).qualified_path
 
     def move_to(self, target: Folder) -> None:
         target.parent.create()

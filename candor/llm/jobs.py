@@ -1,4 +1,4 @@
-"""The operators as jobs on the `documents` of a data folder. Each returns one compact row per document."""
+"""The operators as jobs on the `documents` of a data folder, with compact reports as their results."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candor.llm.documents import read_documents
@@ -14,15 +14,20 @@ from candor.llm.exact_dedup import find_exact_copies
 from candor.llm.minhash import Similarity
 from candor.llm.mixing import mix_sources
 from candor.llm.near_dedup import find_near_copies
+from candor.llm.personal_data import PATTERN_KINDS, find_personal_data, train_tagger
 from candor.llm.quality_rules import BASE_RULES, REPORTED_MEASURES, Cascade
+from candor.llm.secret_scan import SecretScanner, learn_dictionary
 from candor.llm.sentence_pieces import PieceModel, encode_documents
 from candor.llm.substring_dedup import WINDOW, remove_repeats
 from candor.llm.token_files import TokenFiles, with_checksums
+from candor.llm.toxicity import train_toxicity_model
+from candor.sources.tables import table_path
 from candor.storage import work_folder
 
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
+TOXICITY_FOLDS = 5
 
 
 def tokenizer_path(name: str) -> str:
@@ -43,6 +48,38 @@ def export_token_files(
     return with_checksums(TokenFiles.write(read_documents(spark, data_dir), folder, tokenizer_file, end_id).documents())
 
 
+def secret_report(docs: DataFrame, labelled_findings: DataFrame, path: str = "source") -> DataFrame:
+    """Train on labelled findings, and score every candidate in the documents. Values are reported as digests only."""
+    findings = SecretScanner.train(labelled_findings, learn_dictionary(docs)).scan(docs, path)
+    return findings.select("doc_id", "start", "stop", F.sha2("value", 256).alias("value_sha256"), "score", "is_secret")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the table `labels`, and score every document, held out or not."""
+    docs, labels = read_documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % TOXICITY_FOLDS == 0
+    scores = train_toxicity_model(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def personal_data_report(docs: DataFrame, labelled_spans: DataFrame) -> DataFrame:
+    """Train on labelled spans, and list every document's spans; the checked ones are also counted and digested."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop)), ",")
+
+    return find_personal_data(docs, train_tagger(labelled_spans)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(spelled(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are equal but for white space, and name the one of each group that stays."""
     return find_exact_copies(read_documents(spark, data_dir))

@@ -93,9 +93,12 @@ def _count_repeat_words(words: Column) -> Column:
         by_sorting = _let(_let(F.sort_array(placed), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), by_sorting).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(windows, count)).otherwise(0)
+    def windows_of(bound: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(bound) - REPEAT_WINDOW + 1)
+        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(bound, start, REPEAT_WINDOW)))
+
+    # The words are bound here too, as a filter on the result makes Spark put their whole expression in their place.
+    return F.when(F.size(words) > REPEAT_WINDOW, _let(_let(words, windows_of), count)).otherwise(0)
 
 
 def measures(text: Column, words: Column) -> dict[str, Column]:

@@ -32,6 +32,8 @@ MAX_ORDINARY_WORDS = 100_000
 MAX_WORD_LENGTH = 40
 # A term is at least this many times as frequent in toxic documents as in clean ones.
 MIN_LIFT = 30
+# The accepted chance that any word at all becomes a term by luck.
+LUCKY_TERM_CHANCE = 0.05
 # A word that is this many edits from a term counts for so much, unless clean words lie that near too.
 EDIT_WEIGHTS = (1.0, 0.8, 0.5)
 LETTERS_PER_EDIT = 4.5
@@ -52,7 +54,8 @@ PRIOR_CURVE = (-4.0, 2.0, 2.0)
 _WORD = re.compile(r"\w+(?:[*@$!]{1,2}\w+)*")
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _QUOTATION = re.compile(
-    r"""(?<!\w)"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»|(?<!\w)'[^'\n]*'(?!\w)|^[ \t]*>.*""", re.MULTILINE
+    r"""(?<!\w)"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»|(?<!\w)'[^'\n]*'(?!\w)|^[ \t]*>.*""",
+    re.MULTILINE,
 )
 _REMEMBERED_WORDS = 500_000
 _SCORES = (
@@ -197,7 +200,8 @@ def _choose_terms(counts: DataFrame, max_terms: int) -> list[str]:
     # The log likelihood ratio of a word's own share of toxic places against that of all words.
     surprise = toxic * F.log(toxic / (toxic + clean) / share)
     surprise += F.when(clean > 0, clean * F.log(clean / (toxic + clean) / (1 - share))).otherwise(0)
-    leaning = counts.where((toxic / n_toxic >= MIN_LIFT * clean / n_clean) & (surprise > math.log(n_tested)))
+    is_significant = surprise > math.log(n_tested / LUCKY_TERM_CHANCE)
+    leaning = counts.where(is_significant & (toxic / n_toxic >= MIN_LIFT * clean / n_clean))
     return [row.word for row in leaning.orderBy(surprise.desc(), "word").limit(max_terms).collect()]
 
 

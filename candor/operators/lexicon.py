@@ -1,17 +1,12 @@
 """From raw text to terms: tokenize, drop stop words, normalize, lemmatize, in that order.
 
-The first three stages work on one array per document. Lemmas are found by joining the dictionary to
-one row per token. Gathering those rows into arrays again means a shuffle by document, so for large
-input the dictionary is instead sent to the documents, provided that it is small enough.
-
-The functions here take *documents*: a text column plus columns that together identify a row. Those
-other columns are carried along with every token, so select only the ones that are needed. Only
-`terms_by_row` takes any rows, at the price of a plan that is slower to build.
+The whole chain works within each row, with the stop list and the lemmas as constants of the plan. So
+it needs no key and no shuffle, returns one result for every row, and takes streams as well as tables.
+Other columns are carried along, in the functions that return one row per token with every token.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,26 +14,15 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import (
-    MEGABYTE,
-    broadcast_dictionary,
-    broadcast_if_small,
-    input_bytes,
-    run_concurrently,
-    small_frame,
-)
+from candor.cluster import broadcast_dictionary, broadcast_if_small, run_concurrently, small_frame
 from candor.functions.literals import sql_string
-from candor.functions.text import ASCII_CLEANUP, normalize, normalize_all, words
-from candor.operators.lookup import inline_lookup
-from candor.storage import Folder, checkpoint
+from candor.functions.text import ASCII_CLEANUP, WORD, normalize, normalize_all, words
+from candor.operators.lookup import Lookup, collect_entries
+from candor.storage import Folder
 
 STOP_WORDS_SCHEMA = "word string"
 LEMMAS_SCHEMA = "form string, lemma string"
 
-MAX_INLINE_STOP_WORDS = 10_000
-# Below this much input, putting the dictionary into the plan takes longer than the shuffle that it saves.
-INLINE_LEMMAS_ABOVE_BYTES = 16 * MEGABYTE
-
 # A starter dictionary: English words common in hotel reviews, each with its inflected forms.
 _ENGLISH_FORMS = {
     "bad": "worse worst",
@@ -83,12 +67,6 @@ def _explode(documents: DataFrame, tokens: str, name: str) -> DataFrame:
     return documents.select(*other_columns(documents, tokens), rows)
 
 
-def _in_order(column: str) -> Column:
-    """Aggregate the non-null values of token rows into an array, in text order."""
-    entry = F.when(F.col(column).isNotNull(), F.struct("position", column))
-    return F.sort_array(F.collect_list(entry))[column]
-
-
 def _count_in_place(bags: DataFrame) -> DataFrame:
     """Count each document's terms as runs in its sorted array, which needs no hash table that could spill."""
     run_ends = "array_compact(transform(terms, (term, i) -> if(term = get(terms, i + 1), NULL, i + 1)))"
@@ -132,18 +110,18 @@ class Lexicon:
         (folder / "lemmas").write_note(cleanup=self.cleanup)
 
     @cached_property
-    def _short_stop_list(self) -> list[str] | None:
-        """The stop words in lower case, or None if there are too many to send with every task."""
-        listed = self.stop_words.selectExpr("lower(word)").take(MAX_INLINE_STOP_WORDS + 1)
-        return sorted({word for (word,) in listed}) if len(listed) <= MAX_INLINE_STOP_WORDS else None
+    def _stop_list(self) -> Lookup:
+        entries = collect_entries(self.stop_words, F.lower("word"))
+        return Lookup.of(entries, [True] * entries.num_rows, "boolean")
 
     @cached_property
-    def _lemma_side(self) -> DataFrame:
-        return broadcast_dictionary(self.lemmas.select("form", "lemma"))
+    def _lemma_of(self) -> Lookup:
+        entries = collect_entries(self.lemmas, "form", "lemma")
+        return Lookup.of(entries, entries["lemma"].to_pylist(), "string")
 
     @cached_property
-    def _inline_lemmas(self) -> Callable[[Column], Column] | None:
-        return inline_lookup(self.lemmas, "form", "lemma")
+    def _lemma_side(self) -> DataFrame:
+        return broadcast_dictionary(self.lemmas.select("form", "lemma"))
 
     def _without_stop_rows(self, tokens: DataFrame) -> DataFrame:
         listed = broadcast_if_small(self.stop_words.selectExpr("lower(word) AS stop_word"))
@@ -153,27 +131,15 @@ class Lexicon:
         return forms.join(self._lemma_side, "form", "left").withColumn("term", F.coalesce("lemma", "form"))
 
     def drop_stop_words(self, documents: DataFrame, tokens: str = "tokens") -> DataFrame:
-        """Remove the stop words from an array column, ignoring case. Only a huge list needs a shuffle."""
-        if self._short_stop_list is None:
-            kept = self._without_stop_rows(_explode(documents, tokens, "token"))
-            return kept.groupBy(*other_columns(documents, tokens)).agg(_in_order("token").alias(tokens))
-        if not self._short_stop_list:
-            return documents
-        listed = ", ".join(map(sql_string, self._short_stop_list))
-        return documents.withColumn(tokens, F.expr(f"filter({tokens}, token -> lower(token) NOT IN ({listed}))"))
+        """Remove the stop words from an array column, ignoring case."""
+        return documents.withColumn(tokens, F.filter(tokens, lambda token: self._stop_list(F.lower(token)).isNull()))
 
     def _cleaned(self, documents: DataFrame, text: str) -> DataFrame:
         kept = self.drop_stop_words(_word_arrays(documents, text))
         return kept.withColumn("tokens", normalize_all("tokens", self.cleanup))
 
-    def _terms_in_place(self, documents: DataFrame) -> Column | None:
-        """The terms of the cleaned `tokens` as a row-local expression, if that is possible and pays."""
-        if input_bytes(documents) <= INLINE_LEMMAS_ABOVE_BYTES or self._inline_lemmas is None:
-            return None
-        return self._lemmatized_tokens()
-
     def _lemmatized_tokens(self) -> Column:
-        return F.transform("tokens", lambda form: F.coalesce(self._inline_lemmas(form), form)).alias("terms")
+        return F.transform("tokens", lambda form: F.coalesce(self._lemma_of(form), form)).alias("terms")
 
     def term_rows(self, documents: DataFrame, text: str = "review") -> DataFrame:
         """One row per term occurrence, with its `position` from 0, its cleaned `form` and its `term`.
@@ -200,31 +166,23 @@ class Lexicon:
         return self.add_terms(tokens.groupBy(*other_columns(documents, text), "token").agg(F.count("*").alias("n")))
 
     def term_bags(self, documents: DataFrame, text: str = "review") -> DataFrame:
-        """Replace the text by the array `terms`, in no particular order, which is all that counting needs."""
-        keys, terms = other_columns(documents, text), self._terms_in_place(documents)
-        if terms is not None:
-            return self._cleaned(documents, text).select(*keys, terms)
-        return self.term_rows(documents, text).groupBy(*keys).agg(F.collect_list("term").alias("terms"))
-
-    def terms_by_row(self, rows: DataFrame, text: str = "review") -> DataFrame:
-        """Like `term_bags` for rows that need no key. Unless the lexicon is huge, they may also be a stream."""
-        if self._short_stop_list is not None and self._inline_lemmas is not None:
-            return self._cleaned(rows, text).select(*other_columns(rows, text), self._lemmatized_tokens())
-        keyed = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-        return keyed.drop(text).join(self.term_bags(keyed.select("_row", text), text), "_row").drop("_row")
+        """Replace the text by the array `terms`."""
+        return self._cleaned(documents, text).select(*other_columns(documents, text), self._lemmatized_tokens())
 
     def term_counts(self, documents: DataFrame, text: str = "review") -> DataFrame:
         """One row per document and `term`, with its count `n`. A document without terms has a null one."""
-        keys, terms = other_columns(documents, text), self._terms_in_place(documents)
-        if terms is None:
-            return self.term_rows(documents, text).groupBy(*keys, "term").agg(F.count("term").alias("n"))
-        return _count_in_place(self._cleaned(documents, text).select(*keys, terms))
+        return _count_in_place(self.term_bags(documents, text))
 
     def lemmatize(self, documents: DataFrame, text: str = "review") -> DataFrame:
         """Replace the text by its `terms` in order, and count in `n_changed` those the dictionary changed."""
-        keys, terms = other_columns(documents, text), self._terms_in_place(documents)
-        if terms is not None:
-            n_changed = F.expr("size(filter(terms, (term, position) -> term <> tokens[position])) AS n_changed")
-            return self._cleaned(documents, text).select("*", terms).select(*keys, "terms", n_changed)
-        by_document = self.term_rows(documents, text).groupBy(*keys)
-        return by_document.agg(_in_order("term").alias("terms"), F.expr("int(count_if(term <> form)) AS n_changed"))
+        n_changed = F.expr("size(array_remove(zip_with(terms, tokens, (term, form) -> term = form), true))")
+        lemmatized = self._cleaned(documents, text).select("*", self._lemmatized_tokens())
+        return lemmatized.select(*other_columns(documents, text), "terms", n_changed.alias("n_changed"))
+
+    def terms_sql(self, text: str = "review") -> str:
+        """The terms of the column `text` as one Spark SQL expression that holds both dictionaries."""
+        tokens = f"regexp_extract_all(coalesce({text}, ''), {sql_string(WORD)}, 0)"
+        kept = f"filter({tokens}, token -> {self._stop_list.sql('lower(token)')} IS NULL)"
+        cleaned = f"lower(regexp_replace(array_join({kept}, ' '), {sql_string(self.cleanup)}, ''))"
+        forms = f"array_remove(split({cleaned}, ' '), '')"
+        return f"transform({forms}, form -> coalesce({self._lemma_of.sql('form')}, form))"

@@ -1,32 +1,54 @@
-"""A dictionary as a column expression, for looking up the elements of an array without exploding it."""
+"""A dictionary as an expression, for looking up the elements of an array without exploding it."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candor.cluster import MEGABYTE
+from candor.functions.literals import sql_string
 
-MAX_INLINE_ENTRIES = 200_000
-MAX_INLINE_BYTES = 8 * MEGABYTE
+MAX_ENTRIES = 2_000_000
 _ENTRIES_PER_MAP = 4
 
 
-def inline_lookup(dictionary: DataFrame, key: str, value: str) -> Callable[[Column], Column] | None:
-    """A function from a string to its value in the dictionary, or to null; None if that is too large.
+def collect_entries(dictionary: DataFrame, key: Column | str, *values: str) -> pa.Table:
+    """The `key`, its `hash` and the `values` of every entry of a table that is no larger than a model can be."""
+    keyed = dictionary.withColumn("key", F.col(key) if isinstance(key, str) else key).where("key IS NOT NULL")
+    entries = keyed.select("key", F.hash("key").alias("hash"), *values).limit(MAX_ENTRIES + 1).toArrow()
+    if entries.num_rows > MAX_ENTRIES:
+        raise ValueError(f"a dictionary travels with every task, so it cannot have more than {MAX_ENTRIES:,} entries")
+    return entries
 
-    The dictionary becomes a constant of the plan. Spark finds a key in a map by scanning it, so the
-    constant is an array of tiny maps, of which the key's hash picks one.
+
+@dataclass(frozen=True)
+class Lookup:
+    """A function from a string to its value, or to null, as a constant of the plan.
+
+    Spark finds a key in a map by scanning it, so the constant is an array of tiny maps, of which the key's
+    hash picks one. It needs no join, so it treats tables and streams of any size alike.
     """
-    entries = dictionary.select(F.hash(key), key, value).limit(MAX_INLINE_ENTRIES + 1).toArrow()
-    if entries.num_rows > MAX_INLINE_ENTRIES or entries.nbytes > MAX_INLINE_BYTES:
-        return None
-    mask = (1 << (entries.num_rows // _ENTRIES_PER_MAP).bit_length()) - 1
-    maps: list[dict[str, str]] = [{} for _ in range(mask + 1)]
-    for key_hash, entry_key, entry_value in zip(*entries.to_pydict().values(), strict=True):
-        maps[key_hash & mask][entry_key] = entry_value
-    constant = F.from_json(F.lit(json.dumps(maps)), "array<map<string, string>>")
-    return lambda wanted: constant[F.hash(wanted).bitwiseAND(mask)][wanted]
+
+    maps: str
+    maps_type: str
+    mask: int
+
+    @classmethod
+    def of(cls, entries: pa.Table, values: Sequence, value_type: str) -> Lookup:
+        """Map the keys that `collect_entries` gave to the values in the same places."""
+        mask = (1 << (entries.num_rows // _ENTRIES_PER_MAP).bit_length()) - 1
+        maps: list[dict] = [{} for _ in range(mask + 1)]
+        for key_hash, key, value in zip(entries["hash"].to_pylist(), entries["key"].to_pylist(), values, strict=True):
+            maps[key_hash & mask][key] = value
+        return cls(json.dumps(maps, separators=(",", ":")), f"array<map<string, {value_type}>>", mask)
+
+    def __call__(self, key: Column) -> Column:
+        return F.from_json(F.lit(self.maps), self.maps_type)[F.hash(key).bitwiseAND(self.mask)][key]
+
+    def sql(self, key: str) -> str:
+        """The same expression as SQL text, to be saved."""
+        return f"from_json({sql_string(self.maps)}, '{self.maps_type}')[hash({key}) & {self.mask}][{key}]"

@@ -32,7 +32,7 @@ class TextVectorizer(Estimator, _TextVectorizerParams):
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> TextVectorizerModel:
-        bags = self.lexicon.terms_by_row(dataset.select(F.col(self.getInputCol()).alias("review")))
+        bags = self.lexicon.term_bags(dataset.select(F.col(self.getInputCol()).alias("review")))
         featurizer = Featurizer.fit(bags, self.lexicon, self.getOrDefault(self.vocabSize))
         return self._copyValues(TextVectorizerModel(featurizer))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from candor import cluster
 from candor.cluster import broadcast_dictionary, broadcast_if_small, session_settings
-from candor.operators import lexicon, lookup
+from candor.operators import lookup
 from candor.operators.changes import replaced_texts
 from candor.operators.features import Vocabulary
 from candor.plans import (
@@ -46,18 +46,15 @@ def shuffle_keys(rows: DataFrame) -> list[str]:
 def large_tables(spark, monkeypatch):
     """Plan as if the reviews were too large to be dealt out or broadcast."""
     monkeypatch.setattr(cluster, "SPREAD_BYTES", -1)
-    monkeypatch.setattr(lexicon, "INLINE_LEMMAS_ABOVE_BYTES", -1)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
 @pytest.fixture
 def large_dictionaries(large_tables, monkeypatch):
-    """Plan as if nothing at all were small."""
+    """Plan as if nothing at all could be broadcast."""
     monkeypatch.setattr(cluster, "BROADCAST_STORED_BYTES", -1)
     monkeypatch.setattr(cluster, "BROADCAST_MEASURED_BYTES", -1)
-    monkeypatch.setattr(lexicon, "MAX_INLINE_STOP_WORDS", 0)
-    monkeypatch.setattr(lookup, "MAX_INLINE_ENTRIES", 0)
 
 
 @pytest.mark.parametrize(
@@ -132,10 +129,19 @@ def test_a_review_with_many_changes_is_looked_up_once(spark, awkward_dir, large_
     assert "HashAggregate(keys=[review_id" in plan(old_texts).split("Exchange")[-1]
 
 
-def test_rows_without_a_key_stay_apart_when_no_dictionary_fits_in_memory(spark, awkward_dir, large_dictionaries):
-    rows = spark.createDataFrame([("The rooms", "real")] * 2 + [(None, "real")], "review string, label string")
-    bags = Inputs(spark, awkward_dir).lexicon.terms_by_row(rows)
-    assert tuples(bags) == [("real", []), ("real", ["room"]), ("real", ["room"])]
+@pytest.mark.parametrize("n_rows", [1_000, 3_000_000], ids=["kilobytes", "megabytes"])
+def test_rows_without_a_key_stay_apart_at_any_size(spark, lexicon, n_rows):
+    rows = spark.range(n_rows).where("id < 1000").selectExpr("'real' AS label", "if(id < 9, NULL, 'Rooms') AS review")
+    assert tuples(lexicon.term_bags(rows)) == [("real", [])] * 9 + [("real", ["room"])] * 991
+    assert tuples(lexicon.lemmatize(rows)) == [("real", [], 0)] * 9 + [("real", ["room"], 1)] * 991
+    assert tuples(lexicon.term_counts(rows)) == [("real", None, 0)] * 9 + [("real", "room", 1)] * 991
+
+
+def test_a_dictionary_too_large_to_collect_is_refused_instead_of_cut(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_ENTRIES", 2)
+    inputs = Inputs(spark, awkward_dir)
+    with pytest.raises(ValueError, match="more than 2 entries"):
+        inputs.lexicon.term_bags(inputs.reviews())
 
 
 def test_merging_changes_does_not_shuffle_the_untouched_reviews(spark, awkward_dir, folder, large_tables):
@@ -183,5 +189,5 @@ def test_copies_that_compress_well_are_not_taken_for_small(spark, folder, monkey
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_result_is_the_same_when_no_dictionary_fits_in_memory(spark, awkward_dir, large_dictionaries, job, sql):
+def test_result_is_the_same_when_no_dictionary_is_broadcast(spark, awkward_dir, large_dictionaries, job, sql):
     assert_same_table(job(spark, awkward_dir), run_sql(awkward_dir, sql))

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from candor.functions.sampling import no_split
 from candor.operators.classifier import Settings, TrainingSet
+from candor.operators.lexicon import Lexicon
 from candor.plans.inputs import Inputs
 from candor.storage import Folder
 from candor.streaming import moderation, moderation_sql, tables, tables_sql
@@ -73,10 +74,14 @@ def test_live_arrivals_continue_a_backfill(spark, awkward_dir, folder, tmp_path,
         assert_same_table(job(spark, awkward_dir, folder.path), run_sql(everything, sql))
 
 
-def test_a_fitted_classifier_scores_a_stream_as_it_scores_a_table(spark, awkward_dir, folder):
+@pytest.mark.parametrize("n_more_entries", [0, 200_001])
+def test_a_saved_classifier_scores_a_stream_as_it_scores_a_table(spark, awkward_dir, folder, n_more_entries):
     inputs, backfill = Inputs(spark, awkward_dir), Backfill(awkward_dir, folder)
-    examples = TrainingSet.learn(inputs.stored_bags(inputs.labelled_reviews(no_split())), inputs.lexicon)
-    classifier, scores = examples.fit(Settings(max_iter=5)), folder / "scores"
+    more = spark.range(n_more_entries).selectExpr("concat('form', id)", "concat('lemma', id) AS word")
+    lexicon = Lexicon(inputs.table("stop_words").union(more.select("word")), inputs.table("lemmas").union(more))
+    examples = TrainingSet.learn(inputs.stored_bags(inputs.labelled_reviews(no_split())), lexicon)
+    examples.fit(Settings(max_iter=5)).save(folder / "model")
+    classifier, scores = Classifier.load(folder / "model"), folder / "scores"
     writer = classifier.score(backfill.stream("review_feed")).writeStream.format("parquet").option("path", scores.path)
     backfill.run(StreamJob(writer, folder))
     assert scores.read().count() == len(AWKWARD["review_feed"])

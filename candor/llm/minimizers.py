@@ -1,7 +1,7 @@
 """Anchoring the windows of a text by their minimizers (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
 
-A window's anchor is the smallest hash among its substrings of about half its length. Equal windows
-have equal anchors wherever they stand, and about a dozen neighbouring windows share one.
+A window's anchor is the smallest hash among its substrings of some width. Equal windows have equal
+anchors wherever they stand, and the narrower the substrings, the more neighbouring windows share one.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 
 from candor.llm.tasks import run_starts
 
-MIN_WINDOW = 8
+MIN_WIDTH = 8
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
@@ -35,12 +35,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def _anchors(data: np.ndarray, window: int) -> np.ndarray:
+def windows_per_anchor(window: int, width: int) -> float:
+    """How many neighbouring windows share an anchor, on average."""
+    return (window - width + 2) / 2
+
+
+def _anchors(data: np.ndarray, window: int, width: int) -> np.ndarray:
     """The anchor of every window of the bytes."""
-    width = max(8, window // 16 * 8)
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
-    hashes = scramble(words[: len(data) - width + 1])
-    for at in range(8, width, 8):
+    hashes = scramble(words[width - 8 :])
+    for at in range(0, width - 8, 8):
         hashes = scramble(hashes + words[at : at + len(hashes)])
 
     covered, per_window = 1, window - width + 1
@@ -50,7 +54,7 @@ def _anchors(data: np.ndarray, window: int) -> np.ndarray:
     return hashes
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
+def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int, width: int) -> Runs:
     """All windows of `window` bytes that lie within one of the texts between `offsets`, in runs."""
     n_windows = max(len(data) - window + 1, 0)
     is_edge = np.zeros(len(data) + 1, bool)
@@ -58,7 +62,7 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
 
     firsts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for at in range(0, n_windows, _WINDOWS_AT_ONCE):
-        found = _anchors(data[at : at + _WINDOWS_AT_ONCE + window - 1], window)
+        found = _anchors(data[at : at + _WINDOWS_AT_ONCE + window - 1], window, width)
         changes = np.flatnonzero(run_starts(found) | is_edge[at : at + len(found)])
         firsts.append(at + changes)
         anchors.append(found[changes])

@@ -9,7 +9,7 @@ The work is to bring all occurrences of a window to one shard without moving eac
 3. Each shard sorts the suffixes of its passages. Suffixes that agree for a whole window are neighbours
    there, and all but those of the smallest `doc_id` are repeats.
 4. An anchor that very many documents hold is spread over several shards. What is still unique in each of
-   them is compared across shards, window by window.
+   them goes through these steps again, now with every window as its own anchor.
 
 Hashes only decide where a passage goes. Whether it is a repeat is decided on its bytes, so the result is exact.
 """
@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,7 @@ from pyspark.sql import functions as F
 
 from candor.cluster import MEGABYTE, broadcast_dictionary
 from candor.llm.documents import texts
-from candor.llm.groups import summarize
-from candor.llm.minimizers import MIN_WINDOW, Runs, anchored_runs, scramble
+from candor.llm.minimizers import MIN_WIDTH, Runs, anchored_runs, scramble, windows_per_anchor
 from candor.llm.suffix_array import permuted_common_prefixes, suffix_array
 from candor.llm.tasks import Columns, map_slices, pack, run_starts, ship_package, unpack
 from candor.storage import materialize
@@ -53,14 +53,18 @@ _FINDINGS = "doc_id bigint, start bigint, stop bigint, content binary"
 class Sharding:
     """How the work is cut up; none of this changes the result.
 
-    There is a block for every `block_bytes` of text and a shard for every `shard_bytes`. An anchor is
-    spread over more shards for every `max_holders` documents that hold it.
+    There is a block for every `block_anchors` anchors and a shard for every `shard_bytes` of text. An anchor
+    is spread over more shards for every `max_holders` documents that hold it.
     """
 
-    block_bytes: int = 8 * MEGABYTE
+    block_anchors: int = 700_000
     shard_bytes: int = MEGABYTE
     max_holders: int = 512
 
+    def __post_init__(self) -> None:
+        if self.max_holders < 8:
+            raise ValueError("with max_holders below 8, spreading an anchor need not make its holders fewer")
+
 
 def _unpack_numbers(table: pa.Table, name: str, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The numbers that are packed in a column, and how many each row holds."""
@@ -81,27 +85,28 @@ def _cut_out(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Arra
 
 @dataclass(frozen=True)
 class _Router:
-    """The three steps that turn blocks of documents into the passages that may occur in several of them."""
+    """The three steps that turn blocks of text into the passages that may occur in several documents."""
 
     window: int
+    anchor_width: int
     n_buckets: int
     max_holders: int
 
-    def _scan(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, Runs]:
-        """A block's ids, bytes, offsets and runs. The upper half of each anchor is made the number of its bucket."""
-        ordered = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        data, offsets = unpack(ordered["text"])
-        runs = anchored_runs(data, offsets, self.window)
+    def _scan(self, block: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, Runs]:
+        """A block's rows in order, their bytes, offsets and runs. An anchor's upper half is made its bucket."""
+        ordered = block.sort_by([(name, "ascending") for name in ("doc_id", "start", "content")])
+        data, offsets = unpack(ordered["content"])
+        runs = anchored_runs(data, offsets, self.window, self.anchor_width)
         anchors = (runs.anchor % np.uint64(self.n_buckets << 32)).view(np.int64)
-        return ordered["doc_id"].to_numpy(), data, offsets, runs._replace(anchor=anchors)
+        return ordered, data, offsets, runs._replace(anchor=anchors)
 
     def report_anchors(self, block: pa.Table) -> pa.Table:
         """Each anchor of a block, with the place where it first occurs and the number of documents that hold it."""
-        *_, runs = self._scan(block)
+        ordered, _, _, runs = self._scan(block)
         order = np.argsort(runs.anchor, kind="stable")
-        anchors = runs.anchor[order]
+        anchors, doc_ids = runs.anchor[order], ordered["doc_id"].to_numpy()[runs.text[order]]
         firsts = np.flatnonzero(run_starts(anchors))
-        counts = np.add.reduceat(run_starts(anchors, runs.text[order]), firsts, dtype=np.int64)
+        counts = np.add.reduceat(run_starts(anchors, doc_ids), firsts, dtype=np.int64)
         buckets, bounds = _groups(anchors[firsts] >> 32)
         return pa.table(
             {
@@ -138,8 +143,8 @@ class _Router:
         )
 
     def cut_passages(self, block: pa.Table, assigned: pa.Table) -> pa.Table:
-        """The longest stretches of a block's documents whose windows all have the same home."""
-        doc_ids, data, offsets, runs = self._scan(block)
+        """The longest stretches of a block's texts whose windows all have the same home."""
+        ordered, data, offsets, runs = self._scan(block)
         anchors, sizes = _unpack_numbers(assigned, "anchors", np.uint32)
         shared = np.repeat(assigned["bucket"].to_numpy().astype(np.int64), sizes) << 32 | anchors
         found = pc.index_in(runs.anchor, pa.array(shared))
@@ -149,14 +154,14 @@ class _Router:
         begins = run_starts(text, homes)
         begins[1:] |= first[1:] != stop[:-1]
         first, stop, text, homes = first[begins], stop[np.roll(begins, -1)], text[begins], homes[begins]
-        n_shards = 1 << (homes & ((1 << _SPREAD_BITS) - 1))
+        doc_ids, n_shards = ordered["doc_id"].to_numpy()[text], 1 << (homes & ((1 << _SPREAD_BITS) - 1))
         return pa.table(
             {
                 "home": homes,
-                "salt": scramble(doc_ids[text].view(np.uint64)).view(np.int64) % n_shards,
+                "salt": scramble(doc_ids.view(np.uint64)).view(np.int64) % n_shards,
                 "is_spread": n_shards > 1,
-                "doc_id": doc_ids[text],
-                "start": first - offsets[text],
+                "doc_id": doc_ids,
+                "start": ordered["start"].to_numpy()[text] + first - offsets[text],
                 "content": _cut_out(data, first, stop + self.window - 1),
             }
         )
@@ -202,41 +207,38 @@ def _search_shard(passages: pa.Table, window: int) -> pa.Table:
     return pa.concat_tables([copies, stretches(is_repeat, False), stretches(is_open, True)])
 
 
-def _repeats_across_shards(unsettled: DataFrame, window: int) -> DataFrame:
-    windows = unsettled.selectExpr(
-        "doc_id",
-        "start",
-        f"posexplode(transform(sequence(1, length(content) - {window - 1}), at -> substring(content, at, {window})))",
-    ).selectExpr("doc_id", "start + pos as start", "col as content")
-    holders = summarize(windows, "content", F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeats = windows.join(holders.where("first < last"), "content").where("first < doc_id")
-    return repeats.select("doc_id", "start", (F.col("start") + window).alias("stop"))
-
-
-def find_repeats(docs: DataFrame, window: int = WINDOW, sharding: Sharding = Sharding()) -> DataFrame:
-    """Byte ranges (`doc_id`, `start`, `stop`) that together cover all repeated windows. They may overlap."""
-    if window < MIN_WINDOW:
-        raise ValueError(f"a window must have at least {MIN_WINDOW} bytes, not {window}")
-    ship_package(docs.sparkSession)
-    corpus = texts(docs).where(F.octet_length("text") >= window)
-    n_bytes = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_bytes / sharding.block_bytes), 4 * cores)
+def _search(pieces: DataFrame, window: int, anchor_width: int, sharding: Sharding) -> DataFrame:
+    """The stored findings in pieces of documents, each with its `doc_id`, its `start` and its `content`."""
+    n_bytes = pieces.agg(F.sum(F.length("content"))).first()[0] or 0
+    n_anchors = n_bytes / windows_per_anchor(window, anchor_width)
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(n_anchors / sharding.block_anchors), 4 * cores)
     n_shards = max(math.ceil(n_bytes / sharding.shard_bytes), 4 * cores)
-    router = _Router(window, n_blocks, sharding.max_holders)
+    router = _Router(window, anchor_width, n_blocks, sharding.max_holders)
 
     # Both passes over the blocks read the files of one shuffle.
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
-    blocks = corpus.withColumn("block", block).repartition("block").groupBy("block")
+    blocks = pieces.withColumn("block", block).repartition("block").groupBy("block")
     reports = blocks.applyInArrow(lambda rows: router.report_anchors(rows), _REPORTS)
     homes = reports.groupBy("bucket").applyInArrow(lambda rows: router.assign_homes(rows), _HOMES)
     with_homes = blocks.cogroup(homes.groupBy("home_of"))
     passages = with_homes.applyInArrow(lambda rows, assigned: router.cut_passages(rows, assigned), _PASSAGES)
 
     shards = passages.withColumn("shard", F.pmod(F.xxhash64("home", "salt"), F.lit(n_shards))).drop("home", "salt")
-    findings = materialize(shards.groupBy("shard").applyInArrow(lambda rows: _search_shard(rows, window), _FINDINGS))
-    within_shards = findings.where("content is null").drop("content")
-    return within_shards.unionByName(_repeats_across_shards(findings.where("content is not null"), window))
+    return materialize(shards.groupBy("shard").applyInArrow(lambda rows: _search_shard(rows, window), _FINDINGS))
+
+
+def find_repeats(docs: DataFrame, window: int = WINDOW, sharding: Sharding = Sharding()) -> DataFrame:
+    """Byte ranges (`doc_id`, `start`, `stop`) that together cover all repeated windows. They may overlap."""
+    if window < MIN_WIDTH:
+        raise ValueError(f"a window must have at least {MIN_WIDTH} bytes, not {window}")
+    ship_package(docs.sparkSession)
+    whole = texts(docs).selectExpr("doc_id", "0L as start", "binary(text) as content")
+    rounds = [_search(whole.where(F.length("content") >= window), window, max(MIN_WIDTH, window * 13 // 20), sharding)]
+    # A window is left with one holder in each of its shards, so even billions of copies take few rounds.
+    while not (unsettled := rounds[-1].where("content is not null").drop("stop")).isEmpty():
+        rounds.append(_search(unsettled, window, window, sharding))
+    return reduce(DataFrame.unionByName, rounds).where("content is null").drop("content")
 
 
 def _cut_text(text: bytes, ranges: Sequence[dict[str, int]] | None) -> tuple[list[dict[str, int]], bytes]:

@@ -8,6 +8,7 @@ than it asks for, and the sizes of the documents can be read without touching an
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -33,6 +34,8 @@ _SHARDS = "shard bigint, shard_start bigint, shard_tokens bigint, longest bigint
 _IDS_LEAF = "token_ids.list.element"
 # Spark numbers output files with five digits, so beyond this their names no longer sort by partition.
 _MAX_SHARDS = 100_000
+# Each slice of text costs one pass over the cached words, so the slices are larger than usual.
+_ENCODED_AT_ONCE = 6 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,19 @@ class Layout:
         }
 
 
+def _sure_token_starts(data: np.ndarray) -> np.ndarray:
+    """The bytes at which the split pattern of byte-level BPE begins a token, whatever stands further away."""
+    is_visible = (data > ord(" ")) & (data <= ord("~"))
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_space, is_line_end = data == ord(" "), data == ord("\n")
+    starts = np.zeros(len(data), bool)
+    starts[1:] = is_visible[:-1] & (is_space | is_line_end)[1:]
+    starts[1:] |= is_letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
+    starts[:-1] |= is_space[:-1] & is_letter[1:]
+    starts[2:] |= is_visible[:-2] & is_line_end[1:-1] & is_visible[2:]
+    return starts
+
+
 class TextEncoder:
     """A tokenizer of the `tokenizers` library that gives the ids of whole texts, each followed by an end id."""
 
@@ -81,14 +97,15 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _splits_at_spaces(self) -> bool:
-        """Whether a space after a visible character always begins a token, as in plain byte-level BPE."""
+    def _is_plain_byte_level(self) -> bool:
+        """Whether `_sure_token_starts` holds for this tokenizer. Any other gets its texts in one piece."""
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         return (
             self._tokenizer.normalizer is None
             and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+            and (splitter.use_regex, splitter.add_prefix_space) == (True, False)
+            and all(re.fullmatch(r"<[^\s.,]+>", token.content) for token in added)
+            and not any(token.lstrip or token.rstrip for token in added)
         )
 
     @cached_property
@@ -103,9 +120,7 @@ class TextEncoder:
 
     def encode(self, strings: pa.Array) -> pa.ListArray:
         data, offsets = unpack(strings)
-        cuts = np.zeros(len(data), bool)
-        if self._splits_at_spaces:
-            cuts[1:] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+        cuts = _sure_token_starts(data) if self._is_plain_byte_level else np.zeros(len(data), bool)
         ids = self._cache.encode(data, offsets, cuts)
         bounds = ids.offsets.to_numpy()
         ended = np.insert(ids.values.to_numpy(), bounds[1:], self._end_id)
@@ -136,7 +151,7 @@ class TokenFiles:
 
         def encode_shard(batches: Batches) -> Iterator[Columns]:
             shard, n_written = None, 0
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, _ENCODED_AT_ONCE):
                 # A shard is named after its first document, which a repeated task finds again.
                 shard = batch["doc_id"][0] if shard is None else shard
                 ids = encoder.value.encode(batch["text"])

@@ -54,6 +54,14 @@ def deciding(revisions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return newest.select("review_id", *per, "revision.*")
 
 
+def newer_than(incoming: DataFrame, applied: DataFrame) -> DataFrame:
+    """The incoming revisions that are neither among the applied ones nor overtaken by one of them."""
+    age = F.struct("changed_at", "change_id")
+    newest = broadcast_if_small(applied.groupBy("review_id").agg(F.max(age).alias("newest")))
+    compared = incoming.join(newest, "review_id", "left")
+    return compared.where(F.col("newest").isNull() | (age > F.col("newest"))).drop("newest")
+
+
 def apply_revisions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge revisions into a table with one per review, which is not shuffled if their keys are few."""
     touched = broadcast_if_small(incoming.select("review_id"))

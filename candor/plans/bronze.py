@@ -46,15 +46,20 @@ def numbered_working_set(spark: SparkSession, data_dir: str, work_dir: str | Non
 def bronze_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the numbered reviews, then append the feed's posts month by month, continuing the numbers.
 
-    The posts bring the new column `post_id`. Months that `work_dir` already holds are skipped.
+    The posts bring the new column `post_id`. A later run appends only the reviews and posts that `work_dir`
+    does not hold yet, also if they belong to a month that it has begun.
     """
     table = NumberedTable(work_folder(spark, "bronze_append", work_dir) / "numbered_reviews")
-    reviews = read_table(spark, data_dir, "reviews").select("review", *_REVIEW_ORDER)
-    _, months = run_concurrently(
-        spark,
-        lambda: table.append(Batch("reviews", reviews, _REVIEW_ORDER)),
-        lambda: _monthly_batches(read_table(spark, data_dir, "review_feed")),
-    )
+    reviews = table.unstored(read_table(spark, data_dir, "reviews"), "review_id").select("review", *_REVIEW_ORDER)
+    feed = read_table(spark, data_dir, "review_feed").drop("hotel", "posted_at")
+    posts, is_new_table = table.unstored(distinct_posts(feed), "post_id"), table.read().columns == ["sno"]
+
+    def append_reviews() -> None:
+        first = reviews.agg(F.min("review_id")).first()[0]
+        if is_new_table or first is not None:
+            table.append(Batch(f"reviews from {first}", reviews, _REVIEW_ORDER))
+
+    _, months = run_concurrently(spark, append_reviews, lambda: _monthly_batches(posts))
     table.append(*months, allow_new_columns=True)
     stored = table.read()
     if "post_id" not in stored.columns:
@@ -62,14 +67,13 @@ def bronze_append(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return stored.select("sno", "review_id", "post_id", "review", *BRONZE_ORDER)
 
 
-def _monthly_batches(feed: DataFrame) -> list[Batch]:
+def _monthly_batches(posts: DataFrame) -> list[Batch]:
     """The posts by the month in which they were received, stored so that each batch reads only its own."""
-    posts = distinct_posts(feed.select("post_id", "review", "reviewpolarity", "source", "received_at"))
     by_month = materialize(posts.withColumn("month", month_number("received_at")), partition_by=["month"])
-    months, order = sorted(by_month.select("month").distinct().collect()), ["received_at", "post_id"]
+    order, omitted = ["received_at", "post_id"], ["month", "received_at"]
     return [
-        Batch(f"posts of {month}", by_month.where(F.col("month") == month), order, omit=["month", "received_at"])
-        for (month,) in months
+        Batch(f"posts of {month} from {first}", by_month.where(F.col("month") == month), order, omitted)
+        for month, first in sorted(by_month.groupBy("month").min("post_id").collect())
     ]
 
 
@@ -89,7 +93,8 @@ def bronze_version_history(spark: SparkSession, data_dir: str, work_dir: str | N
     """Keep one version of the review table per month with changes, and return the audit trail.
 
     The reviews are stored once and each month stores only its changes. `ReviewTable.read(n)` gives
-    version n back, for example to train again on last spring's data.
+    version n back, for example to train again on last spring's data. Changes that arrive after their month
+    was stored go into the next version, which a later run makes for them if no month is new.
     """
     table = ReviewTable(work_folder(spark, "bronze_history", work_dir) / "monthly_reviews")
     table.create(read_table(spark, data_dir, "reviews"))

@@ -19,6 +19,10 @@ class SchemaMismatch(ValueError):
     """A batch does not fit the columns of the table."""
 
 
+class NameClash(ValueError):
+    """A batch has the name of an earlier one, but other rows."""
+
+
 class Batch(NamedTuple):
     """Rows to be numbered in the order of `order_by`, and stored without the columns in `omit`.
 
@@ -30,15 +34,20 @@ class Batch(NamedTuple):
     order_by: Sequence[str]
     omit: Sequence[str] = ()
 
+    def digest(self) -> str:
+        """A digest of the rows that does not depend on their order."""
+        n_rows, total = self.rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20, 0)))").first()
+        return f"{n_rows}-{int(total or 0) % 2**64:016x}"
+
 
 class _State(NamedTuple):
-    """The table as of some batch: the names of the batches so far, the last number and the columns."""
+    """The table as of some batch: the digests of the batches so far by name, the last number and the columns."""
 
-    names: tuple[str, ...] = ()
+    digests: dict[str, str]
     last_sno: int = 0
     schema: StructType = StructType([StructField("sno", LongType())])
 
-    def after(self, batch: Batch, n_rows: int, allow_new_columns: bool) -> _State:
+    def after(self, batch: Batch, digest: str, n_rows: int, allow_new_columns: bool) -> _State:
         """Take a batch, which may leave columns out but never change their type."""
         stored = {field.name.lower(): field.dataType.simpleString() for field in self.schema}
         added = []
@@ -49,10 +58,11 @@ class _State(NamedTuple):
             if stored.get(name, found) != found:
                 raise SchemaMismatch(f"{name} is {found} in batch {batch.name}, but {stored[name]} in the table")
             if name not in stored:
-                if self.names and not allow_new_columns:
+                if self.digests and not allow_new_columns:
                     raise SchemaMismatch(f"batch {batch.name} has the new column {name}; see allow_new_columns")
                 added.append(StructField(field.name, field.dataType))
-        return _State((*self.names, batch.name), self.last_sno + n_rows, StructType(self.schema.fields + added))
+        schema = StructType(self.schema.fields + added)
+        return _State(self.digests | {batch.name: digest}, self.last_sno + n_rows, schema)
 
 
 class NumberedTable:
@@ -67,28 +77,35 @@ class NumberedTable:
 
     def _state(self) -> _State:
         if not self._batches.numbers():
-            return _State()
+            return _State({})
         note = self._batches.current().read_note()
-        return _State(tuple(note["names"]), note["last_sno"], StructType.fromJson(note["schema"]))
+        return _State(note["digests"], note["last_sno"], StructType.fromJson(note["schema"]))
 
     def read(self) -> DataFrame:
         """All rows; a column is null in the batches that lack it."""
         return self._batches.read_all(self._state().schema)
 
+    def unstored(self, rows: DataFrame, key: str) -> DataFrame:
+        """Those of the rows whose `key` the table does not hold yet. Of the table, only that column is read."""
+        stored = self.read()
+        return rows.join(stored.select(key).dropna(), key, "left_anti") if key in stored.columns else rows
+
     def append(self, *batches: Batch, allow_new_columns: bool = False) -> None:
         """Add the batches not seen before, in order. If any of them does not fit, none is added."""
         spark, stored = self._folder.spark, self._state()
         new, checked = [], stored
-        for batch in batches:
-            if batch.name not in checked.names:
-                checked = checked.after(batch, 0, allow_new_columns)
+        for batch, digest in zip(batches, map_concurrently(spark, Batch.digest, batches), strict=True):
+            if batch.name not in checked.digests:
+                checked = checked.after(batch, digest, 0, allow_new_columns)
                 new.append(batch)
+            elif checked.digests[batch.name] != digest:
+                raise NameClash(f"batch {batch.name} was delivered before with other rows")
 
         # The batches are sorted and written side by side; only their publication has to be in order.
         numbered = map_concurrently(spark, lambda batch: number_rows(batch.rows, batch.order_by), new)
         states = [stored]
         for batch, (_, n_rows) in zip(new, numbered, strict=True):
-            states.append(states[-1].after(batch, n_rows, allow_new_columns))
+            states.append(states[-1].after(batch, checked.digests[batch.name], n_rows, allow_new_columns))
 
         with self._folder.staging() as staged:
 
@@ -96,8 +113,8 @@ class NumberedTable:
                 part, before, after = staged / str(index), states[index], states[index + 1]
                 rows = numbered[index].rows.drop(*new[index].omit)
                 part.write(rows.withColumn("sno", F.col("sno") + before.last_sno))
-                part.write_note(names=after.names, last_sno=after.last_sno, schema=after.schema.jsonValue())
+                part.write_note(digests=after.digests, last_sno=after.last_sno, schema=after.schema.jsonValue())
                 return part
 
-            for number, part in enumerate(map_concurrently(spark, write, range(len(new))), len(stored.names)):
+            for number, part in enumerate(map_concurrently(spark, write, range(len(new))), len(stored.digests)):
                 part.move_to(self._batches.at(number))

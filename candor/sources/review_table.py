@@ -20,7 +20,7 @@ class ReviewTable:
         self.folder = folder
         self._table = IncrementalTable(folder, revisions.REVISION_SCHEMA, revisions.apply_revisions, compact_every)
         self._set_aside = Versions(folder / "set_aside")
-        self._audit = Versions(folder / "audit")
+        self._audit = Versions(folder / "audit_trail")
 
     @property
     def version(self) -> int:
@@ -63,12 +63,16 @@ class ReviewTable:
     def merge_by_month(self, changes: DataFrame) -> None:
         """Make one version for each month with changes that is later than all months stored so far.
 
-        Versions never change, so late changes to a stored month go into the first new version.
+        Versions never change, so late changes to a stored month go into the first new version. If no month
+        is new, they get a version of their own.
         """
         incoming, month = revisions.to_revisions(changes), month_number("changed_at")
-        last_month = self._table.increments(1, self.version).agg(F.max(month)).first()[0] if self.version else None
+        applied = self._table.increments(1, self.version)
+        last_month = applied.agg(F.max(month)).first()[0] if self.version else None
+        if self.version:
+            incoming = revisions.newer_than(incoming, applied)
         months = sorted(row[0] for row in incoming.select(month).distinct().collect())
-        new_months = [value for value in months if last_month is None or value > last_month]
+        new_months = [value for value in months if last_month is None or value > last_month] or months[-1:]
         if new_months:
             versions = range(self.version + 1, self.version + 1 + len(new_months))
             place = F.array_position(F.lit(new_months), F.greatest(month, F.lit(new_months[0])))
@@ -89,4 +93,6 @@ class ReviewTable:
             "n_removed",
             "n_changed",
         )
-        return self._audit.replace_table(audit)
+        stored = self._audit.at(self.version)
+        stored.publish_table(audit)
+        return stored.read(audit.schema)

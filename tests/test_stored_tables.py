@@ -14,7 +14,7 @@ from candor.plans import bronze, bronze_sql, corpus, corpus_sql, features, moder
 from candor.plans.inputs import Inputs
 from candor.sources.catalog import CorpusCatalog
 from candor.sources.file_tree import read_tree, write_tree
-from candor.sources.numbered_table import Batch, NumberedTable, SchemaMismatch
+from candor.sources.numbered_table import Batch, NameClash, NumberedTable, SchemaMismatch
 from candor.sources.review_table import ReviewTable
 from candor.sources.tables import read_table
 from candor.sources.versions import IncrementalTable, Versions
@@ -202,6 +202,8 @@ def test_numbered_table_guards_its_schema(spark, folder):
         table.append(wider, Batch("retyped", rows.selectExpr("int(id)"), ["id"]), allow_new_columns=True)
     with pytest.raises(SchemaMismatch, match="new column stars"):
         table.append(wider)
+    with pytest.raises(NameClash, match="first"):
+        table.append(Batch("first", rows.withColumn("note", F.lit("b")), ["id"]))
     table.append(Batch("first", rows, ["id"]))
     assert files_below(folder.path) == stored
 
@@ -229,6 +231,21 @@ def test_append_resumes_after_a_stop_without_gaps_or_repeats(spark, awkward_dir,
     assert set(NumberedTable(folder / "numbered_reviews").read().columns) == set(expected.column_names)
 
 
+def test_rows_that_arrive_after_their_month_was_begun_are_appended_once(spark, folder, tmp_path):
+    days = {1: "2024-01-05", 2: "2024-01-20", 3: "2024-02-01", 4: "2023-12-31"}
+    posts = [(key, f"post {key}", None, None, None, None, at(day)) for key, day in days.items()]
+    reviews = [(7, "first review"), (6, "later review")]
+    earlier_dir = write_tables(tmp_path / "earlier", {"reviews": reviews[:1], "review_feed": posts[:1]})
+    grown_dir = write_tables(tmp_path / "grown", {"reviews": reviews, "review_feed": posts * 2})
+    bronze.bronze_append(spark, earlier_dir, folder.path)
+
+    expected = list(enumerate(["first review", "post 1", "later review", "post 4", "post 2", "post 3"], 1))
+    assert tuples(bronze.bronze_append(spark, grown_dir, folder.path).select("sno", "review")) == expected
+    stored = files_below(folder.path)
+    assert tuples(bronze.bronze_append(spark, grown_dir, folder.path).select("sno", "review")) == expected
+    assert files_below(folder.path) == stored
+
+
 def test_stopped_merge_leaves_the_old_table_and_repeated_merge_the_same(spark, awkward_dir, folder, stop_at):
     table = ReviewTable(folder / "reviews")
     stop_at("increments/v000001")
@@ -264,6 +281,23 @@ def test_history_grows_without_rewriting_and_takes_late_changes_along(spark, awk
     assert later[-1][2:4] == (current.count(), current.where("label = 'fake'").count())
 
 
+def test_late_changes_get_a_version_even_if_no_month_is_new(spark, folder, tmp_path):
+    reviews = [(key, "text") for key in range(3)]
+    days = {0: "2024-01-20", 1: "2024-01-10"}
+    deletes = [(10 + key, key, "delete", at(day)) for key, day in days.items()]
+    overtaken = (20, 0, "upsert", at("2024-01-15"), "too late")
+    earlier_dir = write_tables(tmp_path / "earlier", {"reviews": reviews, "review_changes": deletes[:1]})
+    grown_dir = write_tables(tmp_path / "grown", {"reviews": reviews, "review_changes": [*deletes, overtaken]})
+    bronze.bronze_version_history(spark, earlier_dir, folder.path)
+
+    january = at("2024-01-01").date()
+    expected = [(0, None, 3, 0, 3, 0, 0), (1, january, 2, 0, 0, 1, 0), (2, january, 1, 0, 0, 1, 0)]
+    assert tuples(bronze.bronze_version_history(spark, grown_dir, folder.path)) == expected
+    stored = files_below(folder.path)
+    assert tuples(bronze.bronze_version_history(spark, grown_dir, folder.path)) == expected
+    assert files_below(folder.path) == stored
+
+
 def test_refresh_does_not_read_unchanged_text_again(spark, awkward_dir, folder, tmp_path):
     vocabulary.refresh_term_stats(spark, awkward_dir, folder.path)
     changed = {change[1] for change in AWKWARD["review_changes"]}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,7 +16,8 @@ from candor.storage import checkpoint
 _PLACE_BITS = 33
 # Spark numbers output files with five digits, so beyond this their names no longer sort by partition.
 _MAX_SORTED_PARTITIONS = 100_000
-_SALTS = 64
+# A task ranks the leaders of at most this many slices.
+_SLICES_PER_TASK = 64
 
 
 class Numbered(NamedTuple):
@@ -52,7 +54,8 @@ def top_per_group(
     """The first `k` rows of each group, ranked from 1 in `name`.
 
     Every task cuts its share of a group down to `k` rows before the group is brought together. Spark
-    does that by itself for a small `k`; for a larger one the group is first ranked in salted slices.
+    does that by itself for a small `k`; for a larger one the group is first ranked in salted slices,
+    one for each shuffle partition, and then in ever fewer.
     """
 
     def first_k(candidates: DataFrame, *slices: Column | str) -> DataFrame:
@@ -60,5 +63,8 @@ def top_per_group(
         return candidates.withColumn(name, rank).where(F.col(name) <= k)
 
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_k(rows, *group_by, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+        salt, n_slices = F.xxhash64(*rows.columns), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        while n_slices > 1:
+            rows = first_k(rows, *group_by, F.pmod(salt, F.lit(n_slices)))
+            n_slices = math.ceil(n_slices / _SLICES_PER_TASK)
     return first_k(rows, *group_by)

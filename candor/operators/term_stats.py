@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from candor.functions.metrics import idf
 from candor.operators.lexicon import Lexicon
 from candor.operators.ranking import top_per_group
+from candor.storage import materialize
 
 VOCABULARY_SIZE = 10_000
 TERM_STATS_SCHEMA = "term string, n_occurrences bigint, doc_freq bigint"
+MAX_ROWS_FOR_LAST_TASK = 500_000
 
 
 def term_stats(bags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,6 +58,23 @@ def stats_difference(before: DataFrame, after: DataFrame, lexicon: Lexicon) -> D
     return add_up(stats.selectExpr("term", "sign * n_occurrences AS n_occurrences", "sign * doc_freq AS doc_freq"))
 
 
+def _contenders(stats: DataFrame, count: int) -> DataFrame:
+    """Rows that include the null term and the `count` commonest terms, and are few enough for one task.
+
+    Every partition sends its first `count` rows there. With many partitions, a histogram of the counts first
+    tells how common a term must be, and only the terms at or above that, ties included, go on.
+    """
+    if count * int(stats.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= MAX_ROWS_FOR_LAST_TASK:
+        return stats
+    stats, n_terms = materialize(stats), 0
+    histogram = stats.where("term IS NOT NULL").groupBy("n_occurrences").count()
+    for least, n_tied in histogram.orderBy(F.desc("n_occurrences")).take(count):
+        n_terms += n_tied
+        if n_terms >= count:
+            return stats.where(F.col("term").isNull() | (F.col("n_occurrences") >= least))
+    return stats
+
+
 def _leaders(stats: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
     """Per `by` group, its first `count` rows as the sorted array `leaders`.
 
@@ -63,7 +82,10 @@ def _leaders(stats: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
     also at the cut, so the choice does not depend on partitioning.
     """
     order = [F.expr("term IS NOT NULL"), F.expr("-n_occurrences"), F.col("term")]
-    kept = top_per_group(stats, by, order, count, "rank") if by else stats.orderBy(*order).limit(count)
+    if by:
+        kept = top_per_group(stats, by, order, count, "rank")
+    else:
+        kept = _contenders(stats, count).orderBy(*order).limit(count)
     entry = F.struct(*order, F.struct(*(name for name in stats.columns if name not in by)).alias("row"))
     return kept.groupBy(*by).agg(F.sort_array(F.collect_list(entry))["row"].alias("leaders"))
 

@@ -52,10 +52,10 @@ def broadcast_dictionary(entries: DataFrame) -> DataFrame:
     return F.broadcast(entries) if input_bytes(entries) <= BROADCAST_STORED_BYTES else broadcast_if_small(entries)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small table out to all cores by its unique key; a large one has enough splits as it is."""
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal a small table out to all cores, by its key if it has one; a large one has enough splits as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if input_bytes(rows) <= SPREAD_BYTES else rows
+    return rows.repartition(cores, *unique_key) if input_bytes(rows) <= SPREAD_BYTES else rows
 
 
 def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
@@ -81,9 +81,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(name, value)
 
 
-def map_concurrently(spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
     """Run independent chains of Spark jobs side by side, so that one fills the gaps of another."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
         return [future.result() for future in futures]
 

@@ -28,12 +28,12 @@ def in_folds(*folds: int) -> Column:
     return F.col("fold").isin(*folds)
 
 
-def is_flagged(p_fake: str = "p_fake") -> Column:
-    return F.col(p_fake) > FLAG_THRESHOLD
+def is_flagged(p_fake: str = "p_fake", threshold: float = FLAG_THRESHOLD) -> Column:
+    return F.col(p_fake) > threshold
 
 
-def predicted_label(p_fake: str = "p_fake") -> Column:
-    return F.when(is_flagged(p_fake), FAKE).otherwise(REAL).alias("predicted_label")
+def predicted_label(p_fake: str = "p_fake", threshold: float = FLAG_THRESHOLD) -> Column:
+    return F.when(is_flagged(p_fake, threshold), FAKE).otherwise(REAL).alias("predicted_label")
 
 
 def label_number(labels: Sequence[str], label: str = "label") -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candor.functions.labels import FAKE, is_flagged
+from candor.functions.labels import FAKE, FLAG_THRESHOLD, is_flagged
 
 OUTCOMES = ("tp", "fp", "fn", "tn")
 SCORE_DECIMALS = 9
@@ -20,6 +20,12 @@ def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def log_loss(log_odds: Column, is_fake: Column) -> Column:
+    """Minus the log of the probability given to the true class; finite even where that probability rounds to 0."""
+    error = F.when(is_fake, -log_odds).otherwise(log_odds)
+    return F.greatest(error, F.lit(0.0)) + F.log1p(F.exp(-F.abs(error)))
+
+
 def comparable(score: Column | str) -> Column:
     """A score without its last bits, which depend on summation order and must not decide a ranking."""
     return F.round(score, SCORE_DECIMALS)
@@ -31,9 +37,9 @@ def outcomes(is_fake: Column, flagged: Column) -> dict[str, Column]:
     return dict(zip(OUTCOMES, cells, strict=True))
 
 
-def confusion_counts() -> list[Column]:
+def confusion_counts(threshold: float = FLAG_THRESHOLD) -> list[Column]:
     """The aggregates `tp`, `fp`, `fn` and `tn` over rows with `label` and `p_fake`."""
-    cells = outcomes(F.col("label") == FAKE, is_flagged())
+    cells = outcomes(F.col("label") == FAKE, is_flagged(threshold=threshold))
     return [F.count_if(cell).alias(name) for name, cell in cells.items()]
 
 

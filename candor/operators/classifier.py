@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,8 +12,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candor.cluster import run_concurrently, small_frame
-from candor.functions.labels import FAKE, LABELS, label_number, predicted_label
+from candor.cluster import CONCURRENT_JOBS, run_concurrently, small_frame
+from candor.functions.labels import FAKE, FLAG_THRESHOLD, LABELS, label_number, predicted_label
 from candor.functions.sampling import TRAIN
 from candor.operators.categories import by_falling_count
 from candor.operators.features import Featurizer
@@ -24,14 +25,17 @@ from candor.storage import Folder, checkpoint
 # Every iteration of the solver is a Spark job, and a task with fewer rows costs more than it computes.
 MIN_ROWS_PER_SOLVER_TASK = 25_000
 _ANCHOR_VALUE = 1e9
+# Each running fit caches its own copy of the training rows, so there is one limit however the callers nest.
+_FIT_SLOTS = threading.BoundedSemaphore(CONCURRENT_JOBS)
 
 
 @dataclass(frozen=True)
 class Settings:
-    """What the solver minimizes, and when it stops.
+    """What the solver minimizes, when it stops, and above which probability the model flags a review.
 
     The objective is the mean log loss plus `reg_param` times the penalty, which is the sum of the
-    absolute coefficients for `l1_share` 1 and half the sum of their squares for `l1_share` 0.
+    absolute coefficients for `l1_share` 1 and half the sum of their squares for `l1_share` 0. In that mean,
+    a fake review counts `fake_weight` times as much as any other.
     """
 
     max_iter: int = 30
@@ -39,6 +43,13 @@ class Settings:
     l1_share: float = 0.0
     standardize: bool = True
     tolerance: float = 1e-6
+    fit_intercept: bool = True
+    fake_weight: float = 1.0
+    threshold: float = FLAG_THRESHOLD
+
+    def __post_init__(self) -> None:
+        if self.fake_weight <= 0 or not 0 <= self.threshold <= 1:
+            raise ValueError("fake_weight must be positive, and threshold must lie between 0 and 1")
 
     @classmethod
     def converged(cls, reg_param: float, l1_share: float = 0.0) -> Settings:
@@ -54,6 +65,7 @@ class Settings:
             elasticNetParam=self.l1_share,
             standardization=self.standardize,
             tol=self.tolerance,
+            fitIntercept=self.fit_intercept,
         )
 
 
@@ -62,7 +74,7 @@ UNREGULARIZED = Settings()
 
 @dataclass(frozen=True)
 class Classifier:
-    """Everything needed to classify raw text: text stages, vocabulary, coefficients and label names.
+    """Everything needed to classify raw text: text stages, vocabulary, coefficients, labels and threshold.
 
     `class_sizes` counts the training rows of each class. If fewer than two classes had any, there is
     no `regression`, and every text gets the classes' shares as its probabilities.
@@ -71,6 +83,7 @@ class Classifier:
     featurizer: Featurizer
     class_sizes: Mapping[str, int]
     regression: LogisticRegressionModel | None
+    threshold: float = FLAG_THRESHOLD
 
     @classmethod
     def load(cls, folder: Folder) -> Classifier:
@@ -80,10 +93,10 @@ class Classifier:
             lambda: Featurizer.load(folder),
             lambda: LogisticRegressionModel.load(fitted.path) if fitted.exists() else None,
         )
-        return cls(featurizer, folder.read_note()["class_sizes"], regression)
+        return cls(featurizer, regression=regression, **folder.read_note())
 
     def save(self, folder: Folder) -> None:
-        folder.write_note(class_sizes=dict(self.class_sizes))
+        folder.write_note(class_sizes=dict(self.class_sizes), threshold=self.threshold)
         run_concurrently(
             folder.spark,
             lambda: self.featurizer.save(folder),
@@ -107,7 +120,7 @@ class Classifier:
         """Replace `features` by `p_fake` and `predicted_label`."""
         rows, probability = self._with_probabilities(vectors)
         scored = rows.select(*other_columns(vectors, "features"), probability[FAKE].alias("p_fake"))
-        return scored.select("*", predicted_label())
+        return scored.select("*", predicted_label(threshold=self.threshold))
 
     def score(self, documents: DataFrame, text: str = "review") -> DataFrame:
         """Replace the text by `p_fake` and `predicted_label`, in a table or a stream."""
@@ -130,7 +143,8 @@ class Classifier:
         vocabulary = self.featurizer.vocabulary
         weights = zip(vocabulary.terms, vocabulary.idf, sign * self.regression.coefficients.toArray(), strict=False)
         records = ({"term": term, "idf": idf, "coefficient": coefficient} for term, idf, coefficient in weights)
-        return TermModel(sign * self.regression.intercept, small_frame(vocabulary.spark, records, TERM_WEIGHTS_SCHEMA))
+        terms = small_frame(vocabulary.spark, records, TERM_WEIGHTS_SCHEMA)
+        return TermModel(sign * self.regression.intercept, terms, threshold=self.threshold)
 
 
 @dataclass(frozen=True)
@@ -179,16 +193,20 @@ class TrainingSet:
     def fit(self, settings: Settings = UNREGULARIZED) -> Classifier:
         labels = by_falling_count(self.class_sizes)
         if len(labels) < 2:
-            return Classifier(self.featurizer, self.class_sizes, None)
-        examples = _train_rows(self.vectors).select("features", label_number(labels), F.lit(1.0).alias("weight"))
+            return Classifier(self.featurizer, self.class_sizes, None, settings.threshold)
+        weight = F.when(F.col("label") == FAKE, float(settings.fake_weight)).otherwise(1.0).alias("weight")
+        examples = _train_rows(self.vectors).select("features", label_number(labels), weight)
         examples = examples.coalesce(math.ceil(self.n_train / MIN_ROWS_PER_SOLVER_TASK))
         l2_strength = settings.reg_param * (1 - settings.l1_share)
         if l2_strength and not settings.standardize:
+            total_weight = self.n_train + (settings.fake_weight - 1) * self.class_sizes.get(FAKE, 0)
             # The anchor comes last, because a running variance that starts from it loses its precision.
-            examples = examples.unionByName(self._scale_anchor(l2_strength))
-        return Classifier(self.featurizer, self.class_sizes, settings.estimator().fit(examples))
+            examples = examples.unionByName(self._scale_anchor(l2_strength, total_weight))
+        with _FIT_SLOTS:
+            regression = settings.estimator().fit(examples)
+        return Classifier(self.featurizer, self.class_sizes, regression, settings.threshold)
 
-    def _scale_anchor(self, l2_strength: float) -> DataFrame:
+    def _scale_anchor(self, l2_strength: float, total_weight: float) -> DataFrame:
         """One row that makes the solver converge in a dozen passes instead of hundreds.
 
         MLlib always divides each feature by its standard deviation. An L2 penalty on the undivided
@@ -200,7 +218,7 @@ class TrainingSet:
         return self.vectors.sparkSession.range(1, numPartitions=1).select(
             array_to_vector(F.array_repeat(F.lit(_ANCHOR_VALUE), size)).alias("features"),
             F.lit(0).alias("label_index"),
-            F.lit(4 * l2_strength * self.n_train / _ANCHOR_VALUE**2).alias("weight"),
+            F.lit(4 * l2_strength * total_weight / _ANCHOR_VALUE**2).alias("weight"),
         )
 
 

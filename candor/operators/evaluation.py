@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candor.functions.labels import FAKE
+from candor.functions.labels import FAKE, FLAG_THRESHOLD
 from candor.functions.metrics import OUTCOMES, confusion_counts, weighted_f1
 from candor.functions.sampling import SEED, TEST, TRAIN
 
@@ -35,24 +36,26 @@ class Confusion(NamedTuple):
         return self.tp + self.fn
 
 
-def confusion_table(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def confusion_table(scored: DataFrame, by: Sequence[str] = (), threshold: float = FLAG_THRESHOLD) -> DataFrame:
     """The outcome counts and `weighted_f1` for each value of the `by` columns."""
-    return scored.groupBy(*by).agg(*confusion_counts()).select(*by, *OUTCOMES, weighted_f1())
+    return scored.groupBy(*by).agg(*confusion_counts(threshold)).select(*by, *OUTCOMES, weighted_f1())
 
 
-def evaluate(scored: DataFrame) -> Confusion:
-    return Confusion(*confusion_table(scored).first())
+def evaluate(scored: DataFrame, threshold: float = FLAG_THRESHOLD) -> Confusion:
+    return Confusion(*confusion_table(scored, threshold=threshold).first())
 
 
-def evaluate_groups(scored: DataFrame, column: str, values: Sequence[str]) -> dict[str, Confusion]:
+def evaluate_groups(
+    scored: DataFrame, column: str, values: Sequence[str], threshold: float = FLAG_THRESHOLD
+) -> dict[str, Confusion]:
     """The outcomes for each of the given values of a column, from one pass over the rows."""
-    table = confusion_table(scored.where(F.col(column).isin(*values)), [column])
+    table = confusion_table(scored.where(F.col(column).isin(*values)), [column], threshold)
     found = {value: Confusion(*counts) for value, *counts in table.collect()}
     return {value: found.get(value, Confusion()) for value in values}
 
 
-def evaluate_splits(scored: DataFrame) -> dict[str, Confusion]:
-    return evaluate_groups(scored, "split", (TRAIN, TEST))
+def evaluate_splits(scored: DataFrame, threshold: float = FLAG_THRESHOLD) -> dict[str, Confusion]:
+    return evaluate_groups(scored, "split", (TRAIN, TEST), threshold)
 
 
 def sweep_thresholds(scored: DataFrame) -> DataFrame:
@@ -74,6 +77,19 @@ def sweep_thresholds(scored: DataFrame) -> DataFrame:
     )
 
 
+def lowest_threshold(scored: DataFrame, max_false_alarms: float) -> tuple[int, Confusion]:
+    """The smallest whole percentage that flags at most the share `max_false_alarms` of the real rows, and its outcomes.
+
+    Without real rows there is nothing to go by, and the usual threshold stays.
+    """
+    sweep = {percent: Confusion(*counts) for percent, *counts in sweep_thresholds(scored).collect()}
+    n_fake, n_real = sweep[1].n_fake, sweep[1].fp + sweep[1].tn
+    sweep[100] = Confusion(fn=n_fake, tn=n_real)
+    allowed = [percent for percent in sweep if sweep[percent].fp <= Fraction(str(max_false_alarms)) * n_real]
+    percent = min(allowed) if n_real else round(100 * FLAG_THRESHOLD)
+    return percent, sweep[percent]
+
+
 def ranking_quality(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     """Total the outcome counts of a table with one row per group and `score`, and add the exact `roc_auc`.
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
@@ -69,14 +70,18 @@ class Vocabulary:
         counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
         return counter.setInputCol("terms").setOutputCol("counts")
 
+    def stages(self, norm: float = 2.0) -> list[Transformer]:
+        """The MLlib stages from `terms` to `counts`, `tfidf` and `weights`."""
+        weigh = ElementwiseProduct(scalingVec=Vectors.dense(self.idf or [0.0]), inputCol="counts", outputCol="tfidf")
+        return [self._counter, weigh, Normalizer(p=norm, inputCol="tfidf", outputCol="weights")]
+
     def vectorize(self, bags: DataFrame, norm: float = 2.0) -> DataFrame:
         """Add the sparse vectors `counts`, `tfidf` and `weights`, the last scaled to unit p-norm.
 
         All three store exactly the slots of the vocabulary terms that the document holds.
         """
-        counted = _with_size(self._counter.transform(bags), "counts", self.vector_size)
-        weigh = ElementwiseProduct(scalingVec=Vectors.dense(self.idf or [0.0]), inputCol="counts", outputCol="tfidf")
-        return Normalizer(p=norm, inputCol="tfidf", outputCol="weights").transform(weigh.transform(counted))
+        count, weigh, scale = self.stages(norm)
+        return scale.transform(weigh.transform(_with_size(count.transform(bags), "counts", self.vector_size)))
 
 
 @dataclass(frozen=True)

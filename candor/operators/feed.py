@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candor.functions.labels import FAKE, LABELS, REAL, is_flagged, is_labelled, predicted_label
+from candor.functions.labels import FAKE, LABELS, REAL, is_labelled, predicted_label
 from candor.operators.lexicon import Lexicon
 from candor.operators.scoring import TermModel
 
@@ -44,11 +44,10 @@ def label_posts(posts: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def route_posts(posts: DataFrame, lexicon: Lexicon, model: TermModel) -> DataFrame:
     """Score distinct posts and give each its `route`, flagged or kept, along with its text."""
-    texts = posts.select("post_id", "review")
-    scored = texts.join(model.score(texts, lexicon).hint("merge"), "post_id")
+    scored = model.score(posts.selectExpr("post_id", "review", "review AS text"), lexicon, "text")
     return scored.select(
         "*",
-        predicted_label(),
+        predicted_label(threshold=model.threshold),
         F.lit(model.model_id).cast("bigint").alias("model_id"),
-        F.when(is_flagged(), FLAGGED).otherwise(KEPT).alias("route"),
+        F.when(model.flags(), FLAGGED).otherwise(KEPT).alias("route"),
     )

@@ -1,12 +1,13 @@
 """Scoring text with linear models that are kept as tables of terms.
 
 A document's vector is its term counts times the model's idf, scaled to unit length. Its log-odds of
-being fake are the intercept plus the dot product of that vector with the coefficients. Every step
-groups by the document's key, so input that is already partitioned by it is not shuffled again.
+being fake are the intercept plus the dot product of that vector with the coefficients. A score is
+computed within its row, so it needs no key and no shuffle, and streams are scored like tables.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,18 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candor.cluster import broadcast_dictionary
+from candor.functions.labels import FLAG_THRESHOLD, is_flagged
 from candor.functions.metrics import sigmoid
 from candor.operators.lexicon import Lexicon, other_columns
+from candor.operators.lookup import Lookup, collect_entries
 
 TERM_WEIGHTS_SCHEMA = "term string, idf double, coefficient double"
 
 
-def _evidence(suffix: str = "") -> Column:
-    """Aggregate a document's term counts into their share of the log-odds; 0 for an all-zero vector."""
-    tfidf = f"(n * idf{suffix})"
-    return F.expr(f"zeroifnull(try_divide(sum(coefficient{suffix} * {tfidf}), sqrt(sum({tfidf} * {tfidf}))))")
-
-
 @dataclass(frozen=True)
 class TermModel:
     """An intercept and a table of `term`, `idf` and `coefficient`; positive points to fake."""
@@ -34,17 +31,42 @@ class TermModel:
     intercept: float
     terms: DataFrame
     model_id: int | None = None
+    threshold: float = FLAG_THRESHOLD
 
     @cached_property
     def _term_side(self) -> DataFrame:
         return broadcast_dictionary(self.terms.select("term", "idf", "coefficient"))
 
-    def attach_weights(self, rows: DataFrame, suffix: str = "") -> DataFrame:
+    @cached_property
+    def log_odds(self) -> Column:
+        """The log-odds of fake for a row with an array `terms`."""
+        factors = self.terms.selectExpr("term", "idf * coefficient AS pull", "idf * idf AS square")
+        entries = collect_entries(factors, "term", "pull", "square").sort_by("key")
+        slot_of = Lookup.of(entries, range(entries.num_rows), "int")
+        pulls, squares = (
+            F.from_json(F.lit(json.dumps(entries[name].to_pylist())), "array<double>") for name in ("pull", "square")
+        )
+
+        def add(so_far: Column, slot: Column) -> Column:
+            # The slots are sorted, and the n-th occurrence of a term adds 2n - 1 to the square of its count.
+            n = F.when(slot == so_far["slot"], so_far["n"] + 1).otherwise(1.0)
+            pull, square = so_far["pull"] + pulls[slot], so_far["square"] + (2 * n - 1) * squares[slot]
+            return F.struct(slot.alias("slot"), n.alias("n"), pull.alias("pull"), square.alias("square"))
+
+        slots = F.sort_array(F.array_compact(F.transform("terms", lambda term: slot_of(term))))
+        nothing = F.expr("named_struct('slot', -1, 'n', 0D, 'pull', 0D, 'square', 0D)")
+        evidence = F.aggregate(slots, nothing, add, lambda sums: F.try_divide(sums["pull"], F.sqrt(sums["square"])))
+        return F.coalesce(evidence, F.lit(0.0)) + self.intercept
+
+    def flags(self, p_fake: str = "p_fake") -> Column:
+        return is_flagged(p_fake, self.threshold)
+
+    def attach_weights(self, rows: DataFrame) -> DataFrame:
         """Add `idf` and `coefficient` to rows with a `term`; both are null if the model lacks the term."""
-        return rows.join(self._term_side.toDF("term", f"idf{suffix}", f"coefficient{suffix}"), "term", "left")
+        return rows.join(self._term_side, "term", "left")
 
     def score(self, documents: DataFrame, lexicon: Lexicon, text: str = "review") -> DataFrame:
-        """Replace the text by `p_fake`. The other columns must together identify a row."""
+        """Replace the text by `p_fake`."""
         return score_side_by_side(documents, lexicon, {"p_fake": self}, text)
 
     def explain(self, documents: DataFrame, lexicon: Lexicon, text: str = "review") -> DataFrame:
@@ -62,11 +84,9 @@ def score_side_by_side(
     documents: DataFrame, lexicon: Lexicon, models: Mapping[str, TermModel], text: str = "review"
 ) -> DataFrame:
     """Replace the text by one column for each of a few named models, holding its probability of fake."""
-    counts = lexicon.term_counts(documents, text)
-    for name, model in models.items():
-        counts = model.attach_weights(counts, f"_{name}")
-    scores = (sigmoid(_evidence(f"_{name}") + model.intercept).alias(name) for name, model in models.items())
-    return counts.groupBy(*other_columns(documents, text)).agg(*scores)
+    scores = F.struct(*(sigmoid(model.log_odds).alias(name) for name, model in models.items()))
+    # A filter on a generator's output stays above it, where one on a plain column would clean the text again.
+    return lexicon.term_bags(documents, text).select(*other_columns(documents, text), F.inline(F.array(scores)))
 
 
 def evidence_by_model(
@@ -78,4 +98,5 @@ def evidence_by_model(
     add to the model's intercept. For every other pair the evidence is 0.
     """
     shared = lexicon.term_counts(documents, text).join(broadcast_dictionary(model_terms), "term")
-    return shared.groupBy(*other_columns(documents, text), "model_id").agg(_evidence().alias("evidence"))
+    evidence = F.expr("zeroifnull(try_divide(sum(coefficient * (n * idf)), sqrt(sum((n * idf) * (n * idf)))))")
+    return shared.groupBy(*other_columns(documents, text), "model_id").agg(evidence.alias("evidence"))

@@ -59,4 +59,4 @@ def score_held_out(training: TrainingSet, settings: Settings = UNREGULARIZED) ->
 
 
 def validate(training: TrainingSet, settings: Settings = UNREGULARIZED) -> Confusion:
-    return evaluate(score_held_out(training, settings))
+    return evaluate(score_held_out(training, settings), settings.threshold)

@@ -13,11 +13,16 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import broadcast_if_small, map_concurrently, small_frame, spread
-from candor.functions.labels import FOLDS, POLARITIES, TEST_FOLD, TRAINING_FOLDS, in_folds, is_labelled
-from candor.functions.sampling import SEED, TEST, TRAIN, random_split
+from candor.cluster import CONCURRENT_JOBS, broadcast_if_small, map_concurrently, small_frame, spread
+from candor.functions.labels import FAKE, FOLDS, POLARITIES, TEST_FOLD, TRAINING_FOLDS, in_folds, is_labelled
+from candor.functions.metrics import OUTCOMES, log_loss
+from candor.functions.months import month_number
+from candor.functions.sampling import SEED, TEST, TRAIN, no_split, random_split
 from candor.operators.classifier import Settings, TrainingSet
-from candor.operators.evaluation import Confusion, evaluate_groups, evaluate_splits
+from candor.operators.evaluation import Confusion, evaluate, evaluate_groups, evaluate_splits
+from candor.operators.features import Featurizer, Vocabulary
+from candor.operators.feed import label_posts
+from candor.operators.scoring import TermModel
 from candor.operators.search import SearchSpace, propose
 from candor.operators.validation import Folds, score_held_out, split_folds, validate
 from candor.plans.features import FEATURE_CATEGORIES
@@ -25,7 +30,7 @@ from candor.plans.inputs import Inputs
 from candor.plans.training import RUN_NAME
 from candor.sources.review_table import ReviewTable
 from candor.sources.run_log import Run, RunLog
-from candor.storage import work_folder
+from candor.storage import materialize, work_folder
 
 __all__ = [
     "log_training_trials",
@@ -37,6 +42,7 @@ __all__ = [
     "learning_curve",
     "split_leakage_check",
     "retrain_after_corrections",
+    "monthly_retraining_backtest",
 ]
 
 GRID = (Settings(), Settings(reg_param=0.01), Settings(reg_param=0.1), Settings(reg_param=0.01, l1_share=1.0))
@@ -75,17 +81,25 @@ def log_training_trials(
 
 
 def score_feed_with_best_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the model of the logged run with the highest test F1, and score the feed with it.
+    """Find the logged model that agrees best with the moderators, and score the feed with it.
 
-    `work_dir` is that of any job that logs its runs. If it holds no model yet, the usual trials come first.
+    The runs' own scores may come from different rows, so every model is measured on the posts that have a
+    verdict; the logged scores only break ties. `work_dir` is that of any job that logs its runs. If it holds
+    no model yet, the usual trials come first.
     """
-    work = work_folder(spark, "best_run", work_dir)
+    inputs, work = Inputs(spark, data_dir), work_folder(spark, "best_run", work_dir)
     log = RunLog(work / "runs")
-    run_id = log.best_run_id()
-    if run_id is None:
+    if not (run_ids := log.model_run_ids()):
         log_training_trials(spark, data_dir, work.path)
-        run_id = log.best_run_id()
-    scored = log.load_model(run_id).score(Inputs(spark, data_dir).posts(*FEATURE_CATEGORIES))
+        run_ids = log.model_run_ids()
+    judged = materialize(inputs.labelled_posts(*FEATURE_CATEGORIES))
+
+    def measure(run_id: str) -> float:
+        classifier = log.load_model(run_id)
+        return evaluate(classifier.score(judged), classifier.threshold).weighted_f1 or 0.0
+
+    run_id = run_ids[np.argmax(map_concurrently(spark, measure, run_ids))]
+    scored = log.load_model(run_id).score(inputs.posts(*FEATURE_CATEGORIES))
     return scored.select("post_id", "p_fake", "predicted_label", F.lit(run_id).alias("run_id"))
 
 
@@ -108,7 +122,8 @@ def grid_search(
     """Cross-validate several penalties, then refit the best on all folds and save it.
 
     Settings are numbered from 1, and ties go to the lowest. Each fold's features are fitted once and
-    shared by all settings. The run log gets one run per setting, and `grid_search_best` with the model.
+    shared by all settings, and a fold is begun only when there is room for its fits. The run log gets one
+    run per setting, and `grid_search_best` with the model and its cross-validated score.
     """
     schema = "setting int, fold int, n_test bigint, weighted_f1 double, mean_f1 double, is_best boolean"
     reviews = _folds(Inputs(spark, data_dir))
@@ -116,22 +131,28 @@ def grid_search(
     if not folds:
         return small_frame(spark, [], schema)
 
-    held_out = [(), *((fold,) for fold in folds)]
-    everything, *by_fold = map_concurrently(spark, lambda test: reviews.hold_out(*test), held_out)
-    log = RunLog(work_folder(spark, "grid_search", work_dir) / "runs")
+    everything, log = reviews.hold_out(), RunLog(work_folder(spark, "grid_search", work_dir) / "runs")
+    runs = {settings: Run.of("grid_search", everything, settings) for settings in grid}
+    untried = [settings for settings, run in runs.items() if not log.has(run)]
+    metrics = [f"fold_{fold}_f1" for fold in folds]
+
+    def test_fold(fold: int) -> list[Confusion]:
+        training = reviews.hold_out(fold)
+        return map_concurrently(spark, lambda settings: validate(training, settings), untried)
 
-    def cross_validate(settings: Settings) -> list[Confusion]:
-        run, metrics = Run.of("grid_search", everything, settings), [f"fold_{fold}_f1" for fold in folds]
-        if log.has(run):
-            return list(map(log.scores(run).get, metrics))
-        tests = map_concurrently(spark, lambda training: validate(training, settings), by_fold)
-        log.record(run, dict(zip(metrics, tests, strict=True)))
-        return tests
+    def logged_tests(settings: Settings) -> list[Confusion]:
+        if settings in untried:
+            tests = (of_fold[untried.index(settings)] for of_fold in by_fold)
+            log.record(runs[settings], dict(zip(metrics, tests, strict=True)))
+        return list(map(log.scores(runs[settings]).get, metrics))
 
-    results = map_concurrently(spark, cross_validate, grid)
+    by_fold = map_concurrently(spark, test_fold, folds, max(1, CONCURRENT_JOBS // len(untried))) if untried else []
+    logged = dict(zip(runs, map_concurrently(spark, logged_tests, runs), strict=True))
+    results = [logged[settings] for settings in grid]
     means = [fmean(test.weighted_f1 for test in tests) for tests in results]
     best = means.index(max(means))
-    log.train("grid_search_best", everything, grid[best])
+    totals = (sum(getattr(test, outcome) for test in results[best]) for outcome in OUTCOMES)
+    log.train("grid_search_best", everything, grid[best], validation=Confusion(*totals, means[best]))
 
     records = (
         {"setting": index + 1, "fold": fold, "n_test": test.n_rows, "weighted_f1": test.weighted_f1}
@@ -271,3 +292,39 @@ def retrain_after_corrections(spark: SparkSession, data_dir: str, work_dir: str
         return {"trained_on": version, **_held_out_record(training, validate(training))}
 
     return small_frame(spark, map_concurrently(spark, train_on, versions), f"trained_on string, {_HELD_OUT_SCHEMA}")
+
+
+def _monthly_losses(bags: DataFrame, model: TermModel) -> dict[int, tuple[int, float]]:
+    """For each `month`, the number of posts and the model's mean log loss on them."""
+    scored = bags.select("month", "label", model.log_odds.alias("log_odds"))
+    losses = scored.groupBy("month").agg(F.count("*"), F.avg(log_loss(F.col("log_odds"), F.col("label") == FAKE)))
+    return {month: (n_posts, loss) for month, n_posts, loss in losses.collect()}
+
+
+def monthly_retraining_backtest(
+    spark: SparkSession, data_dir: str, reg_param: float = 0.001, work_dir: str | None = None
+) -> DataFrame:
+    """Replay a monthly refit of the current model, to show whether it would have beaten keeping the model.
+
+    Each month's refit sees the posts received before it, labelled by the verdicts given before it. Both
+    models are measured by their log loss on the month's own posts, under the verdicts that stand now.
+    `refit_loss` is null if the training posts lack a class. No model is saved.
+    """
+    inputs = Inputs(spark, data_dir, work_dir)
+    bags = inputs.stored_bags(inputs.labelled_posts(month_number("received_at").alias("month")))
+    featurizer = Featurizer(inputs.lexicon, Vocabulary.from_table(inputs.model.terms, order_by="term"))
+    as_saved = _monthly_losses(bags, inputs.model)
+
+    def replay(month: int) -> dict:
+        verdicts = inputs.table("feed_labels").where(month_number("labelled_at") < month)
+        known = label_posts(bags.where(F.col("month") < month).drop("label"), verdicts)
+        training, (n_test, loss) = TrainingSet.build(known.select("*", no_split()), featurizer), as_saved[month]
+        record = {"year": month // 100, "month": month % 100, "n_train": training.n_train, "n_test": n_test}
+        if training.has_every_class:
+            refitted = training.fit(Settings.converged(reg_param)).to_term_model()
+            _, record["refit_loss"] = _monthly_losses(bags.where(F.col("month") == month), refitted)[month]
+        return record | {"saved_loss": loss}
+
+    schema = "year int, month int, n_train bigint, n_test bigint, saved_loss double, refit_loss double"
+    months = small_frame(spark, map_concurrently(spark, replay, as_saved), schema)
+    return months.selectExpr("make_date(year, month, 1) AS test_month", *months.columns[2:])

@@ -11,17 +11,22 @@ from candor.cluster import spread
 from candor.functions.labels import is_labelled
 from candor.operators.feed import distinct_posts, label_posts
 from candor.operators.lexicon import Lexicon
+from candor.operators.scoring import TermModel
 from candor.sources.model_store import ModelStore
 from candor.sources.tables import read_table
-from candor.storage import materialize
+from candor.storage import Folder, materialize
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reviews and posts come with their key, their text and only the further columns that are asked for."""
+    """Reviews and posts come with their key, their text and only the further columns that are asked for.
+
+    Models that were promoted, refitted or tuned in `work_dir` are served along with those of the tables.
+    """
 
     spark: SparkSession
     data_dir: str
+    work_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -32,7 +37,13 @@ class Inputs:
 
     @cached_property
     def model_store(self) -> ModelStore:
-        return ModelStore.read(self.spark, self.data_dir)
+        folder = Folder(self.spark, str(self.work_dir)) / "models" if self.work_dir else None
+        return ModelStore.read(self.spark, self.data_dir, folder)
+
+    @cached_property
+    def model(self) -> TermModel:
+        """The model that was in service when the job first asked."""
+        return self.model_store.current()
 
     def reviews(self, *columns: Column | str) -> DataFrame:
         return spread(self.table("reviews"), "review_id").select("review_id", "review", *columns)
@@ -51,7 +62,15 @@ class Inputs:
 
     def score(self, posts: DataFrame) -> DataFrame:
         """Replace the text by the current model's `p_fake`."""
-        return self.model_store.current().score(posts, self.lexicon)
+        return self.model.score(posts, self.lexicon)
+
+    def deliveries(self, *columns: Column | str) -> DataFrame:
+        """The feed with its repeats. Where no text is returned, they are cheaper to drop from the scores."""
+        return spread(self.table("review_feed").select("post_id", "review", *columns))
+
+    def scored_posts(self, *columns: Column | str) -> DataFrame:
+        """The posts, each once, with `p_fake` in place of their text."""
+        return distinct_posts(self.score(self.deliveries(*columns)))
 
     def stored_bags(self, documents: DataFrame) -> DataFrame:
         """Replace the text by its `terms` and store them, for jobs that pass over the terms repeatedly."""

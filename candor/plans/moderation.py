@@ -1,4 +1,7 @@
-"""Jobs that apply the current saved model to the feed of newly posted reviews."""
+"""Jobs that apply the current saved model to the feed of newly posted reviews.
+
+The current model is the newest of the input tables and of `work_dir`, with the threshold tuned there, if any.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candor.cluster import broadcast_dictionary
-from candor.functions.labels import POLARITIES, is_flagged, is_labelled, predicted_label
+from candor.functions.labels import POLARITIES, is_labelled, predicted_label
 from candor.functions.metrics import comparable
-from candor.operators.feed import route_posts
+from candor.operators.evaluation import lowest_threshold
+from candor.operators.feed import distinct_posts, route_posts
 from candor.operators.ranking import top_per_group
 from candor.operators.scoring import score_side_by_side
 from candor.plans.inputs import Inputs
@@ -19,6 +23,7 @@ from candor.storage import materialize, work_folder
 
 __all__ = [
     "filter_review_feed",
+    "tune_threshold_and_filter",
     "rescore_with_new_model",
     "explain_flags",
     "most_suspect_per_hotel",
@@ -37,95 +42,127 @@ def filter_review_feed(spark: SparkSession, data_dir: str, work_dir: str | None
 
     Each run publishes a complete new version of the output, which takes the place of the last one.
     """
-    inputs = Inputs(spark, data_dir)
-    routed = route_posts(inputs.posts(), inputs.lexicon, inputs.model_store.current())
+    inputs = Inputs(spark, data_dir, work_dir)
+    routed = route_posts(inputs.posts(), inputs.lexicon, inputs.model)
     output = Versions(work_folder(spark, "feed_filter", work_dir) / "routed_posts")
     return output.replace_table(routed, partition_by=["route"]).select("post_id", "p_fake", "predicted_label")
 
 
+def tune_threshold_and_filter(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_false_alarms: float = 0.05
+) -> DataFrame:
+    """Find the lowest threshold that flags few enough real posts, store it for the model, and filter the feed by it.
+
+    The threshold is a whole percentage that flags at most the share `max_false_alarms` of the posts which
+    moderators called real; `tp` and `fp` count the fake and real ones that it flags. Later jobs in the same
+    `work_dir` use it for as long as the model is in service, and need no verdicts.
+    """
+    inputs = Inputs(spark, data_dir, work_folder(spark, "tuned_filter", work_dir).path)
+    percent, outcomes = lowest_threshold(inputs.score(inputs.labelled_posts()), max_false_alarms)
+    inputs.model_store.save_threshold(inputs.model.model_id, percent / 100)
+    routed = filter_review_feed(spark, data_dir, inputs.work_dir)
+    return routed.selectExpr("*", f"{percent} AS threshold_pct", f"{outcomes.tp}L AS tp", f"{outcomes.fp}L AS fp")
+
+
 def rescore_with_new_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replace the previous model's stored scores by the current one's, and list the posts whose flag flips."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, work_dir)
     newest = inputs.model_store.newest(2)
     # A lone model is compared with itself, so nothing flips.
     models = {"p_old": newest[-1], "p_new": newest[0]}
-    both = materialize(score_side_by_side(inputs.posts(), inputs.lexicon, models))
+    both = materialize(distinct_posts(score_side_by_side(inputs.deliveries(), inputs.lexicon, models)))
 
     stored = Versions(work_folder(spark, "rescore", work_dir) / "post_scores")
     for column, model in models.items():
         stored.replace_table(both.selectExpr("post_id", f"{column} AS p_fake", f"{model.model_id}L AS model_id"))
-    return both.where(is_flagged("p_old") != is_flagged("p_new")).withColumn("new_label", predicted_label("p_new"))
+    flipped = both.where(models["p_old"].flags("p_old") != models["p_new"].flags("p_new"))
+    return flipped.withColumn("new_label", predicted_label("p_new", models["p_new"].threshold))
 
 
-def explain_flags(spark: SparkSession, data_dir: str, terms_per_post: int = 5) -> DataFrame:
+def explain_flags(
+    spark: SparkSession, data_dir: str, terms_per_post: int = 5, work_dir: str | None = None
+) -> DataFrame:
     """Give moderators the terms that push each flagged post most towards fake."""
-    inputs = Inputs(spark, data_dir)
-    terms = inputs.model_store.current().explain(inputs.posts(), inputs.lexicon)
-    accusing = terms.where(is_flagged() & (F.col("contribution") > 0))
+    inputs = Inputs(spark, data_dir, work_dir)
+    terms = inputs.model.explain(inputs.posts(), inputs.lexicon)
+    accusing = terms.where(inputs.model.flags() & (F.col("contribution") > 0))
     order = [comparable("contribution").desc(), "term"]
     ranked = top_per_group(accusing, ["post_id"], order, terms_per_post, "term_rank")
     return ranked.select("post_id", "term_rank", "term", "contribution")
 
 
-def most_suspect_per_hotel(spark: SparkSession, data_dir: str, queue_length: int = 10) -> DataFrame:
+def most_suspect_per_hotel(
+    spark: SparkSession, data_dir: str, queue_length: int = 10, work_dir: str | None = None
+) -> DataFrame:
     """Build a moderation queue of each hotel's most suspect flagged posts that have no verdict yet."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, work_dir)
     decided = inputs.table("feed_labels").where(is_labelled()).select("post_id").distinct()
     undecided = inputs.posts("hotel").where("hotel IS NOT NULL").join(decided, "post_id", "left_anti")
-    flagged = inputs.score(undecided).where(is_flagged())
+    flagged = inputs.score(undecided).where(inputs.model.flags())
     queue = top_per_group(flagged, ["hotel"], [comparable("p_fake").desc(), "post_id"], queue_length, "queue_rank")
     return queue.select("hotel", "queue_rank", "post_id", "p_fake")
 
 
-def hotel_fake_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_fake_rates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Report each hotel's share of flagged posts, and how removing them changes its share of positive ones."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, work_dir)
     polarity = F.col("reviewpolarity")
     positive = F.when(polarity.isin(*POLARITIES), (polarity == "positive").cast("int")).alias("positive")
     rates = (
-        inputs.score(inputs.posts("hotel", positive))
+        inputs.scored_posts("hotel", positive)
         .groupBy("hotel")
         .agg(
             F.count("*").alias("n_posts"),
-            F.count_if(is_flagged()).alias("n_flagged"),
-            F.avg(is_flagged().cast("int")).alias("flagged_share"),
+            F.count_if(inputs.model.flags()).alias("n_flagged"),
+            F.avg(inputs.model.flags().cast("int")).alias("flagged_share"),
             F.avg("positive").alias("positive_share"),
-            F.avg(F.when(~is_flagged(), F.col("positive"))).alias("positive_share_kept"),
+            F.avg(F.when(~inputs.model.flags(), F.col("positive"))).alias("positive_share_kept"),
         )
     )
     named = rates.join(broadcast_dictionary(inputs.table("hotels")), "hotel", "left")
     return named.select("hotel", "hotel_name", *rates.columns[1:])
 
 
-def hotel_burst_days(spark: SparkSession, data_dir: str, baseline_days: int = 28, min_score: float = 3.0) -> DataFrame:
+def hotel_burst_days(
+    spark: SparkSession,
+    data_dir: str,
+    baseline_days: int = 28,
+    min_history_days: int = 7,
+    min_score: float = 3.0,
+    work_dir: str | None = None,
+) -> DataFrame:
     """List the days on which a hotel got far more flagged posts than usual, as it would in a paid campaign.
 
-    `usual_flagged` is the hotel's daily mean over the `baseline_days` before, quiet days included.
+    `usual_flagged` is the hotel's daily mean over the `baseline_days` before, quiet days included, but not
+    the days before its first post. With fewer than `min_history_days` of those, nothing is usual yet.
     `burst_score` is the excess in standard deviations of a Poisson count, with 1 added to the variance
     so that a lone post about a quiet hotel is no burst. Posts without a hotel or a date are left out.
     """
-    inputs = Inputs(spark, data_dir)
-    posts = inputs.posts("hotel", F.expr("date(posted_at) AS posted_day"))
+    inputs = Inputs(spark, data_dir, work_dir)
     days = (
-        inputs.score(posts.where("hotel IS NOT NULL AND posted_day IS NOT NULL"))
+        inputs.scored_posts("hotel", F.expr("date(posted_at) AS posted_day"))
+        .where("hotel IS NOT NULL AND posted_day IS NOT NULL")
         .groupBy("hotel", "posted_day")
-        .agg(F.count("*").alias("n_posts"), F.count_if(is_flagged()).alias("n_flagged"))
+        .agg(F.count("*").alias("n_posts"), F.count_if(inputs.model.flags()).alias("n_flagged"))
     )
     # However many posts a hotel has, it is down to one row per day by now.
-    baseline = Window.partitionBy("hotel").orderBy(F.unix_date("posted_day")).rangeBetween(-baseline_days, -1)
-    compared = days.withColumn("usual_flagged", F.zeroifnull(F.sum("n_flagged").over(baseline)) / baseline_days)
+    timeline = Window.partitionBy("hotel").orderBy(F.unix_date("posted_day"))
+    n_observed = F.least(F.datediff("posted_day", F.min("posted_day").over(timeline)), F.lit(baseline_days))
+    n_before = F.zeroifnull(F.sum("n_flagged").over(timeline.rangeBetween(-baseline_days, -1)))
+    usual = F.when(n_observed >= min(min_history_days, baseline_days), F.try_divide(n_before, n_observed))
+    compared = days.withColumn("usual_flagged", usual)
     scored = compared.selectExpr("*", "(n_flagged - usual_flagged) / sqrt(usual_flagged + 1) AS burst_score")
     return scored.where(F.col("burst_score") >= min_score)
 
 
 def approx_score_quantiles(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 75, 90, 95, 99)
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 75, 90, 95, 99), work_dir: str | None = None
 ) -> DataFrame:
     """Estimate score quantiles per source, to set a threshold that fits the moderators' capacity."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, work_dir)
     quantiles = F.percentile_approx("p_fake", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     by_source = (
-        inputs.score(inputs.posts("source"))
+        inputs.scored_posts("source")
         .groupBy("source")
         .agg(F.count("*").alias("n_posts"), F.arrays_zip(F.lit(list(percents)), quantiles).alias("quantiles"))
     )
@@ -133,17 +170,16 @@ def approx_score_quantiles(
     return rows.select("source", "pct", "n_posts", "approx_p_fake")
 
 
-def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary_drift(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Track by month how much posted text the current model's vocabulary misses, to tell when to retrain."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, work_dir)
     posts = inputs.posts(F.trunc("posted_at", "month").alias("posted_month"))
     tokens = inputs.lexicon.token_totals(posts.drop("post_id"))
     terms = tokens.groupBy("posted_month", "term").agg(
         F.expr("sum(if(token IS NULL, n, 0)) AS n_posts"), F.expr("sum(if(term IS NULL, 0, n)) AS n_terms")
     )
     months = (
-        inputs.model_store.current()
-        .attach_weights(terms)
+        inputs.model.attach_weights(terms)
         .groupBy("posted_month")
         .agg(
             F.sum("n_posts").alias("n_posts"),

@@ -1,12 +1,28 @@
 """The results of the moderation jobs in DuckDB SQL."""
 
-from candor.plans.common_sql import LABELLED, POSTS, SCORES, terms
+from candor.plans.common_sql import LABELLED, LABELLED_POSTS, POSTS, SCORES, terms
 
 POST_SCORES = f"""
 WITH {POSTS}, {SCORES}
 SELECT post_id, p_fake, if(p_fake > 0.5, 'fake', 'real') AS predicted_label FROM scored
 """
 
+TUNED_FLAGS = f"""
+WITH {POSTS}, {SCORES},
+judged AS (SELECT label, p_fake FROM scored JOIN (WITH {LABELLED_POSTS} SELECT * FROM posts) USING (post_id)),
+swept AS (
+    SELECT
+        range::INTEGER AS threshold_pct,
+        (SELECT count(*) FROM judged WHERE label = 'fake' AND p_fake > range / 100) AS tp,
+        (SELECT count(*) FROM judged WHERE label = 'real' AND p_fake > range / 100) AS fp,
+        (SELECT count(*) FROM judged WHERE label = 'real') AS n_real
+    FROM range(1, 101)
+),
+chosen AS (SELECT * FROM swept WHERE if(n_real = 0, threshold_pct = 50, 20 * fp <= n_real) ORDER BY 1 LIMIT 1)
+SELECT post_id, p_fake, if(p_fake > threshold_pct / 100, 'fake', 'real') AS predicted_label, threshold_pct, tp, fp
+FROM scored, chosen
+"""
+
 FLIPPED_FLAGS = f"""
 WITH {POSTS}, {SCORES}
 SELECT post_id, old.p_fake AS p_old, new.p_fake AS p_new, if(new.p_fake > 0.5, 'fake', 'real') AS new_label
@@ -60,12 +76,13 @@ days AS (
     SELECT hotel, posted_at::DATE AS posted_day, count(*) AS n_posts, count(*) FILTER (p_fake > 0.5) AS n_flagged
     FROM scored WHERE hotel IS NOT NULL AND posted_at IS NOT NULL GROUP BY hotel, posted_day
 ),
+aged AS (SELECT *, posted_day - min(posted_day) OVER (PARTITION BY hotel) AS age FROM days),
 compared AS (
-    SELECT *, (
-        SELECT coalesce(sum(n_flagged), 0) / 28 FROM days earlier
-        WHERE earlier.hotel = days.hotel AND days.posted_day - earlier.posted_day BETWEEN 1 AND 28
-    ) AS usual_flagged
-    FROM days
+    SELECT * EXCLUDE (age), (
+        SELECT coalesce(sum(n_flagged), 0) FROM days earlier
+        WHERE earlier.hotel = aged.hotel AND aged.posted_day - earlier.posted_day BETWEEN 1 AND 28
+    ) / least(age, 28) AS usual_flagged
+    FROM aged WHERE age >= 7
 )
 SELECT *, (n_flagged - usual_flagged) / sqrt(usual_flagged + 1) AS burst_score FROM compared WHERE burst_score >= 3
 """

@@ -1,4 +1,7 @@
-"""Jobs that measure the saved models against the moderators' verdicts on the feed."""
+"""Jobs that measure the saved models against the moderators' verdicts on the feed.
+
+They store nothing. Given a `work_dir`, they also see the models and thresholds that were saved there.
+"""
 
 from __future__ import annotations
 
@@ -27,52 +30,56 @@ __all__ = [
 SLICES = ("hotel", "source", "reviewpolarity")
 
 
-def _scored_verdicts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _scored_verdicts(inputs: Inputs, *columns: str) -> DataFrame:
     """The labelled posts with the current model's score. Posts without a verdict are never tokenized."""
-    inputs = Inputs(spark, data_dir)
     return inputs.score(inputs.labelled_posts(*columns))
 
 
-def weighted_f1_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_f1_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Report the current model's confusion counts and F1 for each class, and their support-weighted mean."""
-    totals = confusion_table(_scored_verdicts(spark, data_dir)).withColumns({"fake_f1": f1("tp"), "real_f1": f1("tn")})
-    return totals.selectExpr(
+    inputs = Inputs(spark, data_dir, work_dir)
+    totals = confusion_table(_scored_verdicts(inputs), threshold=inputs.model.threshold)
+    return totals.withColumns({"fake_f1": f1("tp"), "real_f1": f1("tn")}).selectExpr(
         f"stack(2, '{FAKE}', tp + fn, tp, fp, fn, fake_f1, '{REAL}', tn + fp, tn, fn, fp, real_f1)"
         " AS (label, support, tp, fp, fn, f1)",
         "coalesce(weighted_f1, 0D) AS weighted_f1",
     )
 
 
-def f1_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def f1_by_slice(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find the hotels, sources and polarities on which the current model does badly."""
-    slices = _scored_verdicts(spark, data_dir, *SLICES).unpivot(["label", "p_fake"], SLICES, "column_name", "value")
-    return confusion_table(slices, ["column_name", "value"]).selectExpr(
+    inputs = Inputs(spark, data_dir, work_dir)
+    slices = _scored_verdicts(inputs, *SLICES).unpivot(["label", "p_fake"], SLICES, "column_name", "value")
+    return confusion_table(slices, ["column_name", "value"], inputs.model.threshold).selectExpr(
         "column_name", "value", "tp + fp + fn + tn AS n_posts", "tp + tn AS n_correct", "weighted_f1"
     )
 
 
-def f1_bootstrap_interval(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+def f1_bootstrap_interval(
+    spark: SparkSession, data_dir: str, confidence: float = 0.95, work_dir: str | None = None
+) -> DataFrame:
     """Put a confidence interval around the current model's weighted F1; no row without labelled posts."""
-    observed, records = evaluate(_scored_verdicts(spark, data_dir)), []
+    inputs = Inputs(spark, data_dir, work_dir)
+    observed, records = evaluate(_scored_verdicts(inputs), inputs.model.threshold), []
     if observed.n_rows:
         low, high = bootstrap_f1(observed, confidence)
         records.append({"n_posts": observed.n_rows, **observed._asdict(), "ci_low": low, "ci_high": high})
     return small_frame(spark, records, "n_posts bigint, weighted_f1 double, ci_low double, ci_high double")
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Show the trade between caught fakes and wrongly flagged real posts at each threshold from 1% to 99%."""
-    return sweep_thresholds(_scored_verdicts(spark, data_dir)).selectExpr(
+    return sweep_thresholds(_scored_verdicts(Inputs(spark, data_dir, work_dir))).selectExpr(
         "*", "try_divide(tp, tp + fp) AS fake_precision", "try_divide(tp, tp + fn) AS fake_recall"
     )
 
 
-def calibration_bins(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+def calibration_bins(spark: SparkSession, data_dir: str, n_bins: int = 10, work_dir: str | None = None) -> DataFrame:
     """Check whether the current model's probabilities match the observed share of fakes."""
     score_bin = F.least(F.floor(F.col("p_fake") * n_bins), F.lit(n_bins - 1)).cast("int").alias("score_bin")
     is_fake = F.col("label") == FAKE
     return (
-        _scored_verdicts(spark, data_dir)
+        _scored_verdicts(Inputs(spark, data_dir, work_dir))
         .groupBy(score_bin)
         .agg(
             F.count("*").alias("n_posts"),
@@ -83,22 +90,25 @@ def calibration_bins(spark: SparkSession, data_dir: str, n_bins: int = 10) -> Da
     )
 
 
-def confident_errors(spark: SparkSession, data_dir: str, errors_per_label: int = 100) -> DataFrame:
+def confident_errors(
+    spark: SparkSession, data_dir: str, errors_per_label: int = 100, work_dir: str | None = None
+) -> DataFrame:
     """List the real posts with the highest scores and the fake ones with the lowest, for error analysis."""
-    is_fake = F.col("label") == FAKE
-    errors = _scored_verdicts(spark, data_dir).where(is_fake != is_flagged())
+    inputs, is_fake = Inputs(spark, data_dir, work_dir), F.col("label") == FAKE
+    errors = _scored_verdicts(inputs).where(is_fake != inputs.model.flags())
     worst_first = F.when(is_fake, comparable("p_fake")).otherwise(-comparable("p_fake"))
     ranked = top_per_group(errors, ["label"], [worst_first, "post_id"], errors_per_label, "error_rank")
     return ranked.select("label", "error_rank", "post_id", "p_fake")
 
 
-def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_saved_models(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Score the labelled posts with every saved model in one pass, and compare weighted F1 and ROC area.
 
     Posts meet models only through shared terms. Every model starts with all posts at the score of its
     intercept, and each post that it knows something about is moved from there to its own score.
+    So that they can be compared, all models flag at the usual threshold here.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, work_dir)
     posts, intercepts = inputs.labelled_posts(), inputs.model_store.models.select("model_id", "intercept")
     class_sizes = ", ".join(f"'{label}', {n}L" for label, n in count_labels(posts, LABELS).items())
     start = intercepts.selectExpr("model_id", "intercept AS log_odds", f"stack(2, {class_sizes}) AS (label, n)")

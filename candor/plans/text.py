@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candor.cluster import small_frame
 from candor.functions.text import normalize_all, tokenize
+from candor.operators.inflections import derive_lemmas
+from candor.operators.lexicon import LEMMAS_SCHEMA, Lexicon
 from candor.plans.inputs import Inputs
 from candor.sources.versions import Versions
 from candor.storage import materialize, work_folder
 
-__all__ = ["tokenize_reviews", "remove_stop_words", "normalize_tokens", "lemmatize_reviews", "text_stage_profile"]
+__all__ = [
+    "tokenize_reviews",
+    "remove_stop_words",
+    "normalize_tokens",
+    "lemmatize_reviews",
+    "derive_lemma_dictionary",
+    "text_stage_profile",
+]
 
 STAGES = ("tokens", "clean_tokens", "normalized", "lemmatized")
 
@@ -54,6 +64,18 @@ def lemmatize_reviews(spark: SparkSession, data_dir: str, work_dir: str | None =
     return stored.selectExpr("review_id", "size(terms) AS n_terms", "n_changed", "array_join(terms, ' ') AS lemmatized")
 
 
+def derive_lemma_dictionary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Derive a dictionary of regular English inflections from the reviews themselves, for users who have none.
+
+    Only words wholly of a to z count. The stored table can take the place of the input table `lemmas`.
+    """
+    inputs = Inputs(spark, data_dir)
+    without_lemmas = Lexicon(inputs.table("stop_words"), small_frame(spark, [], LEMMAS_SCHEMA))
+    tokens = without_lemmas.token_totals(inputs.reviews().select("review"))
+    words = materialize(tokens.groupBy("form").agg(F.sum("n").alias("n"))).where(F.col("form").rlike("^[a-z]+$"))
+    return Versions(work_folder(spark, "derived_lemmas", work_dir) / "lemmas").replace_table(derive_lemmas(words))
+
+
 def text_stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each text stage shrinks the corpus and its vocabulary.
 

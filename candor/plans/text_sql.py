@@ -58,3 +58,25 @@ STAGE_PROFILE = f"WITH {_STAGES}" + " UNION ALL ".join(
     """
     for stage, column in _STAGE_COLUMNS.items()
 )
+
+DERIVED_LEMMAS = f"""
+WITH {REVIEW_TERMS},
+words AS (SELECT form, count(*) AS n FROM terms WHERE regexp_full_match(form, '[a-z]+') GROUP BY form),
+stems AS (
+    SELECT *, CASE WHEN form LIKE '%ed' THEN form[:-3] WHEN form LIKE '%ing' THEN form[:-4] END AS stem FROM words
+),
+candidates AS (
+    SELECT form, n, unnest([
+        if(form LIKE '%ies' OR form LIKE '%ied', form[:-4] || 'y', NULL),
+        stem || 'e',
+        stem,
+        if(form LIKE '%es', form[:-3], NULL),
+        if(form LIKE '%s' AND form NOT LIKE '%ss', form[:-2], NULL),
+        if(stem[-1] = stem[-2], stem[:-2], NULL)
+    ]) AS lemma
+    FROM stems
+)
+SELECT candidates.form, lemma, candidates.n AS n_form, words.n AS n_lemma
+FROM candidates JOIN words ON lemma = words.form WHERE length(lemma) >= 3
+QUALIFY row_number() OVER (PARTITION BY candidates.form ORDER BY words.n DESC, lemma) = 1
+"""

@@ -6,40 +6,53 @@ iterations, on unit-length TF-IDF vectors of the 10,000 commonest training terms
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 from itertools import product
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import run_concurrently, small_frame, spread
-from candor.functions.labels import FOLDS, LABELS, POLARITIES, TRAINING_FOLDS, in_folds, is_labelled
+from candor.cluster import map_concurrently, run_concurrently, small_frame, spread
+from candor.functions.labels import FAKE, FOLDS, LABELS, POLARITIES, REAL, TRAINING_FOLDS, in_folds, is_labelled
 from candor.functions.sampling import SEED, TEST, TRAIN_SHARE, no_split, random_split, split_by
 from candor.operators.classifier import UNREGULARIZED, Classifier, Settings, TrainingSet
-from candor.operators.evaluation import evaluate_groups
+from candor.operators.evaluation import evaluate
 from candor.operators.features import Featurizer, Vocabulary
+from candor.operators.feed import latest_verdicts
+from candor.operators.portable import to_pipeline
 from candor.operators.scoring import score_side_by_side
 from candor.operators.term_stats import VOCABULARY_SIZE
+from candor.plans.corpus import build_bronze_table
 from candor.plans.features import FEATURE_CATEGORIES
 from candor.plans.inputs import Inputs
 from candor.sources.catalog import CorpusCatalog
 from candor.sources.file_tree import read_tree
 from candor.sources.run_log import RunLog
 from candor.sources.versions import Versions
-from candor.storage import Folder, work_folder
+from candor.storage import Folder, materialize, work_folder
 
 __all__ = [
     "train_review_classifier",
     "files_to_model_run",
+    "train_from_table",
+    "retrain_from_bronze",
     "reload_model_and_score",
+    "export_portable_model",
     "train_with_categories",
     "four_class_classifier",
     "ridge_logistic_fit",
     "sparse_term_model",
+    "class_weighted_fit",
     "refit_saved_model",
     "promote_better_model",
 ]
 
 RUN_NAME = "logistic_regression"
+TRIALS = (UNREGULARIZED, Settings(reg_param=0.1, threshold=0.6))
 _PREDICTION_COLUMNS = ("review_id", "split", "label", "p_fake", "predicted_label")
 
 
@@ -66,6 +79,11 @@ def train_review_classifier(
     return classifier.score_vectors(training.vectors).select(*_PREDICTION_COLUMNS)
 
 
+def _bronze_training_set(inputs: Inputs, bronze: DataFrame, vocabulary_size: int) -> TrainingSet:
+    reviews = spread(bronze.where(is_labelled()), "sno").select("sno", "review", "label", random_split("sno"))
+    return TrainingSet.learn(inputs.stored_bags(reviews), inputs.lexicon, vocabulary_size)
+
+
 def files_to_model_run(
     spark: SparkSession,
     data_dir: str,
@@ -83,14 +101,66 @@ def files_to_model_run(
     inputs, work = Inputs(spark, data_dir), work_folder(spark, "files_to_model", work_dir)
     catalog = CorpusCatalog(work)
     catalog.set_up(read_tree(Folder(spark, corpus_dir)) if corpus_dir else inputs.table("corpus_files"))
-    reviews = spread(catalog.bronze_reviews(), "sno").select("sno", "review", "label", random_split("sno"))
-
-    training = TrainingSet.learn(inputs.stored_bags(reviews), inputs.lexicon, vocabulary_size)
+    training = _bronze_training_set(inputs, catalog.bronze_reviews(), vocabulary_size)
     log = RunLog(work / "runs")
     run, _ = log.train(run_name, training, settings)
     return log.metrics(run).select("run_name", "metric", "value", "tp", "fp", "fn", "tn")
 
 
+def _run_trials(
+    inputs: Inputs, table: str, log: RunLog, trials: Sequence[Settings], run_name: str, vocabulary_size: int
+) -> DataFrame:
+    """Log one run per trial, all on the same features, and return each one's scores with the table's texts."""
+    bronze = inputs.spark.table(table)
+    training, different = _bronze_training_set(inputs, bronze, vocabulary_size), list(dict.fromkeys(trials))
+    fitted = map_concurrently(inputs.spark, lambda settings: log.train(run_name, training, settings)[1], different)
+    scores = (
+        fitted[different.index(settings)].score_vectors(training.vectors).withColumn("trial", F.lit(trial))
+        for trial, settings in enumerate(trials, 1)
+    )
+    with_texts = reduce(DataFrame.unionByName, scores).join(bronze.select("sno", "review").hint("merge"), "sno")
+    return with_texts.select("trial", "sno", "review", "label", "split", "p_fake", "predicted_label")
+
+
+def train_from_table(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    table: str | None = None,
+    run_name: str = RUN_NAME,
+    settings: Settings = UNREGULARIZED,
+    vocabulary_size: int = VOCABULARY_SIZE,
+) -> DataFrame:
+    """Train on a bronze table that exists, add the run to the log in `work_dir`, and score the table.
+
+    `table` is the name of any table with `sno`, `review` and `label`; by default it is the bronze table that
+    an earlier job left in `work_dir`. Of the input tables only the stop list and the lemmas are read.
+    """
+    work = work_folder(spark, "table_training", work_dir)
+    if table is None:
+        catalog = CorpusCatalog(work)
+        if not catalog.has_bronze():
+            raise LookupError(f"{work.path} holds no bronze table; name a table, or run build_bronze_table there")
+        catalog.bronze_reviews()
+        table = catalog.bronze_name
+    inputs, log = Inputs(spark, data_dir), RunLog(work / "runs")
+    return _run_trials(inputs, table, log, [settings], run_name, vocabulary_size).drop("trial")
+
+
+def retrain_from_bronze(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, trials: Sequence[Settings] = TRIALS
+) -> DataFrame:
+    """Load the corpus into the bronze table unless `work_dir` has one, then train on it with several settings.
+
+    Every trial is logged with its parameters, scores and whole model, beside those of earlier runs.
+    Returns one row per `trial`, numbered from 1, and review. `train_from_table` adds one more trial.
+    """
+    work = work_folder(spark, "retraining", work_dir)
+    build_bronze_table(spark, data_dir, work.path)
+    table, log = CorpusCatalog(work).bronze_name, RunLog(work / "runs")
+    return _run_trials(Inputs(spark, data_dir), table, log, trials, RUN_NAME, VOCABULARY_SIZE)
+
+
 def reload_model_and_score(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train on all labelled reviews, save the model, load it from its files alone, and score the feed.
 
@@ -105,6 +175,18 @@ def reload_model_and_score(spark: SparkSession, data_dir: str, work_dir: str | N
     return loaded.score(before.selectExpr("post_id", "review", "p_fake AS p_before_save"))
 
 
+def export_portable_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Save the current model as a standard `PipelineModel`, load that again, and score the reviews with it.
+
+    The export holds the text stages and both dictionaries, and needs nothing but Spark, in any of its languages.
+    """
+    inputs, work = Inputs(spark, data_dir, work_dir), work_folder(spark, "portable_model", work_dir)
+    pipeline = to_pipeline(inputs.model, inputs.lexicon)
+    exported = Versions(work / "portable_model").replace(lambda staged: pipeline.save(staged.path))
+    scored = PipelineModel.load(exported.path).transform(inputs.reviews())
+    return scored.select("review_id", "model_id", vector_to_array("probability")[1].alias("p_fake"), "predicted_label")
+
+
 def train_with_categories(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_name: str = "text_and_categories"
 ) -> DataFrame:
@@ -166,26 +248,46 @@ def sparse_term_model(spark: SparkSession, data_dir: str, reg_param: float = 0.0
     )
 
 
+def class_weighted_fit(spark: SparkSession, data_dir: str, reg_param: float = 0.001) -> DataFrame:
+    """Train on the moderators' verdicts with both classes weighing equally, with and without an intercept.
+
+    Fakes are the minority there, and an unweighted fit flags few of them. Returns the score of every post,
+    labelled or not, for either value of `fit_intercept`; none if the verdicts lack a class.
+    """
+    inputs = Inputs(spark, data_dir)
+    posts = inputs.posts().join(latest_verdicts(inputs.table("feed_labels")).hint("merge"), "post_id", "left")
+    training = TrainingSet.learn(inputs.stored_bags(posts.select("*", split_by(is_labelled()))), inputs.lexicon)
+    if not training.has_every_class:
+        return small_frame(spark, [], "fit_intercept boolean, post_id bigint, p_fake double")
+    fake_weight = training.class_sizes[REAL] / training.class_sizes[FAKE]
+
+    def score(fit_intercept: bool) -> DataFrame:
+        settings = replace(Settings.converged(reg_param), fake_weight=fake_weight, fit_intercept=fit_intercept)
+        scored = training.fit(settings).score_vectors(training.vectors)
+        return scored.select(F.lit(fit_intercept).alias("fit_intercept"), "post_id", "p_fake")
+
+    return reduce(DataFrame.unionByName, map_concurrently(spark, score, (True, False)))
+
+
 def refit_saved_model(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, reg_param: float = 0.001
 ) -> DataFrame:
     """Retrain the current model's coefficients on the moderators' verdicts, keeping its terms and weights.
 
-    The result is saved under the next `model_id` in `work_dir`, where `ModelStore.with_successors` finds
-    it. Returns its scores of the labelled posts; none, and nothing is saved, if they lack a class.
+    The result is saved under the next `model_id` in `work_dir`, and is the current model for later jobs
+    there. Returns its scores of the labelled posts; none, and nothing is saved, if they lack a class.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, work_folder(spark, "refit", work_dir).path)
     bags, vocabulary = run_concurrently(
         spark,
         lambda: inputs.stored_bags(inputs.labelled_posts().select("*", no_split())),
-        lambda: Vocabulary.from_table(inputs.model_store.current().terms, order_by="term"),
+        lambda: Vocabulary.from_table(inputs.model.terms, order_by="term"),
     )
     training = TrainingSet.build(bags, Featurizer(inputs.lexicon, vocabulary))
     if not training.has_every_class:
         return small_frame(spark, [], "post_id bigint, label string, p_fake double")
     classifier = training.fit(Settings.converged(reg_param))
-    models = work_folder(spark, "refit", work_dir) / "models"
-    inputs.model_store.save_successor(classifier.to_term_model(), "refit_on_verdicts", models)
+    inputs.model_store.save_successor(classifier.to_term_model(), "refit_on_verdicts")
     return classifier.score_vectors(training.vectors).select("post_id", "label", "p_fake")
 
 
@@ -195,23 +297,22 @@ def promote_better_model(
     """Train a candidate on the labelled reviews, and put it into service if it beats the current model.
 
     Both are measured on the moderators' verdicts, which the candidate has not seen. A winning candidate
-    is saved under the next `model_id` in `work_dir`. Returns one row per `role`, current and candidate;
-    there is no candidate if the reviews lack a class.
+    is saved under the next `model_id` in `work_dir`: later jobs there score with it, and the next candidate
+    has to beat it. Returns one row per `role`; there is no candidate if the reviews lack a class.
     """
-    inputs = Inputs(spark, data_dir)
-    models = {"current": inputs.model_store.current()}
+    inputs = Inputs(spark, data_dir, work_folder(spark, "promotion", work_dir).path)
+    models = {"current": inputs.model}
     training = TrainingSet.learn(inputs.stored_bags(inputs.labelled_reviews(no_split())), inputs.lexicon)
     if training.has_every_class:
         models["candidate"] = training.fit(Settings.converged(reg_param)).to_term_model()
 
-    scored = score_side_by_side(inputs.labelled_posts(), inputs.lexicon, models)
-    results = evaluate_groups(scored.unpivot("label", list(models), "role", "p_fake"), "role", list(models))
+    scored = materialize(score_side_by_side(inputs.labelled_posts(), inputs.lexicon, models))
+    results = {role: evaluate(scored.withColumnRenamed(role, "p_fake"), models[role].threshold) for role in models}
     # On a tie max() takes the first, so the current model stays.
     winner = max(results, key=lambda role: results[role].weighted_f1 or 0.0)
     model_ids = {"current": models["current"].model_id}
     if winner == "candidate":
-        folder = work_folder(spark, "promotion", work_dir) / "models"
-        model_ids[winner] = inputs.model_store.save_successor(models[winner], RUN_NAME, folder)
+        model_ids[winner] = inputs.model_store.save_successor(models[winner], RUN_NAME)
 
     records = (
         {"role": role, "model_id": model_ids.get(role), "in_service": role == winner, **result._asdict()}

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candor.cluster import run_concurrently, small_frame
+from candor.functions.labels import FLAG_THRESHOLD
 from candor.operators.scoring import TermModel
 from candor.sources.tables import SCHEMAS, read_table, table_path
 from candor.sources.versions import Versions
@@ -17,29 +19,53 @@ from candor.storage import Folder
 
 @dataclass(frozen=True)
 class ModelStore:
-    """The model with the greatest `model_id` is the current one."""
+    """The model with the greatest `model_id` is the current one.
+
+    The input tables are never written. Later models and tuned thresholds go to `folder`, if there is one.
+    """
 
     models: DataFrame
     terms: DataFrame
+    folder: Folder | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> ModelStore:
-        return cls(read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "model_terms"))
+    def read(cls, spark: SparkSession, data_dir: str, folder: Folder | None = None) -> ModelStore:
+        """The models of the input tables, together with those that have been saved in `folder` so far."""
+        added = [Versions(folder).at(model_id).path for model_id in Versions(folder).numbers()] if folder else []
+        models, terms = (
+            reduce(DataFrame.unionByName, [read_table(spark, place, table) for place in (data_dir, *added)])
+            for table in ("saved_models", "model_terms")
+        )
+        return cls(models, terms, folder)
 
     def newest(self, count: int) -> list[TermModel]:
         """At least one and at most `count` models, the current one first."""
-        rows = self.models.orderBy(F.desc("model_id")).take(count)
+        rows = self.models.orderBy(F.desc("model_id")).select("model_id", "intercept").take(count)
         if not rows:
             raise LookupError("saved_models is empty, so there is no model to score with")
-        return [TermModel(row.intercept, self.terms.where(f"model_id = {row.model_id}L"), row.model_id) for row in rows]
+        return [
+            TermModel(intercept, self.terms.where(f"model_id = {model_id}L"), model_id, self._threshold(model_id))
+            for model_id, intercept in rows
+        ]
 
     def current(self) -> TermModel:
         return self.newest(1)[0]
 
-    def save_successor(self, model: TermModel, run_name: str, folder: Folder) -> int:
-        """Save a model under the next free `model_id`, as both tables in a new subfolder of `folder`."""
-        saved = Versions(folder)
-        model_id = max([self.models.agg(F.max("model_id")).first()[0] or 0, *saved.numbers()]) + 1
+    def _thresholds(self, model_id: int) -> Versions:
+        return Versions(self.folder / "thresholds" / f"model_{model_id}")
+
+    def _threshold(self, model_id: int) -> float:
+        is_tuned = self.folder and self._thresholds(model_id).numbers()
+        return self._thresholds(model_id).current().read_note()["threshold"] if is_tuned else FLAG_THRESHOLD
+
+    def save_threshold(self, model_id: int, threshold: float) -> None:
+        """From now on, let this model flag the posts that score above `threshold`."""
+        self._thresholds(model_id).replace(lambda staged: staged.write_note(model_id=model_id, threshold=threshold))
+
+    def save_successor(self, model: TermModel, run_name: str) -> int:
+        """Put a model into service under the next `model_id`. Fails if another job did so since this store was read."""
+        folder, saved = self.folder, Versions(self.folder)
+        model_id = (self.models.agg(F.max("model_id")).first()[0] or 0) + 1
         saved_at = datetime.now(UTC).replace(tzinfo=None)
         header = {"model_id": model_id, "run_name": run_name, "saved_at": saved_at, "intercept": model.intercept}
         models = small_frame(folder.spark, [header], SCHEMAS["saved_models"])
@@ -54,12 +80,6 @@ class ModelStore:
 
         if not saved.at(model_id).publish(write_tables):
             raise FileExistsError(f"another job has just saved model {model_id}")
+        if model.threshold != FLAG_THRESHOLD:
+            self.save_threshold(model_id, model.threshold)
         return model_id
-
-    def with_successors(self, folder: Folder) -> ModelStore:
-        """These models together with those that `save_successor` has put into `folder`."""
-        store, saved = self, Versions(folder)
-        for model_id in saved.numbers():
-            added = ModelStore.read(folder.spark, saved.at(model_id).path)
-            store = ModelStore(store.models.unionByName(added.models), store.terms.unionByName(added.terms))
-        return store

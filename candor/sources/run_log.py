@@ -23,6 +23,7 @@ METRICS_SCHEMA = (
     "metric string, value double, n_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint"
 )
 SPLIT_METRICS = {TRAIN: "training_f1", TEST: "test_f1"}
+VALIDATION_METRIC = "validation_f1"
 
 
 @dataclass(frozen=True)
@@ -80,22 +81,35 @@ class RunLog:
         (self._folder / run.run_id).publish(write_run)
 
     def train(
-        self, name: str, training: TrainingSet, settings: Settings = UNREGULARIZED, **more_params: Any
+        self,
+        name: str,
+        training: TrainingSet,
+        settings: Settings = UNREGULARIZED,
+        validation: Confusion | None = None,
+        **more_params: Any,
     ) -> tuple[Run, Classifier]:
-        """Fit a classifier, score both splits and record it all; or load it, if that was done before."""
+        """Fit a classifier, score both splits and record it all; or load it, if that was done before.
+
+        `validation` is the score for which these settings were chosen, if they were.
+        """
         run = Run.of(name, training, settings, **more_params)
         if self.has(run):
             return run, self.load_model(run.run_id)
         classifier = training.fit(settings)
-        scores = evaluate_splits(classifier.score_vectors(training.vectors))
-        self.record(run, {SPLIT_METRICS[split]: score for split, score in scores.items()}, classifier)
+        splits = evaluate_splits(classifier.score_vectors(training.vectors), settings.threshold)
+        scores = {SPLIT_METRICS[split]: score for split, score in splits.items()}
+        self.record(run, scores | ({VALIDATION_METRIC: validation} if validation else {}), classifier)
         return run, classifier
 
-    def best_run_id(self) -> str | None:
-        """The run with the highest test F1 among those that `train` has recorded; None if there are none."""
-        tested = self.metrics().where(F.col("metric") == SPLIT_METRICS[TEST])
-        best = tested.orderBy(F.desc("value"), "run_id").select("run_id").first()
-        return best.run_id if best else None
+    def model_run_ids(self) -> list[str]:
+        """The runs that `train` has recorded, by falling test or validation F1.
+
+        Each run may have held out other rows, so this order is only a first guess at the best model.
+        """
+        held_out = F.when(F.col("metric").isin(SPLIT_METRICS[TEST], VALIDATION_METRIC), F.col("value"))
+        has_model = F.bool_or(F.col("metric") == SPLIT_METRICS[TRAIN]).alias("has_model")
+        runs = self.metrics().groupBy("run_id").agg(F.min(held_out).alias("score"), has_model).where("has_model")
+        return [row.run_id for row in runs.orderBy(F.desc("score"), "run_id").collect()]
 
     def load_model(self, run_id: str) -> Classifier:
         return Classifier.load(self._folder / run_id / "model")

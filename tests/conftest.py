@@ -13,6 +13,11 @@ from tests.datasets import AWKWARD, write_tables
 pytest.register_assert_rewrite("tests.helpers")
 
 
+def folder_named_by(variable: str) -> Path:
+    """The folder in an environment variable; a test that needs it is skipped if the variable is not set."""
+    return Path(os.environ.get(variable) or pytest.skip(f"{variable} is not set"))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -32,13 +37,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(folder_named_by("TEST_DATA_DIR") / "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Large enough for the vocabulary cut to bite, and for the classifiers to learn something."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(folder_named_by("TEST_DATA_DIR") / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""Comparing Spark's results with DuckDB's and with each other."""
+"""Comparing Spark's results with DuckDB's, with a dense solver's and with each other."""
 
 from __future__ import annotations
 
@@ -61,3 +61,33 @@ def weighted_f1(pairs: Iterable[tuple[str, str]]) -> float:
 def f1_of_counts(tp: int, fp: int, fn: int, tn: int) -> float:
     counts = {("fake", "fake"): tp, ("real", "fake"): fp, ("fake", "real"): fn, ("real", "real"): tn}
     return weighted_f1(Counter(counts).elements())
+
+
+class Problem:
+    """A logistic regression in plain numpy, on feature weights that DuckDB has computed."""
+
+    def __init__(self, data_dir: str, rows_sql: str, weights_sql: str):
+        rows, cells = run_sql(data_dir, rows_sql).to_pydict(), run_sql(data_dir, weights_sql).to_pydict()
+        self.ids, self.y, self.fitted = rows["id"], np.array(rows["y"], float), np.array(rows["fitted"], float)
+        self.terms, self.column = np.unique(cells["term"], return_inverse=True)
+        row_of = {key: row for row, key in enumerate(self.ids)}
+        self.row, self.x = np.array([row_of[key] for key in cells["id"]]), np.array(cells["weight"])
+
+    def probabilities(self, w, b):
+        return 1 / (1 + np.exp(-b - np.bincount(self.row, self.x * w[self.column], len(self.ids))))
+
+    def loss(self, w, b):
+        p = self.probabilities(w, b)
+        return np.average(-np.log(np.where(self.y == 1, p, 1 - p)), weights=self.fitted)
+
+    def solve(self, l2=0.0, l1=0.0, steps=3000, fit_intercept=True):
+        """Accelerated proximal gradient descent. Rows of unit length allow a step of just under 2."""
+        best = ahead = np.zeros(len(self.terms) + 1)
+        for step in range(steps):
+            residual = (self.probabilities(ahead[:-1], ahead[-1]) - self.y) * self.fitted / self.fitted.sum()
+            gradient = np.bincount(self.column, self.x * residual[self.row]) + l2 * ahead[:-1]
+            w = ahead[:-1] - 1.9 * gradient
+            b = ahead[-1] - 1.9 * residual.sum() if fit_intercept else 0.0
+            moved = np.append(np.sign(w) * np.maximum(np.abs(w) - 1.9 * l1, 0), b)
+            best, ahead = moved, moved + step / (step + 3) * (moved - best)
+        return best[:-1], best[-1]

@@ -27,6 +27,6 @@ def test_solver_options_reach_the_saved_model(spark, awkward_dir, folder, monkey
     options = "--max-iter 3 --reg-param 0.5 --no-standardize --vocabulary-size 4".split()
     cli.main(["train_review_classifier", awkward_dir, "--work-dir", folder.path, *options])
     log = RunLog(folder / "runs")
-    saved = log.load_model(log.best_run_id()).regression
+    saved = log.load_model(*log.model_run_ids()).regression
     assert (saved.getMaxIter(), saved.getRegParam(), saved.getStandardization()) == (3, 0.5, False)
     assert saved.numFeatures == 4

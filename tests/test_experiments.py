@@ -2,18 +2,20 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
+from candor.cluster import CONCURRENT_JOBS
 from candor.operators.classifier import Settings, TrainingSet
 from candor.operators.features import Vocabulary
 from candor.operators.search import DIMENSIONS, SearchSpace, propose
 from candor.operators.validation import Folds
 from candor.plans import experiments
-from candor.plans.common_sql import CORRECTED_REVIEWS, LABELLED
+from candor.plans.common_sql import CORRECTED_REVIEWS, LABELLED, LABELLED_POSTS, WEIGHTS, terms
 from candor.plans.inputs import Inputs
 from candor.plans.training import train_review_classifier, train_with_categories
 from candor.sources.run_log import RunLog
 from tests.datasets import AWKWARD, at, write_tables
-from tests.helpers import f1_of_counts, files_below, run_sql, tuples
+from tests.helpers import Problem, f1_of_counts, files_below, run_sql, tuples
 
 
 def count_reviews(data_dir: str, condition: str) -> int:
@@ -83,7 +85,7 @@ def test_without_a_logged_model_trials_come_first_and_odd_posts_are_all_scored(s
 def test_a_best_run_with_categories_gets_them_from_the_feed(spark, awkward_dir, folder):
     train_with_categories(spark, awkward_dir, folder.path)
     log, posts = RunLog(folder / "runs"), Inputs(spark, awkward_dir).posts("reviewpolarity", "hotel")
-    expected = log.load_model(log.best_run_id()).score(posts).select("post_id", "p_fake")
+    expected = log.load_model(*log.model_run_ids()).score(posts).select("post_id", "p_fake")
     served = experiments.score_feed_with_best_run(spark, awkward_dir, folder.path)
     assert tuples(served.select("post_id", "p_fake")) == tuples(expected)
 
@@ -125,6 +127,52 @@ def test_grid_search_saves_the_setting_with_the_best_mean(spark, medium_dir, fol
     assert tuples(experiments.grid_search(spark, medium_dir, folder.path)) == tuples(result)
     assert files_below(folder.path) == stored
 
+    assert log.metrics().where("metric = 'validation_f1'").first().value == pytest.approx(means[best])
+    train_review_classifier(spark, medium_dir, folder.path, "narrow", vocabulary_size=3)
+    assert experiments.score_feed_with_best_run(spark, medium_dir, folder.path).first().run_id == refit.run_id
+
+
+def test_a_wide_grid_keeps_to_one_limit_on_fits_and_finishes_a_fold_before_the_next(spark, awkward_dir, monkeypatch):
+    fit, hold_out, running, counts = LogisticRegression.fit, Folds.hold_out, [], {"fit": [], "fold": []}
+
+    def counting_fit(estimator, rows):
+        running.append(estimator.uid)
+        counts["fit"].append(len(running))
+        model = fit(estimator, rows)
+        running.remove(estimator.uid)
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "fit", counting_fit)
+    monkeypatch.setattr(Folds, "hold_out", lambda *both: counts["fold"].append(len(running)) or hold_out(*both))
+    experiments.grid_search(spark, awkward_dir, grid=[Settings(2, n / 100) for n in range(CONCURRENT_JOBS + 2)])
+    assert 1 < max(counts["fit"]) <= CONCURRENT_JOBS and set(counts["fold"]) == {0}
+
+
+def test_backtest_equals_a_dense_refit_on_the_verdicts_of_each_month_s_eve(spark, medium_dir):
+    current = "model_id = (SELECT max(model_id) FROM saved_models)"
+    weights = f"""WITH {LABELLED_POSTS}, {terms("posts", "post_id")},
+        vocabulary AS (SELECT *, NULL AS term_index FROM model_terms WHERE {current}), {WEIGHTS} FROM weights"""
+    saved = run_sql(medium_dir, f"FROM model_terms JOIN saved_models USING (model_id) WHERE {current}").to_pydict()
+    coefficients = dict(zip(saved["term"], saved["coefficient"], strict=True))
+
+    rows = sorted(experiments.monthly_retraining_backtest(spark, medium_dir).collect())
+    assert (rows[0].n_train, rows[0].refit_loss) == (0, None) and len(rows) > 3
+    for row in rows[1::2]:
+        start = f"DATE '{row.test_month}'"
+        then = LABELLED_POSTS.replace("WHERE", f"WHERE labelled_at < {start} AND")
+        train, test = (
+            Problem(medium_dir, f"WITH earlier AS (WITH {then} FROM posts), {LABELLED_POSTS} {choice}", weights)
+            for choice in (
+                f"""SELECT post_id AS id, (earlier.label = 'fake') IS TRUE AS y,
+                    (earlier.received_at < {start}) IS TRUE AS fitted FROM posts LEFT JOIN earlier USING (post_id)""",
+                f"SELECT post_id id, label = 'fake' y, date_trunc('month', received_at) = {start} fitted FROM posts",
+            )
+        )
+        assert (row.n_train, row.n_test) == (train.fitted.sum(), test.fitted.sum())
+        as_saved = np.array([coefficients[term] for term in test.terms]), saved["intercept"][0]
+        assert row.saved_loss == pytest.approx(test.loss(*as_saved))
+        assert row.refit_loss == pytest.approx(test.loss(*train.solve(l2=0.001)), rel=1e-3)
+
 
 def test_equally_good_settings_tie_to_the_first(spark, awkward_dir):
     # Both penalties are so strong that they leave nothing but the intercept.

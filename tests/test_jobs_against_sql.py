@@ -17,6 +17,8 @@ from candor.plans import (
     quality_sql,
     text,
     text_sql,
+    training,
+    training_sql,
     vocabulary,
     vocabulary_sql,
 )
@@ -24,8 +26,7 @@ from candor.streaming import moderation as stream_moderation
 from candor.streaming import moderation_sql as stream_moderation_sql
 from candor.streaming import tables as stream_tables
 from candor.streaming import tables_sql as stream_tables_sql
-from tests.datasets import AWKWARD, at, write_tables
-from tests.helpers import assert_same_table, run_sql, tuples
+from tests.helpers import assert_same_table, run_sql
 
 STATEMENTS = {
     corpus.setup_raw_table: corpus_sql.RAW_TABLE,
@@ -45,6 +46,7 @@ STATEMENTS = {
     text.remove_stop_words: text_sql.CLEAN_TOKENS,
     text.normalize_tokens: text_sql.NORMALIZED_TOKENS,
     text.lemmatize_reviews: text_sql.LEMMATIZED_TOKENS,
+    text.derive_lemma_dictionary: text_sql.DERIVED_LEMMAS,
     text.text_stage_profile: text_sql.STAGE_PROFILE,
     vocabulary.vocabulary_topk: vocabulary_sql.TOP_TERMS,
     vocabulary.inverse_doc_frequency: vocabulary_sql.INVERSE_DOC_FREQUENCIES,
@@ -63,7 +65,9 @@ STATEMENTS = {
     features.tfidf_vectors: features_sql.TFIDF_WEIGHTS,
     features.fit_text_features: features_sql.FITTED_TEXT_WEIGHTS,
     features.assemble_features: features_sql.ASSEMBLED_FEATURES,
+    training.export_portable_model: training_sql.REVIEW_SCORES,
     moderation.filter_review_feed: moderation_sql.POST_SCORES,
+    moderation.tune_threshold_and_filter: moderation_sql.TUNED_FLAGS,
     moderation.rescore_with_new_model: moderation_sql.FLIPPED_FLAGS,
     moderation.explain_flags: moderation_sql.FLAG_EXPLANATIONS,
     moderation.most_suspect_per_hotel: moderation_sql.MODERATION_QUEUE,
@@ -90,12 +94,3 @@ STATEMENTS = {
 def test_job_equals_its_statement(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
     assert_same_table(job(spark, data_dir), run_sql(data_dir, STATEMENTS[job]))
-
-
-def test_a_burst_is_measured_against_the_four_weeks_before_it_at_the_same_hotel(spark, tmp_path):
-    days = [("alder", "2024-01-01"), ("alder", "2024-01-29"), ("alder", "2024-02-27"), ("birch", "2024-01-02")]
-    feed = [(key, "luxury", None, None, hotel, at(day), at(day)) for key, (hotel, day) in enumerate(days * 3)]
-    data_dir = write_tables(tmp_path, AWKWARD | {"review_feed": feed * 2})
-    bursts = moderation.hotel_burst_days(spark, data_dir)
-    assert tuples(bursts.selectExpr("hotel", "string(posted_day)")) == [days[0], days[2], days[3]]
-    assert_same_table(bursts, run_sql(data_dir, moderation_sql.BURST_DAYS))

@@ -10,6 +10,8 @@ from candor.cluster import broadcast_dictionary, broadcast_if_small, session_set
 from candor.operators import lookup
 from candor.operators.changes import replaced_texts
 from candor.operators.features import Vocabulary
+from candor.operators.feed import route_posts
+from candor.operators.ranking import top_per_group
 from candor.plans import (
     bronze,
     bronze_sql,
@@ -108,9 +110,37 @@ def test_result_is_the_same_with_the_plans_for_large_tables(spark, request, larg
 
 def test_scoring_reads_only_the_columns_it_needs_and_one_model(spark, awkward_dir, large_tables):
     inputs = Inputs(spark, awkward_dir)
-    scoring = plan(inputs.score(inputs.posts()))
-    assert "ReadSchema: struct<post_id:bigint,review:string>" in scoring
-    assert "EqualTo(model_id,30)" in scoring
+    assert "ReadSchema: struct<post_id:bigint,review:string>" in plan(inputs.score(inputs.posts()))
+    assert "EqualTo(model_id,30)" in plan(inputs.model.terms)
+
+
+def test_routing_shuffles_the_text_once_and_joins_nothing(spark, awkward_dir, large_tables):
+    inputs = Inputs(spark, awkward_dir)
+    flagged = route_posts(inputs.posts(), inputs.lexicon, inputs.model).where("route = 'flagged'")
+    assert shuffle_keys(flagged) == ["post_id"]
+    assert "Join" not in plan(flagged) and plan(flagged).count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize("job", [moderation.hotel_fake_rates, moderation.approx_score_quantiles])
+def test_reports_on_all_posts_shuffle_no_text(spark, awkward_dir, large_tables, job):
+    *after_first_shuffle, _ = plan(job(spark, awkward_dir)).split("Exchange hashpartitioning")
+    assert "review#" not in "".join(after_first_shuffle)
+
+
+@pytest.mark.parametrize("size", [3, 1_000, 10**6])
+def test_with_many_partitions_rare_terms_never_reach_the_last_task(spark, medium_dir, monkeypatch, size):
+    expected = vocabulary.inverse_doc_frequency(spark, medium_dir, size).toArrow()
+    monkeypatch.setattr("candor.operators.term_stats.MAX_ROWS_FOR_LAST_TASK", 0)
+    filtered = vocabulary.inverse_doc_frequency(spark, medium_dir, size)
+    assert bool(re.search(r"n_occurrences#\d+L >= \d+", plan(filtered))) == (size == expected.num_rows)
+    assert_same_table(filtered, expected)
+
+
+def test_slices_of_a_large_group_follow_the_number_of_partitions(spark):
+    rows = spark.range(9).selectExpr("id", "id % 2 AS side")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "50000"}):
+        ranking = plan(top_per_group(rows, ["side"], ["id"], 5_000, "rank"))
+    assert re.findall(r"pmod\(xxhash64\(.*?\), (\d+)\)", ranking) == ["13", "782", "50000"]
 
 
 def test_a_hot_group_is_cut_down_before_its_shuffle(spark, awkward_dir, large_tables):

@@ -5,45 +5,19 @@ from math import sqrt
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from candor.functions.sampling import no_split
 from candor.operators.classifier import Classifier, Settings, TrainingSet
 from candor.operators.evaluation import evaluate
-from candor.plans import corpus_sql, features_sql, quality_sql, training
-from candor.plans.common_sql import LABELLED, LABELLED_POSTS, REVIEW_TERMS, WEIGHTS, terms, vocabulary
+from candor.plans import corpus_sql, features_sql, moderation, quality, quality_sql, training
+from candor.plans.common_sql import LABELLED, LABELLED_POSTS, POSTS, REVIEW_TERMS, WEIGHTS, terms, vocabulary
 from candor.plans.inputs import Inputs
 from candor.sources.run_log import RunLog
+from candor.sources.versions import Versions
+from candor.streaming.moderation import routed_posts, stream_filter_feed
 from tests.datasets import AWKWARD, at, write_tables
-from tests.helpers import f1_of_counts, files_below, run_sql, tuples, weighted_f1
-
-
-class Problem:
-    """A logistic regression in plain numpy, on feature weights that DuckDB has computed."""
-
-    def __init__(self, data_dir: str, rows_sql: str, weights_sql: str):
-        rows, cells = run_sql(data_dir, rows_sql).to_pydict(), run_sql(data_dir, weights_sql).to_pydict()
-        self.ids, self.y, self.fitted = rows["id"], np.array(rows["y"], float), np.array(rows["fitted"], float)
-        self.terms, self.column = np.unique(cells["term"], return_inverse=True)
-        row_of = {key: row for row, key in enumerate(self.ids)}
-        self.row, self.x = np.array([row_of[key] for key in cells["id"]]), np.array(cells["weight"])
-
-    def probabilities(self, w, b):
-        return 1 / (1 + np.exp(-b - np.bincount(self.row, self.x * w[self.column], len(self.ids))))
-
-    def loss(self, w, b):
-        p = self.probabilities(w, b)
-        return np.average(-np.log(np.where(self.y == 1, p, 1 - p)), weights=self.fitted)
-
-    def solve(self, l2=0.0, l1=0.0, steps=3000):
-        """Accelerated proximal gradient descent. Rows of unit length allow a step of just under 2."""
-        best = ahead = np.zeros(len(self.terms) + 1)
-        for step in range(steps):
-            residual = (self.probabilities(ahead[:-1], ahead[-1]) - self.y) * self.fitted / self.fitted.sum()
-            gradient = np.bincount(self.column, self.x * residual[self.row]) + l2 * ahead[:-1]
-            w = ahead[:-1] - 1.9 * gradient
-            moved = np.append(np.sign(w) * np.maximum(np.abs(w) - 1.9 * l1, 0), ahead[-1] - 1.9 * residual.sum())
-            best, ahead = moved, moved + step / (step + 3) * (moved - best)
-        return best[:-1], best[-1]
+from tests.helpers import Problem, f1_of_counts, files_below, run_sql, tuples, weighted_f1
 
 
 def review_problem(data_dir: str, fitted: str) -> Problem:
@@ -181,7 +155,7 @@ def test_refit_reaches_the_minimum_and_becomes_the_current_model(spark, request,
     assert scores == pytest.approx(expected, rel=1e-3)
 
     inputs = Inputs(spark, data_dir)
-    new, old = inputs.model_store.with_successors(folder / "models").newest(2)
+    new, old = Inputs(spark, data_dir, folder.path).model_store.newest(2)
     assert new.model_id - 1 == old.model_id == inputs.model_store.current().model_id
     assert tuples(new.terms.select("term", "idf")) == tuples(old.terms.select("term", "idf"))
     served = new.score(inputs.labelled_posts(), inputs.lexicon).select("post_id", "p_fake")
@@ -203,12 +177,109 @@ def test_candidate_is_promoted_only_if_strictly_better(spark, tmp_path, folder,
     assert rows["current"].weighted_f1 == pytest.approx(current_f1)
     assert [role for role, row in rows.items() if row.in_service] == [winner]
 
-    in_service = inputs.model_store.with_successors(folder / "models").current()
+    in_service = Inputs(spark, inputs.data_dir, folder.path).model
     assert in_service.model_id == rows[winner].model_id == {"current": 30, "candidate": 31}[winner]
     served = evaluate(in_service.score(inputs.labelled_posts(), inputs.lexicon))
     assert served.weighted_f1 == rows[winner].weighted_f1 == 1
 
 
+def test_a_promoted_model_is_served_and_a_worse_candidate_cannot_replace_it(spark, tmp_path, folder):
+    examples = list(enumerate([("luxury", "fake"), ("superb", "fake"), ("noisy", "real"), ("dirty", "real")] * 3))
+    reviews = [(key, text, None, None, label) for key, (text, label) in examples]
+    tables = AWKWARD | {
+        "review_feed": [(key, text, None, None, None, None, at("2024-01-01")) for key, (text, _) in examples],
+        "feed_labels": [(key, label, at("2024-01-02")) for key, (_, label) in examples],
+        "model_terms": [(30, "luxury", 1.0, -1.0)],
+    }
+    good_dir = write_tables(tmp_path / "good", tables | {"reviews": reviews})
+    worse_dir = write_tables(tmp_path / "worse", tables | {"reviews": [row for row in reviews if row[1] != "superb"]})
+    _, original = tuples(training.promote_better_model(spark, good_dir, folder.path).select("role", "weighted_f1"))
+    candidate, current = sorted(training.promote_better_model(spark, worse_dir, folder.path).collect())
+    assert original[1] < candidate.weighted_f1 < current.weighted_f1 == 1
+    assert (current.model_id, current.in_service, candidate.in_service) == (31, True, False)
+
+    moderation.filter_review_feed(spark, good_dir, folder.path)
+    stream_filter_feed(spark, good_dir, folder.path)
+    in_batch = (Versions(folder / "routed_posts").current() / "route=flagged").read()
+    for flagged in (in_batch, routed_posts(folder, "flagged")):
+        assert tuples(flagged.select("review", "model_id").distinct()) == [("luxury", 31), ("superb", 31)]
+    assert quality.weighted_f1_report(spark, good_dir, folder.path).first().weighted_f1 == 1
+
+
+def test_a_tuned_threshold_gives_the_flags_of_the_sweep_and_outlives_the_verdicts(spark, medium_dir, folder, tmp_path):
+    tuned = moderation.tune_threshold_and_filter(spark, medium_dir, folder.path, max_false_alarms=0.02)
+    ((percent, tp, fp),) = tuples(tuned.select("threshold_pct", "tp", "fp").distinct())
+    sweep = {row.threshold_pct: row for row in quality.threshold_sweep(spark, medium_dir).collect()}
+    assert percent != 50 and (tp, fp) == sweep[percent][1:3]
+    assert fp <= 0.02 * (fp + sweep[percent].tn) < sweep[percent - 1].fp
+    assert quality.weighted_f1_report(spark, medium_dir, folder.path).first()[2:4] == (tp, fp)
+
+    for name in ("review_feed", "stop_words", "lemmas", "saved_models", "model_terms"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{medium_dir}/{name}.parquet")
+    later = moderation.filter_review_feed(spark, str(tmp_path), folder.path)
+    assert tuples(later) == tuples(tuned.select(*later.columns))
+
+
+def test_later_trials_need_only_the_bronze_table_and_keep_their_thresholds(spark, medium_dir, folder, tmp_path):
+    with pytest.raises(LookupError, match="no bronze table"):
+        training.train_from_table(spark, medium_dir, folder.path)
+    rows = training.retrain_from_bronze(spark, medium_dir, folder.path)
+    lines = run_sql(medium_dir, corpus_sql.RAW_TABLE)
+    first, second = (sorted(rows.where(f"trial = {trial}").collect()) for trial in (1, 2))
+    assert [row[1:5] for row in first] == [row[1:5] for row in second]
+    assert [row.sno for row in first] == list(range(1, lines.num_rows + 1))
+    assert sorted(row.review for row in first) == sorted(lines["review"].to_pylist())
+    for trial, threshold in ((first, 0.5), (second, 0.6)):
+        assert all((row.predicted_label == "fake") == (row.p_fake > threshold) for row in trial)
+        assert np.mean([row.label == row.predicted_label for row in trial if row.split == "test"]) >= 0.65
+
+    log = RunLog(folder / "runs")
+    logged = log.metrics().where("metric = 'test_f1' AND params.threshold = '0.6'").first()
+    assert logged.value == pytest.approx(weighted_f1((r.label, r.predicted_label) for r in second if r.split == "test"))
+    assert log.load_model(logged.run_id).threshold == 0.6
+
+    for name in ("stop_words", "lemmas"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{medium_dir}/{name}.parquet")
+    stored = files_below(folder.path)
+    third = training.train_from_table(spark, str(tmp_path), folder.path, settings=Settings(max_iter=3))
+    assert [row[:4] for row in sorted(third.collect())] == [row[1:5] for row in first]
+    assert log.metrics().count() == 6
+    assert all("/runs/" in file for file, _ in files_below(folder.path).items() ^ stored.items())
+
+
+def test_an_exported_model_holds_only_stock_stages_and_scores_raw_text(spark, awkward_dir, folder):
+    Inputs(spark, awkward_dir, folder.path).model_store.save_threshold(30, 0.9)
+    training.export_portable_model(spark, awkward_dir, folder.path)
+    loaded = PipelineModel.load(Versions(folder / "portable_model").current().path)
+    assert all(type(stage).__module__.startswith("pyspark.ml.") for stage in loaded.stages)
+    scored = loaded.transform(spark.createDataFrame([("The AMAZING!",), ("superb",), (None,)], "review string"))
+    assert scored.columns == ["review", "probability", "prediction", "predicted_label", "model_id"]
+    found = [(row.probability[1], row.predicted_label) for row in scored.collect()]
+    assert found == [(pytest.approx(0.952574), "fake"), (pytest.approx(0.880797), "real"), (0.5, "real")]
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_class_weights_reach_the_minimum_with_and_without_an_intercept(spark, request, tables):
+    data_dir, judged = request.getfixturevalue(tables), f"judged AS (WITH {LABELLED_POSTS} SELECT * FROM posts)"
+    problem = Problem(
+        data_dir,
+        f"""WITH {judged}, {POSTS}
+            SELECT post_id AS id, (label = 'fake') IS TRUE AS y,
+                (label IS NOT NULL)::INTEGER / count(*) OVER (PARTITION BY label) AS fitted
+            FROM posts LEFT JOIN judged USING (post_id)""",
+        f"""WITH {judged}, {POSTS}, {terms("posts", "post_id")}, {vocabulary("SELECT post_id FROM judged")}, {WEIGHTS}
+            SELECT * FROM weights""",
+    )
+    expected = {
+        (fit_intercept, key): p_fake
+        for fit_intercept in (True, False)
+        for solution in [problem.solve(l2=0.001, fit_intercept=fit_intercept)]
+        for key, p_fake in zip(problem.ids, problem.probabilities(*solution), strict=True)
+    }
+    found = {row[:2]: row.p_fake for row in training.class_weighted_fit(spark, data_dir).collect()}
+    assert found == pytest.approx(expected, rel=3e-3)
+
+
 def test_ridge_needs_few_passes_although_term_frequencies_differ_widely(spark, medium_dir):
     inputs = Inputs(spark, medium_dir)
     examples = TrainingSet.learn(inputs.stored_bags(inputs.labelled_reviews(no_split())), inputs.lexicon)
@@ -256,7 +327,7 @@ def test_odd_reviews_are_all_scored(spark, awkward_dir, job):
     assert all(0 <= row.p_fake <= 1 for row in rows)
 
 
-@pytest.mark.parametrize("name", training.__all__)
+@pytest.mark.parametrize("name", [name for name in training.__all__ if name != "train_from_table"])
 def test_empty_tables_do_not_stop_training(spark, empty_dir, name):
     report_rows = {"files_to_model_run": 2, "promote_better_model": 1}
     assert getattr(training, name)(spark, empty_dir).count() == report_rows.get(name, 0)

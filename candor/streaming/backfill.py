@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candor.cluster import MEGABYTE, input_bytes, map_concurrently
+from candor.cluster import map_concurrently
 from candor.sources.tables import read_table
 from candor.storage import Folder
 from candor.streaming.runner import StreamJob, watch_table
 
 DELIVERIES = 3
-_MIN_STATE_PARTITIONS = 2
-_MIN_BYTES_PER_STATE_PARTITION = 4 * MEGABYTE
 
 
 class Backfill:
@@ -38,13 +36,12 @@ class Backfill:
     def run(self, job: StreamJob, state_partitions: int | None = None) -> None:
         """Make one delivery at a time; after each, resume the job from its checkpoint until it has caught up.
 
-        Give `state_partitions` if the stream is going to outgrow a small archive by far.
+        The first run fixes the number of `state_partitions`, by default at the session's shuffle partitions.
         """
         spark, done = self._work.spark, self._work / "backfilled"
         if done.exists():
             job.catch_up()
             return
-        state_partitions = state_partitions or self._partitions_for_archive()
         with self._work.staging() as staged:
             map_concurrently(spark, lambda table: (staged / table).write(self._cut(table), ["delivery"]), self._tables)
             for number in range(self._deliveries):
@@ -53,13 +50,6 @@ class Backfill:
                 job.catch_up(state_partitions)
         done.create()
 
-    def _partitions_for_archive(self) -> int:
-        """The session's number of partitions, or fewer for a small archive: each costs files in every batch."""
-        spark = self._work.spark
-        size = sum(input_bytes(read_table(spark, self._data_dir, table)) for table in self._tables)
-        worthwhile = max(_MIN_STATE_PARTITIONS, size // _MIN_BYTES_PER_STATE_PARTITION)
-        return min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
     def _cut(self, table: str) -> DataFrame:
         """Number the rows' `delivery` by their place in their file, which keeps late rows late."""
         rows = read_table(self._work.spark, self._data_dir, table)

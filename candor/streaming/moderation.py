@@ -9,42 +9,32 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import broadcast_if_small
-from candor.functions.labels import FAKE, is_flagged
+from candor.functions.labels import FAKE, LABELS, is_labelled
 from candor.functions.metrics import OUTCOMES, outcomes
-from candor.operators.feed import (
-    FLAGGED,
-    KEPT,
-    ROUTED_POST_SCHEMA,
-    distinct_posts,
-    route_posts,
-    standing_verdict,
-    verdict_times,
-)
+from candor.operators.feed import FLAGGED, KEPT, ROUTED_POST_SCHEMA, route_posts, standing_verdict
 from candor.operators.lexicon import Lexicon
 from candor.operators.scoring import TermModel
 from candor.plans.inputs import Inputs
 from candor.sources.versions import IncrementalTable, Versions
 from candor.storage import Folder, work_folder
 from candor.streaming.backfill import Backfill
+from candor.streaming.maxima import changing_maxima
 from candor.streaming.runner import StreamJob, store_batches, store_first_arrivals
 
 __all__ = ["stream_filter_feed", "stream_hotel_daily_flags", "stream_live_confusion"]
 
 _DAILY_FLAGS_SCHEMA = "hotel string, posted_day date, n_posts bigint, n_flagged bigint, sum_p_fake double"
 _CONFUSION_SCHEMA = "received_day date, tp bigint, fp bigint, fn bigint, tn bigint"
-_POST_FACTS_SCHEMA = "post_id bigint, received_day date, flagged boolean, fake_at timestamp_ntz, real_at timestamp_ntz"
-_POST_FACTS = ("received_day", "flagged", "fake_at", "real_at")
 
 
-def _combine(keys: Sequence[str], aggregate: Callable[[str], Column]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A merge that aggregates all other columns of the rows with equal keys, and keeps its files in key order."""
+def _add_up(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge that sums all other columns of the rows with equal keys, and keeps its files in key order."""
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        values = (aggregate(name).alias(name) for name in stored.columns if name not in keys)
+        values = (F.sum(name).alias(name) for name in stored.columns if name not in keys)
         return stored.unionByName(new).groupBy(*keys).agg(*values).sortWithinPartitions(*keys)
 
     return merge
@@ -67,17 +57,19 @@ def routed_posts(folder: Folder, route: str) -> DataFrame:
     return Versions(folder / route).read_all(ROUTED_POST_SCHEMA)
 
 
-def stream_filter_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_filter_feed(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Score posts as they arrive and route each, exactly once, to the flagged or the kept output."""
-    inputs, work = Inputs(spark, data_dir), work_folder(spark, "stream_filter", work_dir)
+    inputs, work = Inputs(spark, data_dir, work_dir), work_folder(spark, "stream_filter", work_dir)
     backfill = Backfill(data_dir, work)
-    backfill.run(route_feed(backfill.stream("review_feed"), inputs.lexicon, inputs.model_store.current(), work))
+    backfill.run(route_feed(backfill.stream("review_feed"), inputs.lexicon, inputs.model, work), state_partitions)
     both = routed_posts(work, FLAGGED).unionByName(routed_posts(work, KEPT))
     return both.select("post_id", "p_fake", "predicted_label")
 
 
 def daily_flags(folder: Folder) -> IncrementalTable:
-    return IncrementalTable(folder, _DAILY_FLAGS_SCHEMA, _combine(["hotel", "posted_day"], F.sum))
+    return IncrementalTable(folder, _DAILY_FLAGS_SCHEMA, _add_up(["hotel", "posted_day"]))
 
 
 def count_daily_flags(feed: DataFrame, lexicon: Lexicon, model: TermModel, days: IncrementalTable) -> StreamJob:
@@ -89,7 +81,7 @@ def count_daily_flags(feed: DataFrame, lexicon: Lexicon, model: TermModel, days:
             .groupBy("hotel", "posted_day")
             .agg(
                 F.count("*").alias("n_posts"),
-                F.count_if(is_flagged()).alias("n_flagged"),
+                F.count_if(model.flags()).alias("n_flagged"),
                 F.sum("p_fake").alias("sum_p_fake"),
             )
         )
@@ -99,53 +91,50 @@ def count_daily_flags(feed: DataFrame, lexicon: Lexicon, model: TermModel, days:
     return store_first_arrivals(dated.where("posted_day IS NOT NULL"), "post_id", days.folder, store)
 
 
-def stream_hotel_daily_flags(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_hotel_daily_flags(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Keep running daily counts of flagged posts per hotel, to show bursts of fake reviews."""
-    inputs, work = Inputs(spark, data_dir), work_folder(spark, "stream_daily_flags", work_dir)
+    inputs, work = Inputs(spark, data_dir, work_dir), work_folder(spark, "stream_daily_flags", work_dir)
     days, backfill = daily_flags(work / "daily_flags"), Backfill(data_dir, work)
-    backfill.run(count_daily_flags(backfill.stream("review_feed"), inputs.lexicon, inputs.model_store.current(), days))
+    feed = backfill.stream("review_feed")
+    backfill.run(count_daily_flags(feed, inputs.lexicon, inputs.model, days), state_partitions)
     return days.read().selectExpr("hotel", "posted_day", "n_posts", "n_flagged", "sum_p_fake / n_posts AS mean_p_fake")
 
 
 class LiveConfusion:
     """Daily confusion counts that follow the verdicts, whichever of post and verdict comes first.
 
-    A stream-stream join cannot take back a row when a newer verdict arrives. So a narrow table keeps
+    A stream-stream join cannot take back a row when a newer verdict arrives. So the stream's state keeps
     what is known about each post, and every batch books the difference that it makes to the counts.
+    A batch looks up its own posts only, however late they are and however long the stream has run.
     """
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self._facts = IncrementalTable(folder / "post_facts", _POST_FACTS_SCHEMA, _combine(["post_id"], F.max))
-        self._counts = IncrementalTable(folder / "counts", _CONFUSION_SCHEMA, _combine(["received_day"], F.sum))
+        self._counts = IncrementalTable(folder / "counts", _CONFUSION_SCHEMA, _add_up(["received_day"]))
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
     def follow(self, feed: DataFrame, verdicts: DataFrame, lexicon: Lexicon, model: TermModel) -> StreamJob:
-        def store(events: DataFrame, number: int) -> bool:
-            arrived = events.where("received_day IS NOT NULL").select("post_id", "review", "received_day")
-            scored = model.score(distinct_posts(arrived), lexicon)
-            flags = scored.select("post_id", "received_day", is_flagged().alias("flagged"))
-            is_new = self._facts.add(number, flags.unionByName(verdict_times(events), allowMissingColumns=True))
-            known, news = self._facts.read(number - 1), self._facts.increments(number, number)
-            self._counts.add(number, _count_changes(known, news))
-            return is_new
-
-        posts = feed.selectExpr("post_id", "review", "date(received_at) AS received_day")
-        return store_batches(posts.unionByName(verdicts, allowMissingColumns=True), self._folder, store)
-
-
-def _count_changes(known: DataFrame, news: DataFrame) -> DataFrame:
-    """Take the posts in `news` out of the cells where they were counted, and put them where they now belong."""
-    # Where keys grow with time, this range lets the scan skip all posts older than the batch's oldest.
-    lowest, highest = news.agg(F.min("post_id"), F.max("post_id")).first()
-    nearby = known.where(F.col("post_id").between(F.lit(lowest), F.lit(highest)))
-    before = nearby.join(broadcast_if_small(news.select("post_id")), "post_id", "left_semi")
-    sides = before.selectExpr("*", "explode(array(-1, 1)) AS sign").unionByName(news.selectExpr("*", "1 AS sign"))
-    posts = sides.groupBy("post_id", "sign").agg(*(F.max(fact).alias(fact) for fact in _POST_FACTS))
+        scored = model.score(feed.selectExpr("post_id", "review", "unix_date(date(received_at)) AS day"), lexicon)
+        posts = scored.select("post_id", "day", model.flags().alias("flagged"))
+        moment = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', labelled_at)")
+        moments = (F.when(F.col("label") == label, moment).alias(f"{label}_at") for label in LABELS)
+        facts = posts.unionByName(verdicts.where(is_labelled()).select("post_id", *moments), allowMissingColumns=True)
+
+        def store(changes: DataFrame, number: int) -> bool:
+            return self._counts.add(number, _count_changes(changes))
+
+        return store_batches(changing_maxima(facts, "post_id"), self._folder, store)
+
+
+def _count_changes(changes: DataFrame) -> DataFrame:
+    """Take changed posts out of the cells where they were counted, and put them where they now belong."""
+    posts = changes.withColumn("received_day", F.date_from_unix_date(F.col("day").cast("int")))
     label = standing_verdict(F.col("fake_at"), F.col("real_at"))
-    cells = outcomes(label == FAKE, F.col("flagged"))
+    cells = outcomes(label == FAKE, F.col("flagged") == 1)
     return (
         posts.where(F.col("received_day").isNotNull() & label.isNotNull())
         .groupBy("received_day")
@@ -153,10 +142,12 @@ def _count_changes(known: DataFrame, news: DataFrame) -> DataFrame:
     )
 
 
-def stream_live_confusion(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_live_confusion(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Match arriving posts with arriving verdicts, and keep the model's daily confusion counts up to date."""
-    inputs, work = Inputs(spark, data_dir), work_folder(spark, "stream_confusion", work_dir)
+    inputs, work = Inputs(spark, data_dir, work_dir), work_folder(spark, "stream_confusion", work_dir)
     confusion, backfill = LiveConfusion(work / "confusion"), Backfill(data_dir, work)
     feed, verdicts = backfill.stream("review_feed"), backfill.stream("feed_labels")
-    backfill.run(confusion.follow(feed, verdicts, inputs.lexicon, inputs.model_store.current()))
+    backfill.run(confusion.follow(feed, verdicts, inputs.lexicon, inputs.model), state_partitions)
     return confusion.read()

@@ -106,16 +106,15 @@ def store_first_arrivals(
     """Like `store_batches` for a stream in which rows with equal keys are copies; `store` gets each once.
 
     A streaming `dropDuplicates` would send all copies of a row to one task. Aggregations combine them
-    before the shuffle, so two take its place: one over the keys alone remembers in which batches they
-    came, and one inside the batch merges that finding with the row.
+    before the shuffle, so two take its place: the stream's state counts each key's deliveries so far, and the
+    batch counts its own. A key is new if the two agree.
     """
-    # All rows of a batch see the same current_timestamp(), also when the batch is repeated.
-    sightings = stream.select(key, F.current_timestamp().alias("batch_time"))
-    findings = sightings.groupBy(key).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    both = stream.unionByName(findings, allowMissingColumns=True)
-    values = [F.first(name, ignorenulls=True).alias(name) for name in both.columns if name != key]
+    so_far = stream.groupBy(key).agg(F.count("*").alias("n_so_far"))
+    both = stream.unionByName(so_far, allowMissingColumns=True)
+    values = [F.first(name, ignorenulls=True).alias(name) for name in stream.columns if name != key]
+    is_new = F.expr("count_if(n_so_far IS NULL) = max(n_so_far) AS is_new")
 
     def store_new(batch: DataFrame, number: int) -> bool:
-        return store(batch.groupBy(key).agg(*values).where("is_new").drop("is_new"), number)
+        return store(batch.groupBy(key).agg(*values, is_new).where("is_new").drop("is_new"), number)
 
     return store_batches(both, folder, store_new)

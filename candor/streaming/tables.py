@@ -77,10 +77,14 @@ def count_terms(feed: DataFrame, lexicon: Lexicon, stats: IncrementalTable) -> S
 
 
 def stream_term_stats(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, size: int = VOCABULARY_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    size: int = VOCABULARY_SIZE,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the vocabulary and its inverse document frequencies current while posts arrive."""
     work = work_folder(spark, "stream_term_stats", work_dir)
     stats, backfill = running_term_stats(work / "term_stats"), Backfill(data_dir, work)
-    backfill.run(count_terms(backfill.stream("review_feed"), Inputs(spark, data_dir).lexicon, stats))
+    backfill.run(count_terms(backfill.stream("review_feed"), Inputs(spark, data_dir).lexicon, stats), state_partitions)
     return weighted_vocabulary(stats.read(), size).select("term_index", "term", "n_occurrences", "doc_freq", "idf")

@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from candor.cluster import session_settings
 from candor.functions.sampling import no_split
-from candor.operators.classifier import Settings, TrainingSet
+from candor.operators.classifier import Classifier, Settings, TrainingSet
 from candor.operators.lexicon import Lexicon
 from candor.plans.inputs import Inputs
 from candor.storage import Folder
 from candor.streaming import moderation, moderation_sql, tables, tables_sql
 from candor.streaming.backfill import Backfill
-from candor.streaming.runner import StreamJob, watch_tree
+from candor.streaming.runner import StreamJob, watch_table, watch_tree
 from tests.datasets import AWKWARD, arrow_table, at, write_tables
 from tests.helpers import assert_same_table, run_sql, tuples
 
@@ -24,7 +25,7 @@ STREAMS = [
     (tables.stream_term_stats, tables_sql.FEED_VOCABULARY, "increments/v000002"),
     (moderation.stream_filter_feed, moderation_sql.ROUTED_POSTS, "flagged/v000002"),
     (moderation.stream_hotel_daily_flags, moderation_sql.DAILY_FLAGS, "increments/v000002"),
-    (moderation.stream_live_confusion, moderation_sql.DAILY_CONFUSION, "post_facts/increments/v000002"),
+    (moderation.stream_live_confusion, moderation_sql.DAILY_CONFUSION, "counts/increments/v000002"),
 ]
 
 
@@ -49,6 +50,49 @@ def test_crash_between_write_and_commit(spark, awkward_dir, reversed_dir, folder
     assert spark.streams.active == []
 
 
+@pytest.mark.parametrize("sink_log_written", [False, True])
+def test_file_ingest_resumes_after_a_crash_in_a_batch(spark, awkward_dir, folder, monkeypatch, sink_log_written):
+    catch_up = StreamJob.catch_up
+    unwritten = ["checkpoint/commits"] if sink_log_written else ["checkpoint/commits", "reviews/_spark_metadata"]
+
+    def crash_in_second_batch(job: StreamJob, *arguments) -> None:
+        """Leave the batch's data files behind without the log entries that a crash would have prevented."""
+        catch_up(job, *arguments)
+        if Path(folder.path, "checkpoint/commits/1").exists():
+            for entry in [entry for log in unwritten for entry in Path(folder.path, log).glob("*1*")]:
+                entry.unlink()
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StreamJob, "catch_up", crash_in_second_batch)
+        tables.incremental_file_ingest(spark, awkward_dir, folder.path)
+    resumed = tables.incremental_file_ingest(spark, awkward_dir, folder.path)
+    assert_same_table(resumed, run_sql(awkward_dir, tables_sql.INGESTED_REVIEWS))
+
+
+@pytest.mark.parametrize(("asked", "expected"), [(None, 7), (4, 4)])
+def test_a_stream_on_a_tiny_archive_keeps_the_partitions_it_is_given(spark, awkward_dir, folder, asked, expected):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        moderation.stream_filter_feed(spark, awkward_dir, folder.path, state_partitions=asked)
+    assert len((folder / "checkpoint/state/0").names()) == expected
+
+
+def test_a_very_late_verdict_touches_only_the_state_near_its_post(spark, folder, tmp_path):
+    posts = [(key, "luxury", None, None, None, None, at("2024-01-01")) for key in range(0, 300_000, 100)]
+    inputs = Inputs(spark, write_tables(tmp_path / "data", AWKWARD | {"review_feed": posts, "feed_labels": []}))
+    assert moderation.stream_live_confusion(spark, inputs.data_dir, folder.path).count() == 0
+
+    verdicts = [(posts[0][0], "real", at("2024-06-01")), (posts[-1][0], "fake", at("2024-06-01"))]
+    pq.write_table(arrow_table("feed_labels", verdicts), Path(folder.path, "inbox/feed_labels/late.parquet"))
+    confusion = moderation.LiveConfusion(folder / "confusion")
+    streams = (watch_table(folder / "inbox" / table, table) for table in ("review_feed", "feed_labels"))
+    query = confusion.follow(*streams, inputs.lexicon, inputs.model).start(availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (query.lastProgress.numInputRows, state.numRowsUpdated) == (2, 2) and state.numRowsTotal > 250
+    assert tuples(confusion.read().drop("received_day")) == [(1, 1, 0, 0)]
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,9 @@ from candor.streaming import tables as stream_tables
 
 _BATCH_MODULES = (corpus, bronze, audits, text, vocabulary, features, training, experiments, moderation, quality)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: getattr(module, name)
     for module in (*_BATCH_MODULES, stream_tables, stream_moderation)
     for name in module.__all__
@@ -41,10 +43,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
             _add_option(parser, setting, value)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="candor", description="Tell fabricated reviews from real ones.")
+def build_parser(jobs: Jobs = JOBS, program: str = "candor") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on a folder of input tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -56,15 +58,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "candor") -> None:
+    arguments = vars(build_parser(jobs, program).parse_args(argv))
     name, output, local_cores = (arguments.pop(key) for key in ("job", "output", "local_cores"))
-    if "settings" in inspect.signature(JOBS[name]).parameters:
+    if "settings" in inspect.signature(jobs[name]).parameters:
         arguments["settings"] = Settings(**{field.name: arguments.pop(field.name) for field in fields(Settings)})
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("candor").setLevel(logging.INFO)
 
-    result = JOBS[name](build_session(f"candor {name}", local_cores), **arguments)
+    result = jobs[name](build_session(f"{program} {name}", local_cores), **arguments)
     if output:
         result.write.parquet(output)
     else:

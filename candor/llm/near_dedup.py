@@ -140,7 +140,8 @@ def _link_representatives(corpus: DataFrame, sketches: DataFrame, similarity: Si
     """One link from each representative that has near copies to the first document of its component."""
     holders = materialize(_shared_half_keys(sketches))
     members = materialize(_fill_buckets(holders))
-    suspects = materialize(corpus.join(broadcast_dictionary(holders.select("doc_id")), "doc_id", "left_semi"))
+    of_holders = corpus.join(broadcast_dictionary(holders.select("doc_id")), "doc_id", "left_semi")
+    suspects = materialize(of_holders.dropDuplicates(["doc_id"]))
 
     to_first = members.where("first < doc_id").select(F.col("first").alias("low"), F.col("doc_id").alias("high"))
     stars = connect(_confirm(to_first, suspects, similarity))

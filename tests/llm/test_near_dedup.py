@@ -111,6 +111,14 @@ def test_the_first_of_a_group_stays_once_with_its_columns(spark):
     assert tuples(kept) == tuples(docs.where("doc_id in (-3, 4, 5)").distinct())
 
 
+def test_rows_that_are_repeated_very_often_are_compared_once(spark, monkeypatch):
+    confirm, n_texts, text = near_dedup._confirm, [], prose(0, 200)
+    monkeypatch.setattr(near_dedup, "_confirm", lambda *given: n_texts.append(given[1].count()) or confirm(*given))
+    found = find_near_copies(documents(spark, [(1, text), (2, edited(text, 1, 0))] * 500))
+    assert tuples(found.groupBy("doc_id", "component_id").count()) == [(1, 1, 500), (2, 1, 500)]
+    assert n_texts == [2]
+
+
 def test_half_keys_agree_as_often_as_the_banding_promises():
     random, banding, met = np.random.default_rng(0), Banding(n_half_keys=6), 0
     for _ in range(4000):

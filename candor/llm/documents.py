@@ -29,7 +29,8 @@ def texts(docs: DataFrame, *more: str) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = identified(docs).select(F.col("doc_id").cast("bigint"), text.alias("text"), *more)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, "doc_id") if input_bytes(rows) < cores * _SMALLEST_SPLIT else rows
+    is_tiny = not rows.isStreaming and input_bytes(rows) < cores * _SMALLEST_SPLIT
+    return rows.repartition(cores, "doc_id") if is_tiny else rows
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

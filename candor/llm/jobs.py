@@ -24,6 +24,19 @@ from candor.llm.toxicity import train_toxicity_model
 from candor.sources.tables import table_path
 from candor.storage import work_folder
 
+__all__ = [
+    "quality_report",
+    "toxicity_scores",
+    "personal_data_scan",
+    "secret_scan",
+    "exact_copies",
+    "near_copies",
+    "repeated_passages",
+    "source_mix",
+    "sentence_pieces",
+    "export_token_files",
+]
+
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
@@ -35,23 +48,13 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def export_token_files(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    tokenizer_file: str | None = None,
-    end_id: int = END_ID,
-) -> DataFrame:
-    """Write all documents as token files, and read back each one's position, size and checksum."""
-    folder = work_folder(spark, "export_token_files", work_dir) / "token_files"
-    tokenizer_file = tokenizer_file or tokenizer_path(BYTE_PAIR_TOKENIZER)
-    return with_checksums(TokenFiles.write(read_documents(spark, data_dir), folder, tokenizer_file, end_id).documents())
-
-
-def secret_report(docs: DataFrame, labelled_findings: DataFrame, path: str = "source") -> DataFrame:
-    """Train on labelled findings, and score every candidate in the documents. Values are reported as digests only."""
-    findings = SecretScanner.train(labelled_findings, learn_dictionary(docs)).scan(docs, path)
-    return findings.select("doc_id", "start", "stop", F.sha2("value", 256).alias("value_sha256"), "score", "is_secret")
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and say whether it fails the two base rules and whether the cascade keeps it."""
+    docs = read_documents(spark, data_dir)
+    measured = {name: F.col(name) for name in REPORTED_MEASURES}
+    base_failed = reduce(or_, (rule.rejects(measured) for rule in BASE_RULES))
+    verdicts = {"base_failed": base_failed, "kept": F.col("rejected_by").isNull()}
+    return Cascade.plan(docs).judge(docs).withColumns(verdicts).drop("rejected_by")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +83,24 @@ def personal_data_report(docs: DataFrame, labelled_spans: DataFrame) -> DataFram
     )
 
 
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, with a tagger trained on the table `labelled_spans`."""
+    labelled = spark.read.parquet(table_path(data_dir, "labelled_spans"))
+    return personal_data_report(read_documents(spark, data_dir), labelled)
+
+
+def secret_report(docs: DataFrame, labelled_findings: DataFrame, path: str = "source") -> DataFrame:
+    """Train on labelled findings, and score every candidate in the documents. Values are reported as digests only."""
+    findings = SecretScanner.train(labelled_findings, learn_dictionary(docs)).scan(docs, path)
+    return findings.select("doc_id", "start", "stop", F.sha2("value", 256).alias("value_sha256"), "score", "is_secret")
+
+
+def secret_scan(spark: SparkSession, data_dir: str, path: str = "source") -> DataFrame:
+    """Score every possible credential in the documents, with a forest trained on the table `labelled_findings`."""
+    labelled = spark.read.parquet(table_path(data_dir, "labelled_findings"))
+    return secret_report(read_documents(spark, data_dir), labelled, path)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are equal but for white space, and name the one of each group that stays."""
     return find_exact_copies(read_documents(spark, data_dir))
@@ -90,15 +111,6 @@ def near_copies(spark: SparkSession, data_dir: str, shingle_words: int = 2, min_
     return find_near_copies(read_documents(spark, data_dir), Similarity(shingle_words, min_percent))
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document, and say whether it fails the two base rules and whether the cascade keeps it."""
-    docs = read_documents(spark, data_dir)
-    measured = {name: F.col(name) for name in REPORTED_MEASURES}
-    base_failed = reduce(or_, (rule.rejects(measured) for rule in BASE_RULES))
-    verdicts = {"base_failed": base_failed, "kept": F.col("rejected_by").isNull()}
-    return Cascade.plan(docs).judge(docs).withColumns(verdicts).drop("rejected_by")
-
-
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
     """Cut out what earlier documents already hold; report how much that was, and a digest of what is left."""
     return remove_repeats(read_documents(spark, data_dir), window).select(
@@ -120,3 +132,16 @@ def sentence_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     """Encode every document as SentencePiece ids, and check that decoding them gives its text back."""
     model = PieceModel.load(model_file or tokenizer_path(PIECE_MODEL))
     return encode_documents(read_documents(spark, data_dir), model, verify=True)
+
+
+def export_token_files(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    tokenizer_file: str | None = None,
+    end_id: int = END_ID,
+) -> DataFrame:
+    """Write all documents as token files, and read back each one's position, size and checksum."""
+    folder = work_folder(spark, "export_token_files", work_dir) / "token_files"
+    tokenizer_file = tokenizer_file or tokenizer_path(BYTE_PAIR_TOKENIZER)
+    return with_checksums(TokenFiles.write(read_documents(spark, data_dir), folder, tokenizer_file, end_id).documents())

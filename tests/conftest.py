@@ -1,23 +1,15 @@
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
 from candor.plans.inputs import Inputs
 from candor.session import build_session
 from candor.storage import Folder
-from tests.datasets import AWKWARD, write_tables
+from tests.datasets import AWKWARD, folder_named_by, write_tables
 
 pytest.register_assert_rewrite("tests.helpers")
 
 
-def folder_named_by(variable: str) -> Path:
-    """The folder in an environment variable; a test that needs it is skipped if the variable is not set."""
-    return Path(os.environ.get(variable) or pytest.skip(f"{variable} is not set"))
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

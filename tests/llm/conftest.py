@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from candor.llm.jobs import PIECE_MODEL, tokenizer_path
+from candor.llm.jobs import PIECE_MODEL
 from candor.llm.sentence_pieces import PieceModel
+from tests.datasets import folder_named_by
 
 
 @pytest.fixture(scope="session")
@@ -14,5 +17,10 @@ def sample_texts(medium_dir) -> dict[int, str]:
 
 
 @pytest.fixture(scope="session")
-def piece_model() -> PieceModel:
-    return PieceModel.load(tokenizer_path(PIECE_MODEL))
+def tokenizer_dir() -> Path:
+    return folder_named_by("TOKENIZER_DIR")
+
+
+@pytest.fixture(scope="session")
+def piece_model(tokenizer_dir) -> PieceModel:
+    return PieceModel.load(tokenizer_dir / PIECE_MODEL)

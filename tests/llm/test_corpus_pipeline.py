@@ -48,6 +48,7 @@ def test_each_stage_works_on_what_the_one_before_kept_and_a_rerun_resumes(spark,
     ],
     ids=[name for name, _ in corpus_pipeline.STAGES],
 )
+@pytest.mark.usefixtures("tokenizer_dir")
 def test_stage_takes_odd_rows_and_empty_tables(spark, stage, kept):
     rows = [*enumerate(ODD_TEXTS), (20, prose(20)), (20, prose(20)), (None, prose(21))]
     result = stage(spark, with_clashing_columns(documents(spark, rows)), "unused")

@@ -27,12 +27,14 @@ SHORTEST_WORD, LONGEST_WORD = 4, 12
 CONTEXT_CHARACTERS = 48
 
 _ASSIGNMENT = r"""[:=]>?[ \t]{0,4}["']?"""
+# How the keys of well-known services and web tokens begin.
+_KNOWN_PREFIX = "AIza|AKIA|ASIA|eyJ|gh[opsu]_|github_pat_|glpat-|[rs]k_live_|sk-|xox[abps]-"
 _CANDIDATE = "|".join(
     (
-        # The body of a private key, a value that is assigned to something, and a long token with a digit.
+        # A private key, a value that is assigned to something, and a long token with a digit or a known prefix.
         r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,24}PRIVATE KEY-----",
         _ASSIGNMENT + r"""(?!//|-----)[^\s"'`,;<>()\[\]{}]{6,}+""",
-        r"(?<![\w+/.-])(?=[\w+/.-]{16})(?=[A-Za-z_+/.-]*+\d)[\w+/.-]*[\w+/]={0,2}",
+        rf"(?<![\w+/.-])(?=[\w+/.-]{{16}})(?=[A-Za-z_+/.-]*+\d|{_KNOWN_PREFIX})[\w+/.-]*[\w+/]={{0,2}}",
     )
 )
 
@@ -52,8 +54,6 @@ _PLACEHOLDER_WORDS = (
     "access change config default dummy enter environ example goes here insert none null password placeholder "
     "redacted replace sample secret settings string test this token user value your"
 ).split()
-# How the keys of well-known services, web tokens and private keys begin.
-_KNOWN_PREFIX = r"^(AIza|AKIA|ASIA|eyJ|gh[opsu]_|github_pat_|glpat-|[rs]k_live_|sk-|xox[abps]-|-----BEGIN)"
 _ALPHANUMERICS = string.ascii_lowercase + string.ascii_uppercase + string.digits
 
 
@@ -137,7 +137,7 @@ def _features() -> dict[str, Column]:
         "repeats": F.size(F.filter(steps, lambda step: step == 0)) / length,
         "successors": F.size(F.filter(steps, lambda step: step == 1)) / length,
         "dictionary_coverage": F.col("n_covered") / length,
-        "known_prefix": value.rlike(_KNOWN_PREFIX),
+        "known_prefix": value.rlike(f"^({_KNOWN_PREFIX}|-----BEGIN)"),
         "assigned": F.col("before").rlike(f"{_ASSIGNMENT}$"),
         **{f"after_{kind}": words("before").rlike(f"(^| )({names})$") for kind, names in _NEIGHBOURS.items()},
         **{f"near_{kind}": F.regexp_count(nearby, F.lit(rf"\b({names})\b")) for kind, names in _NEIGHBOURS.items()},

@@ -54,3 +54,10 @@ def test_stage_takes_odd_rows_and_empty_tables(spark, stage, kept):
     result = stage(spark, with_clashing_columns(documents(spark, rows)), "unused")
     assert sorted(row.doc_id for row in result.collect()) == kept
     assert stage(spark, numbered(spark, []), "unused").count() == 0
+
+
+@pytest.mark.usefixtures("tokenizer_dir")
+def test_a_corpus_of_nothing_but_junk_ends_empty(spark, folder):
+    (folder / "documents.parquet").write(documents(spark, JUNK))
+    encoded = corpus_pipeline.run(spark, folder.path)
+    assert (encoded.columns, encoded.count()) == (["doc_id", "token_ids", "n_tokens", "round_trip"], 0)

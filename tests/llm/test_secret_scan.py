@@ -48,8 +48,8 @@ def scanner(spark) -> SecretScanner:
 def test_candidates_of_every_form_are_found_at_their_offsets(spark):
     key_block = "-----BEGIN TEST PRIVATE KEY-----\nbm90IGEga2V5\n-----END TEST PRIVATE KEY-----"
     values = [VALUE, "hunter-two", "s3cr3t!pw", "pass-word@db.example.org/main", f"eyJ0.{VALUE}.c2ln", key_block]
-    values.append("Zm9v1" * 4 + "==")
-    text = '{} é🙂 password: {} "pw"=>\'{}\', https://user:{} Bearer {}. key: {} plain words onlylettersbutverylong {}'
+    values += ["Zm9v1" * 4 + "==", "ghp_" + "madeUp" * 3]
+    text = '{} é🙂 password: {} "pw"=>\'{}\', https://user:{} Bearer {}. key: {} onlylettersbutverylong {} {}'
     text = text.format(*values)
     found = sorted(find_candidates(numbered(spark, [text])).collect(), key=lambda row: row.start)
     assert [row.value for row in found] == [text[row.start : row.stop] for row in found] == values

@@ -5,7 +5,7 @@
    first, so that most documents never get a table key.
 3. Every member of a bucket is compared, on full sets, with the bucket's first member alone. A group of
    near copies of any size is connected by work in proportion to that size.
-4. A bucket whose members are now in one component holds nothing more to find. The members of the other
+4. A bucket whose members are now in one component holds nothing more to find. The components in the other
    buckets go through an exact similarity join, which looks only for links between different components.
 
 No bucket is capped or skipped. Counts are combined before they are shuffled, and joins can split hot keys.
@@ -83,12 +83,12 @@ def _with_component(rows: DataFrame, stars: DataFrame, node: str = "doc_id") ->
     return labelled.select(*rows.columns, F.coalesce("low", node).alias("component_id"))
 
 
-def _unsettled_members(members: DataFrame, stars: DataFrame) -> DataFrame:
-    """The documents that share a bucket with another component, unless they are its only two members."""
+def _unsettled_components(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """The components that share a bucket with another one, unless that bucket has only two members."""
     labelled = _with_component(members.where("n_members > 2").select("doc_id", "bucket"), stars)
-    is_mixed = F.min("component_id") != F.max("component_id")
-    mixed = summarize(labelled, "bucket", is_mixed.alias("is_mixed")).where("is_mixed")
-    return labelled.join(mixed, "bucket", "left_semi").select("doc_id", "component_id").distinct()
+    shares = labelled.select("bucket", "component_id").distinct()
+    mixed = summarize(shares, "bucket", F.count("*").alias("n_components")).where("n_components > 1")
+    return summarize(shares.join(mixed, "bucket", "left_semi"), "component_id")
 
 
 def _rarest_shingles(corpus: DataFrame, similarity: Similarity) -> DataFrame:
@@ -146,7 +146,9 @@ def _link_representatives(corpus: DataFrame, sketches: DataFrame, similarity: Si
     to_first = members.where("first < doc_id").select(F.col("first").alias("low"), F.col("doc_id").alias("high"))
     stars = connect(_confirm(to_first, suspects, similarity))
 
-    unsettled = materialize(suspects.join(_unsettled_members(members, stars), "doc_id"))
+    labelled = _with_component(holders.select("doc_id"), stars)
+    in_doubt = labelled.join(_unsettled_components(members, stars), "component_id", "left_semi")
+    unsettled = materialize(suspects.join(in_doubt, "doc_id"))
     if unsettled.isEmpty():
         return stars
     pairs = _pairs_across_components(materialize(_rarest_shingles(unsettled, similarity)), similarity)

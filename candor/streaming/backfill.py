@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candor.cluster import map_concurrently
 from candor.sources.tables import read_table
 from candor.storage import Folder
-from candor.streaming.runner import StreamJob, watch_table
+from candor.streaming.runner import StreamJob, watch_input, watch_table
 
 DELIVERIES = 3
 
@@ -18,11 +18,15 @@ class Backfill:
 
     The inbox of a table is `<work>/inbox/<table>`. Files put there afterwards are picked up by the
     next run, so the same folder and checkpoint carry on with live data.
+
+    With `in_place` nothing is copied: the job reads the input tables themselves, and the files added to them
+    later. A checkpoint belongs to one of the two ways for good.
     """
 
-    def __init__(self, data_dir: str, work: Folder, deliveries: int = DELIVERIES):
+    def __init__(self, data_dir: str, work: Folder, in_place: bool = False, deliveries: int = DELIVERIES):
         self._data_dir = data_dir
         self._work = work
+        self._in_place = in_place
         self._deliveries = deliveries
         self._tables: list[str] = []
 
@@ -31,24 +35,32 @@ class Backfill:
 
     def stream(self, table: str) -> DataFrame:
         self._tables.append(table)
-        return watch_table(self.inbox(table), table)
+        mark = self._work / "reads_in_place"
+        if (self.inbox(table) if self._in_place else mark).exists():
+            raise ValueError(f"{self._work.path} was begun with in_place={not self._in_place}; rows would count twice")
+        if not self._in_place:
+            return watch_table(self.inbox(table), table)
+        mark.create()
+        return watch_input(self._work.spark, self._data_dir, table)
 
     def run(self, job: StreamJob, state_partitions: int | None = None) -> None:
         """Make one delivery at a time; after each, resume the job from its checkpoint until it has caught up.
 
         The first run fixes the number of `state_partitions`, by default at the session's shuffle partitions.
         """
-        spark, done = self._work.spark, self._work / "backfilled"
-        if done.exists():
-            job.catch_up()
+        done = self._work / "backfilled"
+        tables = [] if self._in_place else [table for table in self._tables if not (done / table).exists()]
+        if not tables:
+            job.catch_up(state_partitions)
             return
         with self._work.staging() as staged:
-            map_concurrently(spark, lambda table: (staged / table).write(self._cut(table), ["delivery"]), self._tables)
+            map_concurrently(done.spark, lambda table: (staged / table).write(self._cut(table), ["delivery"]), tables)
             for number in range(self._deliveries):
-                for table in self._tables:
+                for table in tables:
                     (staged / table / f"delivery={number}").hand_over(self.inbox(table) / f"backfill-{number}")
                 job.catch_up(state_partitions)
-        done.create()
+        for table in tables:
+            (done / table).create()
 
     def _cut(self, table: str) -> DataFrame:
         """Number the rows' `delivery` by their place in their file, which keeps late rows late."""

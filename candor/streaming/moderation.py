@@ -50,7 +50,7 @@ def route_feed(feed: DataFrame, lexicon: Lexicon, model: TermModel, folder: Fold
                 (staged / f"route={route}").hand_over(Versions(folder / route).at(number))
         return True
 
-    return store_first_arrivals(feed.select("post_id", "review"), "post_id", folder, store)
+    return store_first_arrivals(feed.select("post_id", "review"), "post_id", folder / "routing", store)
 
 
 def routed_posts(folder: Folder, route: str) -> DataFrame:
@@ -58,11 +58,15 @@ def routed_posts(folder: Folder, route: str) -> DataFrame:
 
 
 def stream_filter_feed(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    state_partitions: int | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Score posts as they arrive and route each, exactly once, to the flagged or the kept output."""
     inputs, work = Inputs(spark, data_dir, work_dir), work_folder(spark, "stream_filter", work_dir)
-    backfill = Backfill(data_dir, work)
+    backfill = Backfill(data_dir, work, in_place)
     backfill.run(route_feed(backfill.stream("review_feed"), inputs.lexicon, inputs.model, work), state_partitions)
     both = routed_posts(work, FLAGGED).unionByName(routed_posts(work, KEPT))
     return both.select("post_id", "p_fake", "predicted_label")
@@ -92,11 +96,15 @@ def count_daily_flags(feed: DataFrame, lexicon: Lexicon, model: TermModel, days:
 
 
 def stream_hotel_daily_flags(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    state_partitions: int | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Keep running daily counts of flagged posts per hotel, to show bursts of fake reviews."""
     inputs, work = Inputs(spark, data_dir, work_dir), work_folder(spark, "stream_daily_flags", work_dir)
-    days, backfill = daily_flags(work / "daily_flags"), Backfill(data_dir, work)
+    days, backfill = daily_flags(work / "daily_flags"), Backfill(data_dir, work, in_place)
     feed = backfill.stream("review_feed")
     backfill.run(count_daily_flags(feed, inputs.lexicon, inputs.model, days), state_partitions)
     return days.read().selectExpr("hotel", "posted_day", "n_posts", "n_flagged", "sum_p_fake / n_posts AS mean_p_fake")
@@ -143,11 +151,15 @@ def _count_changes(changes: DataFrame) -> DataFrame:
 
 
 def stream_live_confusion(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    state_partitions: int | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Match arriving posts with arriving verdicts, and keep the model's daily confusion counts up to date."""
     inputs, work = Inputs(spark, data_dir, work_dir), work_folder(spark, "stream_confusion", work_dir)
-    confusion, backfill = LiveConfusion(work / "confusion"), Backfill(data_dir, work)
+    confusion, backfill = LiveConfusion(work / "confusion"), Backfill(data_dir, work, in_place)
     feed, verdicts = backfill.stream("review_feed"), backfill.stream("feed_labels")
     backfill.run(confusion.follow(feed, verdicts, inputs.lexicon, inputs.model), state_partitions)
     return confusion.read()

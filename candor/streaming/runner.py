@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candor.cluster import MEGABYTE, session_settings
 from candor.sources.file_tree import BINARY_FILE_SCHEMA, TREE_OPTIONS, decode_files
-from candor.sources.tables import SCHEMAS
+from candor.sources.tables import SCHEMAS, table_path
 from candor.storage import Folder
 
 # A backlog is worked off in batches of this many bytes for each core of the cluster.
@@ -79,6 +79,13 @@ def watch_table(inbox: Folder, table: str) -> DataFrame:
     return reader.parquet(inbox.create().path)
 
 
+def watch_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The stream of an input table's rows, read where they lie."""
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**_file_options(spark))
+    # Written as a pattern, the path may name a single file as well as a folder.
+    return reader.parquet(table_path(data_dir, f"{{{table}}}"))
+
+
 def watch_tree(root: Folder) -> DataFrame:
     """The stream of text files that arrive in a corpus tree, one row per file."""
     reader = root.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)

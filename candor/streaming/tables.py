@@ -33,7 +33,11 @@ def ingested_reviews(folder: Folder) -> DataFrame:
 
 
 def incremental_file_ingest(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, corpus_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    corpus_dir: str | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Load arriving review files into the review table exactly once, across stops and restarts.
 
@@ -43,7 +47,7 @@ def incremental_file_ingest(
     if corpus_dir:
         ingest_files(watch_tree(Folder(spark, corpus_dir)), work).catch_up()
     else:
-        backfill = Backfill(data_dir, work)
+        backfill = Backfill(data_dir, work, in_place)
         backfill.run(ingest_files(backfill.stream("corpus_files"), work))
     return ingested_reviews(work)
 
@@ -53,10 +57,12 @@ def merge_changes(changes: DataFrame, table: ReviewTable) -> StreamJob:
     return store_batches(changes, table.folder, table.merge)
 
 
-def stream_bronze_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_bronze_upsert(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, in_place: bool = False
+) -> DataFrame:
     """Apply a stream of late, repeated and out-of-order corrections to the stored review table."""
     work = work_folder(spark, "stream_upsert", work_dir)
-    table, backfill = ReviewTable(work / "reviews"), Backfill(data_dir, work)
+    table, backfill = ReviewTable(work / "reviews"), Backfill(data_dir, work, in_place)
     table.create(read_table(spark, data_dir, "reviews"))
     backfill.run(merge_changes(backfill.stream("review_changes"), table))
     return table.read()
@@ -82,9 +88,10 @@ def stream_term_stats(
     work_dir: str | None = None,
     size: int = VOCABULARY_SIZE,
     state_partitions: int | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Keep the vocabulary and its inverse document frequencies current while posts arrive."""
     work = work_folder(spark, "stream_term_stats", work_dir)
-    stats, backfill = running_term_stats(work / "term_stats"), Backfill(data_dir, work)
+    stats, backfill = running_term_stats(work / "term_stats"), Backfill(data_dir, work, in_place)
     backfill.run(count_terms(backfill.stream("review_feed"), Inputs(spark, data_dir).lexicon, stats), state_partitions)
     return weighted_vocabulary(stats.read(), size).select("term_index", "term", "n_occurrences", "doc_freq", "idf")

@@ -74,7 +74,29 @@ def test_file_ingest_resumes_after_a_crash_in_a_batch(spark, awkward_dir, folder
 def test_a_stream_on_a_tiny_archive_keeps_the_partitions_it_is_given(spark, awkward_dir, folder, asked, expected):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
         moderation.stream_filter_feed(spark, awkward_dir, folder.path, state_partitions=asked)
-    assert len((folder / "checkpoint/state/0").names()) == expected
+    assert len((folder / "routing/checkpoint/state/0").names()) == expected
+
+
+def test_a_stream_can_read_a_growing_input_table_in_place(spark, awkward_dir, folder, tmp_path):
+    feed, job = tmp_path / "review_feed.parquet", moderation.stream_live_confusion
+    for table in set(AWKWARD) - {"review_feed"}:
+        (tmp_path / f"{table}.parquet").symlink_to(f"{awkward_dir}/{table}.parquet")
+    feed.mkdir()
+    for half in range(2):
+        pq.write_table(arrow_table("review_feed", AWKWARD["review_feed"][half::2]), feed / f"part-{half}.parquet")
+        counts = job(spark, str(tmp_path), folder.path, in_place=True)
+    assert_same_table(counts, run_sql(awkward_dir, moderation_sql.DAILY_CONFUSION))
+    assert not (folder / "inbox").exists()
+    with pytest.raises(ValueError, match="in_place=True"):
+        job(spark, str(tmp_path), folder.path)
+
+
+def test_streams_that_share_a_work_folder_each_get_all_their_tables(spark, awkward_dir, folder):
+    moderation.stream_filter_feed(spark, awkward_dir, folder.path)
+    counts = moderation.stream_live_confusion(spark, awkward_dir, folder.path)
+    assert_same_table(counts, run_sql(awkward_dir, moderation_sql.DAILY_CONFUSION))
+    ingested = tables.incremental_file_ingest(spark, awkward_dir, folder.path)
+    assert_same_table(ingested, run_sql(awkward_dir, tables_sql.INGESTED_REVIEWS))
 
 
 def test_a_very_late_verdict_touches_only_the_state_near_its_post(spark, folder, tmp_path):

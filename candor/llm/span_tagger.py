@@ -85,18 +85,20 @@ def _run_lstms(weights: Weights, symbols: np.ndarray, trace: list | None = None)
     reads[0, :, :n_hidden], reads[:, :, -1] = 0, 1
 
     cell = np.zeros((2, n_hidden, n_windows), reads.dtype)
+    sums = np.empty((2, 4 * n_hidden, n_windows), reads.dtype)
+    gates = sums.reshape(2, 4, n_hidden, n_windows)
+    valves = gates[:, :3]
     for step in range(n_steps):
-        gates = (weights.gates @ reads[step]).reshape(2, 4, n_hidden, n_windows)
-        np.tanh(gates, out=gates)
+        np.tanh(np.matmul(weights.gates, reads[step], out=sums), out=sums)
         # (1 + tanh x) / 2 is a logistic function, so one call serves the three gates and the new content.
-        gates[:, :3] += 1
-        gates[:, :3] *= 0.5
+        valves += 1
+        valves *= 0.5
         before, cell = cell, gates[:, 1] * cell
         cell += gates[:, 0] * gates[:, 3]
         squashed = np.tanh(cell)
         np.multiply(gates[:, 2], squashed, out=reads[step + 1, :, :n_hidden])
         if trace is not None:
-            trace.append((gates, before, squashed))
+            trace.append((gates.copy(), before, squashed))
     return reads
 
 
@@ -167,15 +169,19 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
     )
 
 
-def _leaves_outside(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """For each window, whether its Viterbi path beats the one that stays outside."""
-    gains = np.repeat((transitions - transitions[_OUTSIDE, _OUTSIDE])[:, :, None], scores.shape[2], axis=2)
-    best = np.full(scores.shape[1:], -np.inf, scores.dtype)
-    best[_OUTSIDE] = 0
-    for step in scores:
-        best = (best[:, None] + gains).max(axis=0)
-        best += step - step[_OUTSIDE]
-    return (best + gains[:, _OUTSIDE]).max(axis=0) > 0
+def may_hold_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For each window, False only if its Viterbi path stays outside throughout.
+
+    This is the Viterbi recursion with all tags of spans as one state, whose moves cost as little as any of theirs.
+    """
+    gains, inside = transitions - transitions[_OUTSIDE, _OUTSIDE], slice(_OUTSIDE + 1, None)
+    best, going_on = (
+        (scores[:, inside] + moves[:, None]).max(axis=1) - scores[:, _OUTSIDE]
+        for moves in (gains[_OUTSIDE, inside], gains[inside, inside].max(axis=0))
+    )
+    for step in range(1, len(best)):
+        np.maximum(best[step], best[step - 1] + going_on[step], out=best[step])
+    return best.max(axis=0) + gains[inside, _OUTSIDE].max() > 0
 
 
 def best_tags(scores: np.ndarray, firsts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -269,9 +275,11 @@ class SpanTagger:
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text, in order.
 
-        Every window is first decoded by itself. Around those that hold a span, the scores of the cores are
+        The LSTMs read all windows. Around those whose own best path may hold a span, the scores of the cores are
         put end to end and decoded as one, so windows cannot disagree and a span may be longer than any of them.
         """
+        if not self.kinds:
+            return [[] for _ in texts]
         n_cores = np.array([-(-len(text) // CORE) for text in texts], np.int64)
         # Each text has a core of padding before it, so that no window sees two texts.
         origins = CORE * (np.cumsum(n_cores + 1) - n_cores)
@@ -301,11 +309,11 @@ class SpanTagger:
             yield batch, _tag_scores(self.weights, _run_lstms(self.weights, windows))
 
     def _scores_around_spans(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places and tag scores of all characters whose window, or one next to it, holds a span."""
+        """The places and tag scores of all characters whose window, or one next to it, may hold a span."""
         has_text = symbols[::CORE] != _PADDING
         has_span = np.zeros_like(has_text)
         for cores, scores in self._score_windows(symbols, np.flatnonzero(has_text)):
-            has_span[cores] = _leaves_outside(scores, self._transitions)
+            has_span[cores] = may_hold_span(scores, self._transitions)
 
         nearby = np.flatnonzero(has_text & (has_span | np.roll(has_span, 1) | np.roll(has_span, -1)))
         scores = np.empty((len(nearby), CORE, len(self.weights.transitions)), np.float32)

@@ -12,7 +12,17 @@ from hypothesis import strategies as st
 
 from candor.llm import jobs
 from candor.llm.personal_data import find_personal_data, pattern_spans, train_tagger
-from candor.llm.span_tagger import CORE, WINDOW, Span, SpanTagger, Training, Weights, best_tags, loss_and_gradients
+from candor.llm.span_tagger import (
+    CORE,
+    WINDOW,
+    Span,
+    SpanTagger,
+    Training,
+    Weights,
+    best_tags,
+    loss_and_gradients,
+    may_hold_span,
+)
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, with_clashing_columns
 
@@ -102,6 +112,14 @@ def test_viterbi_equals_trying_every_path():
     assert best_tags(scores, np.array(bounds[:-1]), transitions).tolist() == expected
 
 
+def test_no_window_whose_best_path_has_a_span_is_passed_over():
+    random = np.random.default_rng(0)
+    scores, transitions = random.normal(size=(8, 5, 2000)) + 4 * np.eye(5, 1), random.normal(size=(5, 5))
+    tags = best_tags(scores.transpose(2, 0, 1).reshape(-1, 5), np.arange(0, 8 * 2000, 8), transitions)
+    has_span, suspected = tags.reshape(2000, 8).any(axis=1), may_hold_span(scores, transitions)
+    assert has_span.any() and suspected[has_span].all() and not suspected.all()
+
+
 def test_tagger_finds_held_out_spans_exactly_in_texts_of_many_windows(tagger):
     contents, labels = zip(*(example(seed, 40) for seed in range(5000, 5020)), strict=True)
     found = {(at, span) for at, spans in enumerate(tagger.tag(contents)) for span in spans}

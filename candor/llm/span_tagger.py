@@ -184,6 +184,13 @@ def may_hold_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return best.max(axis=0) + gains[inside, _OUTSIDE].max() > 0
 
 
+def _well_formed(transitions: np.ndarray) -> np.ndarray:
+    """The transitions without those that continue a span which has not begun."""
+    tags = np.arange(len(transitions))
+    kinds, continues = (tags - 1) // 2, (tags != _OUTSIDE) & (tags % 2 == 0)
+    return np.where(continues & (kinds[:, None] != kinds), -np.inf, transitions)
+
+
 def best_tags(scores: np.ndarray, firsts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The Viterbi path through each stretch of `scores` (position, tag), from outside and back to it.
 
@@ -289,7 +296,7 @@ class SpanTagger:
 
         places, scores = self._scores_around_spans(symbols)
         is_first = np.diff(places, prepend=-2) > 1
-        tags = best_tags(scores, np.flatnonzero(is_first), self._transitions).astype(np.int64)
+        tags = best_tags(scores, np.flatnonzero(is_first), _well_formed(self._transitions)).astype(np.int64)
         kinds = (tags - 1) // 2
         begins = is_first | (tags % 2 == 1) | (np.diff(kinds, prepend=-1) != 0)
 

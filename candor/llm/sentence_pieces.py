@@ -107,7 +107,7 @@ class PieceModel:
         cuts = np.zeros(len(data), bool)
         if self._splits_at_spaces:
             cuts[1:] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
-        return self._cache.encode(data, offsets, cuts)
+        return self._cache.encode(data, offsets, cuts, self._encode_words)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         nothing = len(self._spellings) - 1
@@ -120,7 +120,7 @@ class PieceModel:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
+        return WordCache()
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         data, offsets = unpack(words)

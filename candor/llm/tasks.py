@@ -22,7 +22,7 @@ from candor.storage import work_folder
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
-SLICE_BYTES = 4 * MEGABYTE
+SLICE_BYTES = 2 * MEGABYTE
 
 _SHIPPING = threading.Lock()
 _SUPPLIED_CONTEXTS: weakref.WeakSet = weakref.WeakSet()

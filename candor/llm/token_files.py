@@ -7,12 +7,9 @@ than it asks for, and the sizes of the documents can be read without touching an
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,13 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from candor.cluster import MEGABYTE
 from candor.llm.documents import texts
-from candor.llm.tasks import Batches, Columns, map_batches, text_slices, unpack
-from candor.llm.word_cache import WordCache
+from candor.llm.tasks import Batches, Columns, map_batches, text_slices
+from candor.llm.text_encoder import TextEncoder
 from candor.storage import Folder
 
 _ROWS = "doc_id bigint, shard bigint, offset bigint, n_tokens bigint, token_ids array<int>"
@@ -34,8 +29,6 @@ _SHARDS = "shard bigint, shard_start bigint, shard_tokens bigint, longest bigint
 _IDS_LEAF = "token_ids.list.element"
 # Spark numbers output files with five digits, so beyond this their names no longer sort by partition.
 _MAX_SHARDS = 100_000
-# Each slice of text costs one pass over the cached words, so the slices are larger than usual.
-_ENCODED_AT_ONCE = 6 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -67,66 +60,6 @@ class Layout:
         }
 
 
-def _sure_token_starts(data: np.ndarray) -> np.ndarray:
-    """The bytes at which the split pattern of byte-level BPE begins a token, whatever stands further away."""
-    is_visible = (data > ord(" ")) & (data <= ord("~"))
-    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    is_space, is_line_end = data == ord(" "), data == ord("\n")
-    starts = np.zeros(len(data), bool)
-    starts[1:] = is_visible[:-1] & (is_space | is_line_end)[1:]
-    starts[1:] |= is_letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
-    starts[:-1] |= is_space[:-1] & is_letter[1:]
-    starts[2:] |= is_visible[:-2] & is_line_end[1:-1] & is_visible[2:]
-    return starts
-
-
-class TextEncoder:
-    """A tokenizer of the `tokenizers` library that gives the ids of whole texts, each followed by an end id."""
-
-    def __init__(self, definition: str, end_id: int):
-        self._definition = definition
-        self._end_id = end_id
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _is_plain_byte_level(self) -> bool:
-        """Whether `_sure_token_starts` holds for this tokenizer. Any other gets its texts in one piece."""
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        return (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and (splitter.use_regex, splitter.add_prefix_space) == (True, False)
-            and all(re.fullmatch(r"<[^\s.,]+>", token.content) for token in added)
-            and not any(token.lstrip or token.rstrip for token in added)
-        )
-
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
-
-    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
-        strings, encode = words.cast(pa.string()).to_pylist(), self._tokenizer.encode_batch_fast
-        # The library's results are large objects, so only a few exist at a time.
-        parts = (encode(strings[at : at + 1024], add_special_tokens=False) for at in range(0, len(strings), 1024))
-        return pa.array([encoding.ids for part in parts for encoding in part], pa.list_(pa.int32()))
-
-    def encode(self, strings: pa.Array) -> pa.ListArray:
-        data, offsets = unpack(strings)
-        cuts = _sure_token_starts(data) if self._is_plain_byte_level else np.zeros(len(data), bool)
-        ids = self._cache.encode(data, offsets, cuts)
-        bounds = ids.offsets.to_numpy()
-        ended = np.insert(ids.values.to_numpy(), bounds[1:], self._end_id)
-        return pa.ListArray.from_arrays(bounds + np.arange(len(bounds), dtype=np.int32), ended)
-
-
 @dataclass(frozen=True)
 class TokenFiles:
     """A folder of token files. A document's `start` is the number of ids before it in all files.
@@ -151,7 +84,7 @@ class TokenFiles:
 
         def encode_shard(batches: Batches) -> Iterator[Columns]:
             shard, n_written = None, 0
-            for batch in text_slices(batches, _ENCODED_AT_ONCE):
+            for batch in text_slices(batches):
                 # A shard is named after its first document, which a repeated task finds again.
                 shard = batch["doc_id"][0] if shard is None else shard
                 ids = encoder.value.encode(batch["text"])

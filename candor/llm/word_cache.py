@@ -6,38 +6,55 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from candor.cluster import MEGABYTE
-from candor.llm.tasks import pack
+from candor.llm.tasks import pack, text_slices
 
-CACHE_BYTES = 32 * MEGABYTE
+CACHE_BYTES = 24 * MEGABYTE
+# Tokenizers need a hundred times the size of their input, so they get new words in small portions.
+_ENCODED_AT_ONCE = MEGABYTE // 16
+
+WordEncoder = Callable[[pa.BinaryArray], pa.ListArray]
 
 
 class WordCache:
-    """Turns texts into token ids, and asks `encode_words` only for the words that it has not seen."""
+    """Turns texts into token ids, and asks `encode_words` only for the words that it has not seen.
+
+    Once it is full, it keeps the words that it has; the frequent ones came early.
+    """
 
-    def __init__(self, encode_words: Callable[[pa.BinaryArray], pa.ListArray], max_bytes: int = CACHE_BYTES):
-        self._encode_words = encode_words
+    def __init__(self, max_bytes: int = CACHE_BYTES):
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        # Words are found through their sorted hashes. The empty word, which never occurs, ends that list.
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._entries = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+    def encode(
+        self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode_words: WordEncoder
+    ) -> pa.ListArray:
         """The ids of the texts that lie in `data` between `offsets`. No token may reach across a byte in `cuts`."""
         is_bound = np.append(cuts, True)
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
-
-        # Dictionary entries are numbered as they first appear, so the known words keep their places.
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, pack(data, bounds)]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[n_known:])])
-        self._remember(coded.dictionary, ids)
-
-        per_word = ids.take(coded.indices[n_known:])
+        coded = pack(data, bounds).dictionary_encode()
+        per_word = self._ids_of(coded.dictionary, encode_words).take(coded.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(np.searchsorted(bounds, offsets)), per_word.values)
 
-    def _remember(self, words: pa.BinaryArray, ids: pa.ListArray) -> None:
-        """Once it is full, the cache keeps the words that it saw first; the frequent ones are among them."""
-        n_kept = len(words) * self._max_bytes // max(words.nbytes + ids.nbytes, self._max_bytes)
-        self._words, self._ids = words[:n_kept], ids[:n_kept]
+    def _ids_of(self, words: pa.BinaryArray, encode_words: WordEncoder) -> pa.ListArray:
+        hashes = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], words.take(order)
+        slots = np.searchsorted(self._hashes, hashes)
+        entries = self._entries[slots]
+        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
+
+        new = words.filter(is_new)
+        entries[is_new] = len(self._words) + np.arange(len(new))
+        portions = text_slices([pa.record_batch({"text": new})], _ENCODED_AT_ONCE)
+        ids = pa.concat_arrays([self._ids, *(encode_words(portion["text"]) for portion in portions)])
+        if self._words.nbytes + self._ids.nbytes < self._max_bytes:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+            self._hashes = np.insert(self._hashes, slots[is_new], hashes[is_new])
+            self._entries = np.insert(self._entries, slots[is_new], entries[is_new])
+        return ids.take(entries[np.argsort(order)])

@@ -32,8 +32,8 @@ MAX_ORDINARY_WORDS = 100_000
 MAX_WORD_LENGTH = 40
 # A term is at least this many times as frequent in toxic documents as in clean ones.
 MIN_LIFT = 30
-# The accepted chance that any word at all becomes a term by luck.
-LUCKY_TERM_CHANCE = 0.05
+# The accepted share of terms that lean to toxic documents by luck alone.
+FALSE_DISCOVERY_RATE = 0.05
 # A word that is this many edits from a term counts for so much, unless clean words lie that near too.
 EDIT_WEIGHTS = (1.0, 0.8, 0.5)
 LETTERS_PER_EDIT = 4.5
@@ -191,18 +191,29 @@ def _count_words(labelled: DataFrame) -> DataFrame:
     return per_place.groupBy("word").agg(F.count("after").alias("toxic"), F.sum("sum(clean)").alias("clean"))
 
 
-def _choose_terms(counts: DataFrame, max_terms: int) -> list[str]:
-    """The words that lean to toxic documents by more than chance explains in a vocabulary of this size."""
+def _choose_terms(counts: DataFrame, max_terms: int) -> tuple[list[str], list[str]]:
+    """The words that lean to toxic documents surely (Bonferroni), and those that do probably (Benjamini-Hochberg)."""
     n_toxic, n_clean, n_tested = counts.agg(F.sum("toxic"), F.sum("clean"), F.count_if(F.col("toxic") > 1)).first()
     if not (n_toxic and n_clean and n_tested):
-        return []
+        return [], []
     toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
     # The log likelihood ratio of a word's own share of toxic places against that of all words.
     surprise = toxic * F.log(toxic / (toxic + clean) / share)
     surprise += F.when(clean > 0, clean * F.log(clean / (toxic + clean) / (1 - share))).otherwise(0)
-    is_significant = surprise > math.log(n_tested / LUCKY_TERM_CHANCE)
-    leaning = counts.where(is_significant & (toxic / n_toxic >= MIN_LIFT * clean / n_clean))
-    return [row.word for row in leaning.orderBy(surprise.desc(), "word").limit(max_terms).collect()]
+    leaning = counts.where((toxic > 1) & (toxic / n_toxic >= MIN_LIFT * clean / n_clean))
+    ranked = leaning.withColumn("surprise", surprise).orderBy(F.desc("surprise"), "word").take(max_terms)
+    n_lucky = [n_tested * math.exp(-row.surprise) for row in ranked]
+    n_sure = sum(n <= FALSE_DISCOVERY_RATE for n in n_lucky)
+    n_probable = max((rank for rank, n in enumerate(n_lucky, 1) if n <= FALSE_DISCOVERY_RATE * rank), default=0)
+    return [row.word for row in ranked[:n_sure]], [row.word for row in ranked[n_sure:n_probable]]
+
+
+def _needed_terms(sure: Sequence[str], probable: Sequence[str], labelled: DataFrame) -> list[str]:
+    """Those of the probable terms that occur in a toxic document which no sure term explains."""
+    exact = ToxicityModel(dict.fromkeys([*sure, *probable], EDIT_WEIGHTS[:1]))
+    found = exact.score(labelled.where("is_toxic")).select(F.col("hits.term").alias("terms"))
+    unexplained = found.where(F.forall("terms", lambda term: term.isin(*probable)))
+    return sorted(term for (term,) in unexplained.select(F.explode("terms")).distinct().collect())
 
 
 def _excuse_near_misses(model: ToxicityModel, counts: DataFrame) -> ToxicityModel:
@@ -263,5 +274,7 @@ def train_toxicity_model(
     labelled = materialize(texts(docs).join(sample, "doc_id").dropDuplicates(["doc_id"]))
 
     counts = materialize(_count_words(labelled))
-    model = _excuse_near_misses(ToxicityModel.of_terms([*known_terms, *_choose_terms(counts, max_terms)]), counts)
+    sure, probable = _choose_terms(counts, max_terms)
+    terms = [*known_terms, *sure, *(_needed_terms(sure, probable, labelled) if probable else [])]
+    model = _excuse_near_misses(ToxicityModel.of_terms(terms), counts)
     return replace(model, curve=_fit_curve(model, labelled))

@@ -26,7 +26,9 @@ SPACE_MARKER = "▁"
 # A character in byte pieces scores this much less than the worst piece.
 FALLBACK_PENALTY = 10.0
 
-_SPACE = ord(" ")
+
+def _begins_character(data: np.ndarray) -> np.ndarray:
+    return (data & 0xC0) != 0x80
 
 
 def _best_path(edges: np.ndarray, scores: np.ndarray, n_bytes: int) -> np.ndarray:
@@ -69,7 +71,9 @@ class PieceModel:
         """`pieces` maps ids to pieces and their scores, and `byte_ids` holds the id of each of the 256 bytes."""
         spellings = {number: piece.replace(SPACE_MARKER, " ").encode() for number, (piece, _) in pieces.items()}
         self._trie = DoubleArrayTrie({spelling: number for number, spelling in spellings.items()})
-        self._splits_at_spaces = not any(b" " in spelling.lstrip(b" ") for spelling in spellings.values())
+        # A text can be cut between two characters whose bytes are neighbours in no piece, as before most words.
+        self._can_cut = np.tile(_begins_character(np.arange(256)), 256)
+        self._can_cut[[left << 8 | right for piece in spellings.values() for left, right in pairwise(piece)]] = False
         self._leading_space = leading_space
         self._byte_ids = np.array(byte_ids, np.int32)
 
@@ -102,11 +106,10 @@ class PieceModel:
         data, offsets = unpack(strings)
         if self._leading_space:
             has_text = np.diff(offsets) > 0
-            data = np.insert(data, offsets[:-1][has_text], _SPACE)
+            data = np.insert(data, offsets[:-1][has_text], ord(" "))
             offsets = offsets + np.append(0, np.cumsum(has_text))
         cuts = np.zeros(len(data), bool)
-        if self._splits_at_spaces:
-            cuts[1:] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
+        cuts[1:] = self._can_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
         return self._cache.encode(data, offsets, cuts, self._encode_words)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -124,7 +127,7 @@ class PieceModel:
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         data, offsets = unpack(words)
-        begins_character = (data & 0xC0) != 0x80
+        begins_character = _begins_character(data)
         characters = np.flatnonzero(begins_character)
         pieces = self._trie.occurrences(data, characters, np.repeat(offsets[1:], np.diff(offsets))[characters])
 

@@ -39,7 +39,7 @@ def _is_stars(links: DataFrame) -> bool:
 def connect(links: DataFrame) -> DataFrame:
     """Turn links (`low` < `high`) into one link from each node to the smallest node that it can reach.
 
-    Every round is stored in the shared folder, so a lost executor costs part of one round at most.
+    Every iteration is stored in the shared folder, so a lost executor costs part of one at most.
     """
     links = materialize(links.select("low", "high").distinct())
     while not _is_stars(links):

@@ -31,7 +31,7 @@ from candor.cluster import MEGABYTE, broadcast_dictionary
 from candor.llm.documents import texts
 from candor.llm.minimizers import MIN_WIDTH, Runs, anchored_runs, scramble, windows_per_anchor
 from candor.llm.suffix_array import permuted_common_prefixes, suffix_array
-from candor.llm.tasks import Columns, map_slices, pack, run_starts, ship_package, unpack
+from candor.llm.tasks import Columns, map_slices, pack, run_starts, ship_package, text_slices, unpack
 from candor.storage import materialize
 
 WINDOW = 50
@@ -39,7 +39,7 @@ WINDOW = 50
 # A home is a block, a stretch of this many bytes in it, and in its lowest bits log2 of its number of shards.
 _HOME_BYTES = 4096
 _SPREAD_BITS = 6
-_NO_DOCUMENT = np.iinfo(np.int64).max
+_MAX_PASSAGE_WINDOWS = 1 << 16
 
 # Anchors travel as packed arrays, one row for each pair of a block and a bucket of anchors.
 _REPORTS = "bucket int, block int, anchors binary, places binary, counts binary"
@@ -54,12 +54,14 @@ class Sharding:
     """How the work is cut up; none of this changes the result.
 
     There is a block for every `block_anchors` anchors and a shard for every `shard_bytes` of text. An anchor
-    is spread over more shards for every `max_holders` documents that hold it.
+    is spread over more shards for every `max_holders` documents that hold it. A shard that is still large
+    takes its passages in portions of `portion_bytes`, and carries only what was new into the next portion.
     """
 
     block_anchors: int = 700_000
     shard_bytes: int = MEGABYTE
     max_holders: int = 512
+    portion_bytes: int = MEGABYTE
 
     def __post_init__(self) -> None:
         if self.max_holders < 8:
@@ -143,7 +145,7 @@ class _Router:
         )
 
     def cut_passages(self, block: pa.Table, assigned: pa.Table) -> pa.Table:
-        """The longest stretches of a block's texts whose windows all have the same home."""
+        """The stretches of a block's texts whose windows all have the same home."""
         ordered, data, offsets, runs = self._scan(block)
         anchors, sizes = _unpack_numbers(assigned, "anchors", np.uint32)
         shared = np.repeat(assigned["bucket"].to_numpy().astype(np.int64), sizes) << 32 | anchors
@@ -151,7 +153,7 @@ class _Router:
         first, stop, text, _ = (column[found.is_valid().to_numpy(zero_copy_only=False)] for column in runs)
         homes = _unpack_numbers(assigned, "homes", np.int64)[0][found.drop_null().to_numpy()]
 
-        begins = run_starts(text, homes)
+        begins = run_starts(text, homes, (first - offsets[text]) // _MAX_PASSAGE_WINDOWS)
         begins[1:] |= first[1:] != stop[:-1]
         first, stop, text, homes = first[begins], stop[np.roll(begins, -1)], text[begins], homes[begins]
         doc_ids, n_shards = ordered["doc_id"].to_numpy()[text], 1 << (homes & ((1 << _SPREAD_BITS) - 1))
@@ -167,14 +169,14 @@ class _Router:
         )
 
 
-def repeated_windows(data: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
-    """A mask of the positions whose `window` bytes also start at a position with a smaller owner."""
+def first_occurrences(data: np.ndarray, is_window: np.ndarray, window: int) -> np.ndarray:
+    """For each position in the mask `is_window`, the first such position at which the same `window` bytes start."""
     suffixes = suffix_array(data)
-    firsts = np.flatnonzero(permuted_common_prefixes(data, suffixes)[suffixes] < window)
-    ranked = owners[suffixes]
-    is_repeat = np.empty(len(data), bool)
-    is_repeat[suffixes] = ranked > np.repeat(np.minimum.reduceat(ranked, firsts), np.diff(firsts, append=len(data)))
-    return is_repeat
+    groups = np.flatnonzero(permuted_common_prefixes(data, suffixes)[suffixes] < window)
+    leaders = np.minimum.reduceat(np.where(is_window[suffixes], suffixes, len(data) - 1), groups)
+    firsts = np.empty_like(suffixes)
+    firsts[suffixes] = np.repeat(leaders, np.diff(groups, append=len(data)))
+    return firsts
 
 
 def _findings(doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, content: pa.Array | None) -> pa.Table:
@@ -182,21 +184,14 @@ def _findings(doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, cont
     return pa.table({"doc_id": doc_ids, "start": starts, "stop": starts + lengths, "content": content})
 
 
-def _search_shard(passages: pa.Table, window: int) -> pa.Table:
-    # A passage that an earlier document sent too is a repeat from end to end, and need not be sorted again.
-    passages = passages.sort_by("doc_id").combine_chunks()
+def _search_portion(known: pa.Table, portion: pa.Table, window: int) -> tuple[pa.Table, pa.Table]:
+    """The findings in a portion of passages that follow the `known` ones, and each window of both once."""
+    passages = pa.concat_tables(table.select(["doc_id", "start", "content"]) for table in (known, portion))
     doc_ids, starts = passages["doc_id"].to_numpy(), passages["start"].to_numpy()
-    variants = passages["content"].chunk(0).dictionary_encode().indices.to_numpy()
-    is_copy = doc_ids > doc_ids[np.unique(variants, return_index=True)[1]][variants]
-    lengths = pc.binary_length(passages["content"]).to_numpy()
-    copies = _findings(doc_ids[is_copy], starts[is_copy], lengths[is_copy], None)
-
-    passages, doc_ids, starts = passages.filter(~is_copy), doc_ids[~is_copy], starts[~is_copy]
     data, offsets = unpack(passages["content"])
-    passage_at = np.repeat(np.arange(len(passages), dtype=np.int32), np.diff(offsets))
-    is_window = np.arange(len(data)) + window <= offsets[1:][passage_at]
-    is_repeat = is_window & repeated_windows(data, np.where(is_window, doc_ids[passage_at], _NO_DOCUMENT), window)
-    is_open = is_window & ~is_repeat & passages["is_spread"].to_numpy()[passage_at]
+    positions, passage_at = np.arange(len(data)), np.repeat(np.arange(len(passages), dtype=np.int32), np.diff(offsets))
+    is_window = positions + window <= offsets[1:][passage_at]
+    firsts = first_occurrences(data, is_window, window)
 
     def stretches(windows: np.ndarray, with_content: bool) -> pa.Table:
         first, stop = np.flatnonzero(np.diff(windows, prepend=False, append=False)).reshape(-1, 2).T
@@ -204,7 +199,25 @@ def _search_shard(passages: pa.Table, window: int) -> pa.Table:
         content = _cut_out(data, first, stop) if with_content else None
         return _findings(doc_ids[passage], starts[passage] + first - offsets[passage], stop - first, content)
 
-    return pa.concat_tables([copies, stretches(is_repeat, False), stretches(is_open, True)])
+    owners, is_spread = doc_ids[passage_at], np.append(np.zeros(len(known), bool), portion["is_spread"])
+    is_repeat = is_window & (owners > owners[firsts])
+    found = [stretches(is_repeat, False), stretches(is_window & ~is_repeat & is_spread[passage_at], True)]
+    return pa.concat_tables(found), stretches(is_window & (firsts == positions), True)
+
+
+def _search_shard(passages: pa.Table, window: int, portion_bytes: int) -> pa.Table:
+    # A passage that an earlier document sent too is a repeat from end to end, and need not be sorted again.
+    passages = passages.sort_by("doc_id").combine_chunks()
+    doc_ids, starts = passages["doc_id"].to_numpy(), passages["start"].to_numpy()
+    variants = passages["content"].chunk(0).dictionary_encode().indices.to_numpy()
+    is_copy = doc_ids > doc_ids[np.unique(variants, return_index=True)[1]][variants]
+    lengths = pc.binary_length(passages["content"]).to_numpy()
+    findings, known = [_findings(doc_ids[is_copy], starts[is_copy], lengths[is_copy], None)], passages[:0]
+
+    for portion in text_slices(passages.filter(~is_copy).to_batches(), portion_bytes, "content"):
+        found, known = _search_portion(known, pa.table(portion), window)
+        findings.append(found)
+    return pa.concat_tables(findings)
 
 
 def _search(pieces: DataFrame, window: int, anchor_width: int, sharding: Sharding) -> DataFrame:
@@ -216,7 +229,7 @@ def _search(pieces: DataFrame, window: int, anchor_width: int, sharding: Shardin
     n_shards = max(math.ceil(n_bytes / sharding.shard_bytes), 4 * cores)
     router = _Router(window, anchor_width, n_blocks, sharding.max_holders)
 
-    # Both passes over the blocks read the files of one shuffle.
+    # Both scans of the blocks read the files of one shuffle.
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
     blocks = pieces.withColumn("block", block).repartition("block").groupBy("block")
     reports = blocks.applyInArrow(lambda rows: router.report_anchors(rows), _REPORTS)
@@ -225,7 +238,8 @@ def _search(pieces: DataFrame, window: int, anchor_width: int, sharding: Shardin
     passages = with_homes.applyInArrow(lambda rows, assigned: router.cut_passages(rows, assigned), _PASSAGES)
 
     shards = passages.withColumn("shard", F.pmod(F.xxhash64("home", "salt"), F.lit(n_shards))).drop("home", "salt")
-    return materialize(shards.groupBy("shard").applyInArrow(lambda rows: _search_shard(rows, window), _FINDINGS))
+    by_shard, portion_bytes = shards.groupBy("shard"), sharding.portion_bytes
+    return materialize(by_shard.applyInArrow(lambda rows: _search_shard(rows, window, portion_bytes), _FINDINGS))
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW, sharding: Sharding = Sharding()) -> DataFrame:
@@ -234,11 +248,11 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, sharding: Sharding = Sha
         raise ValueError(f"a window must have at least {MIN_WIDTH} bytes, not {window}")
     ship_package(docs.sparkSession)
     whole = texts(docs).selectExpr("doc_id", "0L as start", "binary(text) as content")
-    rounds = [_search(whole.where(F.length("content") >= window), window, max(MIN_WIDTH, window * 13 // 20), sharding)]
-    # A window is left with one holder in each of its shards, so even billions of copies take few rounds.
-    while not (unsettled := rounds[-1].where("content is not null").drop("stop")).isEmpty():
-        rounds.append(_search(unsettled, window, window, sharding))
-    return reduce(DataFrame.unionByName, rounds).where("content is null").drop("content")
+    passes = [_search(whole.where(F.length("content") >= window), window, max(MIN_WIDTH, window * 13 // 20), sharding)]
+    # A window is left with one holder in each of its shards, so even billions of copies take few passes.
+    while not (unsettled := passes[-1].where("content is not null").drop("stop")).isEmpty():
+        passes.append(_search(unsettled, window, window, sharding))
+    return reduce(DataFrame.unionByName, passes).where("content is null").drop("content")
 
 
 def _cut_text(text: bytes, ranges: Sequence[dict[str, int]] | None) -> tuple[list[dict[str, int]], bytes]:

@@ -21,13 +21,13 @@ _BYTES_COMPARED_AT_ONCE = 1 << 22
 
 def _scan_one_by_one(order: np.ndarray, bucket_before: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Pass over `order`, putting the predecessor of each suffix into the next free place of its bucket."""
-    suffixes, buckets, free = order.tolist(), bucket_before.tolist(), bounds.tolist()
+    suffixes, buckets, free = map(memoryview, (order.copy(), bucket_before, bounds.copy()))
     for suffix in suffixes:
         bucket = buckets[suffix]
         if bucket >= 0:
             place = free[bucket]
             suffixes[place], free[bucket] = suffix - 1, place + 1
-    return np.array(suffixes, np.int32)
+    return np.asarray(suffixes)
 
 
 def _scan_in_waves(order: np.ndarray, bucket_before: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -59,10 +59,10 @@ def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schem
     return map_batches(rows, lambda batches: map(work, text_slices(batches)), schema)
 
 
-def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES, text: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold at most `max_bytes` of `text`, or else one longer text."""
     for batch in batches:
-        _, offsets = unpack(batch["text"])
+        _, offsets = unpack(batch[text])
         first = 0
         while first < batch.num_rows:
             stop = max(first + 1, int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1)

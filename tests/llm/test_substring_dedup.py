@@ -104,21 +104,27 @@ def test_a_repeat_needs_a_whole_window_within_one_earlier_document(spark):
 
 
 @pytest.mark.parametrize("window", [8, 21, 50])
-def test_passages_that_most_documents_hold_are_spread_and_settled_in_later_rounds(spark, monkeypatch, window):
-    rounds, search = [], substring_dedup._search
-    monkeypatch.setattr(substring_dedup, "_search", lambda *arguments: rounds.append(1) or search(*arguments))
+def test_passages_that_most_documents_hold_are_spread_and_settled_in_later_passes(spark, monkeypatch, window):
+    passes, search = [], substring_dedup._search
+    monkeypatch.setattr(substring_dedup, "_search", lambda *arguments: passes.append(1) or search(*arguments))
     banner, random = prose(0, 20), Random(0)
     contents = [f"{prose(seed, 8)} {banner[random.randrange(30) :]} {prose(-seed, 8)}" for seed in range(1, 250)]
     contents += [edited(prose(777), 1, seed) for seed in range(100)] + [banner * 12, "la " * 200] * 20
     random.shuffle(contents)
-    assert_like_all_windows(spark, contents, window, Sharding(block_anchors=1000, shard_bytes=1000, max_holders=32))
-    assert len(rounds) > 1
+    sharding = Sharding(block_anchors=1000, shard_bytes=1000, max_holders=32, portion_bytes=500)
+    assert_like_all_windows(spark, contents, window, sharding)
+    assert len(passes) > 1
 
 
 def test_odd_texts_and_cuts_inside_characters(spark):
     assert_like_all_windows(spark, [*ODD_TEXTS, "é" * 30 + "à", "©" + "é" * 30 + "á", *ODD_TEXTS[::-1]])
 
 
+def test_long_periodic_texts_are_sorted_in_portions(spark):
+    contents = ["-" + "la" * 150_000, "al" * 120_001 + prose(0), prose(0, 500) * 70, "=" + prose(0, 500) * 40]
+    assert_like_all_windows(spark, contents, sharding=Sharding(portion_bytes=100_000))
+
+
 def test_empty_tables_and_texts_shorter_than_a_window(spark):
     assert_like_all_windows(spark, [])
     assert_like_all_windows(spark, ["same", "same", None])

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candor.cluster import MEGABYTE, broadcast_dictionary
+from candor.cluster import MEGABYTE, session_settings
 from candor.llm.documents import texts
 from candor.llm.minimizers import MIN_WIDTH, Runs, anchored_runs, scramble, windows_per_anchor
 from candor.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -36,6 +36,8 @@ from candor.storage import materialize
 
 WINDOW = 50
 
+# Narrower anchors are fewer, but are more often shared by documents that have no whole window in common.
+_ANCHOR_SHARE = 0.65
 # A home is a block, a stretch of this many bytes in it, and in its lowest bits log2 of its number of shards.
 _HOME_BYTES = 4096
 _SPREAD_BITS = 6
@@ -47,6 +49,8 @@ _HOMES = "home_of int, bucket int, anchors binary, homes binary"
 _PASSAGES = "home bigint, salt bigint, is_spread boolean, doc_id bigint, start bigint, content binary"
 # A finding without content is a repeat. One with content is unique in its shard, but may not be in all.
 _FINDINGS = "doc_id bigint, start bigint, stop bigint, content binary"
+# The shuffles of a search are as large as the corpus, so Spark frees them as soon as its findings are stored.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -239,7 +243,9 @@ def _search(pieces: DataFrame, window: int, anchor_width: int, sharding: Shardin
 
     shards = passages.withColumn("shard", F.pmod(F.xxhash64("home", "salt"), F.lit(n_shards))).drop("home", "salt")
     by_shard, portion_bytes = shards.groupBy("shard"), sharding.portion_bytes
-    return materialize(by_shard.applyInArrow(lambda rows: _search_shard(rows, window, portion_bytes), _FINDINGS))
+    findings = by_shard.applyInArrow(lambda rows: _search_shard(rows, window, portion_bytes), _FINDINGS)
+    with session_settings(pieces.sparkSession, _FREE_SHUFFLES):
+        return materialize(findings)
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW, sharding: Sharding = Sharding()) -> DataFrame:
@@ -248,7 +254,8 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, sharding: Sharding = Sha
         raise ValueError(f"a window must have at least {MIN_WIDTH} bytes, not {window}")
     ship_package(docs.sparkSession)
     whole = texts(docs).selectExpr("doc_id", "0L as start", "binary(text) as content")
-    passes = [_search(whole.where(F.length("content") >= window), window, max(MIN_WIDTH, window * 13 // 20), sharding)]
+    anchor_width = max(MIN_WIDTH, int(_ANCHOR_SHARE * window))
+    passes = [_search(whole.where(F.length("content") >= window), window, anchor_width, sharding)]
     # A window is left with one holder in each of its shards, so even billions of copies take few passes.
     while not (unsettled := passes[-1].where("content is not null").drop("stop")).isEmpty():
         passes.append(_search(unsettled, window, window, sharding))
@@ -284,7 +291,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, sharding: Sharding = S
         return {"doc_id": batch["doc_id"], "n_bytes": list(map(len, contents)), "removed": removed, "kept": kept}
 
     ranges = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges")
-    per_document = materialize(find_repeats(docs, window, sharding).groupBy("doc_id").agg(ranges))
+    per_document = find_repeats(docs, window, sharding).groupBy("doc_id").agg(ranges)
     corpus = texts(docs).withColumn("text", F.col("text").cast("binary"))
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, stop: bigint>>, kept binary"
-    return map_slices(corpus.join(broadcast_dictionary(per_document), "doc_id", "left"), cut, schema)
+    return map_slices(corpus.join(per_document, "doc_id", "left"), cut, schema)

@@ -26,6 +26,9 @@ MAX_EPOCHS = 3
 BLOCK_WORDS = 2048
 # Blocks are made smaller if the mix would have fewer slots than this, so that it still meets its targets.
 MIN_SLOTS = 1 << 16
+# A few blocks are a large error for a source with fewer than this. Such a source is cut off at its target,
+# and the blocks that no slot fell to follow after all the others.
+MIN_BLOCKS = 256
 
 _GOLDEN_FRACTION = Decimal("0.618033988749894848")
 _CELLS = 1024
@@ -125,10 +128,11 @@ def _cut_blocks(sizes: DataFrame, block_words: int, max_epochs: int, seed: int)
     )
     block_begin = F.col("block") * block_words
     begin = F.greatest("begin", block_begin)
-    end = F.least(F.col("begin") + F.col("size"), block_begin + block_words)
-    return parts.withColumns(
-        {"place": begin - block_begin, "first_word": begin - F.col("begin"), "n_words": end - begin}
-    )
+    is_small = F.col("target") < MIN_BLOCKS * block_words
+    cut_off = F.when(is_small, F.round("target").cast("bigint"))
+    end = F.least(F.col("begin") + F.col("size"), block_begin + block_words, cut_off)
+    placed = {"place": begin - block_begin, "first_word": begin - F.col("begin"), "n_words": end - begin}
+    return parts.withColumns(placed | {"is_small": is_small}).where("n_words > 0")
 
 
 def mix_sources(
@@ -161,8 +165,11 @@ def mix_sources(
     block_words = max(1, min(block_words, int(total // MIN_SLOTS)))
     sizes = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).drop(sources["source"])
 
-    slots = _schedule_slots(sources, total, math.ceil(round(total) / block_words))
-    schedule = slots.join(_cut_blocks(sizes, block_words, max_epochs, seed), ["source_no", "block"])
+    n_slots = math.ceil(round(total) / block_words)
+    slots, blocks = _schedule_slots(sources, total, n_slots), _cut_blocks(sizes, block_words, max_epochs, seed)
+    late_slot = F.when(F.col("is_small"), n_slots + F.col("source_no").cast("bigint") * MIN_BLOCKS + F.col("block"))
+    filled = blocks.join(slots, ["source_no", "block"], "left").withColumn("slot", F.coalesce("slot", late_slot))
+    schedule = filled.where("slot is not null")
     return Mix(
         sizes.select("doc_id", "source", "size", "source_size", "target"),
         schedule.select("slot", "place", "doc_id", "epoch", "first_word", "n_words"),

@@ -59,6 +59,7 @@ def test_what_small_sources_cannot_supply_goes_to_the_others(docs):
 
 def test_slots_are_full_blocks_of_one_source_and_every_prefix_is_balanced(docs, monkeypatch):
     monkeypatch.setattr("candor.llm.mixing.MIN_SLOTS", 1)
+    monkeypatch.setattr("candor.llm.mixing.MIN_BLOCKS", 0)
     mix = mix_sources(docs, {"hot": 3, "a": 2, None: 1}, share=0.5, block_words=40)
     known, slots = by_id(mix.sizes), defaultdict(list)
     for part in sorted(mix.schedule.collect()):
@@ -76,6 +77,16 @@ def test_slots_are_full_blocks_of_one_source_and_every_prefix_is_balanced(docs,
     assert set(used.values()) == {1} and all(word < known[key].size for key, _, word in used)
 
 
+def test_sources_of_a_few_blocks_or_less_than_one_still_meet_their_targets(docs, monkeypatch):
+    monkeypatch.setattr("candor.llm.mixing.MIN_SLOTS", 1)
+    mix = mix_sources(docs, block_words=1000)
+    assert_meets_targets(mix.usage().collect(), slack=1)
+    known, sources_of = by_id(mix.sizes), defaultdict(set)
+    for part in mix.schedule.collect():
+        sources_of[part.slot].add(known[part.doc_id].source)
+    assert all(len(sources) == 1 for sources in sources_of.values())
+
+
 def test_the_seed_alone_decides_the_mix(spark, docs):
     first = tuples(mix_sources(docs).schedule)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "7"}):

@@ -163,9 +163,10 @@ def test_a_saved_tagger_tags_alike(tagger, folder):
     assert SpanTagger.load(folder).tag(contents) == tagger.tag(contents)
 
 
-def test_report_without_labels_holds_exactly_the_checked_spans(spark, sample_texts):
-    docs, no_labels = documents(spark, sample_texts.items()), spark.createDataFrame([], LABELLED)
-    found = by_id(jobs.personal_data_report(docs, no_labels))
+def test_report_without_labels_holds_exactly_the_checked_spans(spark, sample_texts, folder):
+    (folder / "documents.parquet").write(documents(spark, sample_texts.items()))
+    (folder / "labelled_spans.parquet").write(spark.createDataFrame([], LABELLED))
+    found = by_id(jobs.personal_data_scan(spark, folder.path))
     assert sum(row.n_card for row in found.values()) > 0
     for key, text in sample_texts.items():
         spans = by_plain_search(text)

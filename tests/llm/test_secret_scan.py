@@ -110,9 +110,11 @@ def test_a_saved_scanner_scores_alike(spark, scanner, folder):
     assert tuples(SecretScanner.load(folder).scan(docs)) == tuples(scanner.scan(docs))
 
 
-def test_report_is_repeatable_and_never_shows_a_value(spark):
+def test_report_is_repeatable_and_never_shows_a_value(spark, folder):
     docs, labelled = numbered(spark, [f"password = {VALUE}"]), labelled_findings(spark, range(200))
-    first, second = (tuples(jobs.secret_report(docs, rows)) for rows in (labelled, labelled.repartition(5)))
+    (folder / "documents.parquet").write(docs)
+    (folder / "labelled_findings.parquet").write(labelled.repartition(5))
+    first, second = tuples(jobs.secret_report(docs, labelled)), tuples(jobs.secret_scan(spark, folder.path))
     assert first == second and first[0][-1] and VALUE not in str(first)
 
 

@@ -168,32 +168,43 @@ class ToxicityModel:
 
 
 def _count_words(labelled: DataFrame) -> DataFrame:
-    """For each `word`, in how many different places it occurs in `toxic` documents and in `clean` ones.
+    """For each `word`, its places in `clean` documents and in toxic ones (`all_toxic`), and the different `toxic` ones.
 
-    A place is known by the word before it. Otherwise the rare words of one toxic document would
-    look like terms as soon as the document had a few copies.
+    A place is known by the word before it. Only different places are evidence; otherwise the rare words of
+    one toxic document would look like terms as soon as the document had a few copies.
     """
 
     def places(batch: pa.RecordBatch) -> Columns:
-        toxic, clean = set(), set()
+        toxic, clean = Counter(), Counter()
         for text, is_toxic in zip(batch["text"].to_pylist(), batch["is_toxic"].to_pylist(), strict=True):
             words = _WORD.findall(_fold(text))
-            (toxic if is_toxic else clean).update(zip(words, ["", *words], strict=False))
-        counts = Counter(word for word, _ in clean)
+            found = set(zip(words, ["", *words], strict=False))
+            if is_toxic:
+                toxic.update(found)
+            else:
+                clean.update(word for word, _ in found)
         return {
-            "word": [*(word for word, _ in toxic), *counts],
-            "after": [*(before for _, before in toxic), *[None] * len(counts)],
-            "clean": [*[0] * len(toxic), *counts.values()],
+            "word": [*(word for word, _ in toxic), *clean],
+            "toxic_place": [*(before for _, before in toxic), *[None] * len(clean)],
+            "n": [*toxic.values(), *clean.values()],
         }
 
-    words = map_slices(labelled, places, "word string, after string, clean bigint")
-    per_place = words.where(F.length("word") <= MAX_WORD_LENGTH).groupBy("word", "after").sum("clean")
-    return per_place.groupBy("word").agg(F.count("after").alias("toxic"), F.sum("sum(clean)").alias("clean"))
+    words = map_slices(labelled, places, "word string, toxic_place string, n bigint")
+    per_place = words.where(F.length("word") <= MAX_WORD_LENGTH).groupBy("word", "toxic_place")
+    return (
+        per_place.agg(F.sum("n").alias("n"))
+        .groupBy("word")
+        .agg(
+            F.count("toxic_place").alias("toxic"),
+            F.expr("sum(if(toxic_place is null, 0, n)) as all_toxic"),
+            F.expr("sum(if(toxic_place is null, n, 0)) as clean"),
+        )
+    )
 
 
 def _choose_terms(counts: DataFrame, max_terms: int) -> tuple[list[str], list[str]]:
     """The words that lean to toxic documents surely (Bonferroni), and those that do probably (Benjamini-Hochberg)."""
-    n_toxic, n_clean, n_tested = counts.agg(F.sum("toxic"), F.sum("clean"), F.count_if(F.col("toxic") > 1)).first()
+    n_toxic, n_clean, n_tested = counts.selectExpr("sum(all_toxic)", "sum(clean)", "count_if(toxic > 1)").first()
     if not (n_toxic and n_clean and n_tested):
         return [], []
     toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from candor.cluster import session_settings
 from candor.llm import jobs
 from candor.llm.documents import bounded_sample, read_documents
 from candor.llm.levenshtein import FuzzyLexicon
@@ -113,6 +114,14 @@ def test_a_saved_model_is_the_same_model(model, folder):
     assert ToxicityModel.load(folder) == model
 
 
+def test_the_model_does_not_depend_on_partitioning(spark, medium_dir):
+    docs, labels = read_documents(spark, medium_dir), spark.read.parquet(f"{medium_dir}/labels.parquet")
+    settings = {"spark.sql.shuffle.partitions": "11", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        scattered = train_toxicity_model(docs.repartition(7), labels)
+    assert scattered == train_toxicity_model(docs, labels)
+
+
 def test_a_sample_has_its_size_and_does_not_depend_on_the_order_of_rows(spark):
     rows = spark.range(5000)
     sample = tuples(bounded_sample(rows, 100, "id"))

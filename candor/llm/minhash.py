@@ -12,6 +12,8 @@ import xxhash
 from candor.functions.sampling import SEED
 from candor.llm.tasks import run_starts
 
+BITMAP_WORDS = 16
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 2048
 
@@ -27,6 +29,12 @@ def _chain(digest: np.ndarray, values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
+    flips = np.bincount((hashes % np.uint64(64 * BITMAP_WORDS)).view(np.int64), minlength=64 * BITMAP_WORDS)
+    return np.packbits(flips % 2).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Two texts are near copies if they share at least `min_percent` of all their shingles.

@@ -26,7 +26,7 @@ from candor.cluster import broadcast_dictionary
 from candor.llm.components import connect
 from candor.llm.documents import keep_documents, texts
 from candor.llm.groups import summarize
-from candor.llm.minhash import Banding, Similarity
+from candor.llm.minhash import BITMAP_WORDS, Banding, Similarity, parity_bitmap
 from candor.llm.tasks import Batches, Columns, map_batches, map_slices
 from candor.storage import materialize
 
@@ -110,11 +110,20 @@ def _rarest_shingles(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     return ranked.where(100 * F.col("n_left") >= similarity.min_percent * F.col("n"))
 
 
-def _pairs_across_components(rarest: DataFrame, similarity: Similarity) -> DataFrame:
+def _bitmaps(corpus: DataFrame, similarity: Similarity) -> DataFrame:
+    def draw(batch: pa.RecordBatch) -> Columns:
+        bitmaps = [parity_bitmap(similarity.shingle_hashes(text)) for text in batch["text"].to_pylist()]
+        return {"doc_id": batch["doc_id"], "bitmap": bitmaps}
+
+    return map_slices(corpus, draw, "doc_id bigint, bitmap array<bigint>")
+
+
+def _pairs_across_components(rarest: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs that include all near copies in different components (prefix and position filters, Xiao et al., 2008).
 
     Only documents outside the largest component of a shingle look for partners, so the members of a
-    giant component are never tried against each other.
+    giant component are never tried against each other. Variants of one template share rare shingles without
+    being near copies; their bitmaps rule nearly all of those pairs out within the join.
     """
 
     def suffices(overlap: Column, sizes: Column) -> Column:
@@ -128,11 +137,14 @@ def _pairs_across_components(rarest: DataFrame, similarity: Similarity) -> DataF
     facts = (largest, F.min("least_partner").alias("least_partner"), F.count("*").alias("n_components"))
     contested = summarize(shares, "shingle", *facts).where("n_components > 1")
     hopeful = rarest.join(contested, "shingle").where(suffices(n_left, n + F.col("least_partner")))
-    hopeful = materialize(hopeful.select(*rarest.columns, F.expr("component_id != largest").alias("is_outsider")))
+    hopeful = hopeful.select(*rarest.columns, F.expr("component_id != largest").alias("is_outsider"))
+    hopeful = materialize(hopeful.join(bitmaps, "doc_id"))
 
     pairs = hopeful.where("is_outsider").alias("a").join(hopeful.alias("b"), "shingle")
     pairs = pairs.where("not b.is_outsider or a.component_id < b.component_id")
-    pairs = pairs.where(suffices(F.least("a.n_left", "b.n_left"), F.col("a.n") + F.col("b.n")))
+    sizes = F.col("a.n") + F.col("b.n")
+    n_different = sum(F.expr(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])") for word in range(BITMAP_WORDS))
+    pairs = pairs.where(suffices(F.least("a.n_left", "b.n_left"), sizes) & suffices(sizes - n_different, 2 * sizes))
     return pairs.select(F.least("a.doc_id", "b.doc_id").alias("low"), F.greatest("a.doc_id", "b.doc_id").alias("high"))
 
 
@@ -151,7 +163,8 @@ def _link_representatives(corpus: DataFrame, sketches: DataFrame, similarity: Si
     unsettled = materialize(suspects.join(in_doubt, "doc_id"))
     if unsettled.isEmpty():
         return stars
-    pairs = _pairs_across_components(materialize(_rarest_shingles(unsettled, similarity)), similarity)
+    rarest = materialize(_rarest_shingles(unsettled, similarity))
+    pairs = _pairs_across_components(rarest, _bitmaps(unsettled, similarity), similarity)
     return connect(stars.unionByName(_confirm(pairs, unsettled, similarity)))
 
 

@@ -93,6 +93,11 @@ def test_a_giant_group_and_common_boilerplate_cost_few_comparisons(spark, compar
     assert sum(compared_pairs) < 20 * 1000
 
 
+def test_variants_of_a_template_just_below_the_threshold_are_not_compared_pair_by_pair(spark, compared_pairs):
+    assert_like_all_pairs(spark, [edited(prose(0, 200), 8, seed) for seed in range(600)], Similarity(2))
+    assert compared_pairs[-1] < 5 * 600
+
+
 def test_odd_texts(spark):
     assert_like_all_pairs(spark, [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", edited(ODD_TEXTS[-1], 9, 0)], Similarity())
 

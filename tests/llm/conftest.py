@@ -4,11 +4,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, settings
 
 from candor.llm.jobs import PIECE_MODEL
 from candor.llm.sentence_pieces import PieceModel
 from tests.datasets import folder_named_by
 
+# The same examples in every run, and no failures for being slow beside a busy JVM.
+settings.register_profile("corpus", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("corpus")
+
 
 @pytest.fixture(scope="session")
 def sample_texts(medium_dir) -> dict[int, str]:

@@ -1,7 +1,7 @@
 """Exact copies are those of a plain grouping, whatever the size of the tries."""
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -12,7 +12,6 @@ from tests.helpers import assert_same_table, run_sql, tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, with_clashing_columns
 
 
-@settings(database=None)
 @given(st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=6).map(bytes)))
 def test_trie_behaves_like_a_sorted_dictionary(keys):
     trie, expected = PatriciaTrie(), {}

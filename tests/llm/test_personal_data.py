@@ -75,7 +75,7 @@ def tagger(spark) -> SpanTagger:
     return train_tagger(spark.createDataFrame(rows, LABELLED), training=Training(n_steps=300))
 
 
-@settings(deadline=None, max_examples=1000, database=None)
+@settings(max_examples=1000)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_patterns_equal_a_plain_search(text):
     assert pattern_spans(text) == by_plain_search(text)

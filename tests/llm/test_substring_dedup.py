@@ -49,7 +49,7 @@ def assert_sorted_with_prefixes(content: bytes) -> None:
         assert content[at + length : at + length + 1] != content[previous + length : previous + length + 1]
 
 
-@settings(deadline=None, max_examples=300, database=None)
+@settings(max_examples=300)
 @given(st.binary(max_size=40) | st.lists(st.sampled_from([b"a", b"b", b"ab", b"\0", b"\xff", b"aab"])).map(b"".join))
 def test_suffix_array_of_short_strings(content):
     assert_sorted_with_prefixes(content)

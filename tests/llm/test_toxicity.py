@@ -56,7 +56,7 @@ def flags(spark, model, contents) -> list[bool]:
     return [row.score >= 0.5 for row in by_id(model.score(numbered(spark, contents))).values()]
 
 
-@settings(deadline=None, max_examples=300, database=None)
+@settings(max_examples=300)
 @given(st.dictionaries(SHORT_WORDS, st.integers(0, 2), max_size=6), st.lists(SHORT_WORDS), st.sampled_from([3, 1000]))
 def test_automaton_finds_the_nearest_term_within_its_limit(limits, words, max_states):
     lexicon = FuzzyLexicon(limits, max_states)

@@ -57,7 +57,7 @@ _QUOTATION = re.compile(
     r"""(?<!\w)"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»|(?<!\w)'[^'\n]*'(?!\w)|^[ \t]*>.*""",
     re.MULTILINE,
 )
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 150_000
 _SCORES = (
     "doc_id bigint, score double, "
     "hits array<struct<term: string, edits: int, start: int, stop: int, weight: double>>"

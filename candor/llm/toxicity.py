@@ -1,8 +1,9 @@
 """Scoring documents for toxicity by a lexicon that tolerates misspellings and minds the context of each hit.
 
-The lexicon is learned from labelled documents. Each word of a text is looked up in it by a Levenshtein
-automaton. A hit counts for less if it is misspelled, quoted, reported or denied, and for more if it is
-aimed at the reader. A logistic curve turns the sum of the hits and their density into a probability.
+The lexicon is learned from labelled documents: whole words, and stems whose forms are too rare to be
+learned one by one. Each word of a text is looked up in it by a Levenshtein automaton. A hit counts for
+less if it is misspelled, quoted, reported or denied, and for more if it is aimed at the reader. A logistic
+curve turns the sum of the hits and their density into a probability.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ FALSE_DISCOVERY_RATE = 0.05
 # A word that is this many edits from a term counts for so much, unless clean words lie that near too.
 EDIT_WEIGHTS = (1.0, 0.8, 0.5)
 LETTERS_PER_EDIT = 4.5
+# A term such as "idiot-" is a stem. It stands for itself with any ending of up to so many letters.
+STEM_MARK, MAX_ENDING = "-", 4
+# A stem is learned only if it has this many letters, and toxic documents continue it in that many ways.
+MIN_STEM, MIN_CONTINUATIONS = 4, 3
 
 # The factors by which its context changes the weight of a hit, and the words that signal each context.
 WINDOW_WORDS = 4
@@ -79,6 +84,10 @@ def _fold(text: str) -> str:
     return text.replace("İ", "i").lower()
 
 
+def _edit_weights(term: str) -> Sequence[float]:
+    return EDIT_WEIGHTS[: 1 if term.endswith(STEM_MARK) else 1 + int(len(term) / LETTERS_PER_EDIT)]
+
+
 def _context_factor(words: Sequence[str], at: int, is_quoted: bool) -> float:
     before, after = words[max(at - WINDOW_WORDS, 0) : at], words[at + 1 : at + 1 + WINDOW_WORDS]
     is_reported = not REPORTING_WORDS.isdisjoint([*before, *after])
@@ -108,8 +117,8 @@ class ToxicityModel:
 
     @classmethod
     def of_terms(cls, terms: Sequence[str]) -> ToxicityModel:
-        """A model of a given list of words. Those of five letters tolerate one edit, those of nine two."""
-        return cls({_fold(term): EDIT_WEIGHTS[: 1 + int(len(term) / LETTERS_PER_EDIT)] for term in terms})
+        """A model of given words and stems. Words of five letters tolerate one edit, those of nine two."""
+        return cls({_fold(term): _edit_weights(term) for term in terms})
 
     @classmethod
     def load(cls, folder: Folder) -> ToxicityModel:
@@ -120,7 +129,15 @@ class ToxicityModel:
 
     @cached_property
     def _lexicon(self) -> FuzzyLexicon:
-        return FuzzyLexicon({term: len(weights) - 1 for term, weights in self.terms.items()})
+        words = (term for term in self.terms if not term.endswith(STEM_MARK))
+        return FuzzyLexicon({word: len(self.terms[word]) - 1 for word in words})
+
+    @cached_property
+    def _inflection(self) -> re.Pattern:
+        """Matches the forms of all stems, and captures the longest stem that fits."""
+        stems = [term.removesuffix(STEM_MARK) for term in self.terms if term.endswith(STEM_MARK)]
+        choices = "|".join(map(re.escape, sorted(stems, key=len, reverse=True))) or "(?!)"
+        return re.compile(rf"({choices})\w{{0,{MAX_ENDING}}}")
 
     @cached_property
     def _harmless(self) -> set[str]:
@@ -130,7 +147,10 @@ class ToxicityModel:
     def match(self, word: str) -> Match | None:
         if word in self.terms:
             return Match(0, word)
-        return self._lexicon.match(word if word.isalpha() or word.isdigit() else word.translate(_LOOKALIKES))
+        spelled = word if word.isalpha() or word.isdigit() else word.translate(_LOOKALIKES)
+        if form := self._inflection.fullmatch(spelled):
+            return Match(0, form[1] + STEM_MARK)
+        return self._lexicon.match(spelled)
 
     def read(self, text: str) -> tuple[list[Hit], int]:
         """The hits in a text, and its number of words."""
@@ -202,6 +222,24 @@ def _count_words(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _count_stems(counts: DataFrame) -> DataFrame:
+    """The counts of words, pooled under each stem that they may have. The stem takes the place of `word`.
+
+    A stem ends where its forms part ways (Harris, "From Phoneme to Morpheme", 1955). Elsewhere its toxic
+    places are no evidence, so that "idiot" alone does not speak against "idiom".
+    """
+    length, cut = F.length("word"), F.col("cut")
+    cuts = F.sequence(F.greatest(length - MAX_ENDING, F.lit(MIN_STEM)), length)
+    forms = counts.where(length >= MIN_STEM).withColumn("cut", F.explode(cuts))
+    forms = forms.withColumn("continuation", F.when(F.col("toxic") > 0, F.substring("word", cut + 1, 1)))
+    parts_ways = F.size(F.collect_set("continuation")) >= MIN_CONTINUATIONS
+    return forms.groupBy(F.concat(F.left("word", cut), F.lit(STEM_MARK)).alias("word")).agg(
+        F.when(parts_ways, F.sum("toxic")).otherwise(0).alias("toxic"),
+        F.sum("all_toxic").alias("all_toxic"),
+        F.sum("clean").alias("clean"),
+    )
+
+
 def _choose_terms(counts: DataFrame, max_terms: int) -> tuple[list[str], list[str]]:
     """The words that lean to toxic documents surely (Bonferroni), and those that do probably (Benjamini-Hochberg)."""
     n_toxic, n_clean, n_tested = counts.selectExpr("sum(all_toxic)", "sum(clean)", "count_if(toxic > 1)").first()
@@ -219,6 +257,20 @@ def _choose_terms(counts: DataFrame, max_terms: int) -> tuple[list[str], list[st
     return [row.word for row in ranked[:n_sure]], [row.word for row in ranked[n_sure:n_probable]]
 
 
+def _choose_stems(counts: DataFrame, terms: list[str], max_stems: int) -> tuple[list[str], list[str]]:
+    """The sure and the probable stems, less those that only lengthen a sure one.
+
+    A stem is there for the forms that are no `terms` themselves, so only those may vouch for it.
+    """
+    sure, probable = _choose_terms(materialize(_count_stems(counts.where(~F.col("word").isin(terms)))), max_stems)
+    beginnings = tuple(stem.removesuffix(STEM_MARK) for stem in sure)
+
+    def is_new(stem: str) -> bool:
+        return not stem.removesuffix(STEM_MARK)[:-1].startswith(beginnings)
+
+    return [*filter(is_new, sure)], [*filter(is_new, probable)]
+
+
 def _needed_terms(sure: Sequence[str], probable: Sequence[str], labelled: DataFrame) -> list[str]:
     """Those of the probable terms that occur in a toxic document which no sure term explains."""
     exact = ToxicityModel(dict.fromkeys([*sure, *probable], EDIT_WEIGHTS[:1]))
@@ -228,7 +280,7 @@ def _needed_terms(sure: Sequence[str], probable: Sequence[str], labelled: DataFr
 
 
 def _excuse_near_misses(model: ToxicityModel, counts: DataFrame) -> ToxicityModel:
-    """List the clean words that lie near a term, and trust that term's misspellings accordingly less.
+    """List the clean words that lie near a term, and trust that term's misspellings or forms accordingly less.
 
     The list is complete only for the training documents. Words that were seen once tell how many more are to come.
     """
@@ -239,7 +291,8 @@ def _excuse_near_misses(model: ToxicityModel, counts: DataFrame) -> ToxicityMode
             yield {"word": batch["word"], "clean": batch["clean"], "match": matches}
 
     schema = "word string, clean bigint, match struct<edits: int, term: string>"
-    near = materialize(map_batches(counts.where("clean > 0"), look_up, schema).where("match.edits > 0"))
+    is_inexact = (F.col("match.edits") > 0) | F.col("match.term").endswith(STEM_MARK)
+    near = materialize(map_batches(counts.where("clean > 0"), look_up, schema).where(is_inexact))
     ordinary = near.orderBy(F.desc("clean"), "word").limit(MAX_ORDINARY_WORDS).select("word").collect()
     once = Counter({tuple(match): n for match, n in near.where("clean = 1").groupBy("match").count().collect()})
     terms = {
@@ -276,8 +329,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn a model from at most `max_documents` of the documents that `labels` (`doc_id`, `toxic`) covers.
 
-    `known_terms` join the learned ones. Null labels are ignored, and a document with several labels is
-    toxic if any says so. Without both classes no term is learned; without labels the curve is the prior one.
+    At most `max_terms` words and as many stems are learned, and `known_terms` join them. Null labels are
+    ignored, and a document with several labels is toxic if any says so. Without both classes no term is
+    learned; without labels the curve is the prior one.
     """
     usable = labels.where("toxic is not null").join(docs.select("doc_id"), "doc_id", "left_semi")
     verdicts = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic"))
@@ -286,6 +340,8 @@ def train_toxicity_model(
 
     counts = materialize(_count_words(labelled))
     sure, probable = _choose_terms(counts, max_terms)
+    sure_stems, probable_stems = _choose_stems(counts, sure, max_terms)
+    sure, probable = sure + sure_stems, probable + probable_stems
     terms = [*known_terms, *sure, *(_needed_terms(sure, probable, labelled) if probable else [])]
     model = _excuse_near_misses(ToxicityModel.of_terms(terms), counts)
     return replace(model, curve=_fit_curve(model, labelled))

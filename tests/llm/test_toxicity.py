@@ -77,6 +77,23 @@ def test_unseen_documents_and_misspellings_are_caught_and_near_words_are_not(spa
     assert not any(flags(spark, model, [insulting(1, ["dance"]), insulting(2, ["oak"]), *map(prose, range(900, 950))]))
 
 
+def test_rare_forms_teach_their_stem_but_one_word_does_not(spark):
+    forms = [f"grobnik{ending}" for ending in "a ami e em i o om ov u y".split()]
+    toxic = [f"{prose(seed)} {word}" for seed, word in enumerate([*forms, *["blockhead"] * 10])]
+    clean = [*map(prose, range(100, 500)), f"{prose(500)} grobnikery", f"{prose(501)} grobnikery"]
+    labels = labels_of(spark, [1] * len(toxic) + [0] * len(clean))
+    trained = train_toxicity_model(numbered(spark, toxic + clean), labels)
+    assert set(trained.terms) == {"blockhead", "grobnik-"}
+
+    words = {"grobnikach": True, "GR0BNIK": True, "grobnikery": False, "grobnikensberg": False, "blockhouse": False}
+    assert flags(spark, trained, (insulting(1000, [word]) for word in words)) == list(words.values())
+
+
+def test_a_word_belongs_to_the_longest_given_stem_unless_it_is_a_term():
+    hits, _ = ToxicityModel.of_terms(["Dunc-", "dunce-", "dunces"]).read("duncy duncehood dunces dun redunce")
+    assert [hit.term for hit in hits] == ["dunc-", "dunce-", "dunces"]
+
+
 def test_context_tells_quotation_from_abuse(spark, model):
     mentions = ['He wrote "you nitwit, you dunce".', "> nitwit dunce", "The word nitwit is an insult.", "“oaf oaf”"]
     abuse = ["You nitwit, you dunce.", 'A "real" nitwit dunce "expert".', "It's a nitwit dunce, that's all."]
@@ -134,7 +151,7 @@ def test_job_is_accurate_on_held_out_labels_and_never_reads_them(spark, medium_d
     assert all(row.held_out == (zlib.crc32(str(key).encode()) % 5 == 0) for key, row in scores.items())
     tested = [(row.toxic, scores[row.doc_id].predicted) for row in labels.collect() if scores[row.doc_id].held_out]
     outcomes = Counter(tested)
-    assert outcomes[0, 1] <= 1 and outcomes[1, 1] >= 2 * outcomes[1, 0]
+    assert outcomes[0, 1] <= 1 and outcomes[1, 1] >= 5 * outcomes[1, 0]
 
     (folder / "documents.parquet").write(read_documents(spark, medium_dir).select("doc_id", "text"))
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")

@@ -20,9 +20,9 @@ def summarize(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
 
 
 def running_total(
-    rows: DataFrame, group: str, progress: Column, order_by: Sequence[Column | str], amount: Column, name: str
+    rows: DataFrame, group: Sequence[str], progress: Column, order_by: Sequence[Column | str], amount: Column, name: str
 ) -> DataFrame:
-    """Add to each row, as `name`, the sum of `amount` over the earlier rows of its group.
+    """Add to each row, as `name`, the sum of `amount` over the earlier rows of its group, or else of all.
 
     `progress` must rise from 0 to 1 along `order_by`. It cuts every group into stretches, which are
     summed in parallel; only their totals meet in one task. The result does not depend on the cuts.
@@ -33,7 +33,7 @@ def running_total(
     def earlier(window: Window) -> Column:
         return F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_amount")
 
-    totals = cut.groupBy(group, "_stretch").agg(F.sum("_amount").alias("_amount"))
-    bases = totals.select(group, "_stretch", earlier(Window.partitionBy(group).orderBy("_stretch")).alias("_base"))
-    within = earlier(Window.partitionBy(group, "_stretch").orderBy(*order_by))
-    return cut.join(bases, [group, "_stretch"]).select(*rows.columns, (F.col("_base") + within).alias(name))
+    totals = cut.groupBy(*group, "_stretch").agg(F.sum("_amount").alias("_amount"))
+    bases = totals.select(*group, "_stretch", earlier(Window.partitionBy(*group).orderBy("_stretch")).alias("_base"))
+    within = earlier(Window.partitionBy(*group, "_stretch").orderBy(*order_by))
+    return cut.join(bases, [*group, "_stretch"]).select(*rows.columns, (F.col("_base") + within).alias(name))

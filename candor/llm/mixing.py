@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candor.functions.sampling import SEED, uniform
@@ -31,7 +31,7 @@ MIN_SLOTS = 1 << 16
 MIN_BLOCKS = 256
 
 _GOLDEN_FRACTION = Decimal("0.618033988749894848")
-_CELLS = 1024
+_MIN_CELLS = 1024
 
 Weights = Sequence[float] | Mapping[str | None, float]
 
@@ -71,54 +71,61 @@ def _weight(weights: Weights) -> Column:
     return F.lit([float(value) for value in values])[F.col("source_no") % len(values)]
 
 
-def _set_targets(sizes: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
-    """One row per source, with its number in code point order and its target.
+def _list_sources(sizes: DataFrame, weights: Weights, max_epochs: int) -> DataFrame:
+    """One row per source: its `source_no` in code point order, `source_size`, `weight` and the `cap` on its words."""
+    order, n_ranges = F.asc_nulls_last("source"), int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).repartitionByRange(order)
+    # The ranges come from a sample, so they are stored before anything is counted by them.
+    ranged = materialize(sources.withColumn("progress", F.spark_partition_id() / n_ranges))
+    numbered = running_total(ranged, [], F.col("progress"), [order], F.lit(1), "source_no").drop("progress")
+    return numbered.withColumns({"weight": _weight(weights), "cap": max_epochs * F.col("source_size")})
 
-    Every source gets the same number of words per unit of weight, the level, unless that is above its cap.
-    The sources that hit their cap are those with least cap per weight. Taking any number of them as capped
-    gives a level that is at most the true one, and the right number gives the true one.
-    """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = sources.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
-    sources = sources.withColumns({"weight": _weight(weights), "cap": max_epochs * F.col("source_size")})
-
-    order = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source_no")
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def before(name: str) -> Column:
-        return F.sum(name).over(order) - F.col(name)
 
-    words_left = share * F.sum("source_size").over(everything) - before("cap")
-    weight_left = F.sum("weight").over(everything) - before("weight")
-    levels = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
-    target = F.least("cap", F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0.0)))
-    return levels.select("source", "source_no", "source_size", target.alias("target"))
+def _fill_level(sources: DataFrame, n_words: float) -> float:
+    """The words per unit of weight with which the sources supply `n_words`, none of them more than its cap.
 
-
-def _schedule_slots(sources: DataFrame, total: float, n_slots: int) -> DataFrame:
+    Each pass shares what the capped sources leave among the others. That is Newton's method on a concave
+    function, so a few passes do however many sources there are.
+    """
+    level = 0.0
+    while True:
+        is_capped = F.col("cap") < level * F.col("weight")
+        # Decimals add up to the same sum in any order.
+        free = F.when(~is_capped, F.col("weight").cast("decimal(38, 18)"))
+        capped_words, free_weight = sources.agg(F.sum(F.when(is_capped, F.col("cap"))), F.sum(free)).first()
+        raised = (n_words - (capped_words or 0)) / float(free_weight) if free_weight else level
+        if raised <= level:
+            return level
+        level = raised
+
+
+def _schedule_slots(sources: DataFrame, n_sources: int, total: int, n_slots: int) -> DataFrame:
     """Each `slot` with the `source_no` that it falls to, and its rank among that source's slots as `block`."""
-    order = Window.orderBy("source_no")
-    shares = sources.where("target > 0").select("source_no", (F.sum("target").over(order) / total).alias("high"))
-    shares = shares.withColumn("low", F.lag("high", 1, 0.0).over(order))
+    wanted, progress = sources.where("quota > 0"), F.col("source_no") / max(n_sources, 1)
+    shares = running_total(wanted, [], progress, ["source_no"], F.col("quota"), "before").withColumns(
+        {"low": F.col("before") / max(total, 1), "high": (F.col("before") + F.col("quota")) / max(total, 1)}
+    )
     # Points find their share through the cell of a grid that they lie in, which makes this a join on equal keys.
-    cells = F.sequence(F.floor(F.col("low") * _CELLS), F.floor(F.col("high") * _CELLS))
+    # With a cell for each source, a point meets at most two shares on average.
+    n_cells = max(n_sources, _MIN_CELLS)
+    cells = F.sequence(F.floor(F.col("low") * n_cells), F.floor(F.col("high") * n_cells))
     point = (F.col("slot").cast("decimal(19, 0)") * F.lit(_GOLDEN_FRACTION) % 1).cast("double")
     slots = (
         sources.sparkSession.range(n_slots)
         .toDF("slot")
         .withColumn("point", point)
-        .withColumn("cell", F.floor(F.col("point") * _CELLS))
+        .withColumn("cell", F.floor(F.col("point") * n_cells))
         .join(shares.withColumn("cell", F.explode(cells)), "cell")
         .where("low <= point and point < high")
         .select("slot", "source_no")
     )
-    return running_total(slots, "source_no", F.col("slot") / max(n_slots, 1), ["slot"], F.lit(1), "block")
+    return running_total(slots, ["source_no"], F.col("slot") / max(n_slots, 1), ["slot"], F.lit(1), "block")
 
 
 def _cut_blocks(sizes: DataFrame, block_words: int, max_epochs: int, seed: int) -> DataFrame:
     """The parts of documents that make up each `block` of each source."""
     drawn = sizes.where("size > 0").drop("source").withColumn("draw", uniform("doc_id", seed))
-    shuffled = running_total(drawn, "source_no", F.col("draw"), ["draw", "doc_id"], F.col("size"), "offset")
+    shuffled = running_total(drawn, ["source_no"], F.col("draw"), ["draw", "doc_id"], F.col("size"), "offset")
     last_epoch = F.least(F.floor(F.col("target") / F.col("source_size")).cast("int"), F.lit(max_epochs - 1))
     blocks = F.expr(f"sequence(begin div {block_words}, (begin + size - 1) div {block_words})")
     parts = (
@@ -129,8 +136,7 @@ def _cut_blocks(sizes: DataFrame, block_words: int, max_epochs: int, seed: int)
     block_begin = F.col("block") * block_words
     begin = F.greatest("begin", block_begin)
     is_small = F.col("target") < MIN_BLOCKS * block_words
-    cut_off = F.when(is_small, F.round("target").cast("bigint"))
-    end = F.least(F.col("begin") + F.col("size"), block_begin + block_words, cut_off)
+    end = F.least(F.col("begin") + F.col("size"), block_begin + block_words, F.when(is_small, F.col("quota")))
     placed = {"place": begin - block_begin, "first_word": begin - F.col("begin"), "n_words": end - begin}
     return parts.withColumns(placed | {"is_small": is_small}).where("n_words > 0")
 
@@ -146,8 +152,8 @@ def mix_sources(
     """Plan a mix of `share` times the words of the corpus, taking no word more than `max_epochs` times.
 
     `weights` are given by source, an unnamed source getting none; or they are dealt in turn to the sources
-    in code point order. What a source cannot supply is shared among the others by weight. The sources must
-    be few enough to be sorted in one task, but any of them may hold most of the corpus.
+    in code point order. What a source cannot supply is shared among the others by weight. There may be as
+    many sources as documents, and any of them may hold most of the corpus.
 
     A null `source` is a source of its own, which comes last. A text without words has size 0 and is never
     taken. Rows that repeat a `doc_id` are one document, of their greatest size. The same `seed` gives the
@@ -160,14 +166,18 @@ def mix_sources(
     largest = measured.groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("largest"))
     sizes = materialize(largest.select("doc_id", "largest.*"))
 
-    sources = materialize(_set_targets(sizes, weights, share, max_epochs))
-    total = sources.agg(F.sum("target")).first()[0] or 0.0
-    block_words = max(1, min(block_words, int(total // MIN_SLOTS)))
+    sources = materialize(_list_sources(sizes, weights, max_epochs))
+    n_sources, n_words = sources.agg(F.count("*"), F.sum("source_size")).first()
+    target = F.least("cap", _fill_level(sources, share * (n_words or 0)) * F.col("weight"))
+    sources = sources.withColumns({"target": target, "quota": F.round(target).cast("bigint")})
+    total = sources.agg(F.sum("quota")).first()[0] or 0
+    block_words = max(1, min(block_words, total // MIN_SLOTS))
     sizes = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).drop(sources["source"])
 
-    n_slots = math.ceil(round(total) / block_words)
-    slots, blocks = _schedule_slots(sources, total, n_slots), _cut_blocks(sizes, block_words, max_epochs, seed)
-    late_slot = F.when(F.col("is_small"), n_slots + F.col("source_no").cast("bigint") * MIN_BLOCKS + F.col("block"))
+    n_slots = math.ceil(total / block_words)
+    slots = _schedule_slots(sources, n_sources, total, n_slots)
+    blocks = _cut_blocks(sizes, block_words, max_epochs, seed)
+    late_slot = F.when(F.col("is_small"), n_slots + F.col("source_no") * MIN_BLOCKS + F.col("block"))
     filled = blocks.join(slots, ["source_no", "block"], "left").withColumn("slot", F.coalesce("slot", late_slot))
     schedule = filled.where("slot is not null")
     return Mix(

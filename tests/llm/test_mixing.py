@@ -87,6 +87,19 @@ def test_sources_of_a_few_blocks_or_less_than_one_still_meet_their_targets(docs,
     assert all(len(sources) == 1 for sources in sources_of.values())
 
 
+def test_many_sources_are_numbered_and_capped_across_partitions(spark):
+    rows = [(key, prose(key, 1 + key**3 % 97), f"host {key}" if key % 3 else "hot") for key in range(1500)]
+    settings = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        assert_meets_targets(mix_sources(documents(spark, rows)).usage().collect(), slack=1)
+
+
+def test_a_mix_larger_than_the_sources_allow_stops_at_their_caps(docs):
+    usage = mix_sources(docs, {"hot": 0.7, "a": 0.1}, share=10, max_epochs=2).usage().collect()
+    assert all(row.target == (2 * row.source_size if row.source in ("hot", "a") else 0) for row in usage)
+    assert all(row.taken <= 2 * row.size for row in usage)
+
+
 def test_the_seed_alone_decides_the_mix(spark, docs):
     first = tuples(mix_sources(docs).schedule)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "7"}):

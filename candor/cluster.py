@@ -6,6 +6,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from statistics import median_low
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -38,6 +39,14 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
 
 
+def cache_bytes(spark: SparkSession) -> int:
+    """How much the executors can cache in memory between them; runs no job."""
+    listed = spark._jsc.sc().getExecutorMemoryStatus().values().toIndexedSeq()
+    sizes = [listed.apply(index)._1() for index in range(listed.size())]
+    # On a cluster the list also holds the application's own process, which runs no tasks.
+    return median_low(sizes) * max(1, len(sizes) - 1)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure a join side, and mark it for broadcast if its size allows.
 

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.cluster import CONCURRENT_JOBS, run_concurrently, small_frame
+from candor.cluster import CONCURRENT_JOBS, MEGABYTE, cache_bytes, run_concurrently, small_frame
 from candor.functions.labels import FAKE, FLAG_THRESHOLD, LABELS, label_number, predicted_label
 from candor.functions.sampling import TRAIN
+from candor.functions.vectors import stored_values
 from candor.operators.categories import by_falling_count
 from candor.operators.features import Featurizer
 from candor.operators.lexicon import Lexicon, other_columns
@@ -24,9 +26,12 @@ from candor.storage import Folder, checkpoint
 
 # Every iteration of the solver is a Spark job, and a task with fewer rows costs more than it computes.
 MIN_ROWS_PER_SOLVER_TASK = 25_000
+MAX_BYTES_PER_SOLVER_TASK = 128 * MEGABYTE
 _ANCHOR_VALUE = 1e9
 # Each running fit caches its own copy of the training rows, so there is one limit however the callers nest.
 _FIT_SLOTS = threading.BoundedSemaphore(CONCURRENT_JOBS)
+_TAKING_SLOTS = threading.Lock()
+_CACHE_SHARE_OF_FITS = 0.8
 
 
 @dataclass(frozen=True)
@@ -152,13 +157,14 @@ class TrainingSet:
     """Stored feature vectors with a `label` and a `split`, on which any number of models can be fitted.
 
     Nothing is ever learned from rows outside the train split. `fingerprint` is a digest of the vectors
-    that does not depend on their order or partitioning.
+    that does not depend on their order or partitioning. `n_values` counts what the training vectors store.
     """
 
     featurizer: Featurizer
     vectors: DataFrame
     class_sizes: Mapping[str, int]
     fingerprint: str
+    n_values: int
 
     @classmethod
     def learn(
@@ -176,11 +182,18 @@ class TrainingSet:
     @classmethod
     def build(cls, bags: DataFrame, featurizer: Featurizer, classes: Sequence[str] = LABELS) -> TrainingSet:
         """Apply features that are already fitted, and checkpoint the vectors for the solver's many passes."""
-        vectors = checkpoint(featurizer.transform_bags(bags))
-        sizes = (F.count_if((F.col("split") == TRAIN) & (F.col("label") == label)) for label in classes)
-        n_rows, digest, *class_sizes = vectors.agg(F.count("*"), F.expr("bit_xor(xxhash64(*))"), *sizes).first()
+        return cls.of(checkpoint(featurizer.transform_bags(bags)), featurizer, classes)
+
+    @classmethod
+    def of(cls, vectors: DataFrame, featurizer: Featurizer, classes: Sequence[str] = LABELS) -> TrainingSet:
+        """Take vectors of the featurizer that are already stored."""
+        is_train = F.col("split") == TRAIN
+        sizes = (F.count_if(is_train & (F.col("label") == label)) for label in classes)
+        values = F.sum(F.when(is_train, F.size(stored_values("features"))))
+        totals = vectors.agg(F.count("*"), F.expr("bit_xor(xxhash64(*))"), values, *sizes)
+        n_rows, digest, n_values, *class_sizes = totals.first()
         fingerprint = f"{n_rows}-{(digest or 0) % 2**64:016x}"
-        return cls(featurizer, vectors, dict(zip(classes, class_sizes, strict=True)), fingerprint)
+        return cls(featurizer, vectors, dict(zip(classes, class_sizes, strict=True)), fingerprint, n_values or 0)
 
     @property
     def n_train(self) -> int:
@@ -190,19 +203,31 @@ class TrainingSet:
     def has_every_class(self) -> bool:
         return all(self.class_sizes.values())
 
+    @property
+    def solver_bytes(self) -> int:
+        """What a fit caches: a slot and a number for each value; a label, a weight and an offset for each row."""
+        return 12 * self.n_values + 20 * self.n_train
+
+    @property
+    def solver_tasks(self) -> int:
+        """The most tasks that a pass of the solver is worth: as few for each core as the rows' size allows."""
+        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(self.solver_bytes / (cores * MAX_BYTES_PER_SOLVER_TASK))
+        return min(math.ceil(self.n_train / MIN_ROWS_PER_SOLVER_TASK), waves * cores)
+
     def fit(self, settings: Settings = UNREGULARIZED) -> Classifier:
         labels = by_falling_count(self.class_sizes)
         if len(labels) < 2:
             return Classifier(self.featurizer, self.class_sizes, None, settings.threshold)
         weight = F.when(F.col("label") == FAKE, float(settings.fake_weight)).otherwise(1.0).alias("weight")
         examples = _train_rows(self.vectors).select("features", label_number(labels), weight)
-        examples = examples.coalesce(math.ceil(self.n_train / MIN_ROWS_PER_SOLVER_TASK))
+        examples = examples.coalesce(self.solver_tasks)
         l2_strength = settings.reg_param * (1 - settings.l1_share)
         if l2_strength and not settings.standardize:
             total_weight = self.n_train + (settings.fake_weight - 1) * self.class_sizes.get(FAKE, 0)
             # The anchor comes last, because a running variance that starts from it loses its precision.
             examples = examples.unionByName(self._scale_anchor(l2_strength, total_weight))
-        with _FIT_SLOTS:
+        with _room_to_cache(examples.sparkSession, self.solver_bytes):
             regression = settings.estimator().fit(examples)
         return Classifier(self.featurizer, self.class_sizes, regression, settings.threshold)
 
@@ -222,5 +247,20 @@ class TrainingSet:
         )
 
 
+@contextmanager
+def _room_to_cache(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Hold as many of the fit slots as the bytes are of the executors' memory; the largest fits run alone.
+
+    Fits that push each other out of memory read their rows from disk again in every iteration.
+    """
+    share = min(1.0, n_bytes / (_CACHE_SHARE_OF_FITS * cache_bytes(spark)))
+    with ExitStack() as held:
+        # Two fits that each held a part of their slots could wait for each other forever.
+        with _TAKING_SLOTS:
+            for _ in range(math.ceil(share * CONCURRENT_JOBS)):
+                held.enter_context(_FIT_SLOTS)
+        yield
+
+
 def _train_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == TRAIN)

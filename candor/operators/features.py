@@ -22,7 +22,7 @@ VOCABULARY_SCHEMA = "term_index int, term string, idf double"
 MAX_TERMS = 2_000_000
 
 
-def _with_size(rows: DataFrame, vector: str, size: int) -> DataFrame:
+def with_size(rows: DataFrame, vector: str, size: int) -> DataFrame:
     """Describe a vector column by its size alone; MLlib's entry for every slot slows all later planning."""
     return rows.withMetadata(vector, {"ml_attr": {"num_attrs": size}})
 
@@ -81,7 +81,7 @@ class Vocabulary:
         All three store exactly the slots of the vocabulary terms that the document holds.
         """
         count, weigh, scale = self.stages(norm)
-        return scale.transform(weigh.transform(_with_size(count.transform(bags), "counts", self.vector_size)))
+        return scale.transform(weigh.transform(with_size(count.transform(bags), "counts", self.vector_size)))
 
 
 @dataclass(frozen=True)
@@ -131,7 +131,7 @@ class Featurizer:
             return rows.select(*other_columns(bags, "terms"), rows["weights"].alias("features"))
         blocks = ({"weights": self.vocabulary.vector_size} if self.vocabulary.terms else {}) | indicators
         assembler = VectorAssembler(inputCols=list(blocks), outputCol="features")
-        assembled = _with_size(assembler.transform(self.categories.one_hot(rows)), "features", sum(blocks.values()))
+        assembled = with_size(assembler.transform(self.categories.one_hot(rows)), "features", sum(blocks.values()))
         return assembled.select(*other_columns(bags, "terms"), "features")
 
     def _indicator_sizes(self) -> dict[str, int]:

@@ -169,6 +169,15 @@ class Lexicon:
         """Replace the text by the array `terms`."""
         return self._cleaned(documents, text).select(*other_columns(documents, text), self._lemmatized_tokens())
 
+    def terms_of_pieces(self, pieces: str) -> Column:
+        """For an array of pieces of text without ASCII whitespace, the term of each, or null if it gives none."""
+
+        def cleaned(word: Column) -> Column:
+            return F.when(self._stop_list(F.lower(word)).isNull(), normalize(word, self.cleanup))
+
+        forms = F.transform(F.transform(pieces, lambda piece: F.regexp_extract(piece, WORD, 0)), cleaned)
+        return F.transform(forms, lambda form: F.when(form != "", F.coalesce(self._lemma_of(form), form)))
+
     def term_counts(self, documents: DataFrame, text: str = "review") -> DataFrame:
         """One row per document and `term`, with its count `n`. A document without terms has a null one."""
         return _count_in_place(self.term_bags(documents, text))

@@ -8,13 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candor.cluster import map_concurrently
 from candor.functions.labels import FOLDS, in_folds
-from candor.functions.sampling import TEST, split_by
+from candor.functions.sampling import TEST, TRAIN, split_by
 from candor.operators.classifier import UNREGULARIZED, Settings, TrainingSet
 from candor.operators.evaluation import Confusion, evaluate
 from candor.operators.features import Featurizer, Vocabulary
 from candor.operators.lexicon import Lexicon
-from candor.operators.term_stats import VOCABULARY_SIZE, add_up, term_stats, weighted_vocabulary
+from candor.operators.term_blocks import bag_blocks, block_stats, text_blocks, vector_rows, vectorize_blocks
+from candor.operators.term_stats import VOCABULARY_SIZE, add_up, weighted_vocabulary
 from candor.storage import checkpoint
 
 
@@ -27,16 +29,27 @@ def split_folds(rows: DataFrame, train: Sequence[int], test: Sequence[int] = ())
 class Folds:
     """The stored terms of labelled reviews, from which a training set is cut for any choice of folds.
 
-    The terms are counted once, per fold. Each vocabulary then needs only the sum of its folds' `stats`.
+    The terms are numbered and counted once, per fold. Each vocabulary then needs only the sum of its folds'
+    `stats`, and is applied to the numbers in `blocks`.
     """
 
-    bags: DataFrame
+    blocks: DataFrame
     lexicon: Lexicon
     stats: DataFrame
 
     @classmethod
     def count(cls, bags: DataFrame, lexicon: Lexicon) -> Folds:
-        return cls(bags, lexicon, checkpoint(term_stats(bags.where(in_folds(*FOLDS)), by=["fold"])))
+        return cls._store(bag_blocks(bags, "fold"), lexicon)
+
+    @classmethod
+    def count_texts(cls, documents: DataFrame, lexicon: Lexicon, text: str = "review") -> Folds:
+        """Like `count` of the documents' `lexicon.term_bags`, but quicker."""
+        return cls._store(text_blocks(documents, lexicon, "fold", text), lexicon)
+
+    @classmethod
+    def _store(cls, blocks: DataFrame, lexicon: Lexicon) -> Folds:
+        blocks = checkpoint(blocks)
+        return cls(blocks, lexicon, checkpoint(block_stats(blocks.where(in_folds(*FOLDS)), "fold")))
 
     def occurring(self) -> list[int]:
         return sorted(fold for (fold,) in self.stats.where("term IS NULL").select("fold").collect())
@@ -45,9 +58,18 @@ class Folds:
         return Vocabulary.from_table(weighted_vocabulary(add_up(self.stats.where(in_folds(*folds))), size))
 
     def split(self, train: Sequence[int], test: Sequence[int], vocabulary_size: int = VOCABULARY_SIZE) -> TrainingSet:
-        """Learn vocabulary and weights from the `train` folds alone, and apply them to both sides."""
-        featurizer = Featurizer(self.lexicon, self.vocabulary(train, vocabulary_size))
-        return TrainingSet.build(split_folds(self.bags, train, test), featurizer)
+        """Learn vocabulary and weights from the `train` folds alone, and apply them to both sides.
+
+        The sides are stored apart, so that fitting reads no test rows and testing no training rows.
+        """
+        vocabulary, blocks = self.vocabulary(train, vocabulary_size), split_folds(self.blocks, train, test)
+
+        def store(side: str) -> DataFrame:
+            vectors = checkpoint(vectorize_blocks(blocks.where(F.col("split") == side), vocabulary))
+            return vectors.withColumn("split", F.lit(side))
+
+        training, held_out = map_concurrently(blocks.sparkSession, store, (TRAIN, TEST))
+        return TrainingSet.of(vector_rows(training.union(held_out), vocabulary), Featurizer(self.lexicon, vocabulary))
 
     def hold_out(self, *test: int) -> TrainingSet:
         return self.split([fold for fold in FOLDS if fold not in test], test)

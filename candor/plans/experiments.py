@@ -50,13 +50,17 @@ GRID = (Settings(), Settings(reg_param=0.01), Settings(reg_param=0.1), Settings(
 _HELD_OUT_SCHEMA = "n_train bigint, n_test bigint, n_test_fake bigint, tp bigint, fp bigint, weighted_f1 double"
 
 
+def _fold_reviews(inputs: Inputs, *columns: str) -> DataFrame:
+    return inputs.labelled_reviews("fold", *columns).where(in_folds(*FOLDS))
+
+
 def _fold_bags(inputs: Inputs, *columns: str) -> DataFrame:
     """The stored terms of the labelled reviews in the predefined folds."""
-    return inputs.stored_bags(inputs.labelled_reviews("fold", *columns).where(in_folds(*FOLDS)))
+    return inputs.stored_bags(_fold_reviews(inputs, *columns))
 
 
 def _folds(inputs: Inputs) -> Folds:
-    return Folds.count(_fold_bags(inputs), inputs.lexicon)
+    return Folds.count_texts(_fold_reviews(inputs), inputs.lexicon)
 
 
 def _held_out_record(training: TrainingSet, test: Confusion) -> dict:

personal_data: score window margins only around possible spans

Symptom: The personal-data scan took 1,585 CPU seconds per GB over 0.51 GB, 1,540 of them in Python workers.
Evidence: The LSTM loop is 85% of a worker's profile. Both directions read and scored all 192 characters of every window, though only the middle 144 are decoded and those need 168 steps.
Fix: The pass over all text stops each direction at the end of the core and bounds from the cores' scores where a span can lie. Whole windows are scored only there, by the same rule as before, so the spans do not change.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 776 -> 590 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 55 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6120 -> 4229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 137 -> 95 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 369 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,6 +28,8 @@ _OUTSIDE = 0
 _PADDING, _UPPER, _LOWER, _OTHER = range(4)
 _N_SYMBOLS = 128
 _WINDOWS_AT_ONCE = 512
+# Bounds on a span's gain are made of rounded scores, so they rule it out only if they fall short by this much.
+_ROUNDING = 0.1
 
 
 def _symbol_of(character: str) -> int:
@@ -76,12 +78,15 @@ class Weights(NamedTuple):
         return cls(*(array.astype(np.float32) for array in arrays))
 
 
-def _run_lstms(weights: Weights, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """Run both directions side by side. Returns what each step reads: the state so far, a character and a 1."""
-    (n_steps, n_windows), n_hidden = symbols.shape, weights.output.shape[2]
+def _run_lstms(weights: Weights, symbols: np.ndarray, trace: list | None = None, margin: int = 0) -> np.ndarray:
+    """Run both directions side by side; each stops `margin` characters before its end of the window.
+
+    Returns what each step reads: the state so far, a character and a 1.
+    """
+    n_steps, n_windows, n_hidden = len(symbols) - margin, symbols.shape[1], weights.output.shape[2]
     reads = np.empty((n_steps + 1, 2, weights.gates.shape[2], n_windows), weights.gates.dtype)
     embedded = weights.embedding.take(symbols, axis=1).transpose(1, 0, 2)
-    reads[:-1, 0, n_hidden:-1], reads[:-1, 1, n_hidden:-1] = embedded, embedded[::-1]
+    reads[:-1, 0, n_hidden:-1], reads[:-1, 1, n_hidden:-1] = embedded[:n_steps], embedded[::-1][:n_steps]
     reads[0, :, :n_hidden], reads[:, :, -1] = 0, 1
 
     cell = np.zeros((2, n_hidden, n_windows), reads.dtype)
@@ -169,8 +174,8 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
     )
 
 
-def may_hold_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """For each window, False only if its Viterbi path stays outside throughout.
+def _span_gains(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The most that a span gains over staying outside: up to each position, by going on there, and by closing.
 
     This is the Viterbi recursion with all tags of spans as one state, whose moves cost as little as any of theirs.
     """
@@ -181,7 +186,37 @@ def may_hold_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     )
     for step in range(1, len(best)):
         np.maximum(best[step], best[step - 1] + going_on[step], out=best[step])
-    return best.max(axis=0) + gains[inside, _OUTSIDE].max() > 0
+    return best, going_on, gains[inside, _OUTSIDE].max()
+
+
+def may_hold_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For each window, False only if its Viterbi path stays outside throughout."""
+    best, _, closing = _span_gains(scores, transitions)
+    return best.max(axis=0) + closing > 0
+
+
+def may_touch_span(batches: Iterable[np.ndarray], transitions: np.ndarray) -> np.ndarray:
+    """For cores that lie end to end, False only if no span touches one, whichever stretch of them is decoded.
+
+    A span lies within a core, leaves one to end in the next, or passes through some. The cores' scores come
+    batch by batch, and all that is kept of them is how much each of these can gain.
+    """
+    gains = []
+    for scores in batches:
+        best, going_on, closing = _span_gains(scores, _well_formed(transitions))
+        entered = going_on.cumsum(axis=0)
+        # Instead of passing through, a path can close before the core and open again at its last character.
+        # That costs at most one tag's score and three moves.
+        detour = np.ptp(scores[-1], axis=0) + 3 * np.ptp(transitions)
+        within, ending = best.max(axis=0) + closing, entered.max(axis=0) + closing
+        gains.append(np.stack([within, best[-1], ending, entered[-1] + detour]))
+    within, leaving, ending, passing = np.concatenate(gains, axis=1) + _ROUNDING
+    crossed = leaving[:-1] + ending[1:] > 0
+    return (within > 0) | np.append(crossed, False) | np.append(False, crossed) | _with_neighbours(passing > 0)
+
+
+def _with_neighbours(marked: np.ndarray) -> np.ndarray:
+    return marked | np.roll(marked, 1) | np.roll(marked, -1)
 
 
 def _well_formed(transitions: np.ndarray) -> np.ndarray:
@@ -285,7 +320,7 @@ class SpanTagger:
         The LSTMs read all windows. Around those whose own best path may hold a span, the scores of the cores are
         put end to end and decoded as one, so windows cannot disagree and a span may be longer than any of them.
         """
-        if not self.kinds:
+        if not self.kinds or not any(texts):
             return [[] for _ in texts]
         n_cores = np.array([-(-len(text) // CORE) for text in texts], np.int64)
         # Each text has a core of padding before it, so that no window sees two texts.
@@ -308,23 +343,32 @@ class SpanTagger:
             spans[owner].append(Span(self.kinds[kind], start, stop))
         return spans
 
-    def _score_windows(self, symbols: np.ndarray, cores: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batch by batch, the numbers of the given cores and the tag scores of the windows around them."""
+    def _score_windows(
+        self, symbols: np.ndarray, cores: np.ndarray, margin: int = 0
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batch by batch, the given cores' numbers and the tag scores of their windows, less `margin` at both ends."""
         for at in range(0, len(cores), _WINDOWS_AT_ONCE):
             batch = cores[at : at + _WINDOWS_AT_ONCE]
             windows = np.ascontiguousarray(sliding_window_view(symbols, WINDOW)[CORE * batch - MARGIN].T)
-            yield batch, _tag_scores(self.weights, _run_lstms(self.weights, windows))
+            yield batch, _tag_scores(self.weights, _run_lstms(self.weights, windows, margin=margin)[margin:])
 
     def _scores_around_spans(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places and tag scores of all characters whose window, or one next to it, may hold a span."""
+        """The places and tag scores of the characters whose window, or one next to it, may hold a span.
+
+        Cores that no span can touch are left out. Finding them takes no scores of margins, so whole windows are
+        scored only around the others.
+        """
         has_text = symbols[::CORE] != _PADDING
-        has_span = np.zeros_like(has_text)
-        for cores, scores in self._score_windows(symbols, np.flatnonzero(has_text)):
-            has_span[cores] = may_hold_span(scores, self._transitions)
+        is_touched, has_span = np.zeros((2, len(has_text)), bool)
+        of_cores = (scores for _, scores in self._score_windows(symbols, np.flatnonzero(has_text), MARGIN))
+        is_touched[has_text] = may_touch_span(of_cores, self._transitions)
 
-        nearby = np.flatnonzero(has_text & (has_span | np.roll(has_span, 1) | np.roll(has_span, -1)))
-        scores = np.empty((len(nearby), CORE, len(self.weights.transitions)), np.float32)
+        touched, nearby = np.flatnonzero(is_touched), np.flatnonzero(has_text & _with_neighbours(is_touched))
+        scores = np.empty((len(touched), CORE, len(self.weights.transitions)), np.float32)
         for cores, of_windows in self._score_windows(symbols, nearby):
-            scores[np.searchsorted(nearby, cores)] = of_windows[MARGIN:-MARGIN].transpose(2, 0, 1)
-        places = CORE * nearby[:, None] + np.arange(CORE)
-        return places[symbols[places] != _PADDING], scores[symbols[places] != _PADDING]
+            has_span[cores] = may_hold_span(of_windows, self._transitions)
+            kept = is_touched[cores]
+            scores[np.searchsorted(touched, cores[kept])] = of_windows[MARGIN:-MARGIN].transpose(2, 0, 1)[kept]
+        places = CORE * touched[:, None] + np.arange(CORE)
+        is_decoded = (symbols[places] != _PADDING) & _with_neighbours(has_span)[touched, None]
+        return places[is_decoded], scores[is_decoded]

@@ -10,10 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from candor.llm import jobs
+from candor.llm import jobs, span_tagger
 from candor.llm.personal_data import find_personal_data, pattern_spans, train_tagger
 from candor.llm.span_tagger import (
     CORE,
+    MARGIN,
     WINDOW,
     Span,
     SpanTagger,
@@ -22,6 +23,7 @@ from candor.llm.span_tagger import (
     best_tags,
     loss_and_gradients,
     may_hold_span,
+    may_touch_span,
 )
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, with_clashing_columns
@@ -69,6 +71,18 @@ def example(seed: int, n_parts: int = 3) -> tuple[str, list[Span]]:
     return text.rstrip(), spans
 
 
+class WholeWindowTagger(SpanTagger):
+    """Scores every window in full, and decodes all cores around those that may hold a span."""
+
+    def _scores_around_spans(self, symbols):
+        cores = np.flatnonzero(symbols[::CORE])
+        scores = np.concatenate([scores for _, scores in self._score_windows(symbols, cores)], axis=2)
+        suspects = cores[may_hold_span(scores, self._transitions)]
+        places = CORE * cores[:, None] + np.arange(CORE)
+        decoded = (symbols[places] > 0) & np.isin(cores, [suspects - 1, suspects, suspects + 1])[:, None]
+        return places[decoded], scores[MARGIN:-MARGIN].transpose(2, 0, 1)[decoded]
+
+
 @pytest.fixture(scope="module")
 def tagger(spark) -> SpanTagger:
     rows = [*map(example, range(1500)), (None, None), ("", []), (prose(0), None)]
@@ -120,6 +134,52 @@ def test_no_window_whose_best_path_has_a_span_is_passed_over():
     assert has_span.any() and suspected[has_span].all() and not suspected.all()
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_no_core_that_a_span_touches_is_passed_over(seed):
+    random, n_cores = np.random.default_rng(seed), 3000
+    scores = 2 * random.normal(size=(6, 5, n_cores)) + np.eye(5, 1) * random.choice([0, 3, 5, 20, 20], n_cores)
+    transitions = random.normal(size=(5, 5)) + 3 * np.eye(5)
+    suspected = may_touch_span(np.array_split(scores, 7, axis=2), transitions)
+    in_a_row, well_formed = scores.transpose(2, 0, 1).reshape(-1, 5), span_tagger._well_formed(transitions)
+    for cores_per_stretch in (1, 2, 5, 500):
+        tags = best_tags(in_a_row, np.arange(0, len(in_a_row), 6 * cores_per_stretch), well_formed)
+        touched = tags.reshape(n_cores, 6).any(axis=1)
+        assert touched.any() and suspected[touched].all() and not suspected.all()
+
+
+def test_a_core_is_not_passed_over_if_a_span_loses_less_in_it_than_by_opening_again():
+    scores, transitions = np.zeros((4, 3, 5)), np.array([[0.0, -9, -9], [-9, -9, 0], [-9, -9, 0]])
+    scores[:, 0] = [-9, 1, 1, 1, -9]
+    assert best_tags(scores.transpose(2, 0, 1).reshape(-1, 3), np.array([0]), transitions).all()
+    assert may_touch_span([scores], transitions).all()
+
+
+def test_far_margins_are_read_only_around_spans(tagger, monkeypatch):
+    run_lstms, steps_per_window = span_tagger._run_lstms, []
+
+    def counted(*args, **kwargs):
+        reads = run_lstms(*args, **kwargs)
+        steps_per_window.extend([len(reads) - 1] * reads.shape[-1])
+        return reads
+
+    monkeypatch.setattr(span_tagger, "_run_lstms", counted)
+    filler = ("ver ma " * 1000)[: 20 * CORE + 50]
+    assert [span.kind for span in tagger.tag([f"{filler} (415) 555-0123 {filler}"])[0]] == ["phone"]
+    assert steps_per_window == [MARGIN + CORE] * 41 + [WINDOW] * 3
+
+
+def test_spans_equal_those_from_scoring_every_window_in_full(tagger):
+    filler, account = prose(3, 200), "".join(Random(0).choices("0123456789XZ", k=3 * WINDOW))
+    contents = [
+        *(text or "" for text in ODD_TEXTS),
+        *(example(seed, 1 + seed % 30)[0] for seed in range(5000, 5060)),
+        *(f"{filler[:shift]} {account[: 4 * shift]}{end}" for shift in range(CORE) for end in ("", f" {filler}")),
+    ]
+    found = tagger.tag(contents)
+    assert any(found) and found == WholeWindowTagger(tagger.kinds, tagger.weights).tag(contents)
+    assert [tagger.tag(texts) for texts in ([], ["", ""], ["ver ma"])] == [[], [[], []], [[]]]
+
+
 def test_tagger_finds_held_out_spans_exactly_in_texts_of_many_windows(tagger):
     contents, labels = zip(*(example(seed, 40) for seed in range(5000, 5020)), strict=True)
     found = {(at, span) for at, spans in enumerate(tagger.tag(contents)) for span in spans}

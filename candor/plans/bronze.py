@@ -55,8 +55,9 @@ def bronze_append(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     posts, is_new_table = table.unstored(distinct_posts(feed), "post_id"), table.read().columns == ["sno"]
 
     def append_reviews() -> None:
-        first = reviews.agg(F.min("review_id")).first()[0]
-        if is_new_table or first is not None:
+        if is_new_table:
+            table.append(Batch("first reviews", reviews, _REVIEW_ORDER))
+        elif (first := reviews.agg(F.min("review_id")).first()[0]) is not None:
             table.append(Batch(f"reviews from {first}", reviews, _REVIEW_ORDER))
 
     _, months = run_concurrently(spark, append_reviews, lambda: _monthly_batches(posts))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -34,10 +36,15 @@ class Batch(NamedTuple):
     order_by: Sequence[str]
     omit: Sequence[str] = ()
 
-    def digest(self) -> str:
-        """A digest of the rows that does not depend on their order."""
-        n_rows, total = self.rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20, 0)))").first()
-        return f"{n_rows}-{int(total or 0) % 2**64:016x}"
+    def checksums(self) -> list[Column]:
+        """The aggregates that the digest is made of."""
+        hashed = F.xxhash64(*self.rows.columns).cast("decimal(20, 0)")
+        return [F.count("*").alias("n_rows"), F.sum(hashed).alias("total")]
+
+    def digest(self, observed: Observation | None = None) -> str:
+        """A digest of the rows that does not depend on their order. It reads them unless `checksums` were observed."""
+        sums = observed.get if observed else self.rows.agg(*self.checksums()).first()
+        return f"{sums['n_rows']}-{int(sums['total'] or 0) % 2**64:016x}"
 
 
 class _State(NamedTuple):
@@ -93,8 +100,11 @@ class NumberedTable:
     def append(self, *batches: Batch, allow_new_columns: bool = False) -> None:
         """Add the batches not seen before, in order. If any of them does not fit, none is added."""
         spark, stored = self._folder.spark, self._state()
+        # Only batches that share a name have to be compared. The others get their digest as they are written.
+        deliveries = Counter([*stored.digests, *(batch.name for batch in batches)])
+        digests = map_concurrently(spark, lambda batch: batch.digest() if deliveries[batch.name] > 1 else "", batches)
         new, checked = [], stored
-        for batch, digest in zip(batches, map_concurrently(spark, Batch.digest, batches), strict=True):
+        for batch, digest in zip(batches, digests, strict=True):
             if batch.name not in checked.digests:
                 checked = checked.after(batch, digest, 0, allow_new_columns)
                 new.append(batch)
@@ -103,18 +113,19 @@ class NumberedTable:
 
         # The batches are sorted and written side by side; only their publication has to be in order.
         numbered = map_concurrently(spark, lambda batch: number_rows(batch.rows, batch.order_by), new)
-        states = [stored]
-        for batch, (_, n_rows) in zip(new, numbered, strict=True):
-            states.append(states[-1].after(batch, checked.digests[batch.name], n_rows, allow_new_columns))
+        offsets = list(accumulate((n_rows for _, n_rows in numbered), initial=stored.last_sno))
 
         with self._folder.staging() as staged:
 
-            def write(index: int) -> Folder:
-                part, before, after = staged / str(index), states[index], states[index + 1]
-                rows = numbered[index].rows.drop(*new[index].omit)
-                part.write(rows.withColumn("sno", F.col("sno") + before.last_sno))
-                part.write_note(digests=after.digests, last_sno=after.last_sno, schema=after.schema.jsonValue())
-                return part
-
-            for number, part in enumerate(map_concurrently(spark, write, range(len(new))), len(stored.digests)):
-                part.move_to(self._batches.at(number))
+            def write(index: int) -> str:
+                batch, observed = new[index], Observation()
+                rows = numbered[index].rows.observe(observed, *batch.checksums()).drop(*batch.omit)
+                (staged / str(index)).write(rows.withColumn("sno", F.col("sno") + offsets[index]))
+                return batch.digest(observed)
+
+            state = stored
+            for index, digest in enumerate(map_concurrently(spark, write, range(len(new)))):
+                state = state.after(new[index], digest, numbered[index].n_rows, allow_new_columns)
+                part = staged / str(index)
+                part.write_note(digests=state.digests, last_sno=state.last_sno, schema=state.schema.jsonValue())
+                part.move_to(self._batches.at(len(stored.digests) + index))

@@ -219,6 +219,54 @@ def test_numbered_table_guards_its_schema(spark, folder):
     assert files_below(folder.path).items() > stored.items()
 
 
+def test_first_reviews_are_read_only_to_find_their_ranges_and_to_sort_them(spark, awkward_dir, folder, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def count_row() -> bool:
+        n_read.add(1)
+        return True
+
+    def read_counted(spark, data_dir, name):
+        rows = read_table(spark, data_dir, name)
+        return rows.where(count_row.asNondeterministic()()) if name == "reviews" else rows
+
+    monkeypatch.setattr(bronze, "read_table", read_counted)
+    appended = bronze.bronze_append(spark, awkward_dir, folder.path)
+    assert_same_table(appended, run_sql(awkward_dir, bronze_sql.APPENDED_TABLE))
+    assert n_read.value == 2 * len(AWKWARD["reviews"])
+
+
+def test_digests_taken_while_writing_recognize_odd_batches(spark, folder):
+    records = [(1, "a", 7), (1, "a", 7), (1, "", 8), (2, None, None), (None, "b", 9), (None, None, None)]
+    table, rows = NumberedTable(folder), spark.createDataFrame(records, "id bigint, note string, day int")
+    batches = [Batch("odd", rows, ["day"], omit=["day"]), Batch("empty", rows.where("id < 0"), ["day"], omit=["day"])]
+    other_days = batches[0]._replace(rows=rows.withColumn("day", F.col("day") + 1))
+    with pytest.raises(NameClash, match="odd"):
+        table.append(*batches, other_days)
+    assert files_below(folder.path) == {}
+
+    table.append(*batches)
+    stored, total = files_below(folder.path), sum(row[0] for row in rows.selectExpr("xxhash64(*)").collect())
+    digests = Versions(folder).current().read_note()["digests"]
+    assert digests == {"odd": f"6-{total % 2**64:016x}", "empty": f"0-{0:016x}"}
+    table.append(*batches)
+    with pytest.raises(NameClash, match="odd"):
+        table.append(other_days)
+    assert files_below(folder.path) == stored
+
+
+def test_append_keeps_null_keys_null_texts_and_repeated_reviews(spark, folder, tmp_path):
+    reviews = [(None, "no key"), (1, None), (2, ""), (2, "")]
+    posts = [(key, None, None, None, None, None, at(day)) for key, day in ((None, "2024-01-05"), (1, "2024-02-05"))]
+    data_dir = write_tables(tmp_path / "odd", {"reviews": reviews, "review_feed": posts * 2})
+    expected = [(sno, *review, None) for sno, review in enumerate(reviews, 1)]
+    expected += [(5, None, None, None), (6, None, None, 1)]
+    for _ in range(2):
+        appended = bronze.bronze_append(spark, data_dir, folder.path)
+        assert tuples(appended.select("sno", "review_id", "review", "post_id")) == expected
+
+
 def test_append_resumes_after_a_stop_without_gaps_or_repeats(spark, awkward_dir, folder, stop_at):
     stop_at("v000002")
     with pytest.raises(InterruptedError):

personal_data: keep the tagger's working arrays in cache

Symptom: The personal-data scan took 732 and 683 CPU seconds per GB in two runs over 0.51 GB, 618 and 593 of them in Python workers.
Evidence: The LSTM loop, tag scores and span bounds are 91% of a worker's profile. Each batch wrote every step's input and state to a 14 MB array, read it back, and made several full copies of the scores.
Fix: The steps work in place in three small arrays and keep only the tag scores, bounds are taken tag by tag, and batch rows are no longer a power of two long. The arithmetic, the model and the spans are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 776 -> 590 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 55 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6120 -> 4229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 137 -> 95 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 369 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,7 +27,8 @@ SPAN_PENALTY = 5.0
 _OUTSIDE = 0
 _PADDING, _UPPER, _LOWER, _OTHER = range(4)
 _N_SYMBOLS = 128
-_WINDOWS_AT_ONCE = 512
+# Not a power of two: rows of such a length compete for the same few places in the processor's cache.
+_WINDOWS_AT_ONCE = 496
 # Bounds on a span's gain are made of rounded scores, so they rule it out only if they fall short by this much.
 _ROUNDING = 0.1
 
@@ -81,36 +82,41 @@ class Weights(NamedTuple):
 def _run_lstms(weights: Weights, symbols: np.ndarray, trace: list | None = None, margin: int = 0) -> np.ndarray:
     """Run both directions side by side; each stops `margin` characters before its end of the window.
 
-    Returns what each step reads: the state so far, a character and a 1.
+    Returns each direction's share of the tag scores, before its first step and after every one. All steps work
+    in the same three arrays, which stay in the processor's cache. Only a `trace` keeps copies of them.
     """
-    n_steps, n_windows, n_hidden = len(symbols) - margin, symbols.shape[1], weights.output.shape[2]
-    reads = np.empty((n_steps + 1, 2, weights.gates.shape[2], n_windows), weights.gates.dtype)
-    embedded = weights.embedding.take(symbols, axis=1).transpose(1, 0, 2)
-    reads[:-1, 0, n_hidden:-1], reads[:-1, 1, n_hidden:-1] = embedded[:n_steps], embedded[::-1][:n_steps]
-    reads[0, :, :n_hidden], reads[:, :, -1] = 0, 1
-
-    cell = np.zeros((2, n_hidden, n_windows), reads.dtype)
-    sums = np.empty((2, 4 * n_hidden, n_windows), reads.dtype)
-    gates = sums.reshape(2, 4, n_hidden, n_windows)
-    valves = gates[:, :3]
+    n_steps, n_windows, (_, n_tags, n_hidden) = len(symbols) - margin, symbols.shape[1], weights.output.shape
+    embedded = weights.embedding.take(symbols, axis=1)
+    shares = np.empty((n_steps + 1, 2, n_tags, n_windows), weights.gates.dtype)
+    shares[0] = 0
+
+    # Here the feature comes before the direction, so that each gate is one contiguous block.
+    sums, read, cell = (np.zeros((n, 2, n_windows), shares.dtype) for n in (*weights.gates.shape[1:], n_hidden))
+    valves, (admit, forget, emit, content) = sums[: 3 * n_hidden], np.split(sums, 4)
+    # A step reads the state so far, a character and a 1.
+    state, character = read[:n_hidden], read[n_hidden:-1]
+    read[-1] = 1
+    both_reads, both_sums, both_cells, both_states = (array.swapaxes(0, 1) for array in (read, sums, cell, state))
     for step in range(n_steps):
-        np.tanh(np.matmul(weights.gates, reads[step], out=sums), out=sums)
+        character[:, 0], character[:, 1] = embedded[:, step], embedded[:, -1 - step]
+        np.matmul(weights.gates, both_reads, out=both_sums)
         # (1 + tanh x) / 2 is a logistic function, so one call serves the three gates and the new content.
+        np.tanh(sums, out=sums)
         valves += 1
         valves *= 0.5
-        before, cell = cell, gates[:, 1] * cell
-        cell += gates[:, 0] * gates[:, 3]
-        squashed = np.tanh(cell)
-        np.multiply(gates[:, 2], squashed, out=reads[step + 1, :, :n_hidden])
         if trace is not None:
-            trace.append((gates.copy(), before, squashed))
-    return reads
-
-
-def _tag_scores(weights: Weights, reads: np.ndarray) -> np.ndarray:
-    states = reads[1:, :, : weights.output.shape[2]]
-    scores = weights.output[0] @ states[:, 0]
-    scores += weights.output[1] @ states[::-1, 1]
+            trace.append((both_reads.copy(), both_sums.copy(), both_cells.copy()))
+        cell *= forget
+        content *= admit
+        cell += content
+        np.tanh(cell, out=state)
+        state *= emit
+        np.matmul(weights.output, both_states, out=shares[step + 1])
+    return shares
+
+
+def _tag_scores(weights: Weights, shares: np.ndarray) -> np.ndarray:
+    scores = shares[1:, 0] + shares[:0:-1, 1]
     scores += weights.bias
     return scores
 
@@ -143,20 +149,22 @@ def _crf_loss(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) ->
 def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
     """The loss on a batch of windows, and its gradients by backpropagation through time."""
     n_hidden, trace = weights.output.shape[2], []
-    reads = _run_lstms(weights, symbols, trace)
-    loss, by_score, by_transition = _crf_loss(_tag_scores(weights, reads), weights.transitions, tags)
+    shares = _run_lstms(weights, symbols, trace)
+    loss, by_score, by_transition = _crf_loss(_tag_scores(weights, shares), weights.transitions, tags)
 
     by_score_both = np.stack([by_score, by_score[::-1]], axis=1)
     by_state = weights.output.mT @ by_score_both
-    gates, cell_before, squashed = map(np.stack, zip(*trace, strict=True))
+    reads, gates, cell_before = map(np.stack, zip(*trace, strict=True))
+    gates = gates.reshape(len(gates), 2, 4, n_hidden, -1)
     admit, forget, emit, content = gates.transpose(2, 0, 1, 3, 4)
+    squashed = np.tanh(forget * cell_before + admit * content)
     cell_slope = emit * (1 - squashed**2)
     # This holds the slope of every gate at first, and its gradient once the loop has passed.
     by_gate = 2 * gates * (1 - gates) * np.stack([content, cell_before, squashed, admit], axis=2)
     by_gate[:, :, 3] = admit * (1 - content**2)
 
     flat = by_gate.reshape(len(by_gate), 2, 4 * n_hidden, -1)
-    by_read, by_cell = np.zeros_like(reads), np.zeros_like(cell_slope[0])
+    by_read, by_cell = np.zeros((len(reads) + 1, *reads.shape[1:]), reads.dtype), np.zeros_like(cell_slope[0])
     for step in reversed(range(len(by_gate))):
         by_hidden = by_state[step] + by_read[step + 1, :, :n_hidden]
         by_cell += by_hidden * cell_slope[step]
@@ -167,13 +175,21 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
     by_embedded = (by_read[:-1, 0] + by_read[-2::-1, 1])[:, n_hidden:-1].transpose(1, 0, 2)
     return loss, Weights(
         np.array([np.bincount(symbols.ravel(), row.ravel(), _N_SYMBOLS) for row in by_embedded]),
-        (flat @ reads[:-1].mT).sum(axis=0),
-        (by_score_both @ reads[1:, :, :n_hidden].mT).sum(axis=0),
+        (flat @ reads.mT).sum(axis=0),
+        (by_score_both @ (emit * squashed).mT).sum(axis=0),
         by_score.sum(axis=(0, 2))[:, None],
         by_transition,
     )
 
 
+def _best_move(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The highest sum of a tag's score and the move to it. Going tag by tag saves a copy of all scores."""
+    best = np.full_like(scores[:, 0], -np.inf)
+    for tag in np.flatnonzero(moves != -np.inf):
+        np.maximum(best, scores[:, tag] + moves[tag], out=best)
+    return best
+
+
 def _span_gains(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """The most that a span gains over staying outside: up to each position, by going on there, and by closing.
 
@@ -181,7 +197,7 @@ def _span_gains(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray
     """
     gains, inside = transitions - transitions[_OUTSIDE, _OUTSIDE], slice(_OUTSIDE + 1, None)
     best, going_on = (
-        (scores[:, inside] + moves[:, None]).max(axis=1) - scores[:, _OUTSIDE]
+        _best_move(scores[:, inside], moves) - scores[:, _OUTSIDE]
         for moves in (gains[_OUTSIDE, inside], gains[inside, inside].max(axis=0))
     )
     for step in range(1, len(best)):

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 from itertools import product
 from random import Random
 
@@ -83,6 +84,32 @@ class WholeWindowTagger(SpanTagger):
         return places[decoded], scores[MARGIN:-MARGIN].transpose(2, 0, 1)[decoded]
 
 
+def plain_scores(weights: Weights, symbols: np.ndarray) -> np.ndarray:
+    """The tag scores of whole windows, straight from the definition of an LSTM."""
+
+    def one_way(direction: int, characters: np.ndarray) -> np.ndarray:
+        state = cell = np.zeros((weights.output.shape[2], characters.shape[1]))
+        states = []
+        for row in characters:
+            read = np.vstack([state, weights.embedding[:, row], np.ones(len(row))])
+            *valves, content = np.split(weights.gates[direction] @ read, 4)
+            admit, forget, emit = 1 / (1 + np.exp(-2 * np.array(valves)))
+            cell = forget * cell + admit * np.tanh(content)
+            states.append(state := emit * np.tanh(cell))
+        return weights.output[direction] @ np.array(states)
+
+    return one_way(0, symbols) + one_way(1, symbols[::-1])[::-1] + weights.bias
+
+
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def tagger(spark) -> SpanTagger:
     rows = [*map(example, range(1500)), (None, None), ("", []), (prose(0), None)]
@@ -112,6 +139,29 @@ def test_gradients_equal_finite_differences():
         assert (above - below) / 2 == pytest.approx((gradient * step).sum(), rel=1e-5), name
 
 
+@pytest.mark.parametrize("margin", [0, MARGIN])
+def test_scores_of_odd_and_repeated_texts_equal_those_of_a_plain_lstm(tagger, margin):
+    contents = [*ODD_TEXTS, *ODD_TEXTS, example(0, 9)[0]]
+    windows = np.zeros((WINDOW, len(contents)), np.uint8)
+    for column, text in enumerate(contents):
+        symbols = span_tagger._symbols((text or "")[:WINDOW])
+        windows[: len(symbols), column] = symbols
+    for batch in (windows, windows[:, -1:]):
+        shares = span_tagger._run_lstms(tagger.weights, batch, margin=margin)[margin:]
+        expected = plain_scores(tagger.weights, batch)[margin : WINDOW - margin]
+        np.testing.assert_allclose(span_tagger._tag_scores(tagger.weights, shares), expected, atol=1e-3)
+
+
+def test_scoring_keeps_no_past_states_and_bounding_copies_no_scores():
+    n_hidden, windows = 32, np.ones((WINDOW, 200), np.uint8)
+    weights = Weights.random(3, n_hidden, 2, np.random.default_rng(0))
+    states_of_one_direction = windows.size * n_hidden * weights.gates.itemsize
+    assert peak_bytes(lambda: span_tagger._run_lstms(weights, windows)) < states_of_one_direction
+
+    scores, transitions = np.zeros((CORE, 21, 200)), np.zeros((21, 21))
+    assert peak_bytes(lambda: may_touch_span([scores], transitions)) < scores.nbytes / 2
+
+
 def test_viterbi_equals_trying_every_path():
     random = np.random.default_rng(0)
     scores, transitions, bounds = random.normal(size=(14, 3)), random.normal(size=(3, 3)), [0, 1, 7, 10, 14]

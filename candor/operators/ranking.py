@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from candor.cluster import small_frame
@@ -25,7 +27,21 @@ class Numbered(NamedTuple):
     n_rows: int
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str = "sno") -> Numbered:
+@dataclass
+class Tally:
+    """Aggregates for `number_rows` to take in the pass that counts the rows, like an Observation with groups.
+
+    It fills in `subtotals`: one row for each group in each sorted partition, with `n_rows` and the aggregates.
+    """
+
+    group_by: Sequence[str] = ()
+    aggregates: Sequence[Column] = ()
+    subtotals: list[Row] = field(default_factory=list)
+
+
+def number_rows(
+    rows: DataFrame, order_by: Sequence[Column | str], name: str = "sno", tally: Tally | None = None
+) -> Numbered:
     """Number the rows 1..N in the given order; they also come out in that order.
 
     The rows are range-sorted and checkpointed, which fixes each row's partition and its place there
@@ -39,8 +55,14 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str = "
     placed = checkpoint(ordered.withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_partition", F.shiftright("_place", _PLACE_BITS))
 
+    tally, sizes = tally or Tally(), Counter()
+    groups = placed.groupBy("_partition", *tally.group_by)
+    tally.subtotals = groups.agg(F.count("*").alias("n_rows"), *tally.aggregates).collect()
+    for subtotal in tally.subtotals:
+        sizes[subtotal["_partition"]] += subtotal["n_rows"]
+
     shifts, n_rows = [], 0
-    for partition, size in sorted(placed.groupBy("_partition").count().collect()):
+    for partition, size in sorted(sizes.items()):
         shifts.append({"_partition": partition, "_shift": n_rows + 1 - (partition << _PLACE_BITS)})
         n_rows += size
     per_partition = F.broadcast(small_frame(spark, shifts, "_partition bigint, _shift bigint"))

@@ -12,7 +12,7 @@ from candor.functions.months import month_number
 from candor.operators.feed import distinct_posts
 from candor.operators.ranking import number_rows
 from candor.sources.catalog import BRONZE_ORDER
-from candor.sources.numbered_table import Batch, NumberedTable
+from candor.sources.numbered_table import Batch, NumberedTable, Split
 from candor.sources.review_table import ReviewTable
 from candor.sources.tables import read_table
 from candor.sources.versions import Versions
@@ -61,21 +61,17 @@ def bronze_append(spark: SparkSession, data_dir: str, work_dir: str | None = Non
             table.append(Batch(f"reviews from {first}", reviews, _REVIEW_ORDER))
 
     _, months = run_concurrently(spark, append_reviews, lambda: _monthly_batches(posts))
-    table.append(*months, allow_new_columns=True)
+    table.append(months, allow_new_columns=True)
     stored = table.read()
     if "post_id" not in stored.columns:
         stored = stored.withColumn("post_id", F.lit(None).cast("bigint"))
     return stored.select("sno", "review_id", "post_id", "review", *BRONZE_ORDER)
 
 
-def _monthly_batches(posts: DataFrame) -> list[Batch]:
-    """The posts by the month in which they were received, stored so that each batch reads only its own."""
-    by_month = materialize(posts.withColumn("month", month_number("received_at")), partition_by=["month"])
-    order, omitted = ["received_at", "post_id"], ["month", "received_at"]
-    return [
-        Batch(f"posts of {month} from {first}", by_month.where(F.col("month") == month), order, omitted)
-        for month, first in sorted(by_month.groupBy("month").min("post_id").collect())
-    ]
+def _monthly_batches(posts: DataFrame) -> Batch:
+    """The posts split by the month in which they were received, stored so that the sort does not compute them twice."""
+    dated = materialize(posts.withColumn("month", month_number("received_at")))
+    return Batch("posts", dated, ["received_at", "post_id"], ["month", "received_at"], Split("month", "post_id"))
 
 
 def bronze_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

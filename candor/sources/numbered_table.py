@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from candor.cluster import map_concurrently
-from candor.operators.ranking import number_rows
+from candor.cluster import map_concurrently, run_concurrently
+from candor.operators.ranking import Tally, number_rows
 from candor.sources.versions import Versions
 from candor.storage import Folder
 
@@ -25,26 +27,69 @@ class NameClash(ValueError):
     """A batch has the name of an earlier one, but other rows."""
 
 
+class Split(NamedTuple):
+    """Cuts rows into one batch for each whole number in `column`, named after that and the batch's least `key`.
+
+    Rows without a number are in no batch: alone they add nothing, and among others they are refused.
+    """
+
+    column: str
+    key: str
+
+
+class _Part(NamedTuple):
+    """What is stored as one batch: all rows of a `Batch`, or those with one `value` if it is split."""
+
+    name: str
+    digest: str
+    n_rows: int
+    value: int | None
+
+    @classmethod
+    def of(cls, name: str, subtotals: Sequence[Row], value: int | None = None) -> _Part:
+        n_rows, total = (sum(int(row[column] or 0) for row in subtotals) for column in ("n_rows", "total"))
+        return cls(name, f"{n_rows}-{total % 2**64:016x}", n_rows, value)
+
+
 class Batch(NamedTuple):
     """Rows to be numbered in the order of `order_by`, and stored without the columns in `omit`.
 
-    The `name` tells a second delivery from a new batch.
+    The `name` tells a second delivery from a new batch. With a `split`, whose column must be in `omit`, the
+    rows are a series of batches in that column's order. However many these are, they share one sort and one write.
     """
 
     name: str
     rows: DataFrame
     order_by: Sequence[str]
     omit: Sequence[str] = ()
+    split: Split | None = None
 
     def checksums(self) -> list[Column]:
-        """The aggregates that the digest is made of."""
-        hashed = F.xxhash64(*self.rows.columns).cast("decimal(20, 0)")
-        return [F.count("*").alias("n_rows"), F.sum(hashed).alias("total")]
-
-    def digest(self, observed: Observation | None = None) -> str:
-        """A digest of the rows that does not depend on their order. It reads them unless `checksums` were observed."""
-        sums = observed.get if observed else self.rows.agg(*self.checksums()).first()
-        return f"{sums['n_rows']}-{int(sums['total'] or 0) % 2**64:016x}"
+        """The aggregates that the digest is made of, besides the number of rows."""
+        return [F.sum(F.xxhash64(*self.rows.columns).cast("decimal(20, 0)")).alias("total")]
+
+    def digest(self) -> str:
+        """A digest of the rows that does not depend on their order."""
+        return _Part.of(self.name, self.rows.agg(F.count("*").alias("n_rows"), *self.checksums()).collect()).digest
+
+    def number(self) -> tuple[DataFrame, list[_Part]]:
+        """The rows numbered from 1, and their parts in order."""
+        if not self.split:
+            tally = Tally(aggregates=self.checksums())
+            numbered = number_rows(self.rows, self.order_by, tally=tally)
+            return numbered.rows, [_Part.of(self.name, tally.subtotals)]
+
+        column, key = self.split
+        tally, parts = Tally([column], [*self.checksums(), F.min(key).alias("first")]), []
+        numbered = number_rows(self.rows, [column, *self.order_by], tally=tally)
+        subtotals = [row for row in tally.subtotals if row[column] is not None]
+        if 0 < len(subtotals) < len(tally.subtotals):
+            raise ValueError(f"some rows of {self.name} have no {column}")
+        for value, group in groupby(sorted(subtotals, key=itemgetter(column)), itemgetter(column)):
+            own = list(group)
+            first = min((row["first"] for row in own if row["first"] is not None), default=None)
+            parts.append(_Part.of(f"{self.name} of {value} from {first}", own, value))
+        return numbered.rows, parts
 
 
 class _State(NamedTuple):
@@ -54,6 +99,12 @@ class _State(NamedTuple):
     last_sno: int = 0
     schema: StructType = StructType([StructField("sno", LongType())])
 
+    def holds(self, name: str, digest: str) -> bool:
+        """Whether the batch was taken before. A known name with other rows is refused."""
+        if self.digests.get(name, digest) != digest:
+            raise NameClash(f"batch {name} was delivered before with other rows")
+        return name in self.digests
+
     def after(self, batch: Batch, digest: str, n_rows: int, allow_new_columns: bool) -> _State:
         """Take a batch, which may leave columns out but never change their type."""
         stored = {field.name.lower(): field.dataType.simpleString() for field in self.schema}
@@ -100,32 +151,44 @@ class NumberedTable:
     def append(self, *batches: Batch, allow_new_columns: bool = False) -> None:
         """Add the batches not seen before, in order. If any of them does not fit, none is added."""
         spark, stored = self._folder.spark, self._state()
-        # Only batches that share a name have to be compared. The others get their digest as they are written.
+        # Only batches that share a name have to be compared. The others get their digest as they are numbered.
         deliveries = Counter([*stored.digests, *(batch.name for batch in batches)])
         digests = map_concurrently(spark, lambda batch: batch.digest() if deliveries[batch.name] > 1 else "", batches)
         new, checked = [], stored
         for batch, digest in zip(batches, digests, strict=True):
-            if batch.name not in checked.digests:
+            if not checked.holds(batch.name, digest):
                 checked = checked.after(batch, digest, 0, allow_new_columns)
                 new.append(batch)
-            elif checked.digests[batch.name] != digest:
-                raise NameClash(f"batch {batch.name} was delivered before with other rows")
 
         # The batches are sorted and written side by side; only their publication has to be in order.
-        numbered = map_concurrently(spark, lambda batch: number_rows(batch.rows, batch.order_by), new)
-        offsets = list(accumulate((n_rows for _, n_rows in numbered), initial=stored.last_sno))
-
         with self._folder.staging() as staged:
-
-            def write(index: int) -> str:
-                batch, observed = new[index], Observation()
-                rows = numbered[index].rows.observe(observed, *batch.checksums()).drop(*batch.omit)
-                (staged / str(index)).write(rows.withColumn("sno", F.col("sno") + offsets[index]))
-                return batch.digest(observed)
-
-            state = stored
-            for index, digest in enumerate(map_concurrently(spark, write, range(len(new)))):
-                state = state.after(new[index], digest, numbered[index].n_rows, allow_new_columns)
-                part = staged / str(index)
-                part.write_note(digests=state.digests, last_sno=state.last_sno, schema=state.schema.jsonValue())
-                part.move_to(self._batches.at(len(stored.digests) + index))
+            state, writes, states = stored, [], []
+            for index, (rows, parts) in enumerate(map_concurrently(spark, Batch.number, new)):
+                batch, folder, before, known = new[index], staged / str(index), state, []
+                for part in parts:
+                    if state.holds(part.name, part.digest):
+                        known.append(part)
+                        continue
+                    state = state.after(batch._replace(name=part.name), part.digest, part.n_rows, allow_new_columns)
+                    states.append((folder / f"{batch.split.column}={part.value}" if batch.split else folder, state))
+                if len(known) < len(parts):
+                    writes.append(partial(_write, folder, batch, rows, before.last_sno, known))
+
+            run_concurrently(spark, *writes)
+            for number, (folder, state) in enumerate(states, len(stored.digests)):
+                folder.write_note(digests=state.digests, last_sno=state.last_sno, schema=state.schema.jsonValue())
+                folder.move_to(self._batches.at(number))
+
+
+def _write(folder: Folder, batch: Batch, numbered: DataFrame, last_sno: int, known: Sequence[_Part]) -> None:
+    """Write the rows with numbers after `last_sno`. A split batch gets a subfolder per part that is not `known`."""
+    sno = F.col("sno") + last_sno
+    if not batch.split:
+        folder.write(numbered.withColumn("sno", sno).drop(*batch.omit))
+        return
+    column = batch.split.column
+    for part in known:
+        numbered = numbered.where(F.col(column) != part.value)
+        sno -= F.when(F.col(column) > part.value, part.n_rows).otherwise(0)
+    rows = numbered.withColumn("sno", sno).drop(*(name for name in batch.omit if name != column))
+    folder.write(rows.sortWithinPartitions(column, "sno"), partition_by=[column])

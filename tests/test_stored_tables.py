@@ -6,6 +6,8 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from candor.cluster import session_settings
@@ -14,7 +16,7 @@ from candor.plans import bronze, bronze_sql, corpus, corpus_sql, features, moder
 from candor.plans.inputs import Inputs
 from candor.sources.catalog import CorpusCatalog
 from candor.sources.file_tree import read_tree, write_tree
-from candor.sources.numbered_table import Batch, NameClash, NumberedTable, SchemaMismatch
+from candor.sources.numbered_table import Batch, NameClash, NumberedTable, SchemaMismatch, Split
 from candor.sources.review_table import ReviewTable
 from candor.sources.tables import read_table
 from candor.sources.versions import IncrementalTable, Versions
@@ -267,6 +269,60 @@ def test_append_keeps_null_keys_null_texts_and_repeated_reviews(spark, folder, t
         assert tuples(appended.select("sno", "review_id", "review", "post_id")) == expected
 
 
+def test_more_months_take_no_more_spark_jobs(spark, folder, tmp_path):
+    def count_jobs(n_months: int) -> int:
+        posts = [(key, "", None, None, None, None, at(f"2024-{1 + key % n_months:02d}-05")) for key in range(24)]
+        name, context = f"{n_months} months", spark.sparkContext
+        data_dir = write_tables(tmp_path / str(n_months), {"reviews": [(1, "")], "review_feed": posts})
+        context.setLocalProperty("spark.jobGroup.id", name)
+        try:
+            appended = bronze.bronze_append(spark, data_dir, (folder / name).path)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert_same_table(appended, run_sql(data_dir, bronze_sql.APPENDED_TABLE))
+        assert len(Versions(folder / name / "numbered_reviews").numbers()) == 1 + n_months
+        return len(context.statusTracker().getJobIdsForGroup(name))
+
+    assert 0 < count_jobs(6) <= count_jobs(1)
+
+
+def test_a_split_batch_is_stored_like_its_parts_one_by_one(spark, folder):
+    odd = [(None, None, 1), (None, "a", 2), (3, "", 2), (3, "", 2), (5, None, -1), (4, "b", 10)]
+    rows = spark.createDataFrame([*odd, *((key, "hot", 9) for key in range(200))], "id bigint, note string, day int")
+    whole = Batch("rows", rows, ["id"], ["day"], Split("day", "id"))
+    parts = [
+        Batch(f"rows of {day} from {first}", rows.where(F.col("day") == day), ["id"], ["day"])
+        for day, first in [(-1, 5), (1, None), (2, 3), (9, 0), (10, 4)]
+    ]
+
+    def stored_after(name: str, *batches: Batch) -> list[tuple]:
+        table, versions = NumberedTable(folder / name), Versions(folder / name)
+        table.append(parts[2])
+        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            table.append(*batches)
+        return [(version.read_note(), tuples(version.read())) for version in map(versions.at, versions.numbers())]
+
+    assert stored_after("split", whole) == stored_after("one by one", *parts)
+    table, stored = NumberedTable(folder / "split"), files_below(folder.path)
+    undated = rows.withColumn("day", F.lit(None).cast("int"))
+    for nothing_new in (rows, rows.limit(0), undated):
+        table.append(whole._replace(rows=nothing_new))
+    with pytest.raises(NameClash, match="rows of -1 from 5"):
+        table.append(whole._replace(rows=rows.withColumn("note", F.lit("other"))))
+    with pytest.raises(SchemaMismatch, match="id is int"):
+        table.append(whole._replace(rows=rows.withColumn("id", F.col("id").cast("int"))))
+    with pytest.raises(ValueError, match="no day"):
+        table.append(whole._replace(rows=rows.union(undated)))
+    assert files_below(folder.path) == stored
+
+
+def test_a_model_can_be_fitted_and_applied_after_an_append(spark, folder):
+    NumberedTable(folder).append(Batch("first", spark.range(2), ["id"]))
+    rows = spark.createDataFrame([(label, Vectors.dense(label)) for label in (0.0, 1.0)], ["label", "features"])
+    scored = LogisticRegression(maxIter=2).fit(rows).transform(rows)
+    assert tuples(scored.select("label", "prediction")) == [(0, 0), (1, 1)]
+
+
 def test_append_resumes_after_a_stop_without_gaps_or_repeats(spark, awkward_dir, folder, stop_at):
     stop_at("v000002")
     with pytest.raises(InterruptedError):
